@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh generates several hundred classes; the default cache of 100 would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -34,6 +34,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_communities(spark: SparkSession, path: str) -> DataFrame:
+    """The master list from a ``.csv`` file with a header, or from Parquet. Each id must be there exactly once."""
+    listed = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
+    communities = listed.select("community_id", "state", "region")
+    flawed = communities.groupBy("community_id").count().where("count > 1 OR community_id IS NULL").first()
+    if flawed:
+        raise ValueError(f"{path} has {flawed['count']} row(s) with community_id {flawed.community_id!r}")
+    return communities
+
+
 def _on_all_cores(table: DataFrame) -> DataFrame:
     """Deal out a table whose files are too small for Spark to split, yet compress too well for one core."""
     cores = table.sparkSession.sparkContext.defaultParallelism
