@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from hearthmart.feeds import SHIFTS
 from hearthmart.functions.arithmetic import exact, total
 from hearthmart.functions.dates import monday_of, month_of
-from hearthmart.functions.sql import exprs, listed, rows_of, text_literal
+from hearthmart.functions.sql import exprs, rows_of, text_literal
 from hearthmart.layers import cleaning
 from hearthmart.layers.model import FeedModel
 from hearthmart.operators.newest import newest
 from hearthmart.operators.ordering import running_before
+from hearthmart.operators.sizing import broadcast_if_small
 from hearthmart.sources.landed import Landed
 
 # Agency staff all work under this one employee id.
@@ -71,7 +72,7 @@ def labor_cost_restatement(landed: Landed) -> DataFrame:
     versions = newest(rows, ["shift_id", "first_close"], cleaning.recency(SHIFTS)).selectExpr(
         "*", "lead(first_close) OVER (PARTITION BY shift_id ORDER BY first_close) AS replaced_by_close"
     )
-    judged = cleaning.apply_rules(cleaning.read_values(versions, SHIFTS), cleaning.rules_for(SHIFTS, landed), landed)
+    judged = cleaning.judge(versions, SHIFTS, landed)
     totals = exprs(
         "count_if(was_reported) AS reported_shifts",
         "count_if(is_current) AS current_shifts",
@@ -124,7 +125,7 @@ def shift_cost_quantiles(model: FeedModel) -> DataFrame:
     quantiles = f"percentile_approx(labor_cost, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS costs"
     return (
         model.shifts.where("shift_date IS NOT NULL AND labor_cost IS NOT NULL")
-        .join(model.communities, "community_id")
+        .join(broadcast_if_small(model.communities), "community_id")
         .groupBy("region", "role", *exprs(f"{month_of('shift_date')} AS month"))
         .agg(*exprs("count(*) AS shift_count", quantiles))
         .selectExpr("* EXCEPT (costs)", "costs[0] AS cost_p50", "costs[1] AS cost_p90", "costs[2] AS cost_p99")

@@ -35,7 +35,7 @@ def daily_census(model: FeedModel) -> DataFrame:
     amounts = spans.clip(union_all([present, movements, every_day]), model.period).selectExpr(
         "*", *(f"bigint(kind <=> '{kind}') AS {name}" for name, kind in counts.items())
     )
-    return spans.daily_totals(amounts, ["community_id"], list(counts)).selectExpr(
+    return spans.by_day(spans.level_stretches(amounts, ["community_id"], list(counts))).selectExpr(
         "community_id", "date", f"{' + '.join(by_level)} AS census", *counts
     )
 

@@ -26,10 +26,11 @@ def percentage(part: str, whole: str) -> str:
 
 
 def rounded_ratio(numerator: str, denominator: str, decimals: int) -> str:
-    """The quotient of an integer or decimal by a non-zero integer, halves rounded away from zero.
+    """The quotient of an integer or decimal by a positive integer, halves rounded away from zero.
 
-    Integer division keeps one digit more than is wanted, and that digit settles the rounding;
-    a floating-point quotient can land on the wrong side of a half.
+    Integer division keeps one digit more than is wanted, and that digit settles the rounding; a
+    floating-point quotient can land on the wrong side of a half, and is only used beyond 64 bits.
     """
-    scale = 10 ** (decimals + 1)
-    return f"round((({numerator}) * {scale}) DIV ({denominator}), -1) / {scale}D"
+    digits = f"try_cast(({numerator}) * {10 ** (decimals + 1)} AS BIGINT) DIV ({denominator})"
+    rounded = f"({digits} + if(({numerator}) < 0, -5, 5)) DIV 10 / {10**decimals}D"
+    return f"coalesce({rounded}, round(double({numerator}) / ({denominator}), {decimals}))"

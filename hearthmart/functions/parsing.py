@@ -23,7 +23,7 @@ _YEAR_1678_TO_2261 = "(?:2[01][0-9]{2}|1[7-9][0-9]{2}|167[89]|16[89][0-9]|22[0-5
 
 
 def _padded(pattern: str) -> str:
-    return rf"r'\A{_SPACE}*+{pattern}{_SPACE}*+\z'"
+    return rf"r'\A{_SPACE}*{pattern}{_SPACE}*\z'"
 
 
 def trim_space(text: str) -> str:
@@ -67,11 +67,11 @@ def read_rate(text: str, role: str = "role") -> str:
     entry. If a role is listed twice its last rate counts. ``from_json`` would take the first, and
     would accept a map followed by junk.
     """
-    captured_role = r"(?=([^\x27\x00]*+)\x00|)(?=([^\x22\x00]*+)\x00|)[^\x00]*+\x00"
-    own_entry = rf"(?:\x27\1\x27|\x22\2\x22)\s*+:\s*+({_NUMBER})"
-    other_entry = rf"(?:\x27[^\x27]*+\x27|\x22[^\x22]*+\x22)\s*+:\s*+{_NUMBER}"
-    entries = rf"(?:(?:{own_entry}|{other_entry})\s*+(?:,\s*+|(?=\}})))*+"
-    pattern = rf"r'\A{captured_role}{_SPACE}*+\{{\s*+{entries}\}}{_SPACE}*+\z'"
+    captured_role = r"(?=([^\x27\x00]*)\x00|)(?=([^\x22\x00]*)\x00|)[^\x00]*\x00"
+    own_entry = rf"(?:\x27\1\x27|\x22\2\x22)\s*:\s*({_NUMBER})"
+    other_entry = rf"(?:\x27[^\x27]*\x27|\x22[^\x22]*\x22)\s*:\s*{_NUMBER}"
+    entries = rf"(?:(?:{own_entry}|{other_entry})\s*(?:,\s*|(?=\}})))*+"
+    pattern = rf"r'\A{captured_role}{_SPACE}*\{{\s*{entries}\}}{_SPACE}*\z'"
     return f"try_cast(regexp_extract(concat({role}, chr(0), {text}), {pattern}, 3) AS DOUBLE)"
 
 

@@ -15,6 +15,7 @@ from hearthmart.feeds import CARE_CHANGES, LEADS, PROVENANCE, RESIDENT_SNAPSHOTS
 from hearthmart.functions.dates import Period
 from hearthmart.operators.joins import skew_join
 from hearthmart.operators.newest import newest
+from hearthmart.operators.sizing import broadcast_if_small
 from hearthmart.sources.landed import Landed
 
 ACUITY_SCALE = "BETWEEN 1 AND 10"
@@ -95,11 +96,13 @@ def mark_collisions(rows: DataFrame, id_column: str) -> DataFrame:
     return skew_join(rows, repeated, [id_column], "left")
 
 
-def apply_rules(rows: DataFrame, rules: Sequence[Rule], landed: Landed) -> DataFrame:
-    """Add ``reject_reason``, null for a sound row, and whether the row ``is_dropped`` from the cleaned table."""
+def judge(rows: DataFrame, feed: Feed, landed: Landed) -> DataFrame:
+    """Read all values; add ``reject_reason``, null for a sound row, and whether the row ``is_dropped``."""
+    rules, rows = rules_for(feed, landed), read_values(rows, feed)
     columns = rows.columns
     if UNKNOWN_COMMUNITY in rules:
-        rows = rows.join(landed.communities.selectExpr("community_id", "true AS is_known"), "community_id", "left")
+        known = broadcast_if_small(landed.communities).selectExpr("community_id", "true AS is_known")
+        rows = rows.join(known, "community_id", "left")
     reasons = " ".join(f"WHEN {rule.broken} THEN '{rule.reason}'" for rule in rules)
     reason = f"CASE {reasons} END" if rules else "CAST(NULL AS STRING)"
     dropped = " OR ".join(rule.broken for rule in rules if rule.field is None) or "false"
@@ -126,9 +129,9 @@ def screen(landed: Landed, feed: Feed) -> DataFrame:
         current = mark_collisions(rows, feed.id_column).selectExpr("*", "1L AS copies")
     else:
         current = newest_versions(rows, feed)
-    return apply_rules(read_values(current, feed), rules_for(feed, landed), landed).drop("collides")
+    return judge(current, feed, landed).drop("collides")
 
 
 def known_snapshots(raw: DataFrame, communities: DataFrame) -> DataFrame:
     """Every resident snapshot of a known community, as exported."""
-    return as_exported(raw, RESIDENT_SNAPSHOTS).join(communities, "community_id", "left_semi")
+    return as_exported(raw, RESIDENT_SNAPSHOTS).join(broadcast_if_small(communities), "community_id", "left_semi")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hearthmart.feeds import RESIDENT_SNAPSHOTS, UNIT_SNAPSHOTS
 from hearthmart.functions.dates import Period
 from hearthmart.functions.parsing import file_month
-from hearthmart.functions.sql import listed, text_literal, union_all
+from hearthmart.functions.sql import exprs, listed, text_literal, union_all
 from hearthmart.layers import cleaning
 from hearthmart.operators.newest import newest
 
@@ -35,7 +37,8 @@ def current_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def residents(current: DataFrame, care_changes: DataFrame, period: Period) -> DataFrame:
     """Residents as they are now. The last care change outranks the snapshot's level, if it names one."""
-    last_changes = newest(_dated(care_changes), ["resident_id"], _EVENT_ORDER).select("resident_id", "new_level")
+    last_level = f"max(struct({listed(_EVENT_ORDER)})).new_level AS new_level"
+    last_changes = _dated(care_changes).groupBy("resident_id").agg(*exprs(last_level))
     cleaned = cleaning.blank_fields(
         current.selectExpr(*RESIDENT_SNAPSHOTS.columns), [cleaning.BAD_ACUITY, cleaning.future_discharge(period)]
     )
@@ -45,18 +48,12 @@ def residents(current: DataFrame, care_changes: DataFrame, period: Period) -> Da
     )
 
 
-def stays(current: DataFrame, period: Period) -> DataFrame:
+def stays(current: DataFrame, period: Period, keep: Sequence[str] = ()) -> DataFrame:
     """The span of days that each resident has lived in their community, through the as-of date at most."""
-    dates = current.selectExpr("resident_id", "community_id", "admit_date", "discharge_date")
+    columns = (*keep, "resident_id", "community_id", "discharge_date")
     return (
-        cleaning.blank_fields(dates, [cleaning.future_discharge(period)])
-        .selectExpr(
-            "resident_id",
-            "community_id",
-            "discharge_date",
-            "admit_date AS first_date",
-            f"coalesce(discharge_date, {period.as_of_sql}) AS last_date",
-        )
+        cleaning.blank_fields(current.selectExpr(*columns, "admit_date"), [cleaning.future_discharge(period)])
+        .selectExpr(*columns, "admit_date AS first_date", f"coalesce(discharge_date, {period.as_of_sql}) AS last_date")
         .where("first_date <= last_date")
     )
 

@@ -1,4 +1,4 @@
-"""Building the star schema from the cleaned layer, and reading it back.
+"""Building the star schema from the cleaned layer.
 
 Surrogate keys are dense and follow the order of the natural key, so the same input always gives
 the same keys. They are assigned anew in every build and must not be kept outside the warehouse.
@@ -6,23 +6,22 @@ the same keys. They are assigned anew in every build and must not be kept outsid
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import cached_property
+from collections.abc import Iterable
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthmart.feeds import SHIFTS
 from hearthmart.functions.dates import Period
 from hearthmart.layers import entities
-from hearthmart.layers.model import FeedModel, Model
-from hearthmart.layers.star_schema import DIMENSIONS, FACTS, TABLES
+from hearthmart.layers.model import FeedModel
+from hearthmart.layers.star import Star, Tables, key_pairs
+from hearthmart.layers.star_schema import DIMENSIONS, TABLES
 from hearthmart.operators import spans
 from hearthmart.operators.ordering import number_rows
-from hearthmart.operators.sizing import broadcast_if_small, is_small, spread
-from hearthmart.session import side_by_side
-from hearthmart.sources.storage import write_table
-
-Tables = Mapping[str, DataFrame]
+from hearthmart.operators.sizing import is_small, spread
+from hearthmart.session import once, side_by_side
+from hearthmart.sources.storage import materialize, write_table
 
 # The model's rows that a star table holds once its surrogate keys are added, and a dimension's ids alone.
 _ROWS = {
@@ -44,100 +43,19 @@ _IDS = {
 }
 
 
-class Star(Model):
-    """Star tables by name, and the model that they hold, with surrogate keys resolved back to ids."""
-
-    def __init__(self, spark: SparkSession, tables: Tables):
-        self.spark = spark
-        self.tables = tables
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Star:
-        tables = {name: spark.read.schema(table.ddl).parquet(f"{folder}/{name}") for name, table in TABLES.items()}
-        return cls(spark, tables)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name]
-
-    def with_ids(self, name: str, *dimensions: str) -> DataFrame:
-        """Table ``name`` with the natural ids of the given dimensions added."""
-        rows = self[name]
-        for dimension in dimensions:
-            rows = rows.join(_key_pairs(self.tables, dimension), DIMENSIONS[dimension].primary_key[0], "left")
-        return rows
-
-    @cached_property
-    def period(self) -> Period:
-        return Period(*self["dim_date"].selectExpr("min(date)", "max(date)").first())
-
-    @cached_property
-    def communities(self) -> DataFrame:
-        return broadcast_if_small(self["dim_community"].drop("community_key"))
-
-    @cached_property
-    def residents(self) -> DataFrame:
-        return self.with_ids("dim_resident", "dim_community")
-
-    @property
-    def resident_profiles(self) -> DataFrame:
-        return self.residents
-
-    @cached_property
-    def stays(self) -> DataFrame:
-        return entities.stays(self.residents, self.period)
-
-    @cached_property
-    def care_versions(self) -> DataFrame:
-        return self["dim_resident_care_level"]
-
-    @cached_property
-    def acuity_readings(self) -> DataFrame:
-        return self.with_ids("fact_acuity_snapshot", "dim_resident").drop("resident_key")
-
-    @cached_property
-    def units(self) -> DataFrame:
-        return self.with_ids("dim_unit", "dim_community")
-
-    @cached_property
-    def leases(self) -> DataFrame:
-        return self.with_ids("fact_lease", "dim_community")
-
-    @cached_property
-    def shifts(self) -> DataFrame:
-        return self.with_ids("fact_labor", "dim_community")
-
-    @cached_property
-    def incidents(self) -> DataFrame:
-        return self.with_ids("fact_incident", "dim_resident")
-
-    @cached_property
-    def reviews(self) -> DataFrame:
-        return self.with_ids("fact_review", "dim_community")
-
-
 def build_star(model: FeedModel, names: Iterable[str] = TABLES, folder: str | None = None) -> Star:
-    """Build the named tables, dimensions first, and write them under ``folder`` if one is given.
+    """Build the named tables, and write them under ``folder`` if one is given.
 
-    Of a dimension that is only needed for its keys, only the ids are numbered.
+    All are started at once; each waits only for the keys of the dimensions that it refers to.
     """
-    names = set(names)
-    needed = names | {dimension for name in names for dimension in TABLES[name].references.values()}
-    built: dict[str, DataFrame] = {}
-    if "dim_community" in needed:
-        built["dim_community"] = _number_communities(model.communities)
+    builder = _StarBuilder(model, set(names))
 
     def build(name: str) -> DataFrame:
-        if name == "dim_employee" and "fact_labor" in names:
-            model.stage_shifts()
-        if name not in names:
-            return _dimension(name, _IDS[name](model), built) if name in _IDS else _table(name, model, built)
-        rows = _table(name, model, built)
-        declared = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in TABLES[name].types.items()))
-        return write_table(declared, f"{folder}/{name}") if folder else declared
+        types = TABLES[name].types
+        rows = builder.table(name).selectExpr(*(f"CAST({column} AS {types[column]}) AS {column}" for column in types))
+        return write_table(rows, f"{folder}/{name}") if folder else rows
 
-    for group in (DIMENSIONS, FACTS):
-        built |= side_by_side(model.spark, build, (name for name in group if name in needed))
-    return Star(model.spark, {name: built[name] for name in TABLES if name in names})
+    return Star(model.spark, side_by_side(model.spark, build, (name for name in TABLES if name in builder.wanted)))
 
 
 def unkeyed_tables(model: FeedModel, names: Iterable[str]) -> Tables:
@@ -158,16 +76,53 @@ def calendar(spark: SparkSession, period: Period) -> DataFrame:
     )
 
 
-def _key_pairs(tables: Tables, dimension: str) -> DataFrame:
-    pairs = tables[dimension].selectExpr(*DIMENSIONS[dimension].primary_key, *DIMENSIONS[dimension].natural_key)
-    return broadcast_if_small(pairs)
-
+class _StarBuilder:
+    """Plans the ``wanted`` tables, numbering each dimension once however many of them ask for its keys."""
+
+    def __init__(self, model: FeedModel, wanted: set[str]):
+        self.model = model
+        self.wanted = wanted
+        self.numbered = once(self._number)
+
+    def table(self, name: str) -> DataFrame:
+        if name == "dim_date":
+            return calendar(self.model.spark, self.model.period)
+        references = TABLES[name].references
+        own = [name] if name in DIMENSIONS else []
+        dimensions = side_by_side(self.model.spark, self.numbered, [*own, *references.values()])
+        if name == "fact_resident_day":
+            return self._resident_days(dimensions)
+        rows = dimensions[name] if own else _ROWS[name](self.model)
+        for column, dimension in references.items():
+            rows = _with_key(rows, column, dimension, dimensions)
+        return rows
 
-def _with_keys(rows: DataFrame, built: Tables, *dimensions: str) -> DataFrame:
-    """Add the dimensions' surrogate keys. An id that a dimension lacks gives a null key; the row stays."""
-    for dimension in dimensions:
-        rows = rows.join(_key_pairs(built, dimension), DIMENSIONS[dimension].natural_key[0], "left")
-    return rows
+    def _number(self, name: str) -> DataFrame:
+        """The dimension with its surrogate key. If nothing needs its attributes, only its ids are numbered."""
+        model, table = self.model, DIMENSIONS[name]
+        if name == "dim_community":
+            return _number_communities(model.communities)
+        if name == "dim_resident_care_level":
+            return number_rows(model.care_versions, ["resident_id", "version_no"], *table.primary_key)
+        if name == "dim_employee" and "fact_labor" in self.wanted and not model.silver.is_stored(SHIFTS):
+            # Both tables come from the largest feed, which should be cleaned only once.
+            model.shifts = materialize(model.shifts.drop("source_file"))
+        is_whole = name in self.wanted or (name == "dim_resident" and "fact_resident_day" in self.wanted)
+        return number_rows((_ROWS if is_whole else _IDS)[name](model), table.natural_key, *table.primary_key)
+
+    def _resident_days(self, dimensions: Tables) -> DataFrame:
+        """All joins happen on spans of days; the days themselves go from ``explode`` straight to the writer."""
+        stays = entities.stays(dimensions["dim_resident"], self.model.period, keep=["resident_key"])
+        stays = _with_key(stays, "community_key", "dim_community", dimensions)
+        spells = entities.care_spells(stays, dimensions["dim_resident_care_level"], "resident_care_level_key")
+        keyed = spells.selectExpr(*TABLES["fact_resident_day"].references, "first_date", "last_date")
+        return spans.by_day(spread(keyed, "resident_key", "first_date"))
+
+
+def _with_key(rows: DataFrame, column: str, dimension: str, dimensions: Tables) -> DataFrame:
+    """Add the dimension's surrogate key as ``column``. An id that it lacks gives a null key; the row stays."""
+    (id_column,) = DIMENSIONS[dimension].natural_key
+    return rows.join(key_pairs(dimension, dimensions[dimension]).toDF(column, id_column), id_column, "left")
 
 
 def _number_communities(communities: DataFrame) -> DataFrame:
@@ -175,32 +130,3 @@ def _number_communities(communities: DataFrame) -> DataFrame:
         return number_rows(communities, ["community_id"], "community_key")
     in_order = communities.selectExpr("sort_array(collect_list(struct(community_id, state, region))) AS list")
     return in_order.selectExpr("posexplode(list)").selectExpr("pos + 1L AS community_key", "col.*")
-
-
-def _dimension(name: str, rows: DataFrame, built: Tables) -> DataFrame:
-    table = DIMENSIONS[name]
-    order = ("resident_id", "version_no") if name == "dim_resident_care_level" else table.natural_key
-    numbered = number_rows(rows, order, *table.primary_key)
-    if "community_id" not in rows.columns:
-        return numbered
-    return _with_keys(numbered, built, "dim_community").withColumnRenamed("community_key", *table.references)
-
-
-def _table(name: str, model: FeedModel, built: Tables) -> DataFrame:
-    if name == "dim_community":
-        return built[name]
-    if name == "dim_date":
-        return calendar(model.spark, model.period)
-    if name == "fact_resident_day":
-        return _resident_days(model, built)
-    if name in DIMENSIONS:
-        return _dimension(name, _ROWS[name](model), built)
-    return _with_keys(_ROWS[name](model), built, *FACTS[name].references.values())
-
-
-def _resident_days(model: FeedModel, built: Tables) -> DataFrame:
-    """All joins happen on spans of days; the days themselves go from ``explode`` straight to the writer."""
-    stays = _with_keys(model.stays, built, "dim_resident", "dim_community")
-    spells = entities.care_spells(stays, built["dim_resident_care_level"], "resident_care_level_key")
-    keyed = spells.selectExpr(*FACTS["fact_resident_day"].references, "first_date", "last_date")
-    return spans.by_day(spread(keyed, "resident_key", "first_date"))

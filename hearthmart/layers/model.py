@@ -1,7 +1,7 @@
 """The business as analyses see it: tables related by source-system ids rather than surrogate keys.
 
 Views and reports are written once against ``Model``. ``FeedModel`` answers them straight from the
-feeds, without building a star schema first; ``gold.Star`` answers them from a built one.
+feeds, without building a star schema first; ``star.Star`` answers them from a built one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from hearthmart.functions.dates import Period
 from hearthmart.layers import entities
 from hearthmart.layers.silver import Silver
 from hearthmart.sources.landed import Landed
-from hearthmart.sources.storage import materialize
 
 
 class Model:
@@ -113,11 +112,6 @@ class FeedModel(Model):
     def shifts(self) -> DataFrame:
         return self.silver.table(feeds.SHIFTS).selectExpr("*", "hours_worked * hourly_rate AS labor_cost")
 
-    def stage_shifts(self) -> None:
-        """Clean the largest feed just once, ahead of several jobs that would each clean it again."""
-        if not self.silver.is_stored(feeds.SHIFTS):
-            self.shifts = materialize(self.shifts.drop("source_file"))
-
     @cached_property
     def employee_ids(self) -> DataFrame:
         return self.shifts.select("employee_id").dropna().distinct()

@@ -109,7 +109,7 @@ class Silver:
             name = f"'{feed.name}' AS feed"
             layers = self._stored[feed.name] if self.is_stored(feed) else self._both_layers(feed)
             counted += [
-                self.landed.rows(feed).selectExpr(name, "1L AS rows_in"),
+                self.landed.table(feed.name).selectExpr(name, "1L AS rows_in"),
                 layers.selectExpr(
                     name,
                     "bigint(layer = 'silver') AS rows_out",

@@ -23,7 +23,7 @@ _FEATURES = {
     "community": "community_id",
     "level": "care_level",
     "acuity": "acuity_score - 5D",
-    "decades_over_85": "least(greatest(coalesce(datediff(snapshot_date, dob) / 3652.5D - 8.5D, 0), -3), 3)",
+    "decades_over_85": "least(greatest(coalesce(year(snapshot_date) - year(dob) - 85, 0), -30), 30) DIV 5 / 2",
     "log_past_incidents": "log1p(past_incidents)",
     "log_months_observed": "ln(past_readings)",
 }

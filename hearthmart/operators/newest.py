@@ -16,5 +16,7 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     returned. Being an aggregate, it collapses a hot key before the shuffle and also runs on streams.
     """
     ranked = listed(column for column in order if column not in key)
-    winners = rows.groupBy(*key).agg(*exprs(f"max(struct({ranked})) AS winner", "count(*) AS copies"))
+    # This aggregate sorts its input. Ids tend to start alike, so a leading hash makes that much cheaper.
+    groups = rows.groupBy(*exprs(f"xxhash64({listed(key)})", *key))
+    winners = groups.agg(*exprs(f"max(struct({ranked})) AS winner", "count(*) AS copies"))
     return winners.selectExpr(*key, "winner.*", "copies")

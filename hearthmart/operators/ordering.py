@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.sql import exprs, listed
+from hearthmart.operators.sizing import broadcast_if_small
 from hearthmart.sources.storage import materialize
 
 ROWS_PER_TASK = 100_000
@@ -56,28 +57,30 @@ def running_before(
 ) -> DataFrame:
     """Add column ``name``: the ``sum`` or ``max`` of ``value`` over the earlier rows of the same key.
 
-    It is null in a key's first row. Keys must not be null. A plain window does the work unless some
-    key has more than ``rows_per_task`` rows; then keys are split over slices.
+    It is null in a key's first row. Keys must not be null. A plain window serves the keys with at
+    most ``rows_per_task`` rows; longer ones are split over slices.
     """
-    rows = materialize(rows)
-    keys, ordered = listed(key), listed(order)
-    if rows.groupBy(*key).count().where(f"count > {rows_per_task}").isEmpty():
-        return rows.selectExpr(
-            "*", f"{function}({value}) OVER (PARTITION BY {keys} ORDER BY {ordered} {_BEFORE}) AS {name}"
-        )
-
-    slices = _sorted_slices(rows, [*key, *order])
-    earlier_slices = f"{function}(_whole) OVER (PARTITION BY {keys} ORDER BY _slice {_BEFORE})"
+
+    def over(values: str, partition: Sequence[str], ordered_by: Sequence[str]) -> str:
+        return f"{function}({values}) OVER (PARTITION BY {listed(partition)} ORDER BY {listed(ordered_by)} {_BEFORE})"
+
+    rows, plain = materialize(rows), f"{over(value, key, order)} AS {name}"
+    long_keys = rows.groupBy(*key).count().where(f"count > {rows_per_task}").drop("count")
+    if long_keys.isEmpty():
+        return rows.selectExpr("*", plain)
+
+    long_keys = broadcast_if_small(materialize(long_keys))
+    slices = _sorted_slices(rows.join(long_keys, list(key), "left_semi"), [*key, *order])
     carried = (
         slices.groupBy(*key, "_slice")
         .agg(*exprs(f"{function}({value}) AS _whole"))
-        .selectExpr(*key, "_slice", f"{earlier_slices} AS _carried")
+        .selectExpr(*key, "_slice", f"{over('_whole', key, ['_slice'])} AS _carried")
         .where("_carried IS NOT NULL")
     )
-    own_slice = f"{function}({value}) OVER (PARTITION BY {keys}, _slice ORDER BY _position {_BEFORE})"
     # Only the first key of a slice can continue from an earlier one: one carried row per slice at most.
-    return (
-        slices.selectExpr("*", f"{own_slice} AS _own")
+    split = (
+        slices.selectExpr("*", f"{over(value, [*key, '_slice'], ['_position'])} AS _own")
         .join(F.broadcast(carried), [*key, "_slice"], "left")
         .selectExpr(*rows.columns, f"{_COMBINE[function].format('_own', '_carried')} AS {name}")
     )
+    return split.unionByName(rows.join(long_keys, list(key), "left_anti").selectExpr("*", plain))

@@ -1,81 +1,97 @@
 """Totals over many date ranges at once.
 
 A range is a row with a key and a ``start_date`` and ``end_date``, both included, where null is no
-limit. Each total is the difference of two running totals, so its cost doesn't depend on how many
-facts lie in the range, and ranges are never paired with facts.
+limit. Facts are spans that accrue their amounts on each of their days. Each key's facts are reduced
+to one row of running totals, which the calendar bounds however many facts there are. A range's
+total is then the difference of two lookups in that row; ranges are never paired with facts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthmart.functions.dates import month_of
-from hearthmart.functions.sql import exprs, listed, union_all
-from hearthmart.operators.spans import steps
+from hearthmart.functions.sql import exprs, listed
+from hearthmart.operators.joins import skew_join
+from hearthmart.operators.spans import DAYS, by_month, level_stretches
 
-_EARLIEST = "DATE'0001-01-01'"
-_LATEST = "DATE'9999-12-31'"
+
+def range_totals(
+    ranges: DataFrame, spans: DataFrame, key: Sequence[str], amounts: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add to each range what its key's spans accrue in it, with one row per value of the ``by`` columns.
+
+    Reversed ranges and those of keys without spans are left out.
+    """
+    types = _types(spans, amounts)
+    joined = skew_join(_bounded(ranges), _running_totals(spans, [*key, *by], types), key)
+    return _accrued(joined, "_start", "_end", types, keep=[*ranges.columns, *by])
+
+
+def monthly_range_totals(ranges: DataFrame, spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """``range_totals`` per ``month``, from the month in which the key's first amount starts to accrue."""
+    types = _types(spans, amounts)
+    active = (
+        skew_join(_bounded(ranges), _running_totals(spans, key, types), key)
+        .selectExpr("*", "greatest(_start, _accrues_from) AS first_date", "least(_end, _last) AS last_date")
+        .where("first_date <= last_date")
+    )
+    return _accrued(by_month(active), "greatest(_start, month)", "last_date", types, keep=[*ranges.columns, "month"])
+
+
+def _types(spans: DataFrame, amounts: Sequence[str]) -> dict[str, str]:
+    return {amount: spans.schema[amount].dataType.simpleString() for amount in amounts}
 
 
 def _bounded(ranges: DataFrame) -> DataFrame:
-    limits = f"coalesce(start_date, {_EARLIEST}) AS _start", f"coalesce(end_date, {_LATEST}) AS _end"
+    limits = "coalesce(start_date, DATE'0001-01-01') AS _start", "coalesce(end_date, DATE'9999-12-31') AS _end"
     return ranges.selectExpr("*", *limits).where("_start <= _end")
 
 
-def range_totals(ranges: DataFrame, spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Add to each range what its key's spans accrue in it; a span accrues its integer amounts every day.
+def _over_days(daily: str, days: str, kind: str) -> str:
+    """``daily * days``. A narrow day count keeps a decimal product where Spark rounds nothing."""
+    factor = f"CAST({days} AS DECIMAL(7))" if kind.startswith("decimal") else days
+    return f"CAST(CAST({daily} AS {kind}) * {factor} AS {kind})"
 
-    Nulls are equal in the key. Reversed ranges are left out.
-    """
-    packed_key = f"struct({listed(key)}) AS _key"
-    asked = _bounded(ranges).selectExpr(
-        "*", packed_key, "unix_date(_start) AS _opens", "unix_date(_end) + 1 AS _closes"
+
+def _running_totals(spans: DataFrame, key: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """Per key, its ``_stretches`` of level amounts with the totals at their ends, and each day's place among them."""
+    so_far = f"OVER (PARTITION BY {listed(key)} ORDER BY first_date)"
+    figures = listed(
+        f"CAST({amount} AS {kind}) AS {amount}_daily, "
+        f"CAST(sum({_over_days(amount, DAYS, kind)}) {so_far} AS {kind}) AS {amount}_total"
+        for amount, kind in types.items()
     )
-    changes = steps(spans, key, amounts).selectExpr(packed_key, "unix_date(date) AS _day", *amounts)
-    limits = asked.selectExpr("_key", "explode(array(_opens, _closes)) AS _day")
-
-    # A step of size s on day p has accrued s * (d - p) by the start of day d.
-    along = "OVER (PARTITION BY _key ORDER BY _day)"
-    accrued = listed(f"_day * sum({a}) {along} - sum({a} * _day) {along} AS {a}" for a in amounts)
-    running = (
-        union_all([changes, limits])
-        .groupBy("_key", "_day")
-        .agg(*exprs(*(f"coalesce(sum({amount}), 0) AS {amount}" for amount in amounts)))
-        .selectExpr("_key", "_day", f"struct({accrued})")
+    folded = exprs(
+        "min(first_date) AS _first",
+        "max(last_date) AS _last",
+        f"min(first_date) FILTER (WHERE {next(iter(types))} IS NOT NULL) AS _accrues_from",
+        "sort_array(collect_list(_stretch)) AS _stretches",
     )
     return (
-        asked.join(running.toDF("_key", "_opens", "_opening"), ["_key", "_opens"], "left")
-        .join(running.toDF("_key", "_closes", "_closing"), ["_key", "_closes"], "left")
-        .selectExpr(*ranges.columns, *(f"_closing.{a} - _opening.{a} AS {a}" for a in amounts))
+        level_stretches(spans, key, list(types))
+        .selectExpr("*", f"struct(last_date, int({DAYS}) AS days, {figures}) AS _stretch")
+        .groupBy(*key)
+        .agg(*folded)
+        .selectExpr("*", "flatten(transform(_stretches, (stretch, n) -> array_repeat(n, stretch.days))) AS _places")
     )
 
 
-def monthly_range_totals(
-    ranges: DataFrame, daily: DataFrame, key: Sequence[str], amounts: Sequence[str]
-) -> DataFrame:
-    """One row per range and ``month`` of ``daily`` that it touches, with the amounts of the days in both.
-
-    ``daily`` has one row per key and ``date``. Each month is folded into 32 month-to-date totals per
-    amount, so the joined side grows with keys and months only.
-    """
-    types = dict(daily.dtypes)
+def _accrued(rows: DataFrame, start: str, end: str, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    """The running totals through ``end``, less those before ``start``."""
 
-    def to_date(amount: str) -> str:
-        so_far = f"CAST(element_at(totals, -1) + coalesce(_days[n].{amount}, 0) AS {types[amount]})"
-        start = f"array(CAST(0 AS {types[amount]}))"
-        return f"aggregate(sequence(1, 31), {start}, (totals, n) -> array_append(totals, {so_far}))"
+    def through(day: str, amount: str) -> str:
+        stretch = f"{day}_stretch"
+        unreached = _over_days(f"{stretch}.{amount}_daily", f"datediff({stretch}.last_date, {day})", types[amount])
+        return f"CAST(coalesce({stretch}.{amount}_total - {unreached}, 0) AS {types[amount]})"
 
-    months = (
-        daily.groupBy(*key, *exprs(f"{month_of('date')} AS month"))
-        .agg(*exprs(f"map_from_entries(collect_list(struct(day(date), struct({listed(amounts)})))) AS _days"))
-        .selectExpr(*key, "month", "last_day(month) AS _month_end", *(f"{to_date(a)} AS {a}" for a in amounts))
+    stretches = (
+        f"if({day} < _first, NULL, _stretches[_places[datediff({day}, _first)]]) AS {day}_stretch"
+        for day in ("_eve", "_close")
     )
-    before, through = "datediff(greatest(_start, month), month)", "datediff(least(_end, _month_end), month) + 1"
     return (
-        _bounded(ranges)
-        .join(months, list(key))
-        .where("_start <= _month_end AND _end >= month")
-        .selectExpr(*ranges.columns, "month", *(f"{a}[{through}] - {a}[{before}] AS {a}" for a in amounts))
+        rows.selectExpr("*", f"least(date_sub({start}, 1), _last) AS _eve", f"least({end}, _last) AS _close")
+        .selectExpr(*keep, "_eve", "_close", *stretches)
+        .selectExpr(*keep, *(f"{through('_close', a)} - {through('_eve', a)} AS {a}" for a in types))
     )

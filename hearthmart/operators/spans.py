@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from hearthmart.functions.dates import Period, month_of, months_apart
 from hearthmart.functions.sql import exprs, listed, rows_of, union_all
+from hearthmart.operators.sizing import spread
 
 DAYS = "CAST(datediff(last_date, first_date) + 1 AS BIGINT)"
 
@@ -61,28 +62,27 @@ def by_day(spans: DataFrame) -> DataFrame:
     return days.selectExpr(*others, "date_from_unix_date(_day) AS date")
 
 
-def steps(spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Two rows per span: its amounts on the ``date`` it starts, their negatives on the day after it ends."""
-    up = listed(["first_date AS date", *amounts])
-    down = listed(["date_add(last_date, 1) AS date", *(f"-{amount} AS {amount}" for amount in amounts)])
-    return spans.selectExpr(*key, rows_of(up, down))
+def level_stretches(spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Per key, consecutive spans from its first covered day to its last, each with the amounts that cover it.
 
-
-def daily_totals(spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Per key and ``date``, from its first covered day to its last, the amounts of the spans covering it."""
-    along = f"OVER (PARTITION BY {listed(key)} ORDER BY date)"
-    level_stretches = (
-        steps(spans, key, amounts)
-        .groupBy(*key, "date")
+    An amount steps up on the day a span starts and down on the day after it ends. It is null
+    until the first span that has a value for it.
+    """
+    up = listed(["first_date", *amounts])
+    down = listed(["date_add(last_date, 1) AS first_date", *(f"-{amount} AS {amount}" for amount in amounts)])
+    along = f"OVER (PARTITION BY {listed(key)} ORDER BY first_date)"
+    steps = (
+        spans.selectExpr(*key, rows_of(up, down))
+        .groupBy(*key, "first_date")
         .agg(*exprs(*(f"sum({amount}) AS {amount}" for amount in amounts)))
-        .selectExpr(
-            *key,
-            *(f"sum({amount}) {along} AS {amount}" for amount in amounts),
-            "date AS first_date",
-            f"date_sub(lead(date) {along}, 1) AS last_date",
-        )
     )
-    return by_day(level_stretches.where("last_date IS NOT NULL"))
+    stretches = spread(steps, *key).selectExpr(
+        *key,
+        *(f"sum({amount}) {along} AS {amount}" for amount in amounts),
+        "first_date",
+        f"date_sub(lead(first_date) {along}, 1) AS last_date",
+    )
+    return stretches.where("last_date IS NOT NULL")
 
 
 def _with_reach(spans: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,8 +15,7 @@ MERGEABLE_FEEDS = (INCIDENTS, LEASES, REVIEWS, SHIFTS)
 
 def with_layer(newest_rows: DataFrame, feed: Feed, communities: DataFrame) -> DataFrame:
     """Type and judge each id's newest row, adding the ``layer`` it belongs to: ``silver`` or ``rejects``."""
-    landed = Landed.from_frames(communities=communities)
-    judged = cleaning.apply_rules(cleaning.read_values(newest_rows, feed), cleaning.rules_for(feed, landed), landed)
+    judged = cleaning.judge(newest_rows, feed, Landed.from_frames(communities))
     return judged.selectExpr("* EXCEPT (is_dropped)", "if(is_dropped, 'rejects', 'silver') AS layer")
 
 

@@ -41,7 +41,7 @@ def unreadable_values(landed: Landed) -> DataFrame:
 def late_arrivals(landed: Landed) -> DataFrame:
     """Per export of an event feed, how many rows belong to its month, to earlier ones and to later ones."""
     events = union_all(
-        landed.rows(feed).selectExpr(f"'{feed.name}' AS feed", "source_file", f"{feed.event_date} AS event_date")
+        landed.table(feed.name).selectExpr(f"'{feed.name}' AS feed", "source_file", f"{feed.event_date} AS event_date")
         for feed in FEEDS
         if feed.event_date
     )

@@ -11,8 +11,8 @@ from hearthmart.functions.arithmetic import exact, exact_sum
 from hearthmart.functions.dates import Period, month_length
 from hearthmart.functions.sql import exprs, rows_of, union_all
 from hearthmart.layers.cleaning import ACUITY_SCALE
-from hearthmart.layers.gold import Star
 from hearthmart.layers.model import FeedModel, Model
+from hearthmart.layers.star import Star
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
 from hearthmart.operators.joins import skew_join
 from hearthmart.operators.ordering import running_before

@@ -33,7 +33,7 @@ def _on(day: str) -> tuple[str, str]:
 
 def occupancy(model: Model, scopes: DataFrame) -> DataFrame:
     """Monthly occupancy. The date range limits the resident-days, not the days that a month has."""
-    census = spans.daily_totals(spans.clip(_resident_days(model), model.period), _COMMUNITY, ["resident_days"])
+    census = spans.clip(_resident_days(model), model.period)
     with_units = skew_join(scopes, measures.unit_counts(model.units), _COMMUNITY)
     return (
         monthly_range_totals(with_units, census, _COMMUNITY, ["resident_days"])
@@ -45,21 +45,14 @@ def occupancy(model: Model, scopes: DataFrame) -> DataFrame:
 
 def labor_cost(model: Model, scopes: DataFrame) -> DataFrame:
     """Labor cost per resident-day, for each month with both shifts and residents in the date range."""
-    census = spans.daily_totals(_resident_days(model), _COMMUNITY, ["resident_days"])
-    shifts = model.shifts.selectExpr("community_id", "shift_date AS date", "labor_cost", "true AS is_shift")
-    amounts = {
-        "resident_days": "sum(resident_days)",
-        "shifts": "count(is_shift)",
-        "costed_shifts": "count(labor_cost)",
-        "cost": exact_sum("labor_cost"),
-    }
-    daily = (
-        union_all([census, shifts.where("date IS NOT NULL")])
-        .groupBy("community_id", "date")
-        .agg(*exprs(*(f"{amount} AS {name}" for name, amount in amounts.items())))
+    worked = (
+        model.shifts.where("shift_date IS NOT NULL")
+        .groupBy("community_id", *exprs(*_on("shift_date")))
+        .agg(*exprs("count(*) AS shifts", "count(labor_cost) AS costed_shifts", f"{exact_sum('labor_cost')} AS cost"))
     )
+    facts = union_all([worked, _resident_days(model)])
     return (
-        monthly_range_totals(scopes, daily, _COMMUNITY, list(amounts))
+        monthly_range_totals(scopes, facts, _COMMUNITY, ["shifts", "costed_shifts", "cost", "resident_days"])
         .where("shifts > 0 AND resident_days > 0")
         .selectExpr("*", "if(costed_shifts > 0, cost, NULL) AS labor_cost")
         .selectExpr("request_id", "community_id", "month", *measures.LABOR_COST_COLUMNS)
@@ -83,20 +76,21 @@ def incidents(model: Model, scopes: DataFrame) -> DataFrame:
 
 def reviews(model: Model, scopes: DataFrame) -> DataFrame:
     """Review count, mean rating and reply rate. Undated reviews count only in requests without any date limit."""
-    # Undated reviews are filed under a day of their own, which only an unlimited range reaches.
-    undated = "DATE'0001-01-01'"
+    amounts = {
+        "review_count": "1L",
+        "stars": "rating",
+        "rated": "bigint(rating IS NOT NULL)",
+        "answered": "bigint(has_response)",
+    }
     facts = model.reviews.selectExpr(
-        "community_id",
-        *_on(f"coalesce(review_date, {undated})"),
-        "1L AS review_count",
-        "rating AS stars",
-        "bigint(rating IS NOT NULL) AS rated",
-        "bigint(has_response) AS answered",
+        "community_id", *_on("review_date"), *(f"{value} AS {name}" for name, value in amounts.items())
     )
-    start = f"if(start_date IS NULL AND end_date IS NULL, NULL, greatest(start_date, date_add({undated}, 1)))"
-    ranges = scopes.selectExpr("request_id", "community_id", f"{start} AS start_date", "end_date")
+    is_unlimited = "start_date IS NULL AND end_date IS NULL"
+    ever = facts.groupBy("community_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in amounts)))
+    dated = facts.where("first_date IS NOT NULL")
     return (
-        range_totals(ranges, facts, _COMMUNITY, ["review_count", "stars", "rated", "answered"])
+        range_totals(scopes.where(f"NOT ({is_unlimited})"), dated, _COMMUNITY, list(amounts))
+        .unionByName(skew_join(scopes.where(is_unlimited), ever, _COMMUNITY))
         .where("review_count > 0")
         .selectExpr(
             "request_id",
@@ -109,23 +103,18 @@ def reviews(model: Model, scopes: DataFrame) -> DataFrame:
 
 
 def moveout_reasons(model: Model, scopes: DataFrame) -> DataFrame:
-    """All move-out reasons in the twelve months up to ``period_date``, or up to the company's last move-out.
-
-    Requests for the same community and day share one computation.
-    """
+    """All move-out reasons in the twelve months up to ``period_date``, or up to the company's last move-out."""
     moveouts = model.leases.where("move_out_date IS NOT NULL").selectExpr(
-        "community_id", "move_out_reason", *_on("move_out_date"), "1L AS reason_count"
+        "community_id", "move_out_reason", *_on("move_out_date"), "1L AS total_moveouts", "1L AS reason_count"
     )
     last_moveout = moveouts.selectExpr("max(last_date)").scalar()
-    asked = scopes.select("request_id", "community_id", F.coalesce("period_date", last_moveout).alias("end_date"))
-
-    year, reason = ["community_id", "end_date"], ["community_id", "move_out_reason"]
-    years = asked.select(*year).distinct().selectExpr("*", "add_months(end_date, -12) AS start_date")
-    ranges = years.join(moveouts.select(*reason).distinct(), "community_id")
-    counts = range_totals(ranges, moveouts, reason, ["reason_count"]).where("reason_count > 0")
-    totals = counts.groupBy(*year).agg(*exprs("sum(reason_count) AS total_moveouts"))
-    return asked.join(skew_join(counts, totals, year), year).selectExpr(
-        "request_id", "community_id", "move_out_reason", "reason_count", measures.MOVEOUT_SHARE
+    years = scopes.select("request_id", "community_id", F.coalesce("period_date", last_moveout).alias("end_date"))
+    years = years.selectExpr("*", "add_months(end_date, -12) AS start_date")
+    totals = range_totals(years, moveouts, _COMMUNITY, ["total_moveouts"])
+    return (
+        range_totals(totals, moveouts, _COMMUNITY, ["reason_count"], by=["move_out_reason"])
+        .where("reason_count > 0")
+        .selectExpr("request_id", "community_id", "move_out_reason", "reason_count", measures.MOVEOUT_SHARE)
     )
 
 

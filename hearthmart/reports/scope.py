@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmart.operators.sizing import broadcast_if_small
+
 CORPORATE_ADMIN = "corporate_admin"
 REGIONAL_DIRECTOR = "regional_director"
 EXECUTIVE_DIRECTOR = "community_executive_director"
@@ -40,7 +42,7 @@ def resolve_scopes(requests: DataFrame, communities: DataFrame) -> DataFrame:
     A request that is denied, or whose scope holds no known community, has one row with a null
     community. An empty scope never means all communities.
     """
-    members = communities.selectExpr(
+    members = broadcast_if_small(communities).selectExpr(
         "community_id AS member_id",
         "region AS member_region",
         "explode(array('company', 'region ' || region, 'community ' || community_id)) AS member_area",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,3 +41,14 @@ def side_by_side(
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def once(job: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """``job`` run at most once per item. Jobs that ask for the same item meanwhile wait for its result."""
+    remembered, locks = cache(job), {}
+
+    def run(item: Item) -> Result:
+        with locks.setdefault(item, Lock()):
+            return remembered(item)
+
+    return run

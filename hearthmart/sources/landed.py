@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.feeds import FEEDS, Feed
 from hearthmart.functions.dates import Period
-from hearthmart.operators.sizing import broadcast_if_small, stored_bytes
+from hearthmart.operators.sizing import stored_bytes
 
 INPUT_SCHEMAS = {
     **{feed.name: feed.raw_schema for feed in FEEDS},
@@ -24,7 +24,7 @@ INPUT_SCHEMAS = {
     ),
 }
 
-_WORTH_SPREADING_BYTES = 512 << 10
+_WORTH_SPREADING_BYTES = 1 << 20
 _BYTES_THAT_KEEP_A_CORE_BUSY = 2 << 20
 _ROWS_PER_RUN = 1024
 
@@ -53,30 +53,30 @@ def _on_all_cores(table: DataFrame) -> DataFrame:
 
 
 class Landed:
-    """Inputs, each opened only when a job asks for it.
+    """The inputs by name: each feed's raw rows, ``communities``, and the ``source_files`` listing."""
 
-    ``open_table`` returns a feed's raw rows, ``communities`` or the ``source_files`` listing by name.
-    """
-
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], is_plain_parquet: bool = False):
         self.spark = spark
         self.table = cache(open_table)
+        self._is_plain_parquet = is_plain_parquet
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Landed:
-        return cls(spark, lambda name: _on_all_cores(read_input(spark, data_dir, name)))
+        """The tables of ``data_dir``, each opened only when a job asks for it."""
+        return cls(spark, lambda name: read_input(spark, data_dir, name), is_plain_parquet=True)
 
     @classmethod
     def from_frames(cls, communities: DataFrame, **tables: DataFrame) -> Landed:
         return cls(communities.sparkSession, {"communities": communities, **tables}.__getitem__)
 
     def rows(self, feed: Feed) -> DataFrame:
-        return self.table(feed.name)
+        """The feed's table, laid out for work that costs much more per row than reading it."""
+        table = self.table(feed.name)
+        return _on_all_cores(table) if self._is_plain_parquet else table
 
-    @cached_property
+    @property
     def communities(self) -> DataFrame:
-        """The master list, ready to be joined to: one hot community must not become one hot task."""
-        return broadcast_if_small(self.table("communities"))
+        return self.table("communities")
 
     @cached_property
     def period(self) -> Period:

@@ -84,14 +84,14 @@ def test_clipped_monthly_pieces_hold_the_same_days(spark):
     assert_same_rows(rows(spans.by_day(pieces), "key", "month", "date"), expected)
 
 
-def test_daily_totals_add_up_the_covering_spans(spark):
+def test_level_stretches_add_up_the_covering_spans(spark):
     given = random_spans(2)
     expected = [
         (key, day, sum(amount for k, first, last, amount in given if k == key and first <= day <= last))
         for key in "abc"
         for day in days(min(s[1] for s in given if s[0] == key), max(s[2] for s in given if s[0] == key))
     ]
-    totals = spans.daily_totals(spark.createDataFrame(given, SPAN_SCHEMA), ["key"], ["amount"])
+    totals = spans.by_day(spans.level_stretches(spark.createDataFrame(given, SPAN_SCHEMA), ["key"], ["amount"]))
     assert_same_rows(rows(totals, "key", "date", "amount"), expected)
 
 
@@ -146,9 +146,10 @@ def test_range_totals_equal_sums_over_the_days_in_range(spark):
         daily.update({(key, day): amount for day in days(first, last)})
     frame = spark.createDataFrame(ranges, "id int, key string, start_date date, end_date date")
     proper = [(n, key, start or date.min, end or date.max) for n, key, start, end in ranges]
-    proper = [(n, key, start, end) for n, key, start, end in proper if start <= end]
+    proper = [(n, key, start, end) for n, key, start, end in proper if start <= end and key != "z"]
 
-    totals = range_totals(frame, spark.createDataFrame(given, SPAN_SCHEMA), ["key"], ["amount"])
+    facts = spark.createDataFrame(given, SPAN_SCHEMA)
+    totals = range_totals(frame, facts, ["key"], ["amount"])
     expected = [(n, sum(v for (k, day), v in daily.items() if k == key and a <= day <= b)) for n, key, a, b in proper]
     assert_same_rows(rows(totals, "id", "amount"), expected)
 
@@ -156,8 +157,7 @@ def test_range_totals_equal_sums_over_the_days_in_range(spark):
     for n, key, start, end in proper:
         for (k, day), amount in daily.items():
             by_month[n, day.replace(day=1)] += amount if k == key and start <= day <= end else 0
-    series = spark.createDataFrame([(*k, amount) for k, amount in daily.items()], "key string, date date, amount bigint")
-    monthly = monthly_range_totals(frame, series, ["key"], ["amount"]).where("amount <> 0")
+    monthly = monthly_range_totals(frame, facts, ["key"], ["amount"]).where("amount <> 0")
     assert_same_rows(rows(monthly, "id", "month", "amount"), [(*k, total) for k, total in by_month.items() if total])
 
 

@@ -11,8 +11,8 @@ from hearthmart import cli
 from hearthmart.analytics.views import VIEWS
 from hearthmart.feeds import FEEDS, LEADS, UNIT_SNAPSHOTS
 from hearthmart.functions.sql import union_all
-from hearthmart.layers.gold import Star
 from hearthmart.layers.model import FeedModel
+from hearthmart.layers.star import Star
 from hearthmart.layers.star_schema import TABLES
 from hearthmart.plans import warehouse as warehouse_module
 from hearthmart.plans.warehouse import NoRunLog, Warehouse
