@@ -171,8 +171,8 @@ class Bronze:
         extra_columns = _extra_columns(changed) if busy else {}
 
         def write_feed(feed: Feed) -> DataFrame:
-            own = csv_files.deal_out(changed.where(f"feed = '{feed.name}'"), tallies[feed.name].changed_bytes)
-            rows = _raw_rows(own, [*feed.columns, *extra_columns[feed]], ingested_at)
+            records = csv_files.read_records(changed.where(f"feed = '{feed.name}'"), tallies[feed.name].changed_bytes)
+            rows = _raw_rows(records, [*feed.columns, *extra_columns[feed]], ingested_at)
             return write_table(rows, self._load_path(feed, version.name)).select("source_file")
 
         written = side_by_side(self.spark, write_feed, busy)
@@ -252,9 +252,9 @@ def _extra_columns(files: DataFrame) -> dict[Feed, list[str]]:
     }
 
 
-def _raw_rows(files: DataFrame, columns: list[str], ingested_at: datetime) -> DataFrame:
+def _raw_rows(records: DataFrame, columns: list[str], ingested_at: datetime) -> DataFrame:
     names = listed(map(text_literal, columns))
-    return csv_files.read_records(files, ["file_name"]).selectExpr(
+    return records.selectExpr(
         *(f"fields['{column}'] AS `{column}`" for column in columns),
         f"map_filter(fields, (name, _) -> name NOT IN ({names})) AS {OTHER_FIELDS}",
         "file_name AS source_file",

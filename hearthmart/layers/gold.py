@@ -53,7 +53,11 @@ def build_star(model: FeedModel, names: Iterable[str] = TABLES, folder: str | No
     def build(name: str) -> DataFrame:
         types = TABLES[name].types
         rows = builder.table(name).selectExpr(*(f"CAST({column} AS {types[column]}) AS {column}" for column in types))
-        return write_table(rows, f"{folder}/{name}") if folder else rows
+        if folder is None:
+            return rows
+        # Stored in date order, so that a reader who wants some months skips the pages of the others.
+        in_order = rows.sortWithinPartitions("shift_date") if name == "fact_labor" else rows
+        return write_table(in_order, f"{folder}/{name}")
 
     return Star(model.spark, side_by_side(model.spark, build, (name for name in TABLES if name in builder.wanted)))
 
@@ -111,12 +115,13 @@ class _StarBuilder:
         return number_rows((_ROWS if is_whole else _IDS)[name](model), table.natural_key, *table.primary_key)
 
     def _resident_days(self, dimensions: Tables) -> DataFrame:
-        """All joins happen on spans of days; the days themselves go from ``explode`` straight to the writer."""
+        """Joining, spreading and sorting by month happen on spans; the days go straight to the writer."""
         stays = entities.stays(dimensions["dim_resident"], self.model.period, keep=["resident_key"])
         stays = _with_key(stays, "community_key", "dim_community", dimensions)
         spells = entities.care_spells(stays, dimensions["dim_resident_care_level"], "resident_care_level_key")
         keyed = spells.selectExpr(*TABLES["fact_resident_day"].references, "first_date", "last_date")
-        return spans.by_day(spread(keyed, "resident_key", "first_date"))
+        months = spans.by_month(spread(keyed, "resident_key", "first_date"))
+        return spans.by_day(months.sortWithinPartitions("month"))
 
 
 def _with_key(rows: DataFrame, column: str, dimension: str, dimensions: Tables) -> DataFrame:

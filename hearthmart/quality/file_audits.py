@@ -12,6 +12,7 @@ from hearthmart.layers.bronze import REVISED_FILE_ANOMALY
 from hearthmart.operators.ordering import running_before
 from hearthmart.sources import csv_files
 from hearthmart.sources.deliveries import DELIVERY_ORDER, folder_contents, of_feeds
+from hearthmart.sources.storage import materialize
 
 _DELIVERY = f"struct({listed(DELIVERY_ORDER)}, content_hash)"
 _DECLARED_COLUMNS = "CASE feed {} END".format(
@@ -55,7 +56,9 @@ def record_differences(deliveries: DataFrame) -> DataFrame:
         .selectExpr(rows_of("first.delivery_id, true AS is_first", "last.delivery_id, false AS is_first"))
     )
     files = of_feeds(deliveries).join(sides, "delivery_id").selectExpr("*", f"{_DECLARED_COLUMNS}[0] AS id_column")
-    records = csv_files.read_records(files, ["file_name", "id_column", "is_first"]).selectExpr(
+    files = materialize(csv_files.describe(files.selectExpr("*", "length(content) AS size")))
+    total_bytes = files.selectExpr("coalesce(sum(size), 0)").first()[0]
+    records = csv_files.read_records(files, total_bytes, keep=["id_column", "is_first"]).selectExpr(
         "file_name", "fields[id_column] AS record_id", "sort_array(map_entries(fields)) AS record", "is_first"
     )
     change = "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed' ELSE 'changed' END"

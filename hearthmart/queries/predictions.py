@@ -34,5 +34,5 @@ def labor_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What reviewers talk about in each community, how much, and how kindly."""
+    """What families write about in each community, how much, and how kindly."""
     return themes.community_themes(FeedModel.from_parquet(spark, data_dir).reviews)

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from hearthmart.functions.sql import date_literal
 from hearthmart.layers.model import Model
 from hearthmart.operators.sizing import spread
 from hearthmart.reports.figures import REPORTS
 from hearthmart.reports.scope import resolve_scopes
-
-_ONE_REQUEST = """
-    SELECT 0L AS request_id, string(:role) AS caller_role, string(:caller_region) AS caller_region,
-           string(:caller_community_id) AS caller_community_id, string(:community_id) AS community_id,
-           string(:region) AS region, date(:start_date) AS start_date, date(:end_date) AS end_date,
-           date(:period_date) AS period_date"""
+from hearthmart.sources.landed import INPUT_SCHEMAS
+from hearthmart.sources.storage import small_table
 
 
 @dataclass(frozen=True)
@@ -56,21 +54,32 @@ def answer_request(
     """Answer one request, sorted for display, or raise ``AccessDenied`` before any fact is read."""
     if report not in REPORTS:
         raise ValueError(f"Unknown report {report!r}; choose from {', '.join(REPORTS)}")
-    parameters = {
-        "role": caller.role,
+    request = {
+        "request_id": 0,
+        "caller_role": caller.role,
         "caller_region": caller.region,
         "caller_community_id": caller.community_id,
         "community_id": community_id,
         "region": region,
-        "start_date": start_date,
-        "end_date": end_date,
-        "period_date": period_date,
+        "start_date": start_date and start_date.isoformat(),
+        "end_date": end_date and end_date.isoformat(),
+        "period_date": period_date and period_date.isoformat(),
     }
-    scope = resolve_scopes(model.spark.sql(_ONE_REQUEST, args=parameters), model.communities)
+    scope = resolve_scopes(small_table(model.spark, [request], INPUT_SCHEMAS["report_requests"]), model.communities)
     decision = scope.first().decision
     if decision != "allowed":
         raise AccessDenied(decision)
+    if report == "labor_cost":
+        model = _with_shifts_between(model, start_date, end_date)
     answer = REPORTS[report](model, scope.where("community_id IS NOT NULL")).drop("request_id")
     if report == "moveout_reasons":
         return answer.orderBy("community_id", answer.reason_count.desc(), "move_out_reason")
     return answer.orderBy(*(column for column in ("community_id", "month") if column in answer.columns))
+
+
+def _with_shifts_between(model: Model, start_date: date | None, end_date: date | None) -> Model:
+    """A single request's dates are known up front, so the scan of the largest fact can skip all others."""
+    narrowed = copy(model)
+    limits = f"{date_literal(start_date or date.min)} AND {date_literal(end_date or date.max)}"
+    narrowed.shifts = model.shifts.where(f"shift_date BETWEEN {limits}")
+    return narrowed

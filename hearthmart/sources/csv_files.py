@@ -1,62 +1,37 @@
 """Reading and writing export files.
 
-A frame of files has a ``path`` to read from, or holds the bytes as ``content``. Spark's CSV source
-binds all files of a read to one header and rewrites line breaks inside quotes, so the executors
-stream each file through the standard CSV reader instead. Memory doesn't grow with a file's size.
+A frame of files has a ``file_name``, and either a ``path`` to read from or the bytes as ``content``.
+Spark's CSV source binds all files of a read to one header, rewrites line breaks inside quotes and
+can't split a file that has them. So the pass that hashes a file also notes its header and cuts it
+between records, and the pieces are then parsed in parallel, however large one file is.
 """
 
 from __future__ import annotations
 
-import csv
-import hashlib
-import io
-import sys
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, count, islice
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthmart.feeds import FEEDS
 from hearthmart.functions.sql import text_literal
+from hearthmart.sources import csv_tasks
 from hearthmart.sources.storage import make_folder
 
-# Executors get the functions below by value, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The spellings of "no value" in an exported field.
-NULL_WORDS = frozenset(
-    [
-        "",
-        "NA",
-        "N/A",
-        "n/a",
-        "NULL",
-        "null",
-        "None",
-        "NaN",
-        "nan",
-        "-NaN",
-        "-nan",
-        "<NA>",
-        "#NA",
-        "#N/A",
-        "#N/A N/A",
-        "1.#IND",
-        "-1.#IND",
-        "1.#QNAN",
-        "-1.#QNAN",
-    ]
-)
-
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_BYTES_PER_READ = 1 << 20
-_BYTES_PER_TASK = 128 << 20
-_RECORDS_PER_BATCH = 5_000
+# Executors get these functions by value, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(csv_tasks)
+
+PIECE_BYTES = 8 << 20
+
+_DESCRIPTION = """content_hash string, header array<string>,
+                  pieces array<struct<start bigint, length bigint, crc bigint, has_header boolean>>"""
+_MIN_BYTES_PER_TASK = 2 << 20
+_MAX_BYTES_PER_TASK = 256 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def feed_of(file_name: str, prefixes: Mapping[str, str] | None = None) -> str:
@@ -67,7 +42,7 @@ def feed_of(file_name: str, prefixes: Mapping[str, str] | None = None) -> str:
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``path`` and ``size`` of the folder's CSV files. Percent escapes in a name are decoded."""
+    """``file_name``, ``path`` and ``size`` of the folder's non-empty CSV files. Percent escapes are decoded."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
     stored_name = "substring_index(path, '/', -1)"
     file_name = f"coalesce(try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name})"
@@ -75,96 +50,52 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.coalesce(spark.sparkContext.defaultParallelism)
 
 
-def deal_out(files: DataFrame, total_bytes: int) -> DataFrame:
-    """Give each task a share of the files that is worth its start-up and makes a well-sized output file."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, total_bytes // (2 * _BYTES_PER_READ)), total_bytes // _BYTES_PER_TASK, 1)
-    return files.repartition(tasks, "file_name")
+def describe(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Add each file's SHA-256 as ``content_hash``, its column names as ``header``, and its ``pieces``."""
+    added = StructType.fromDDL(_DESCRIPTION)
+    added_in_arrow = to_arrow_schema(added)
+
+    def describe_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            found = [csv_tasks.scan(file, piece_bytes) for file in batch.to_pylist()]
+            columns = pa.RecordBatch.from_pylist(found, added_in_arrow).columns
+            yield pa.RecordBatch.from_arrays(batch.columns + columns, batch.schema.names + added_in_arrow.names)
+
+    return files.mapInArrow(describe_batches, StructType(files.schema.fields + added.fields))
+
 
+def read_records(described: DataFrame, total_bytes: int, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record of the described files: ``file_name``, the ``keep`` columns and its non-null ``fields``.
 
-def describe(files: DataFrame) -> DataFrame:
-    """Add each file's SHA-256 as ``content_hash`` and its column names as ``header``."""
-    return files.mapInArrow(_describe, _extended(files.schema, "content_hash string, header array<string>"))
+    ``total_bytes`` sets the number of tasks: enough to use the cores, few enough for well-sized output.
+    """
+    kept = ["file_name", *keep]
+    source = "path"
+    if "content" in described.columns:
+        source = "substring(content, piece.start + 1, piece.length) AS content"
+    pieces = described.selectExpr("*", "explode(pieces) AS piece").selectExpr(*kept, "header", "piece", source)
+    cores = described.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, total_bytes // _MIN_BYTES_PER_TASK), total_bytes // _MAX_BYTES_PER_TASK, 1)
 
+    def read_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            for row, file in enumerate(batch.to_pylist()):
+                fields = csv_tasks.read_piece(file)
+                yield batch.select(kept).take(pa.repeat(row, len(fields))).append_column("fields", fields)
 
-def read_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record: the file's ``keep`` columns and ``fields``, its non-null values by column name."""
-    source = "content" if "content" in files.columns else "path"
-    schema = _extended(files.select(*keep).schema, "fields map<string, string>")
-    return files.select(*keep, source).mapInArrow(_read_records, schema)
+    schema = pieces.selectExpr(*kept, "CAST(NULL AS map<string, string>) AS fields").schema
+    return pieces.repartition(tasks, "file_name", "piece").mapInArrow(read_batches, schema)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each ``content`` into the folder under its ``file_name``, percent-escaping what isn't safe in a path."""
+    """Write each ``content`` into the folder as a file that ``list_csv_files`` lists under its ``file_name``."""
     address = make_folder(files.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_batches(batches: Batches) -> Batches:
         for batch in batches:
             for file in batch.to_pylist():
-                name = quote(file["file_name"], safe="")
-                # Spark doesn't list files whose names start like those of its own markers.
-                visible = f"%{ord(name[0]):02X}{name[1:]}" if name.startswith((".", "_")) else name
-                file_system, path = _locate(f"{address}/{visible}")
-                with file_system.open_output_stream(path, compression=None) as stream:
-                    stream.write(file["content"])
+                csv_tasks.write(file, address)
         yield from ()
 
     named = files.where("file_name <> ''").select("file_name", "content")
-    named.mapInArrow(write, "written boolean").write.format("noop").mode("append").save()
-
-
-def _extended(schema: StructType, ddl: str) -> StructType:
-    return StructType(schema.fields + StructType.fromDDL(ddl).fields)
-
-
-def _locate(address: str) -> tuple[FileSystem, str]:
-    scheme, rest = address.split(":", 1)
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
-
-
-def _open(source: bytes | str):
-    if isinstance(source, bytes):
-        return io.BytesIO(source)
-    file_system, path = _locate(source)
-    return file_system.open_input_stream(path, compression=None, buffer_size=_BYTES_PER_READ)
-
-
-def _rows(source: bytes | str) -> Iterator[list[str]]:
-    csv.field_size_limit(sys.maxsize)
-    with io.TextIOWrapper(_open(source), encoding="utf-8-sig", errors="replace", newline="") as text:
-        yield from filter(None, csv.reader(text))
-
-
-def _sha256(source: bytes | str) -> str:
-    digest = hashlib.sha256()
-    with _open(source) as stream:
-        while block := stream.read(_BYTES_PER_READ):
-            digest.update(block)
-    return digest.hexdigest()
-
-
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sources = batch["content" if "content" in batch.schema.names else "path"].to_pylist()
-        hashes = pa.array(map(_sha256, sources), pa.string())
-        headers = pa.array((next(_rows(source), []) for source in sources), pa.list_(pa.string()))
-        yield batch.append_column("content_hash", hashes).append_column("header", headers)
-
-
-def _records(source: bytes | str) -> Iterator[dict[str, str]]:
-    """A row with more fields than the header keeps them, named by position."""
-    rows = _rows(source)
-    header = next(rows, [])
-    for row in rows:
-        names = header if len(row) <= len(header) else chain(header, (f"_c{n}" for n in count(len(header))))
-        yield {name: value for name, value in zip(names, row) if value not in NULL_WORDS}
-
-
-def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        last = batch.num_columns - 1
-        records = ((row, record) for row, source in enumerate(batch[last]) for record in _records(source.as_py()))
-        while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-            rows, fields = zip(*chunk)
-            kept = batch.remove_column(last).take(pa.array(rows))
-            yield kept.append_column("fields", pa.array(fields, pa.map_(pa.string(), pa.string())))
+    named.mapInArrow(write_batches, "written boolean").write.format("noop").mode("append").save()

@@ -1,0 +1,122 @@
+"""The work that executors do on a single export file or a piece of one.
+
+A file is given as a dict with either a ``path`` to read from or its bytes as ``content``.
+"""
+
+from __future__ import annotations
+
+import codecs
+import csv
+import hashlib
+import io
+import re
+import sys
+import zlib
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+
+# The spellings of "no value" in an exported field.
+NULL_WORDS = (
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Text up to its last line end outside quotes. A quote only opens a quoted field at the start of a field.
+_WHOLE_RECORDS = re.compile(rb'(?:(?:[^"\n]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+\n)*+')
+
+
+def scan(file: dict, piece_bytes: int) -> dict:
+    """Stream a file once for its ``content_hash``, its ``header``, and ``pieces`` that each hold whole records."""
+    digest, header, pieces = hashlib.sha256(), None, []
+    with _open(file) as stream:
+        pending = stream.read(len(codecs.BOM_UTF8))
+        digest.update(pending)
+        start, pending = (len(pending), b"") if pending == codecs.BOM_UTF8 else (0, pending)
+        while pending or stream.tell() < stream.size():
+            block = stream.read(min(piece_bytes, stream.size() - stream.tell()))
+            digest.update(block)
+            pending += block
+            length = _WHOLE_RECORDS.match(pending).end() if stream.tell() < stream.size() else len(pending)
+            piece, pending = pending[:length], pending[length:]
+            if piece:
+                pieces.append({"start": start, "length": length, "crc": zlib.crc32(piece), "has_header": not header})
+                header = header or next(_lines(piece), None)
+                start += length
+    return {"content_hash": digest.hexdigest(), "header": _distinct(header or []), "pieces": pieces}
+
+
+def read_piece(file: dict) -> pa.MapArray:
+    """The records of ``file["piece"]``, each as its non-null fields by name. Surplus fields are named by position."""
+    piece, header = file["piece"], file["header"]
+    if "content" in file:
+        data = file["content"]
+    else:
+        with _open(file) as stream:
+            data = stream.read_at(piece["length"], piece["start"])
+    if zlib.crc32(data) != piece["crc"]:
+        raise OSError(f"{file['file_name']} changed while it was being read")
+
+    lines = pa.array(list(_lines(data))[piece["has_header"] :], pa.list_(pa.string()))
+    values, offsets = lines.values, lines.offsets.to_numpy()
+    positions = np.arange(len(values)) - np.repeat(offsets[:-1], np.diff(offsets))
+    names = pa.array([*header, *(f"_c{n}" for n in range(len(header), positions.max(initial=0) + 1))])
+    is_filled = ~pc.is_in(values, pa.array(NULL_WORDS)).to_numpy(zero_copy_only=False)
+    filled_offsets = np.concatenate([[0], np.cumsum(is_filled)])[offsets].astype(np.int32)
+    return pa.MapArray.from_arrays(filled_offsets, names.take(positions[is_filled]), values.filter(is_filled))
+
+
+def write(file: dict, folder: str) -> None:
+    """Write ``content`` into the folder under ``file_name``, percent-escaping what isn't safe in a path."""
+    name = quote(file["file_name"], safe="")
+    # Spark doesn't list files whose names start like those of its own markers.
+    visible = f"%{ord(name[0]):02X}{name[1:]}" if name.startswith((".", "_")) else name
+    file_system, path = _locate(f"{folder}/{visible}")
+    with file_system.open_output_stream(path, compression=None) as stream:
+        stream.write(file["content"])
+
+
+def _distinct(header: list[str]) -> list[str]:
+    """A name that comes again is replaced by its position, so that no field is lost."""
+    first_places = {name: place for place, name in reversed(list(enumerate(header)))}
+    return [name if first_places[name] == place else f"_c{place}" for place, name in enumerate(header)]
+
+
+def _locate(address: str) -> tuple[FileSystem, str]:
+    scheme, rest = address.split(":", 1)
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def _open(file: dict) -> pa.NativeFile:
+    if "content" in file:
+        return pa.BufferReader(file["content"])
+    file_system, path = _locate(file["path"])
+    return file_system.open_input_file(path)
+
+
+def _lines(data: bytes) -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8", errors="replace", newline="")
+    return filter(None, csv.reader(text))

@@ -6,7 +6,7 @@ import re
 from datetime import datetime
 
 from hearthmart.feeds import FEEDS, Feed
-from hearthmart.sources.csv_files import NULL_WORDS
+from hearthmart.sources.csv_tasks import NULL_WORDS
 
 _FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,\r\n]*))(,|\r?\n|\Z)')
 

@@ -7,12 +7,13 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PythonException
 
 from hearthmart.feeds import FEEDS, LEADS, REVIEWS
 from hearthmart.layers.bronze import Bronze, FeedLanding
 from hearthmart.queries import refreshes, streams, validation
 from hearthmart.sources import csv_files
-from hearthmart.sources.storage import Versions
+from hearthmart.sources.storage import Versions, materialize
 from tests import by_hand
 from tests.compare import assert_same_rows, rows
 
@@ -83,6 +84,26 @@ def test_delivered_names_cannot_leave_the_folder_and_are_listed_unchanged(spark,
     assert {row.file_name for row in csv_files.list_csv_files(spark, str(exports)).collect()} == set(names)
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 200])
+def test_cutting_a_file_into_pieces_changes_no_record(spark, piece_bytes):
+    body = 'a,"x\n""y""\r\n,\n"\n5" pipe,\"\n\"\r\n\n"é\n食",""""\n' * 20
+    content = f'\ufeff\n"i\nd",text\n{body}last,one'.encode()
+    files = spark.createDataFrame([("f", content)], "file_name string, content binary")
+    described = csv_files.describe(files, piece_bytes)
+    assert described.first().content_hash == hashlib.sha256(content).hexdigest()
+    assert len(described.first().pieces) > 3
+    found = [tuple(row.fields.items()) for row in csv_files.read_records(described, 1 << 30).collect()]
+    assert Counter(found) == Counter(tuple(record.items()) for record in by_hand.records(content))
+
+
+def test_a_file_that_changes_after_it_was_hashed_is_not_landed(spark, exports):
+    (exports / "leads_a.csv").write_text("lead_id\n1\n")
+    described = materialize(csv_files.describe(csv_files.list_csv_files(spark, str(exports))))
+    (exports / "leads_a.csv").write_text("lead_id\n2\n")
+    with pytest.raises(PythonException, match="changed while it was being read"):
+        csv_files.read_records(described, 10).collect()
+
+
 def test_landed_fields_are_those_of_the_folder(spark, mess, messy_dir):
     expected = [
         (by_hand.feed_of(name).name, name, record.get(by_hand.feed_of(name).id_column), column, value)
