@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from hearthmart.functions.parsing import trim_space
 from hearthmart.functions.sql import exprs, rows_of
+from hearthmart.layers.model import Model
 from hearthmart.operators.components import connected_components
 from hearthmart.operators.joins import skew_join
+from hearthmart.operators.ordering import running_before
 from hearthmart.sources.storage import materialize
 
 
@@ -42,3 +44,17 @@ def resident_identity_clusters(profiles: DataFrame) -> DataFrame:
         "resident_id", "coalesce(person_id, resident_id) AS person_id"
     )
     return skew_join(assigned, sizes, ["person_id"], "left").fillna({"id_count": 1})
+
+
+def readmissions(model: Model) -> DataFrame:
+    """Admissions under a new id of a person whose earlier stays had all ended, with the days spent away."""
+    people = resident_identity_clusters(model.resident_profiles).where("id_count > 1")
+    stays = people.join(model.stays, "resident_id").selectExpr(
+        "person_id", "resident_id", "community_id", "first_date AS admit_date", "discharge_date"
+    )
+    ends = "coalesce(discharge_date, DATE'9999-12-31')"
+    return (
+        running_before(stays, ["person_id"], ["admit_date", "resident_id"], "max", ends, "previous_discharge")
+        .where("previous_discharge <= admit_date")
+        .selectExpr("* EXCEPT (discharge_date)", "bigint(datediff(admit_date, previous_discharge)) AS days_away")
+    )

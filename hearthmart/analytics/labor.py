@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hearthmart.feeds import SHIFTS
-from hearthmart.functions.arithmetic import exact, total
+from hearthmart.functions.arithmetic import distinct_sketch, exact, percentage, total
 from hearthmart.functions.dates import monday_of, month_of
 from hearthmart.functions.sql import exprs, rows_of, text_literal
 from hearthmart.layers import cleaning
@@ -21,8 +21,7 @@ REGULAR_HOURS = 40
 # A month's books close at the start of this day of the next month.
 CLOSING_DAY = 6
 
-# 2 ** 14 registers give a standard error of 0.8 percent.
-_SKETCH_BITS = 14
+# A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
 
@@ -95,6 +94,34 @@ def labor_cost_restatement(landed: Landed) -> DataFrame:
     )
 
 
+def staff_turnover(model: FeedModel, agency_id: str = AGENCY_ID) -> DataFrame:
+    """Per community and month: its own staff, those for whom it is the first or last month there, and agency use.
+
+    Who is new can't be told in the period's first month, nor who has left in its last; there the counts are null.
+    """
+    period = model.period
+    tenure = "OVER (PARTITION BY community_id, employee_id)"
+    staff_months = (
+        model.shifts.where(f"employee_id IS NOT NULL AND {period.contains('shift_date')}")
+        .groupBy("community_id", "employee_id", *exprs(f"{month_of('shift_date')} AS month"))
+        .count()
+        .selectExpr(
+            "*",
+            f"employee_id <> {text_literal(agency_id)} AS is_own",
+            f"month = min(month) {tenure} AS is_first",
+            f"month = max(month) {tenure} AS is_last",
+        )
+    )
+    totals = exprs(
+        "count_if(is_own) AS staff",
+        f"if(month > {period.start_sql}, count_if(is_own AND is_first), NULL) AS joiners",
+        f"if(last_day(month) < {period.as_of_sql}, count_if(is_own AND is_last), NULL) AS leavers",
+        f"{percentage('sum(if(is_own, 0, count))', 'sum(count)')} AS agency_shift_pct",
+    )
+    months = staff_months.groupBy("community_id", "month").agg(*totals)
+    return months.selectExpr("*", f"{percentage('leavers', 'staff')} AS turnover_pct")
+
+
 def staff_headcount(model: FeedModel) -> DataFrame:
     """Estimated distinct staff per community, region and company, by month and over all months (null month).
 
@@ -104,7 +131,7 @@ def staff_headcount(model: FeedModel) -> DataFrame:
     sketches = (
         model.shifts.where("employee_id IS NOT NULL AND shift_date IS NOT NULL")
         .groupBy("community_id", *exprs(f"{month_of('shift_date')} AS shift_month"))
-        .agg(*exprs("count(*) AS shifts", f"hll_sketch_agg(xxhash64(employee_id), {_SKETCH_BITS}) AS staff"))
+        .agg(*exprs("count(*) AS shifts", f"{distinct_sketch('employee_id')} AS staff"))
     )
     areas = rows_of(
         "'community' AS level, community_id AS area",

@@ -38,3 +38,25 @@ def lease_rate_vs_list_rent(model: FeedModel) -> DataFrame:
         "list_rent",
         f"{percentage('list_rent - monthly_rate', 'list_rent')} AS discount_pct",
     )
+
+
+def unleased_stays(model: FeedModel) -> DataFrame:
+    """Every run of nights in the period that a resident spent in a community without a lease, and so unbilled."""
+    period = model.period
+    nights = model.stays.selectExpr(
+        "resident_id",
+        "community_id",
+        "first_date AS first_night",
+        "coalesce(date_sub(discharge_date, 1), last_date) AS last_night",
+    )
+    return (
+        spans.gaps(lease_spans(model.leases, period), nights, ["resident_id"], period)
+        .selectExpr(
+            "resident_id",
+            "community_id",
+            "greatest(first_date, first_night) AS unleased_from",
+            "least(last_date, last_night) AS unleased_through",
+        )
+        .selectExpr("*", "datediff(unleased_through, unleased_from) + 1L AS nights")
+        .where("nights > 0")
+    )

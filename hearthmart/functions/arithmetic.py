@@ -1,8 +1,10 @@
-"""Sums and ratios that come out the same however the rows are partitioned."""
+"""Sums and ratios that come out the same however the rows are partitioned, and distinct-count sketches."""
 
 from __future__ import annotations
 
 EXACT = "DECIMAL(30, 10)"
+# 2 ** 14 registers give a standard error of 0.8 percent.
+_SKETCH_BITS = 14
 
 
 def exact(number: str) -> str:
@@ -20,6 +22,11 @@ def total(number: str) -> str:
     return f"CAST(coalesce({exact_sum(number)}, 0) AS DOUBLE)"
 
 
+def distinct_sketch(value: str) -> str:
+    """A mergeable sketch of the distinct non-null values. They are hashed first, or empty text would be skipped."""
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
+
+
 def percentage(part: str, whole: str) -> str:
     """``100 * part / whole`` unrounded, null if ``whole`` is 0."""
     return f"try_divide(100D * ({part}), {whole})"

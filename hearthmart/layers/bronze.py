@@ -8,11 +8,12 @@ small exports still become a few large Parquet files.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.feeds import FEEDS, PROVENANCE, Feed
@@ -27,6 +28,9 @@ MANIFEST_SCHEMA = (
     "was_revised boolean, delivered_at timestamp_ntz, delivery_id bigint"
 )
 
+# A file that comes back with other content may change figures that have already been reported.
+REVISED_FILE_ANOMALY = {"reason": "source_file_content_revised", "severity": "high", "action": "raise_to_client"}
+
 # Fields whose names can't safely be column names are kept in this map, as are those beyond the width limit.
 OTHER_FIELDS = "other_fields"
 _PLAIN_NAME = r"r'\A[a-z][a-z0-9_]*\z'"
@@ -44,6 +48,19 @@ class FeedLanding:
     rows_ingested: int = 0
 
 
+@dataclass(frozen=True)
+class _RawLayout:
+    """Where a feed's rows are, and which undeclared columns they have."""
+
+    loads: Sequence[str] = ()
+    extra_columns: Sequence[str] = ()
+    has_revisions: bool = False
+
+    def with_load(self, load: str, extra_columns: Sequence[str], revises: bool) -> _RawLayout:
+        columns = sorted({*self.extra_columns, *extra_columns})
+        return _RawLayout([*self.loads, load], columns, self.has_revisions or revises)
+
+
 @dataclass(frozen=True)
 class Landing:
     """The log entry of one landing."""
@@ -64,10 +81,6 @@ class Landing:
         return cls(version.number, datetime.fromisoformat(note["ingested_at"]), feeds, note["anomalies"])
 
 
-# A file that comes back with other content may change figures that have already been reported.
-REVISED_FILE_ANOMALY = {"reason": "source_file_content_revised", "severity": "high", "action": "raise_to_client"}
-
-
 class Bronze:
     """The raw tables and their manifest under ``root``."""
 
@@ -101,30 +114,26 @@ class Bronze:
 
     def landings(self, after: int = 0) -> list[Landing]:
         """The landings with a number above ``after``, oldest first."""
-        found = []
-        for version in self._log.newest_first():
-            if version.number <= after:
-                break
-            found.append(Landing.of(version))
-        return found[::-1]
+        recent = takewhile(lambda version: version.number > after, self._log.newest_first())
+        return [Landing.of(version) for version in recent][::-1]
 
     def manifest(self) -> DataFrame:
         """One row per landed file."""
-        path = self._state()["manifest"]
+        path, _ = self._state()
         if path is None:
             return empty_table(self.spark, MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/{path}")
 
     def table(self, feed: Feed) -> DataFrame:
         """The feed's raw table: the union of its files' columns, ``other_fields``, and each row's origin."""
-        layout = self._state()["tables"][feed.name]
-        exported = listed(f"`{column}` string" for column in (*feed.columns, *layout["extra_columns"]))
+        layout = self._state()[1][feed.name]
+        exported = listed(f"`{column}` string" for column in (*feed.columns, *layout.extra_columns))
         schema = f"{exported}, {OTHER_FIELDS} map<string, string>, source_file string, ingested_at timestamp_ntz"
-        if not layout["loads"]:
+        if not layout.loads:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(f"{schema}, load string").option("basePath", f"{self.root}/{feed.name}")
-        rows = reader.parquet(*(self._load_path(feed, load) for load in layout["loads"]))
-        if layout["has_revisions"]:
+        rows = reader.parquet(*(self._load_path(feed, load) for load in layout.loads))
+        if layout.has_revisions:
             revised = self.manifest().where(f"was_revised AND feed = '{feed.name}'")
             current = revised.selectExpr("file_name AS _file", "load AS _load")
             rows = rows.join(current, F.expr("source_file = _file AND load <> _load"), "left_anti")
@@ -145,10 +154,12 @@ class Bronze:
 
         return union_all(map(long_form, FEEDS)).where("value IS NOT NULL")
 
-    def _state(self) -> dict:
+    def _state(self) -> tuple[str | None, dict[str, _RawLayout]]:
+        """The current manifest's place under the root, and each feed's layout."""
         latest = self._log.latest()
-        empty = {"loads": [], "extra_columns": [], "has_revisions": False}
-        return latest.note if latest else {"manifest": None, "tables": {feed.name: empty for feed in FEEDS}}
+        if latest is None:
+            return None, {feed.name: _RawLayout() for feed in FEEDS}
+        return latest.note["manifest"], {name: _RawLayout(**layout) for name, layout in latest.note["layouts"].items()}
 
     def _load_path(self, feed: Feed, load: str) -> str:
         return f"{self.root}/{feed.name}/load={load}"
@@ -163,56 +174,50 @@ class Bronze:
 
     def _land(self, files: DataFrame, ingested_at: datetime | None) -> Landing:
         ingested_at = ingested_at or datetime.now(UTC).replace(tzinfo=None)
-        state, version = self._state(), self._log.begin()
+        (manifest, layouts), version = self._state(), self._log.begin()
         files = materialize(files)
-        changed = files.where("status <> 'unchanged'")
         tallies = _tally(files)
-        busy = [feed for feed in FEEDS if feed.name in tallies and tallies[feed.name].changed_bytes is not None]
-        extra_columns = _extra_columns(changed) if busy else {}
 
-        def write_feed(feed: Feed) -> DataFrame:
-            records = csv_files.read_records(changed.where(f"feed = '{feed.name}'"), tallies[feed.name].changed_bytes)
-            rows = _raw_rows(records, [*feed.columns, *extra_columns[feed]], ingested_at)
-            return write_table(rows, self._load_path(feed, version.name)).select("source_file")
+        written = self._write_load(files, tallies, version.name, ingested_at)
+        for feed, rows in written.items():
+            extra = [column for column in rows.columns if column not in (*feed.columns, *_RESERVED_NAMES)]
+            layouts[feed.name] = layouts[feed.name].with_load(version.name, extra, tallies[feed.name].updated > 0)
 
-        written = side_by_side(self.spark, write_feed, busy)
-        manifest, rows_ingested = state["manifest"], {}
-        if busy or any(tally.redelivered for tally in tallies.values()):
+        rows_ingested = {}
+        if written or any(tally.redelivered for tally in tallies.values()):
             manifest = f"landings/{version.name}/manifest"
-            entries = write_table(self._next_manifest(files, written.values(), version.name), f"{self.root}/{manifest}")
-            loaded = entries.where(f"load = '{version.name}'")
+            entries = self._next_manifest(files, written.values(), version.name)
+            loaded = write_table(entries, f"{self.root}/{manifest}").where(f"load = '{version.name}'")
             rows_ingested = dict(loaded.groupBy("feed").sum("row_count").collect())
 
-        metrics = {feed.name: FeedLanding() for feed in FEEDS} | {
-            name: FeedLanding(tally.new, tally.updated, tally.unchanged, rows_ingested.get(name, 0))
-            for name, tally in tallies.items()
-        }
-        tables = dict(state["tables"])
-        for feed in busy:
-            layout = tables[feed.name]
-            tables[feed.name] = {
-                "loads": [*layout["loads"], version.name],
-                "extra_columns": sorted({*layout["extra_columns"], *extra_columns[feed]}),
-                "has_revisions": layout["has_revisions"] or metrics[feed.name].files_updated > 0,
-            }
         committed = self._log.commit(
             version,
             ingested_at=ingested_at.isoformat(),
-            feeds={name: asdict(landing) for name, landing in metrics.items()},
-            anomalies=[
-                {"feed": name, "files_affected": landing.files_updated, **REVISED_FILE_ANOMALY}
-                for name, landing in metrics.items()
-                if landing.files_updated
-            ],
             manifest=manifest,
-            tables=tables,
+            layouts={name: asdict(layout) for name, layout in layouts.items()},
+            **_log_entry(tallies, rows_ingested),
         )
         return Landing.of(committed)
 
+    def _write_load(
+        self, files: DataFrame, tallies: Mapping[str, Row], load: str, ingested_at: datetime
+    ) -> dict[Feed, DataFrame]:
+        """Write the records of the new and revised files, for each feed that has any."""
+        changed = files.where("status <> 'unchanged'")
+        busy = [feed for feed in FEEDS if feed.name in tallies and tallies[feed.name].changed_bytes is not None]
+        extra_columns = _extra_columns(changed) if busy else {}
+
+        def write_feed(feed: Feed) -> DataFrame:
+            records = csv_files.read_records(changed.where(f"feed = '{feed.name}'"), tallies[feed.name].changed_bytes)
+            rows = _raw_rows(records, [*feed.columns, *extra_columns[feed]], ingested_at)
+            return write_table(rows, self._load_path(feed, load))
+
+        return side_by_side(self.spark, write_feed, busy)
+
     def _next_manifest(self, files: DataFrame, written: Iterable[DataFrame], load: str) -> DataFrame:
         """The manifest once ``files`` are landed, with row counts taken from the ``written`` rows."""
-        origins = union_all([empty_table(self.spark, "source_file string"), *written])
-        counts = origins.groupBy("source_file").count().toDF("file_name", "rows_written")
+        origins = [empty_table(self.spark, "source_file string"), *(rows.select("source_file") for rows in written)]
+        counts = union_all(origins).groupBy("source_file").count().toDF("file_name", "rows_written")
         entries = files.join(counts, "file_name", "left").selectExpr(
             "file_name",
             "feed",
@@ -226,7 +231,7 @@ class Bronze:
         return self.manifest().join(files, "file_name", "left_anti").unionByName(entries).hint("rebalance")
 
 
-def _tally(files: DataFrame) -> dict:
+def _tally(files: DataFrame) -> dict[str, Row]:
     """Per feed that has files: how many have each status, and the bytes that must be landed."""
     counts = exprs(
         *(f"count_if(status = '{status}') AS {status}" for status in ("new", "updated", "unchanged")),
@@ -236,6 +241,20 @@ def _tally(files: DataFrame) -> dict:
     return {tally.feed: tally for tally in files.groupBy("feed").agg(*counts).collect()}
 
 
+def _log_entry(tallies: Mapping[str, Row], rows_ingested: Mapping[str, int]) -> dict:
+    """A landing's metrics for every feed, and an anomaly for each feed with revised files."""
+    metrics = {feed.name: FeedLanding() for feed in FEEDS} | {
+        name: FeedLanding(tally.new, tally.updated, tally.unchanged, rows_ingested.get(name, 0))
+        for name, tally in tallies.items()
+    }
+    anomalies = [
+        {"feed": name, "files_affected": landing.files_updated, **REVISED_FILE_ANOMALY}
+        for name, landing in metrics.items()
+        if landing.files_updated
+    ]
+    return {"feeds": {name: asdict(landing) for name, landing in metrics.items()}, "anomalies": anomalies}
+
+
 def _extra_columns(files: DataFrame) -> dict[Feed, list[str]]:
     """Per feed, the undeclared header names that become columns of their own."""
     names = (

@@ -37,8 +37,7 @@ def examples(model: FeedModel) -> DataFrame:
     """
     readings = entities.scored_snapshots(model.silver.snapshots())
     readings = cleaning.read_values(readings, RESIDENT_SNAPSHOTS, ["dob", "care_level"]).selectExpr(
-        "resident_id", "unix_date(snapshot_date) AS day", "snapshot_date", "community_id", "dob", "care_level",
-        "acuity_score",
+        "*", "unix_date(snapshot_date) AS day"
     )
     incident_days = model.incidents.dropna(subset=["resident_id", "incident_date"]).groupBy(
         "resident_id", *exprs("unix_date(incident_date) AS day")

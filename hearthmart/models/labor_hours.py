@@ -30,7 +30,9 @@ def backtest(model: Model, horizon_days: int = HORIZON_DAYS) -> DataFrame:
         .groupBy("community_id", *exprs("shift_date AS date"))
         .agg(*exprs(f"{total('hours_worked')} AS hours"))
     )
-    open_since = worked.groupBy("community_id").agg(*exprs("min(date) AS first_date", f"{period.as_of_sql} AS last_date"))
+    open_since = worked.groupBy("community_id").agg(
+        *exprs("min(date) AS first_date", f"{period.as_of_sql} AS last_date")
+    )
     days = (
         spans.by_day(open_since.where(f"first_date <= {origin}"))
         .join(worked, ["community_id", "date"], "left")
@@ -62,6 +64,7 @@ def weekday_forecasts(history: DataFrame) -> DataFrame:
     )
     # These windows run over seven rows per community.
     own, company = "OVER (PARTITION BY community_id)", "OVER (PARTITION BY weekday)"
+    blend = f"(weeks * own_factor + {PATTERN_WEEKS} * company_factor) / (weeks + {PATTERN_WEEKS})"
     return (
         weekdays.selectExpr("*", f"avg(usual) {own} AS usual_day")
         .selectExpr(
@@ -69,7 +72,7 @@ def weekday_forecasts(history: DataFrame) -> DataFrame:
             "coalesce(try_divide(usual, usual_day), 1) AS own_factor",
             f"coalesce(try_divide(sum(usual) {company}, sum(usual_day) {company}), 1) AS company_factor",
         )
-        .selectExpr("*", f"(weeks * own_factor + {PATTERN_WEEKS} * company_factor) / (weeks + {PATTERN_WEEKS}) AS factor")
+        .selectExpr("*", f"{blend} AS factor")
         .groupBy("community_id")
         .agg(
             *exprs(

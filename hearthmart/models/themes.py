@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from hearthmart.functions.sql import exprs, listed, text_literal
 from hearthmart.models.review_rating import WORD, RatingModel, with_text
 from hearthmart.operators.joins import skew_join
-from hearthmart.session import side_by_side
+from hearthmart.session import all_of
 from hearthmart.sources.storage import materialize
 
 # Beyond English stop words: who is speaking, how they put it, and when it was.
@@ -66,7 +66,7 @@ def mentions(reviews: DataFrame) -> DataFrame:
     """One row per review and phrase that it is about, with the ``stars`` that those sentences suggest."""
     texts = with_text(reviews)
     rated = texts.where("rating IS NOT NULL")
-    model, opinions = side_by_side(texts.sparkSession, lambda fit: fit(rated), [RatingModel.fit, opinion_words]).values()
+    model, opinions = all_of(texts.sparkSession, lambda: RatingModel.fit(rated), lambda: opinion_words(rated))
     breaks = listed(map(text_literal, [*StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS, *opinions]))
 
     sentences = texts.selectExpr(

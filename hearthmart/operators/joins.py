@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthmart.functions.sql import listed
+from hearthmart.functions.sql import exprs, listed
+
+# A filter has at most this many 64-bit words, whatever the number of keys: a broadcast of about 32 MB.
+FILTER_WORDS = 1 << 21
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,3 +23,15 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     packed = f"struct({listed(on)}) AS _packed_key"
     values = lookup.selectExpr(packed, *(column for column in lookup.columns if column not in on))
     return rows.selectExpr("*", packed).join(values, "_packed_key", how).drop("_packed_key")
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All ``rows`` whose key occurs in ``keys``, and few others, found without shuffling ``rows``.
+
+    Each key sets one bit of a bitmap. Ahead of an exact join this keeps most of a large table out
+    of the shuffle, even when the keys themselves are too many to broadcast.
+    """
+    hashed = f"xxhash64({listed(keys.columns)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {words})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keys.groupBy(*exprs(f"{word} AS _word")).agg(*exprs(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0"), "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hearthmart.feeds import INCIDENTS, LEASES, REVIEWS, SHIFTS, Feed
 from hearthmart.functions.sql import listed
 from hearthmart.layers import cleaning
+from hearthmart.operators.joins import skew_join
 from hearthmart.sources.keyed_table import KeyedTable
 from hearthmart.sources.landed import Landed
 
@@ -46,7 +47,8 @@ class CleanedTable:
             held = self._table.read(keys=raw).selectExpr(
                 feed.id_column, f"{recency} AS held_recency", f"{self._cleaned_values} AS before"
             )
-            newer = incoming.join(held, feed.id_column, "left").where(f"({recency} <= held_recency) IS NOT TRUE")
+            compared = skew_join(incoming, held, [feed.id_column], "left")
+            newer = compared.where(f"({recency} <= held_recency) IS NOT TRUE")
             rows = with_layer(newer.drop("held_recency"), feed, self.communities)
         else:
             rows = with_layer(incoming, feed, self.communities)

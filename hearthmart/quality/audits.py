@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthmart.feeds import FEEDS, Feed
+from hearthmart.feeds import FEEDS, RESIDENT_SNAPSHOTS, Feed
+from hearthmart.functions.arithmetic import distinct_sketch
 from hearthmart.functions.dates import months_apart
 from hearthmart.functions.parsing import file_month, read_date
 from hearthmart.functions.sql import exprs, listed, rows_of, union_all
+from hearthmart.layers import cleaning, entities
 from hearthmart.layers.model import FeedModel
+from hearthmart.operators import spans
+from hearthmart.operators.asof import carry_forward
+from hearthmart.sources.csv_files import feed_of
 from hearthmart.sources.landed import Landed
 
-# 2 ** 14 registers give a standard error of 0.8 percent.
-_SKETCH_BITS = 14
-
 
 def unreadable_values(landed: Landed) -> DataFrame:
     """Per typed column of each feed, how many raw values are missing, unreadable and readable."""
@@ -61,6 +63,51 @@ def late_arrivals(landed: Landed) -> DataFrame:
     )
 
 
+def export_completeness(landed: Landed) -> DataFrame:
+    """Per feed and month of the period, its listed files and landed rows, and whether they look complete.
+
+    One feed's file for a new month moves the as-of date for all, so a feed that lags understates
+    that month in every figure. ``status`` is ``missing`` without a file or row, ``empty`` without a
+    row, ``thin`` below half the feed's median month, and else ``ok``.
+    """
+    names = listed(f"'{feed.name}'" for feed in FEEDS)
+    every_feed = landed.spark.sql(f"SELECT explode(array({names})) AS feed")
+    listing = landed.table("source_files").selectExpr(f"{feed_of('file_name')} AS feed", "file_name", "1 AS files")
+    loaded = (
+        landed.table(feed.name)
+        .groupBy(*exprs("source_file AS file_name"))
+        .agg(*exprs(f"'{feed.name}' AS feed", "count(*) AS landed_rows"))
+        for feed in FEEDS
+    )
+    files = union_all([listing, *loaded]).selectExpr("*", f"{file_month('file_name')} AS month")
+    status = """CASE WHEN row_count = 0 THEN if(file_count = 0, 'missing', 'empty')
+                     WHEN 2 * row_count < median(nullif(row_count, 0)) OVER (PARTITION BY feed) THEN 'thin'
+                     ELSE 'ok' END AS status"""
+    return (
+        union_all([files, spans.by_month(spans.whole_period(every_feed, landed.period))])
+        .where(f"feed IS NOT NULL AND {landed.period.contains('month')}")
+        .groupBy("feed", "month")
+        .agg(*exprs("count(files) AS file_count", "coalesce(sum(landed_rows), 0) AS row_count"))
+        .selectExpr("*", status)
+    )
+
+
+def care_level_mismatches(model: FeedModel) -> DataFrame:
+    """Month ends on which a present resident's snapshot names another care level than the care history does.
+
+    Reports follow the history, so each row points to a care change that was recorded late or never.
+    """
+    snapshots = entities.scored_snapshots(model.silver.snapshots())
+    stated = cleaning.read_values(snapshots, RESIDENT_SNAPSHOTS, ["care_level"]).selectExpr(
+        "resident_id", "snapshot_date", "care_level AS snapshot_level"
+    )
+    return (
+        carry_forward(stated, model.care_spells, "resident_id", on="snapshot_date", since="first_date")
+        .where("snapshot_date <= last_date AND snapshot_level <> care_level")
+        .selectExpr("resident_id", "community_id", "snapshot_date", "snapshot_level", "care_level AS history_level")
+    )
+
+
 def export_profile(landed: Landed) -> DataFrame:
     """Per export and column: rows, nulls, the longest value and an estimate of the distinct values."""
 
@@ -68,9 +115,7 @@ def export_profile(landed: Landed) -> DataFrame:
         columns = listed(
             f"""struct('{column}' AS column_name, count(*) AS row_count, count_if({column} IS NULL) AS null_rows,
                        max(length({column})) AS max_length,
-                       hll_sketch_estimate(
-                           hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})
-                       ) AS distinct_values)"""
+                       hll_sketch_estimate({distinct_sketch(column)}) AS distinct_values)"""
             for column in feed.columns
         )
         files = landed.rows(feed).groupBy("source_file").agg(*exprs(f"array({columns}) AS columns"))

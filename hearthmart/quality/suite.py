@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthmart.layers.model import FeedModel
 from hearthmart.plans.warehouse import Build, Warehouse
 from hearthmart.quality import anomalies, checks
-from hearthmart.session import side_by_side
+from hearthmart.session import all_of
 from hearthmart.sources import storage
 
 REPORT = "report.json"
@@ -80,12 +80,11 @@ def validate(warehouse: Warehouse) -> Report:
     spark, build = warehouse.spark, warehouse.current()
     version = warehouse.validations.begin()
 
-    def write_anomalies() -> list[Check]:
+    def write_anomalies() -> None:
         anomalies.with_sentences(build.anomalies()).write.json(f"{version.path}/anomalies")
-        return []
 
-    groups = side_by_side(spark, lambda step: step(), [*_check_groups(build), write_anomalies])
-    results = [check for group in groups.values() for check in group]
+    *groups, _ = all_of(spark, *_check_groups(build), write_anomalies)
+    results = [check for group in groups for check in group]
     report = {
         "generated_at": datetime.now(UTC).isoformat(),
         "refresh_run_at": build.run_log["run_at"],

@@ -76,6 +76,11 @@ def lease_rate_vs_list_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.lease_rate_vs_list_rent(FeedModel.from_parquet(spark, data_dir))
 
 
+def unleased_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights that residents spent in a community without a lease."""
+    return revenue.unleased_stays(FeedModel.from_parquet(spark, data_dir))
+
+
 def weekly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee weeks above 40 hours, and what the extra hours cost."""
     return labor.weekly_overtime(FeedModel.from_parquet(spark, data_dir).shifts)
@@ -86,6 +91,11 @@ def labor_cost_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return labor.labor_cost_restatement(Landed.from_parquet(spark, data_dir))
 
 
+def staff_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff who joined and left, and the share of agency shifts, per community and month."""
+    return labor.staff_turnover(FeedModel.from_parquet(spark, data_dir))
+
+
 def approx_staff_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct staff per community, region and company."""
     return labor.staff_headcount(FeedModel.from_parquet(spark, data_dir))
@@ -116,6 +126,11 @@ def stay_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return care.stay_survival_curve(FeedModel.from_parquet(spark, data_dir))
 
 
+def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions of people who had lived in a community before under another id."""
+    return identity.readmissions(FeedModel.from_parquet(spark, data_dir))
+
+
 def resident_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resident ids that belong to one person."""
     return identity.resident_identity_clusters(FeedModel.from_parquet(spark, data_dir).resident_profiles)

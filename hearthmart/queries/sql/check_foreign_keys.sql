@@ -61,7 +61,8 @@ WITH counted (pointer, total, filled, resolved) AS (
     FROM fact_labor
     UNION ALL
     SELECT 'fact_resident_day.resident_care_level_key', count(*), count(resident_care_level_key),
-           count(*) FILTER (WHERE resident_care_level_key IN (SELECT d.resident_care_level_key FROM dim_resident_care_level d))
+           count(*) FILTER (WHERE resident_care_level_key IN (
+               SELECT d.resident_care_level_key FROM dim_resident_care_level d))
     FROM fact_resident_day
 )
 SELECT 'referential_integrity[' || pointer || ']' AS check_name, total AS rows_checked, total - filled AS null_rows,

@@ -1,5 +1,6 @@
 -- uses: silver_residents, silver_care_changes, silver_incidents, silver_units
--- uses: silver_leases, silver_shifts, silver_reviews, silver_leads, quarantine_rejects, silver_resident_history, dim_date
+-- uses: silver_leases, silver_shifts, silver_reviews, silver_leads, quarantine_rejects
+-- uses: silver_resident_history, dim_date
 -- uses: fact_resident_day, fact_acuity_snapshot, fact_lease, fact_labor, fact_incident, fact_review, fact_lead
 SELECT * FROM (VALUES
     ('silver', 'silver_residents', (SELECT count(*) FROM silver_residents)),

@@ -16,7 +16,8 @@ WITH violations (check_name, found) AS (
     UNION ALL SELECT check_name, status FROM check_key_uniqueness
 )
 SELECT check_name, status,
-       CASE WHEN status = 'pass' THEN 'n/a' WHEN check_name LIKE '%within_1_5' THEN 'medium' ELSE 'high' END AS severity,
+       CASE WHEN status = 'pass' THEN 'n/a'
+            WHEN check_name LIKE '%within_1_5' THEN 'medium' ELSE 'high' END AS severity,
        CASE WHEN status = 'pass' THEN 'n/a'
             WHEN check_name IN ('no_overlapping_leases_per_resident', 'no_future_dated_events') THEN 'raise_to_client'
             ELSE 'fix_in_pipeline' END AS action

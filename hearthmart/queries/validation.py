@@ -93,6 +93,11 @@ def unresolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unresolved_references(FeedModel.from_parquet(spark, data_dir))
 
 
+def care_level_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month ends on which a resident's snapshot and care history name different levels."""
+    return audits.care_level_mismatches(FeedModel.from_parquet(spark, data_dir))
+
+
 def anomaly_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the run log's table of anomalies: flagged rows by feed, reason and file."""
     found = anomalies.of_rejects(Silver(Landed.from_parquet(spark, data_dir)).all_rejects())
@@ -116,6 +121,11 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrivals(Landed.from_parquet(spark, data_dir))
 
 
+def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each feed has delivered a plausible amount for every month of the period."""
+    return audits.export_completeness(Landed.from_parquet(spark, data_dir))
+
+
 def approx_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of every export, to spot the month in which a source broke."""
     return audits.export_profile(Landed.from_parquet(spark, data_dir))

@@ -44,6 +44,11 @@ def side_by_side(
     return {item: future.result() for item, future in running.items()}
 
 
+def all_of(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of different jobs, run side by side."""
+    return list(side_by_side(spark, lambda job: job(), jobs).values())
+
+
 def once(job: Callable[[Item], Result]) -> Callable[[Item], Result]:
     """``job`` run at most once per item. Jobs that ask for the same item meanwhile wait for its result."""
     remembered, locks = cache(job), {}

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmart.functions.sql import exprs, union_all
-from hearthmart.operators.joins import skew_join
+from hearthmart.operators.joins import likely_matches, skew_join
+from hearthmart.operators.sizing import stored_bytes
 from hearthmart.sources.storage import Version, Versions
 
 MAX_PENDING_CHANGES = 16
+CHEAP_TO_SHUFFLE_BYTES = 32 << 20
 
 
 class KeyedTable:
-    """Rows under ``root``, replaced by ``key``. A key may have several rows; key columns must not be null."""
+    """Rows under ``root``, replaced by ``key``. A key may have several rows, and nulls are equal in it."""
 
     def __init__(
         self,
@@ -46,11 +48,17 @@ class KeyedTable:
         return self.note is not None
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the keys that occur in ``keys``. Later changes don't affect them."""
+        """The current rows, which later changes don't affect.
+
+        With ``keys``, only those that agree with one of its rows in all the key columns that it has.
+        """
         *changes, base = map(self._rows, self._live_versions())
         rows = union_all([base, *changes]).where("NOT is_deleted")
         if keys is not None:
-            rows = skew_join(rows, keys.select(*self.key).distinct(), self.key, "left_semi")
+            wanted = keys.select(*(column for column in self.key if column in keys.columns))
+            if stored_bytes(rows) > CHEAP_TO_SHUFFLE_BYTES:
+                rows, changes = likely_matches(rows, wanted), [likely_matches(change, wanted) for change in changes]
+            rows = skew_join(rows, wanted.distinct(), wanted.columns, "left_semi")
         if changes:
             last_mentions = union_all(changes).groupBy(*self.key).agg(*exprs("max(_version) AS _last_version"))
             rows = skew_join(rows, last_mentions, self.key, "left").where("(_version < _last_version) IS NOT TRUE")

@@ -26,9 +26,8 @@ class AcuityAlerts(StreamJob):
         return entities.acuity_readings(cleaning.known_snapshots(rows, self.communities))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        residents = self._readings.upsert(batch).select("resident_id").distinct()
-        readings = self._readings.read().join(residents, "resident_id", "left_semi")
-        self._alerts.replace(residents, acuity_jumps(readings))
+        residents = self._readings.upsert(batch).select("resident_id")
+        self._alerts.replace(residents, acuity_jumps(self._readings.read(keys=residents)))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -1,84 +1,124 @@
-"""Totals over streams in which a correction replaces an earlier row."""
+"""Totals over streams in which a correction replaces an earlier row.
+
+A streaming aggregate can only add rows, never take one back. So each batch is first upserted into
+the feed's cleaned table, which says what every changed record was and has become. The totals then
+lose the one and gain the other.
+"""
 
 from __future__ import annotations
 
-from abc import abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.feeds import INCIDENTS, SHIFTS, Feed
-from hearthmart.functions.arithmetic import total
+from hearthmart.feeds import INCIDENTS, SHIFTS
+from hearthmart.functions.arithmetic import exact
 from hearthmart.functions.dates import monday_of
-from hearthmart.functions.sql import exprs
-from hearthmart.operators.joins import skew_join
+from hearthmart.functions.sql import exprs, rows_of, union_all
 from hearthmart.plans.cleaned_table import CleanedTable
 from hearthmart.sources.keyed_table import KeyedTable
 from hearthmart.streaming.job import StreamJob
 
+WEEKS_PER_PERIOD = 4
 
-class Rollup(StreamJob):
-    """Keeps the feed's cleaned ``records`` and, over them, ``totals`` per ``group``.
 
-    A streaming aggregate can only add rows, never take one back. So each batch is upserted into the
-    records first, and then the groups that a changed record left or entered are totalled again.
-    """
+class StoredTotals:
+    """Sums per ``group``. The first of the ``amounts`` counts records, and a group is dropped when it has none."""
+
+    def __init__(self, spark: SparkSession, root: str, group: Sequence[str], amounts: Sequence[str]):
+        self._table = KeyedTable(spark, root, group)
+        self._group = group
+        self._amounts = amounts
+
+    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Add the signed amounts, once per batch. Returns the touched groups, also with ``added_<amount>``."""
+        types = dict(changes.dtypes)
+        parts = [changes.selectExpr(*self._group, *self._amounts, "true AS is_added")]
+        if self._table.exists():
+            parts.append(self._table.read(keys=changes).select(*self._group, *self._amounts))
+        sums = (
+            f"CAST(coalesce(sum({amount}) FILTER (WHERE {among}), 0) AS {types[amount]}) AS {prefix}{amount}"
+            for amount in self._amounts
+            for prefix, among in (("", "true"), ("added_", "is_added"))
+        )
+        totals = union_all(parts).groupBy(*self._group).agg(*exprs(*sums))
+        return self._table.upsert(totals.selectExpr("*", f"{self._amounts[0]} = 0 AS is_deleted"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*self._group, *self._amounts)
 
-    feed: Feed
-    group: tuple[str, ...]
-    totals: tuple[str, ...]
+
+def _signed(changes: DataFrame) -> DataFrame:
+    """Each changed record as it was, with ``sign`` -1, and as it is, with +1. An absent side is all null."""
+    sides = rows_of("-1L AS sign, before AS record", "1L AS sign, after AS record")
+    return changes.selectExpr(sides).select("sign", "record.*")
+
+
+class DailyLaborCost(StreamJob):
+    """Shifts, hours and labor cost per community and day. Decimal sums make taking back exact."""
+
+    input_table = SHIFTS.name
 
     def __init__(self, root: str, communities: DataFrame):
         super().__init__(communities.sparkSession, root)
-        self.input_table = self.feed.name
-        self.records = CleanedTable(f"{root}/{self.feed.name}", self.feed, communities)
-        self._totals = KeyedTable(self.spark, f"{root}/totals", self.group)
-
-    @abstractmethod
-    def in_groups(self, records: DataFrame) -> DataFrame:
-        """Each record once for every group that it counts in, with that group's columns."""
+        self.records = CleanedTable(f"{root}/shifts", SHIFTS, communities)
+        self._days = StoredTotals(
+            self.spark, f"{root}/days", ["community_id", "shift_date"], ["shift_count", "hours", "cost"]
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.records.merge(batch, batch_id)
-        touched = self.in_groups(changes.selectExpr("inline(array(before, after))")).select(*self.group).distinct()
-        members = self.in_groups(self.records.cleaned())
-        if self._totals.exists():
-            members = skew_join(members, touched, self.group, "left_semi")
-        self._totals.replace(touched, members.groupBy(*self.group).agg(*exprs(*self.totals)))
+        shifts = _signed(self.records.merge(batch, batch_id)).where("shift_date IS NOT NULL")
+        amounts = shifts.selectExpr(
+            "*",
+            "sign AS shift_count",
+            f"{exact('sign * hours_worked')} AS hours",
+            f"{exact('sign * hours_worked * hourly_rate')} AS cost",
+        )
+        self._days.add(amounts, batch_id)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
-
-
-class DailyLaborCost(Rollup):
-    """Shifts, hours and labor cost per community and day."""
+        return self._days.read().selectExpr(
+            "community_id", "shift_date", "shift_count", "double(hours) AS total_hours", "double(cost) AS labor_cost"
+        )
 
-    feed = SHIFTS
-    group = ("community_id", "shift_date")
-    totals = (
-        "count(*) AS shift_count",
-        f"{total('hours_worked')} AS total_hours",
-        f"{total('hours_worked * hourly_rate')} AS labor_cost",
-    )
 
-    def in_groups(self, records: DataFrame) -> DataFrame:
-        return records.where("shift_date IS NOT NULL")
+class IncidentWindows(StreamJob):
+    """Incidents per community over periods of four weeks, one of which starts every Monday.
 
+    Distinct residents don't add up, so incidents are first counted per resident. A period gains a
+    resident when that count leaves zero and loses one when it returns there.
+    """
 
-class IncidentWindows(Rollup):
-    """Incidents per community over periods of four weeks, one of which starts every Monday."""
+    input_table = INCIDENTS.name
 
-    feed = INCIDENTS
-    group = ("community_id", "period_start")
-    totals = (
-        "count(*) AS incident_count",
-        "count_if(severity IN (4, 5)) AS severe_count",
-        "count(DISTINCT resident_id) AS resident_count",
-    )
-    weeks = 4
+    def __init__(self, root: str, communities: DataFrame):
+        super().__init__(communities.sparkSession, root)
+        period, counts = ["community_id", "period_start"], ["incident_count", "severe_count"]
+        self.records = CleanedTable(f"{root}/incidents", INCIDENTS, communities)
+        self._residents = StoredTotals(self.spark, f"{root}/residents", [*period, "resident_id"], counts)
+        self._periods = StoredTotals(self.spark, f"{root}/periods", period, [*counts, "resident_count"])
 
-    def in_groups(self, records: DataFrame) -> DataFrame:
-        return (
-            records.where("incident_date IS NOT NULL")
-            .selectExpr("*", f"explode(sequence(0, {self.weeks - 1})) AS weeks_back")
-            .selectExpr("*", f"date_sub({monday_of('incident_date')}, 7 * weeks_back) AS period_start")
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        incidents = (
+            _signed(self.records.merge(batch, batch_id))
+            .where("incident_date IS NOT NULL")
+            .selectExpr("*", f"explode(sequence(0, {WEEKS_PER_PERIOD - 1})) AS weeks_back")
+            .selectExpr(
+                "*",
+                f"date_sub({monday_of('incident_date')}, 7 * weeks_back) AS period_start",
+                "sign AS incident_count",
+                "if(severity IN (4, 5), sign, 0) AS severe_count",
+            )
+        )
+        came_or_went = "bigint(incident_count > 0) - bigint(incident_count > added_incident_count)"
+        residents = self._residents.add(incidents, batch_id).selectExpr(
+            "community_id",
+            "period_start",
+            f"if(resident_id IS NULL, 0, {came_or_went}) AS resident_count",
+            "added_incident_count AS incident_count",
+            "added_severe_count AS severe_count",
         )
+        self._periods.add(residents, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._periods.read()

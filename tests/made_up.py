@@ -200,7 +200,9 @@ class Mess:
         header += extras
         if self.random.random() < 0.3:
             self.random.shuffle(header)
-        filled = [record | {extra: self._pick("007", " NA", odd=("N/A", "nan")) for extra in extras} for record in records]
+        filled = [
+            record | {extra: self._pick("007", " NA", odd=("N/A", "nan")) for extra in extras} for record in records
+        ]
         line_end = self.random.choice(["\n", "\r\n"])
         quoting = self.random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         content = csv_bytes(header, filled, lineterminator=line_end, quoting=quoting)

@@ -36,7 +36,8 @@ def test_merged_shifts_equal_a_rebuild_and_a_repeat_changes_nothing(landed, mess
         table.merge(landed.rows(SHIFTS).where(part))
     assert table.merge(landed.rows(SHIFTS)).isEmpty()
     assert_as_defined(table.cleaned(), messy_dir, "silver_shifts")
-    rejected = defined(messy_dir, "quarantine_rejects", "SELECT record_id, reject_reason FROM result WHERE feed = 'shifts'")
+    query = "SELECT record_id, reject_reason FROM result WHERE feed = 'shifts'"
+    rejected = defined(messy_dir, "quarantine_rejects", query)
     assert_same_rows(rows(table.quarantined(), "shift_id", "reject_reason"), rejected)
 
 

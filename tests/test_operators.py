@@ -12,7 +12,7 @@ from hearthmart.functions.dates import Period
 from hearthmart.operators import spans
 from hearthmart.operators.asof import asof_join
 from hearthmart.operators.components import connected_components
-from hearthmart.operators.joins import skew_join
+from hearthmart.operators.joins import likely_matches, skew_join
 from hearthmart.operators.newest import newest
 from hearthmart.operators.ordering import number_rows, running_before
 from hearthmart.operators.range_totals import monthly_range_totals, range_totals
@@ -181,6 +181,14 @@ def test_skew_join_lets_spark_split_a_hot_key(spark, configured):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 20_000), (1 << 12, 250)])
+def test_the_key_filter_loses_no_match_however_small_it_is(spark, words, most_rows):
+    table = spark.range(20_000).selectExpr("nullif(string(id), '0') AS key")
+    keys = table.where("key IS NULL OR key LIKE '%00'")
+    kept = {row.key for row in likely_matches(table, keys, words).collect()}
+    assert {row.key for row in keys.collect()} <= kept and len(kept) <= most_rows
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark):
     small, large = (materialize(spark.range(count).selectExpr("xxhash64(id) AS id")) for count in (10, 400_000))
     assert broadcast_if_small(small) is not small

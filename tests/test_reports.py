@@ -77,4 +77,5 @@ def test_a_single_request_gets_the_rows_that_it_would_get_in_a_table(spark, mess
     data_dir = tables_of(**mess | {"report_requests": [request]})
     expected = defined(data_dir, f"report_{report}", "SELECT * EXCLUDE (request_id) FROM result")
     assert expected
-    assert_same_rows(answer_request(FeedModel.from_parquet(spark, data_dir), report, NORTH, **dates).collect(), expected)
+    answer = answer_request(FeedModel.from_parquet(spark, data_dir), report, NORTH, **dates)
+    assert_same_rows(answer.collect(), expected)

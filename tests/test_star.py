@@ -30,7 +30,8 @@ def snapshot(resident_id: str, admitted: int | None, left: int | None = None, mo
 
 
 def change(resident_id: str, day: int | None, previous: str | None, new: str) -> dict:
-    return {"resident_id": resident_id, "change_date": day and str(june(day)), "previous_level": previous, "new_level": new}
+    when = day and str(june(day))
+    return {"resident_id": resident_id, "change_date": when, "previous_level": previous, "new_level": new}
 
 
 def readings(resident_id: str, **scores: int) -> list[dict]:
@@ -61,8 +62,8 @@ def model(spark, tables_of):
             change("e absent", 5, "IL", "Respite"),
         ],
         incidents=[
-            {"incident_id": name, "resident_id": resident, "community_id": "C2", "incident_date": str(june(day))}
-            for name, resident, day in [("in", "a backfilled", 28), ("out", "a backfilled", 24), ("?", "b uncovered", 27)]
+            {"incident_id": f"I{day}", "resident_id": resident, "community_id": "C2", "incident_date": str(june(day))}
+            for resident, day in [("a backfilled", 28), ("a backfilled", 24), ("b uncovered", 27)]
         ],
         unit_snapshots=[{"unit_id": unit, "community_id": "C1"} for unit in ("U1", "U2")],
     )

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from hearthmart.sources import storage
+from hearthmart.sources import keyed_table, storage
 from hearthmart.sources.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, rows
 
@@ -54,6 +54,15 @@ def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_compaction
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_a_large_table_is_filtered_by_part_of_its_key_to_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "CHEAP_TO_SHUFFLE_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), ["id", "part"])
+    table.upsert(spark.range(100).selectExpr("id", "explode(array(1, 2)) AS part", "'old' AS value"))
+    table.upsert(spark.range(50).selectExpr("id", "1 AS part", "'new' AS value"))
+    found = rows(table.read(keys=spark.range(49, 51)))
+    assert found == [(49, 1, "new"), (49, 2, "old"), (50, 1, "old"), (50, 2, "old")]
+
+
 def test_a_repeated_batch_is_stored_once_and_earlier_reads_stay_as_they_were(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.sql("SELECT 'a' AS id, 1 AS value"), batch_id=0)

@@ -11,7 +11,7 @@ from hearthmart.sources.landed import Landed
 from hearthmart.streaming.acuity import AcuityAlerts
 from hearthmart.streaming.leads import LeadCollisions
 from hearthmart.streaming.leases import LeaseUpsert
-from hearthmart.streaming.rollups import DailyLaborCost
+from hearthmart.streaming.rollups import DailyLaborCost, IncidentWindows
 from tests.compare import assert_as_defined, assert_same_rows, defined, rows
 
 
@@ -22,14 +22,18 @@ def communities(spark, messy_dir):
 
 @pytest.fixture
 def run_with_crash(messy_dir, tmp_path, monkeypatch):
-    """Feeds a job its table in two halves, and kills it right after the second half's first write."""
+    """Feeds a job its table in two halves, and kills it after some of the second half's writes."""
     upsert = KeyedTable.upsert
 
-    def upsert_and_die(*arguments, **options):
-        upsert(*arguments, **options)
-        raise OSError("made-up crash")
+    def run(job, writes: int = 1):
+        written = []
+
+        def upsert_and_die(*arguments, **options):
+            written.append(upsert(*arguments, **options))
+            if len(written) == writes:
+                raise OSError("made-up crash")
+            return written[-1]
 
-    def run(job):
         inbox = tmp_path / "inbox"
         inbox.mkdir()
         table = pq.read_table(f"{messy_dir}/{job.input_table}.parquet")
@@ -62,6 +66,11 @@ def test_daily_labor_cost(run_with_crash, communities, messy_dir, tmp_path):
     assert_as_defined(job.records.cleaned(), messy_dir, "silver_shifts")
 
 
+def test_incident_windows(run_with_crash, communities, messy_dir, tmp_path):
+    job = run_with_crash(IncidentWindows(str(tmp_path / "job"), communities), writes=2)
+    assert_as_defined(job.result(), messy_dir, "stream_incident_windows")
+
+
 def test_acuity_alerts(run_with_crash, communities, messy_dir, tmp_path):
     job = run_with_crash(AcuityAlerts(str(tmp_path / "job"), communities))
     assert_as_defined(job.result(), messy_dir, "stream_acuity_alerts")

@@ -155,7 +155,8 @@ def test_checks_catch_a_damaged_star(spark, build):
         return rows(verdicts.where("status = 'fail'"), "check_name", *details)
 
     assert failed(checks.foreign_keys(damaged)) == [("referential_integrity[fact_lease.unit_key]",)]
-    assert ("primary_key_uniqueness[fact_labor.shift_id]", 2) in failed(checks.key_uniqueness(damaged), "duplicate_count")
+    repeated_keys = failed(checks.key_uniqueness(damaged), "duplicate_count")
+    assert ("primary_key_uniqueness[fact_labor.shift_id]", 2) in repeated_keys
     assert failed(checks.totals(FeedModel(build.silver), damaged, star.period)) == [
         ("aggregate_reconciliation[total_resident_days]",),
         ("aggregate_reconciliation[total_shift_hours]",),
