@@ -21,7 +21,7 @@ from hearthmart.functions.sql import exprs, listed, text_literal, timestamp_lite
 from hearthmart.session import side_by_side
 from hearthmart.sources import csv_files
 from hearthmart.sources.deliveries import last_deliveries, of_feeds
-from hearthmart.sources.storage import Version, Versions, empty_table, materialize, write_table
+from hearthmart.sources.storage import Version, Versions, empty_table, staged, write_table
 
 MANIFEST_SCHEMA = (
     "file_name string, feed string, content_hash string, row_count bigint, load string, "
@@ -103,14 +103,16 @@ class Bronze:
         undelivered = described.selectExpr(
             "*", "CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at", "CAST(NULL AS BIGINT) AS delivery_id"
         )
-        return self._land(self._beside_manifest(undelivered), ingested_at)
+        with staged(self._beside_manifest(undelivered)) as compared:
+            return self._land(compared, ingested_at)
 
     def land_deliveries(self, deliveries: DataFrame, ingested_at: datetime | None = None) -> Landing:
         """Land each name's last delivery with content, unless a later one has been landed already."""
         files = last_deliveries(of_feeds(deliveries).where("content IS NOT NULL"))
         described = csv_files.describe(files.selectExpr("*", "length(content) AS size"))
         is_later = "(delivered_at, delivery_id) > (held.delivered_at, held.delivery_id)"
-        return self._land(self._beside_manifest(described).where(is_later), ingested_at)
+        with staged(self._beside_manifest(described).where(is_later)) as compared:
+            return self._land(compared, ingested_at)
 
     def landings(self, after: int = 0) -> list[Landing]:
         """The landings with a number above ``after``, oldest first."""
@@ -175,7 +177,6 @@ class Bronze:
     def _land(self, files: DataFrame, ingested_at: datetime | None) -> Landing:
         ingested_at = ingested_at or datetime.now(UTC).replace(tzinfo=None)
         (manifest, layouts), version = self._state(), self._log.begin()
-        files = materialize(files)
         tallies = _tally(files)
 
         written = self._write_load(files, tallies, version.name, ingested_at)
@@ -204,11 +205,11 @@ class Bronze:
     ) -> dict[Feed, DataFrame]:
         """Write the records of the new and revised files, for each feed that has any."""
         changed = files.where("status <> 'unchanged'")
-        busy = [feed for feed in FEEDS if feed.name in tallies and tallies[feed.name].changed_bytes is not None]
+        busy = [feed for feed in FEEDS if feed.name in tallies and tallies[feed.name].workload is not None]
         extra_columns = _extra_columns(changed) if busy else {}
 
         def write_feed(feed: Feed) -> DataFrame:
-            records = csv_files.read_records(changed.where(f"feed = '{feed.name}'"), tallies[feed.name].changed_bytes)
+            records = csv_files.read_records(changed.where(f"feed = '{feed.name}'"), tallies[feed.name].workload)
             rows = _raw_rows(records, [*feed.columns, *extra_columns[feed]], ingested_at)
             return write_table(rows, self._load_path(feed, load))
 
@@ -232,11 +233,11 @@ class Bronze:
 
 
 def _tally(files: DataFrame) -> dict[str, Row]:
-    """Per feed that has files: how many have each status, and the bytes that must be landed."""
+    """Per feed that has files: how many have each status, and the work of landing the changed ones."""
     counts = exprs(
         *(f"count_if(status = '{status}') AS {status}" for status in ("new", "updated", "unchanged")),
         "count_if(status = 'unchanged' AND delivery_id IS NOT NULL) AS redelivered",
-        "sum(size) FILTER (WHERE status <> 'unchanged') AS changed_bytes",
+        f"{csv_files.WORKLOAD} FILTER (WHERE status <> 'unchanged') AS workload",
     )
     return {tally.feed: tally for tally in files.groupBy("feed").agg(*counts).collect()}
 

@@ -19,7 +19,7 @@ from hearthmart.layers.star import Star, Tables, key_pairs
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
 from hearthmart.operators import spans
 from hearthmart.operators.ordering import number_rows
-from hearthmart.operators.sizing import is_small, spread
+from hearthmart.operators.sizing import spread
 from hearthmart.session import once, side_by_side
 from hearthmart.sources.storage import materialize, write_table
 
@@ -105,14 +105,15 @@ class _StarBuilder:
         """The dimension with its surrogate key. If nothing needs its attributes, only its ids are numbered."""
         model, table = self.model, DIMENSIONS[name]
         if name == "dim_community":
-            return _number_communities(model.communities)
+            return number_rows(model.communities, table.natural_key, *table.primary_key)
         if name == "dim_resident_care_level":
-            return number_rows(model.care_versions, ["resident_id", "version_no"], *table.primary_key)
+            return number_rows(materialize(model.care_versions), ["resident_id", "version_no"], *table.primary_key)
         if name == "dim_employee" and "fact_labor" in self.wanted and not model.silver.is_stored(SHIFTS):
             # Both tables come from the largest feed, which should be cleaned only once.
             model.shifts = materialize(model.shifts.drop("source_file"))
         is_whole = name in self.wanted or (name == "dim_resident" and "fact_resident_day" in self.wanted)
-        return number_rows((_ROWS if is_whole else _IDS)[name](model), table.natural_key, *table.primary_key)
+        rows = (_ROWS if is_whole else _IDS)[name](model)
+        return number_rows(materialize(rows), table.natural_key, *table.primary_key)
 
     def _resident_days(self, dimensions: Tables) -> DataFrame:
         """Joining, spreading and sorting by month happen on spans; the days go straight to the writer."""
@@ -128,10 +129,3 @@ def _with_key(rows: DataFrame, column: str, dimension: str, dimensions: Tables)
     """Add the dimension's surrogate key as ``column``. An id that it lacks gives a null key; the row stays."""
     (id_column,) = DIMENSIONS[dimension].natural_key
     return rows.join(key_pairs(dimension, dimensions[dimension]).toDF(column, id_column), id_column, "left")
-
-
-def _number_communities(communities: DataFrame) -> DataFrame:
-    if not is_small(communities):
-        return number_rows(communities, ["community_id"], "community_key")
-    in_order = communities.selectExpr("sort_array(collect_list(struct(community_id, state, region))) AS list")
-    return in_order.selectExpr("posexplode(list)").selectExpr("pos + 1L AS community_key", "col.*")

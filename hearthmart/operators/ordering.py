@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.sql import exprs, listed
-from hearthmart.operators.sizing import broadcast_if_small
+from hearthmart.operators.sizing import broadcast_if_small, is_small
 from hearthmart.sources.storage import materialize
 
 ROWS_PER_TASK = 100_000
@@ -37,13 +37,19 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(tagged)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name`` that counts 1, 2, 3, ... along ``order``, which must tell all rows apart."""
-    slices = _sorted_slices(rows, order)
+def number_rows(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name`` that counts 1, 2, 3, ... along ``order``, which must tell all rows apart.
+
+    ``table`` should be stored: the sort reads it twice, and if it is small one task numbers it.
+    """
+    if is_small(table):
+        in_order = table.coalesce(1).sortWithinPartitions(*order)
+        return in_order.selectExpr(f"monotonically_increasing_id() + 1 AS {name}", "*")
+    slices = _sorted_slices(table, order)
     sizes = dict(slices.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     number = f"array({listed(f'{first}L' for first in firsts)})[_slice] + _position"
-    return slices.selectExpr(f"{number} AS {name}", *rows.columns)
+    return slices.selectExpr(f"{number} AS {name}", *table.columns)
 
 
 def running_before(

@@ -57,8 +57,8 @@ def record_differences(deliveries: DataFrame) -> DataFrame:
     )
     files = of_feeds(deliveries).join(sides, "delivery_id").selectExpr("*", f"{_DECLARED_COLUMNS}[0] AS id_column")
     files = materialize(csv_files.describe(files.selectExpr("*", "length(content) AS size")))
-    total_bytes = files.selectExpr("coalesce(sum(size), 0)").first()[0]
-    records = csv_files.read_records(files, total_bytes, keep=["id_column", "is_first"]).selectExpr(
+    workload = files.selectExpr(csv_files.WORKLOAD).first()[0] or 0
+    records = csv_files.read_records(files, workload, keep=["id_column", "is_first"]).selectExpr(
         "file_name", "fields[id_column] AS record_id", "sort_array(map_entries(fields)) AS record", "is_first"
     )
     change = "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed' ELSE 'changed' END"

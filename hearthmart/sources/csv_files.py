@@ -25,6 +25,8 @@ from hearthmart.sources.storage import make_folder
 cloudpickle.register_pickle_by_value(csv_tasks)
 
 PIECE_BYTES = 8 << 20
+# The work of parsing some files, in bytes; opening one costs about as much as 8 KB of text.
+WORKLOAD = "sum(size + 8192)"
 
 _DESCRIPTION = """content_hash string, header array<string>,
                   pieces array<struct<start bigint, length bigint, crc bigint, has_header boolean>>"""
@@ -64,10 +66,10 @@ def describe(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     return files.mapInArrow(describe_batches, StructType(files.schema.fields + added.fields))
 
 
-def read_records(described: DataFrame, total_bytes: int, keep: Sequence[str] = ()) -> DataFrame:
+def read_records(described: DataFrame, workload: int, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of the described files: ``file_name``, the ``keep`` columns and its non-null ``fields``.
 
-    ``total_bytes`` sets the number of tasks: enough to use the cores, few enough for well-sized output.
+    Their ``WORKLOAD`` sets the number of tasks: enough to use the cores, few enough for well-sized output.
     """
     kept = ["file_name", *keep]
     source = "path"
@@ -75,7 +77,7 @@ def read_records(described: DataFrame, total_bytes: int, keep: Sequence[str] = (
         source = "substring(content, piece.start + 1, piece.length) AS content"
     pieces = described.selectExpr("*", "explode(pieces) AS piece").selectExpr(*kept, "header", "piece", source)
     cores = described.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, total_bytes // _MIN_BYTES_PER_TASK), total_bytes // _MAX_BYTES_PER_TASK, 1)
+    tasks = max(min(cores, workload // _MIN_BYTES_PER_TASK), workload // _MAX_BYTES_PER_TASK, 1)
 
     def read_batches(batches: Batches) -> Batches:
         for batch in batches:

@@ -110,6 +110,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a job that never ends doesn't pile up scratch tables."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield write_table(rows, f"{folder}/rows")
+    finally:
+        file_system, location = _locate(rows.sparkSession, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
 @dataclass(frozen=True)
 class Version:
     """One numbered folder, and the few facts that its writer noted when committing it."""

@@ -8,7 +8,9 @@ import pytest
 
 from hearthmart import feeds
 from hearthmart.layers.silver import Silver
+from hearthmart.queries import tables
 from hearthmart.sources.landed import Landed
+from hearthmart.sources.storage import Versions
 from tests.compare import assert_same_rows, rows
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
@@ -110,6 +112,13 @@ def test_every_row_of_a_colliding_lead_is_rejected(silver):
     assert_same_rows(rejected, [*colliding, ("lost", "unknown_community_id")])
 
 
+def test_a_run_without_rejects_replaces_those_of_the_run_before(spark, tables_of, tmp_path):
+    for data, expected in ((TABLES, 5), ({}, 0)):
+        tables.quarantine_rejects(spark, tables_of(**data), str(tmp_path))
+        current = Versions(spark, str(tmp_path / "rejects")).latest()
+        assert spark.read.parquet(f"{current.path}/leads").count() == expected
+
+
 def test_rows_are_accounted_for_in_full_and_in_empty_feeds(silver):
     accounts = {feed: tuple(terms) for feed, *terms in silver.row_accounts().collect()}
     assert len(accounts) == len(feeds.FEEDS)

@@ -50,11 +50,13 @@ def test_newest_ranks_null_lowest_and_groups_null_keys(spark):
     assert_same_rows(newest(frame, ["key"], ["turn", "value"]).collect(), [("a", 2, "b", 4), (None, 0, None, 2)])
 
 
-def test_rows_are_numbered_densely_in_code_point_order_across_slices(spark, configured):
+@pytest.mark.parametrize("prepare", [materialize, lambda frame: frame], ids=["small", "of unknown size"])
+def test_rows_are_numbered_densely_in_code_point_order(spark, configured, prepare):
     ids = [f"{prefix}{n}" for n in range(200) for prefix in ("R", "r", "É", "～", "\U0001f600")]
     with configured(MANY_SLICES):
-        numbered = number_rows(spark.createDataFrame([(i,) for i in ids], "id string"), ["id"], "key")
-        assert sorted(map(tuple, numbered.collect())) == list(enumerate(sorted(ids), 1))
+        numbered = number_rows(prepare(spark.createDataFrame([(i,) for i in ids], "id string")), ["id"], "key")
+        assert_same_rows(numbered.union(numbered).collect(), 2 * list(enumerate(sorted(ids), 1)))
+        assert numbered.where("id = 'r0'").first().key == 201
 
 
 def test_numbering_nothing_gives_nothing(spark):

@@ -23,6 +23,20 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         storage.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
 
 
+def test_a_local_session_without_a_checkpoint_folder_gets_its_own(spark):
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert all(folders[-1] in path for path in [storage.scratch_folder(session, name) for name in "ab"])
+
+
+def test_a_staged_table_is_gone_after_its_block(spark):
+    with storage.staged(spark.range(3)) as table:
+        files = table.inputFiles()
+        assert table.count() == 3
+    assert not any(storage.exists(spark, file) for file in files)
+
+
 def test_only_committed_versions_count(spark, tmp_path):
     versions = storage.Versions(spark, str(tmp_path))
     assert versions.latest() is None

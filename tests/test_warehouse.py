@@ -14,6 +14,7 @@ from hearthmart.functions.sql import union_all
 from hearthmart.layers.model import FeedModel
 from hearthmart.layers.star import Star
 from hearthmart.layers.star_schema import TABLES
+from hearthmart.operators import sizing
 from hearthmart.plans import warehouse as warehouse_module
 from hearthmart.plans.warehouse import NoRunLog, Warehouse
 from hearthmart.quality import checks
@@ -68,6 +69,20 @@ def test_reports_over_the_written_star_are_as_defined(spark, build, messy_dir, r
     assert_as_defined(answers, messy_dir, f"report_{report}")
 
 
+def test_rebuilding_from_reordered_rows_as_if_no_table_were_small_gives_the_same_keys(
+    spark, configured, warehouse, build, mess, tables_of, monkeypatch
+):
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
+    reversed_dir = tables_of(**{name: table[::-1] for name, table in mess.items()})
+    at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(at_scale):
+        again = warehouse.rebuild(Landed.from_parquet(spark, reversed_dir))
+    assert warehouse.current().path == again.path != build.path
+    assert again.run_log["tables"] == build.run_log["tables"]
+    for name in TABLES:
+        assert_same_rows(again.star[name].collect(), build.star[name].collect())
+
+
 def test_a_refresh_from_files_equals_a_rebuild_from_their_records(spark, mess, messy_dir, delivered_dir):
     landed = by_hand.landed_tables(mess["export_files"])
     expected = [("bronze", feed.name, len(landed[feed.name])) for feed in FEEDS]
