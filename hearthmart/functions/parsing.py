@@ -62,17 +62,17 @@ def read_level(text: str) -> str:
 def read_rate(text: str, role: str = "role") -> str:
     """The pay rate that a map such as ``{'RN': 41.5, 'LPN': 30}`` gives for the row's own role.
 
-    One pass over ``role NUL map`` both validates the map and finds the rate: the role is captured
-    first, once for each kind of quote that could enclose it, and a back-reference picks out its
-    entry. If a role is listed twice its last rate counts. ``from_json`` would take the first, and
-    would accept a map followed by junk.
+    One pass over the role, a unit separator and the map both validates the map and finds the rate:
+    the role is captured first, once for each kind of quote that could enclose it, and a
+    back-reference picks out its entry. If a role is listed twice its last rate counts.
+    ``from_json`` would take the first, and would accept a map followed by junk.
     """
-    captured_role = r"(?=([^\x27\x00]*)\x00|)(?=([^\x22\x00]*)\x00|)[^\x00]*\x00"
+    captured_role = r"(?=([^\x27\x1f]*)\x1f|)(?=([^\x22\x1f]*)\x1f|)[^\x1f]*\x1f"
     own_entry = rf"(?:\x27\1\x27|\x22\2\x22)\s*:\s*({_NUMBER})"
     other_entry = rf"(?:\x27[^\x27]*\x27|\x22[^\x22]*\x22)\s*:\s*{_NUMBER}"
     entries = rf"(?:(?:{own_entry}|{other_entry})\s*(?:,\s*|(?=\}})))*+"
     pattern = rf"r'\A{captured_role}{_SPACE}*\{{\s*{entries}\}}{_SPACE}*\z'"
-    return f"try_cast(regexp_extract(concat({role}, chr(0), {text}), {pattern}, 3) AS DOUBLE)"
+    return f"try_cast(regexp_extract(concat({role}, chr(31), {text}), {pattern}, 3) AS DOUBLE)"
 
 
 def file_month(file_name: str) -> str:

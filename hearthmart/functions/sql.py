@@ -44,6 +44,11 @@ def rows_of(*rows: str) -> str:
     return f"inline(array({listed(f'struct({row})' for row in rows)}))"
 
 
+def computed_once(*values: str) -> str:
+    """Costly ``value AS name`` columns behind a generator, so that a later filter on them doesn't repeat the work."""
+    return rows_of(listed(values))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)

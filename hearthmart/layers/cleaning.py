@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from hearthmart.feeds import CARE_CHANGES, LEADS, PROVENANCE, RESIDENT_SNAPSHOTS, SHIFTS, Feed
 from hearthmart.functions.dates import Period
+from hearthmart.functions.sql import computed_once
 from hearthmart.operators.joins import skew_join
 from hearthmart.operators.newest import newest
 from hearthmart.operators.sizing import broadcast_if_small
@@ -70,14 +71,8 @@ def as_exported(raw: DataFrame, feed: Feed) -> DataFrame:
 def read_values(rows: DataFrame, feed: Feed, columns: Iterable[str] | None = None) -> DataFrame:
     """Add the typed columns, all or those among ``columns``, that ``rows`` doesn't hold yet."""
     wanted = set(feed.columns if columns is None else columns) - set(rows.columns)
-    values = []
-    for column in feed.typed_columns:
-        if column in wanted:
-            value = feed.read(column, f"raw_{column}")
-            # Filters are not pushed through a generator, so the costly rate map is matched only once.
-            once = f"explode(array({value}))" if feed.kinds[column] == "rate" else value
-            values.append(f"{once} AS {column}")
-    return rows.selectExpr("*", *values)
+    values = [f"{feed.read(column, f'raw_{column}')} AS {column}" for column in feed.typed_columns if column in wanted]
+    return rows.selectExpr("*", computed_once(*values)) if values else rows
 
 
 def newest_versions(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from hearthmart.feeds import RESIDENT_SNAPSHOTS, UNIT_SNAPSHOTS
 from hearthmart.functions.dates import Period
 from hearthmart.functions.parsing import file_month
-from hearthmart.functions.sql import exprs, listed, text_literal, union_all
+from hearthmart.functions.sql import computed_once, exprs, listed, text_literal, union_all
 from hearthmart.layers import cleaning
 from hearthmart.operators.newest import newest
 
@@ -22,7 +22,8 @@ _EVENT_ORDER = ("change_date", "ingested_at", "source_file", "new_level")
 
 
 def _with_file_month(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.where(f"{id_column} IS NOT NULL").selectExpr("*", f"{file_month('source_file')} AS file_month")
+    month = computed_once(f"{file_month('source_file')} AS file_month")
+    return rows.where(f"{id_column} IS NOT NULL").selectExpr("*", month)
 
 
 def _dated(care_changes: DataFrame) -> DataFrame:

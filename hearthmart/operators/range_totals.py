@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthmart.functions.sql import exprs, listed
+from hearthmart.functions.sql import computed_once, exprs, listed
 from hearthmart.operators.joins import skew_join
 from hearthmart.operators.spans import DAYS, by_month, level_stretches
 
@@ -93,5 +93,5 @@ def _accrued(rows: DataFrame, start: str, end: str, types: Mapping[str, str], ke
     return (
         rows.selectExpr("*", f"least(date_sub({start}, 1), _last) AS _eve", f"least({end}, _last) AS _close")
         .selectExpr(*keep, "_eve", "_close", *stretches)
-        .selectExpr(*keep, *(f"{through('_close', a)} - {through('_eve', a)} AS {a}" for a in types))
+        .selectExpr(*keep, computed_once(*(f"{through('_close', a)} - {through('_eve', a)} AS {a}" for a in types)))
     )

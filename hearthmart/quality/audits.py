@@ -73,13 +73,11 @@ def export_completeness(landed: Landed) -> DataFrame:
     names = listed(f"'{feed.name}'" for feed in FEEDS)
     every_feed = landed.spark.sql(f"SELECT explode(array({names})) AS feed")
     listing = landed.table("source_files").selectExpr(f"{feed_of('file_name')} AS feed", "file_name", "1 AS files")
-    loaded = (
-        landed.table(feed.name)
-        .groupBy(*exprs("source_file AS file_name"))
-        .agg(*exprs(f"'{feed.name}' AS feed", "count(*) AS landed_rows"))
-        for feed in FEEDS
+    origins = union_all(
+        landed.table(feed.name).selectExpr(f"'{feed.name}' AS feed", "source_file AS file_name") for feed in FEEDS
     )
-    files = union_all([listing, *loaded]).selectExpr("*", f"{file_month('file_name')} AS month")
+    loaded = origins.groupBy("feed", "file_name").agg(*exprs("count(*) AS landed_rows"))
+    files = union_all([listing, loaded]).selectExpr("*", f"{file_month('file_name')} AS month")
     status = """CASE WHEN row_count = 0 THEN if(file_count = 0, 'missing', 'empty')
                      WHEN 2 * row_count < median(nullif(row_count, 0)) OVER (PARTITION BY feed) THEN 'thin'
                      ELSE 'ok' END AS status"""

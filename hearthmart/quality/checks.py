@@ -18,8 +18,6 @@ from hearthmart.operators.joins import skew_join
 from hearthmart.operators.ordering import running_before
 from hearthmart.sources.storage import small_table
 
-Keys = Mapping[str, tuple[str, Sequence[str]]]
-
 # Stands in for the end of a lease that is still running.
 OPEN_END = "DATE'2200-01-01'"
 
@@ -44,17 +42,13 @@ VALUE_RANGES = {
     "review_rating_within_1_5": ("fact_review", "review_id", "rating", "value BETWEEN 1 AND 5"),
 }
 
-
-def _key_checks(kind: str, keys: Mapping[str, Sequence[str]]) -> Keys:
-    return {f"{kind}_key_uniqueness[{name}.{'+'.join(key)}]": (name, key) for name, key in keys.items() if key}
+# Tables whose primary key ends in a date.
+KEYED_BY_DATE = ("dim_date", "fact_resident_day", "fact_acuity_snapshot")
+KEYED_BY_ID = tuple(name for name in TABLES if name not in KEYED_BY_DATE)
 
 
-_KEYED_BY_DATE = ("dim_date", "fact_resident_day", "fact_acuity_snapshot")
-ID_KEYS = {
-    **_key_checks("primary", {name: t.primary_key for name, t in TABLES.items() if name not in _KEYED_BY_DATE}),
-    **_key_checks("natural", {name: table.natural_key for name, table in DIMENSIONS.items()}),
-}
-DATE_KEYS = _key_checks("primary", {name: TABLES[name].primary_key for name in _KEYED_BY_DATE})
+def _key_check(kind: str, table: str, key: Sequence[str]) -> str:
+    return f"{kind}_key_uniqueness[{table}.{'+'.join(key)}]"
 
 
 def _status(passed: str) -> str:
@@ -126,8 +120,14 @@ def foreign_keys(star: Star) -> DataFrame:
     return counted.selectExpr("*", _status("orphan_rows = 0"))
 
 
-def key_uniqueness(star: Star, keys: Keys = ID_KEYS) -> DataFrame:
-    """Per key, how many rows repeat a value that another row has. Nulls count as equal."""
+def key_uniqueness(star: Star) -> DataFrame:
+    """Per primary and natural key, how many rows repeat a value that another row has. Nulls count as equal."""
+    keys = {
+        _key_check(kind, name, key): (name, key)
+        for name in KEYED_BY_ID
+        for kind, key in (("primary", TABLES[name].primary_key), ("natural", TABLES[name].natural_key))
+        if key
+    }
     values = union_all(
         star[name].selectExpr(
             f"'{check}' AS check_name", *(f"string({column}) AS part_{n}" for n, column in enumerate(key))
@@ -139,6 +139,22 @@ def key_uniqueness(star: Star, keys: Keys = ID_KEYS) -> DataFrame:
     return repeats.groupBy("check_name").agg(*counts).selectExpr("*", _status("duplicate_count = 0"))
 
 
+def date_grain(star: Star) -> DataFrame:
+    """``key_uniqueness`` for the tables keyed by date. Days are packed 64 to a word before they are shuffled."""
+
+    def check(name: str) -> DataFrame:
+        *owner, day = key = TABLES[name].primary_key
+        words = star[name].groupBy(*owner, *exprs(f"shiftright(unix_date({day}), 6)"))
+        days = words.agg(*exprs("count(*) AS count", f"bit_or(shiftleft(1L, unix_date({day}) & 63)) AS days"))
+        return days.selectExpr(
+            f"'{_key_check('primary', name, key)}' AS check_name",
+            "coalesce(sum(count), 0) AS rows_checked",
+            "coalesce(sum(count - coalesce(bit_count(days), 1)), 0) AS duplicate_count",
+        )
+
+    return union_all(map(check, KEYED_BY_DATE)).selectExpr("*", _status("duplicate_count = 0"))
+
+
 def lease_overlaps(leases: DataFrame, residents: DataFrame) -> DataFrame:
     """Leases of known residents that start before the latest end among the resident's earlier leases."""
     dated = leases.where("move_in_date IS NOT NULL").selectExpr(

@@ -49,15 +49,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.foreign_keys(build_star(FeedModel.from_parquet(spark, data_dir)))
 
 
-def check_key_uniqueness(spark: SparkSession, data_dir: str, keys: checks.Keys = checks.ID_KEYS) -> DataFrame:
+def check_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the surrogate keys, natural keys and record ids of the star schema are unique."""
-    star = build_star(FeedModel.from_parquet(spark, data_dir), {table for table, _ in keys.values()})
-    return checks.key_uniqueness(star, keys)
+    return checks.key_uniqueness(build_star(FeedModel.from_parquet(spark, data_dir), checks.KEYED_BY_ID))
 
 
 def check_date_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the calendar has each day once, and the day and snapshot facts each resident once per date."""
-    return check_key_uniqueness(spark, data_dir, checks.DATE_KEYS)
+    return checks.date_grain(build_star(FeedModel.from_parquet(spark, data_dir), checks.KEYED_BY_DATE))
 
 
 def check_lease_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

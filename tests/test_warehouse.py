@@ -119,8 +119,10 @@ def test_a_failed_refresh_keeps_the_last_tables_and_the_next_replaces_them(spark
     assert rows(target.current().star["fact_lead"], "lead_id") == [("1",)]
     assert target.current().silver.rejects(LEADS).count() == 1
 
+    (exports / "unit_snapshots_2025_01.csv").unlink()
     assert cli.main(refresh, spark) == 0
     current = target.current()
+    assert current.run_log["bronze"]["unit_snapshots"]["files_missing"] == 1
     assert rows(current.star["fact_lead"], "lead_id") == [("1",), ("2",)]
     assert current.silver.rejects(LEADS).count() == 0
     assert current.silver.table(UNIT_SNAPSHOTS).count() == 1
@@ -161,6 +163,7 @@ def test_checks_catch_a_damaged_star(spark, build):
             **star.tables,
             "fact_labor": labor.union(labor.where("hours_worked = 8").orderBy("shift_id").limit(2)),
             "fact_resident_day": star["fact_resident_day"].where("date <> DATE'2025-06-30'"),
+            "dim_date": star["dim_date"].union(star["dim_date"].where("year = 2024 AND month = 2")),
             "dim_unit": star["dim_unit"].where("unit_key > 1"),
             "dim_resident": star["dim_resident"].replace(10, 11, "acuity_score"),
         },
@@ -172,6 +175,7 @@ def test_checks_catch_a_damaged_star(spark, build):
     assert failed(checks.foreign_keys(damaged)) == [("referential_integrity[fact_lease.unit_key]",)]
     repeated_keys = failed(checks.key_uniqueness(damaged), "duplicate_count")
     assert ("primary_key_uniqueness[fact_labor.shift_id]", 2) in repeated_keys
+    assert failed(checks.date_grain(damaged), "duplicate_count") == [("primary_key_uniqueness[dim_date.date]", 29)]
     assert failed(checks.totals(FeedModel(build.silver), damaged, star.period)) == [
         ("aggregate_reconciliation[total_resident_days]",),
         ("aggregate_reconciliation[total_shift_hours]",),
