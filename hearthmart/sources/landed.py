@@ -6,10 +6,10 @@ from collections.abc import Callable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthmart.feeds import FEEDS, Feed
 from hearthmart.functions.dates import Period
+from hearthmart.functions.sql import exprs
 from hearthmart.operators.sizing import stored_bytes
 
 INPUT_SCHEMAS = {
@@ -49,7 +49,7 @@ def _on_all_cores(table: DataFrame) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     if not _WORTH_SPREADING_BYTES < stored_bytes(table) < cores * _BYTES_THAT_KEEP_A_CORE_BUSY:
         return table
-    return table.repartition(cores, F.expr(f"_metadata.row_index DIV {_ROWS_PER_RUN}"))
+    return table.repartition(cores, *exprs("hash(_metadata.file_name)", f"_metadata.row_index DIV {_ROWS_PER_RUN}"))
 
 
 class Landed:
