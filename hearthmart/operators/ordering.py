@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.sql import exprs, listed
@@ -23,7 +23,7 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Range-partition the rows and store each with its ``_slice`` and its ``_position`` there.
 
     Range bounds come from a sample, so two runs of the sort may cut differently; storing one run
@@ -37,7 +37,7 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(tagged)
 
 
-def number_rows(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(table: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add column ``name`` that counts 1, 2, 3, ... along ``order``, which must tell all rows apart.
 
     ``table`` should be stored: the sort reads it twice, and if it is small one task numbers it.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALL_TABLE_BYTES = 1 << 20
@@ -22,11 +22,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, and at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Hash rows over all cores ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input bytes, so it would give such a step too few.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *by)
+    return rows.repartition(task_count(rows.sparkSession), *by)

@@ -50,17 +50,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a small document that appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that appears whole or not at all."""
     file_system, draft = _locate(spark, f"{path}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(document, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, f"{path}.draft", path)
 
 
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
