@@ -7,7 +7,7 @@ can be ruled out before their sets are ever stored, and the rest needs only its
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -36,6 +36,7 @@ HASH_BITS = 57
 
 _SHINGLES_PER_SHARD = 1_000_000
 _SCREEN_BLOCK_BYTES = 4 << 20
+_SHARDED = "shard int, keys array<long>, values array<long>"
 
 
 def _shingled(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,10 +69,30 @@ def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
     return shingles[kept], owners[kept]
 
 
+def _by_shard(keys: np.ndarray, values: np.ndarray, shards: int) -> Columns:
+    """One row for each shard of the keys, with its keys and values as lists."""
+    shard = (keys % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    bounds = run_bounds(shard[order])
+    lists = {"keys": list_column(keys[order], bounds), "values": list_column(values[order], bounds)}
+    return {"shard": shard[order[bounds[:-1]]].astype(np.int32), **lists}
+
+
+def _map_shards(dealt: DataFrame, shards: int, work: Callable[[np.ndarray, np.ndarray], Columns], schema: str) -> DataFrame:
+    """Apply ``work`` to all the keys and values of each shard."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        if parts := [[batch[name].flatten().to_numpy() for name in ("keys", "values")] for batch in batches]:
+            yield work(*map(np.concatenate, zip(*parts)))
+
+    return map_batches(dealt.repartitionById(shards, "shard"), run, schema)
+
+
 def _count_own_shingles(docs: DataFrame, width: int, share: Fraction, total: int) -> DataFrame:
     """For each ``digest``, a lower bound on the shingles that are its ``own``: those in a ``share`` of the hash range.
 
     A block sends each shingle once, so one that is everywhere adds no more to its shard than any other.
+    A shard sends each owner once, so there are never more partial counts than shingles.
     """
     shards = max(task_count(docs.sparkSession), math.ceil(total * share / _SHINGLES_PER_SHARD))
     highest = int(share * (2**64 - 1))
@@ -80,22 +101,18 @@ def _count_own_shingles(docs: DataFrame, width: int, share: Fraction, total: int
         for block in blocks(batches, _SCREEN_BLOCK_BYTES):
             shingles, bounds, digests = _shingled(block, width)
             chosen = shingles.view(np.uint64) <= highest
-            shingles, owners = _sole_owners(shingles[chosen], np.repeat(digests, np.diff(bounds))[chosen])
-            shard = (shingles % shards).astype(np.min_scalar_type(shards))
-            order = np.argsort(shard, kind="stable")
-            bounds = run_bounds(shard[order])
-            lists = {"shingles": list_column(shingles[order], bounds), "owners": list_column(owners[order], bounds)}
-            yield {"shard": shard[order[bounds[:-1]]].astype(np.int32), **lists}
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        if parts := [[batch[name].flatten().to_numpy() for name in ("shingles", "owners")] for batch in batches]:
-            owners = _sole_owners(*map(np.concatenate, zip(*parts)))[1]
-            digests, counts = np.unique(owners[owners != 0], return_counts=True)
-            yield {"digest": digests, "own": counts}
-
-    dealt = map_batches(docs.select("text"), deal, "shard int, shingles array<long>, owners array<long>")
-    counts = map_batches(dealt.repartitionById(shards, "shard"), count, "digest long, own long")
-    return counts.groupBy("digest").agg(*exprs("sum(own) AS own"))
+            yield _by_shard(*_sole_owners(shingles[chosen], np.repeat(digests, np.diff(bounds))[chosen]), shards)
+
+    def count(shingles: np.ndarray, owners: np.ndarray) -> Columns:
+        owners = _sole_owners(shingles, owners)[1]
+        return _by_shard(*np.unique(owners[owners != 0], return_counts=True), shards)
+
+    def add_up(owners: np.ndarray, counts: np.ndarray) -> Columns:
+        digests, places = np.unique(owners, return_inverse=True)
+        return {"digest": digests, "own": np.bincount(places, counts).astype(np.int64)}
+
+    counts = _map_shards(map_batches(docs.select("text"), deal, _SHARDED), shards, count, _SHARDED)
+    return _map_shards(counts, shards, add_up, "digest long, own long")
 
 
 def ordered_sets(docs: DataFrame, distinct: DataFrame, width: int, threshold: Fraction, keep: Store) -> DataFrame:
