@@ -1,15 +1,19 @@
-"""Word n-gram models with interpolated, modified Kneser-Ney smoothing, one per language, counted by Spark.
+"""Word n-gram models with interpolated, modified Kneser-Ney smoothing, by language, counted by Spark.
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 
-Common words are symbols of their own and every other word is represented by its shape. The model thus
-judges how a text is written rather than what it is about, and it can't learn a document by heart, so
-it can score the very corpus that it was counted on, copies and all.
+Common words are symbols of their own and every other word is represented by its shape, so the model
+judges how a text is written rather than what it is about.
+
+An odd text looks ordinary to a model that has counted it. The corpus is therefore split into two halves
+by a hash of the text, which keeps copies together, and each text is scored by the other half's counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.sql import exprs, listed, rows_of, union_all
 from hearthmart.llm.arrays import SortedHashArray, ranges
 from hearthmart.llm.events import count_events
-from hearthmart.llm.ngrams import LANGUAGE_SHIFT, NgramKeys, additive_weights, languages_of
+from hearthmart.llm.ngrams import LANGUAGE_SHIFT, MAX_LANGUAGES, NgramKeys, additive_weights, languages_of
 from hearthmart.llm.tasks import Store, scratch_tables, texts_of
 from hearthmart.llm.words import END, SHAPES, Words
 from hearthmart.sources.storage import materialize
@@ -32,6 +36,11 @@ ALPHABET = 1 << _SYMBOL_BITS
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
+def halves_of(texts: Sequence[bytes]) -> np.ndarray:
+    """The half of the corpus, 0 or 1, in which each text is counted."""
+    return np.array([crc32(text) & 1 for text in texts], np.int64)
+
+
 def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
     hashes = (words.hashes >> 64 - LANGUAGE_SHIFT).view(np.int64)
     return hashes | np.repeat(languages << LANGUAGE_SHIFT, words.counts)
@@ -54,15 +63,18 @@ class Vocabulary:
         symbols, is_common = self._symbols.look_up(_word_keys(words, languages))
         return words.with_ends(np.where(is_common, symbols, words.shapes))
 
-    def ngrams(self, words: Words, languages: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol with those before it, and their bounds. ``END`` also stands for what precedes a text."""
+    def ngrams(self, words: Words, languages: np.ndarray, halves: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol with those before it, and their bounds. ``END`` also stands for what precedes a text.
+
+        In these keys each half of a language is numbered as a language of its own.
+        """
         symbols, bounds = self.symbols(words, languages)
         grams = symbols
         for _ in range(order - 1):
             history = np.roll(grams, 1) << _SYMBOL_BITS
             history[bounds[:-1]] = END
             grams = history | symbols
-        return grams | np.repeat(languages << LANGUAGE_SHIFT, words.counts + 1), bounds
+        return grams | np.repeat((2 * languages + halves) << LANGUAGE_SHIFT, words.counts + 1), bounds
 
 
 @dataclass(frozen=True)
@@ -77,7 +89,7 @@ class KneserNeyModel:
 def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005) -> KneserNeyModel:
     """Count n-grams of ``order`` symbols (at most 4) in every ``text``, by ``lang``; null is a language too.
 
-    A word is common if it makes up ``min_word_share`` of its language's words and occurs more than once.
+    A word is common if it makes up ``min_word_share`` of its language's words, and recurs, in both halves.
     """
     if min_word_share * (ALPHABET - SHAPES) < 1:
         raise ValueError(f"min_word_share must be at least 1/{ALPHABET - SHAPES}")
@@ -85,7 +97,8 @@ def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005)
     vocabulary = docs.sparkSession.sparkContext.broadcast(_find_vocabulary(docs, min_word_share))
 
     def events_of(block: pa.RecordBatch) -> np.ndarray:
-        return vocabulary.value.ngrams(Words(texts_of(block)), vocabulary.value.languages(block), order)[0]
+        texts = texts_of(block)
+        return vocabulary.value.ngrams(Words(texts), vocabulary.value.languages(block), halves_of(texts), order)[0]
 
     with scratch_tables() as store:
         counts = store(_adjusted_counts(keys.all_lengths(count_events(docs, events_of)), keys))
@@ -95,15 +108,20 @@ def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005)
 
 
 def _find_vocabulary(docs: DataFrame, min_word_share: float) -> Vocabulary:
-    """At most ``1 / min_word_share`` words per language come back from the cluster."""
-    languages = languages_of(docs)
+    """Asking both halves keeps out the words of one much-copied text. At most ``1 / min_word_share`` per language remain."""
+
+    def events_of(block: pa.RecordBatch) -> np.ndarray:
+        texts = texts_of(block)
+        words = Words(texts)
+        return _word_keys(words, unlearned.languages(block)) << 1 | np.repeat(halves_of(texts), words.counts)
+
+    languages = languages_of(docs, MAX_LANGUAGES // 2)
     unlearned = Vocabulary(languages, np.empty(0, np.int64))
-    counts = count_events(docs, lambda block: _word_keys(Words(texts_of(block)), unlearned.languages(block)))
-    counts = counts.selectExpr("*", f"shiftright(key, {LANGUAGE_SHIFT}) AS language")
-    totals = counts.groupBy("language").agg(*exprs("sum(uses) AS total")).withColumnRenamed("language", "of_language")
-    common = counts.join(F.broadcast(totals), F.expr("language <=> of_language"))
-    common = common.where(f"uses > 1 AND uses >= total * {min_word_share}D").select("key")
-    return Vocabulary(languages, common.toArrow()["key"].to_numpy())
+    counts = count_events(docs, events_of).selectExpr("*", f"2 * shiftright(key, {LANGUAGE_SHIFT + 1}) + (key & 1) AS half")
+    totals = counts.groupBy("half").sum("uses").toDF("of_half", "total")
+    common = counts.join(F.broadcast(totals), F.expr("half <=> of_half")).where(f"uses >= greatest(total * {min_word_share}D, 2)")
+    in_both = common.groupBy(F.expr("shiftright(key, 1) AS word")).count().where("count = 2")
+    return Vocabulary(languages, in_both.toArrow()["word"].to_numpy())
 
 
 def _adjusted_counts(grams: DataFrame, keys: NgramKeys) -> DataFrame:

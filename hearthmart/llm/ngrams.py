@@ -26,11 +26,11 @@ _LENGTH_SHIFT = 59
 _CONTEXT = 1 << 62
 
 
-def languages_of(docs: DataFrame) -> list[str | None]:
+def languages_of(docs: DataFrame, most: int = MAX_LANGUAGES) -> list[str | None]:
     """The values of ``lang`` in order, null last. Refuses more than a key can tell apart."""
-    found = [row.lang for row in docs.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()]
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; it should name languages")
+    found = [row.lang for row in docs.select("lang").distinct().limit(most + 1).collect()]
+    if len(found) > most:
+        raise ValueError(f"lang has more than {most} values; it should name languages")
     return sorted(found, key=lambda language: (language is None, language))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.sql import exprs
 from hearthmart.llm.arrays import mix, ranges, row_sums, starts_run
 from hearthmart.llm.events import BROADCAST_NUMBERS, Events, sum_weights
-from hearthmart.llm.kneser_ney import ALPHABET, KneserNeyModel, count_model
+from hearthmart.llm.kneser_ney import ALPHABET, KneserNeyModel, count_model, halves_of
 from hearthmart.llm.tasks import Columns, broadcast_if_few, texts_of
 from hearthmart.llm.words import Words
 from hearthmart.sources.storage import materialize
@@ -44,7 +44,7 @@ class QualityRules:
 
     A band reaches ``deviations`` robust standard deviations, and at least ``min_half_width``, either way
     from the median log perplexity. Short texts stray further by chance, so a text of n symbols may lie
-    outside its band by ``slack / sqrt(n)``.
+    outside its band by ``slack / sqrt(n)``. A language with fewer than ``min_texts`` different texts has no band.
     """
 
     min_words: int = 20
@@ -52,6 +52,7 @@ class QualityRules:
     deviations: float = 4.0
     min_half_width: float = 0.25
     slack: float = 3.0
+    min_texts: int = 30
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -88,7 +89,7 @@ def measure(docs: DataFrame, model: KneserNeyModel, broadcast_numbers: int = BRO
     def describe(block: pa.RecordBatch) -> Events:
         texts = texts_of(block)
         words = Words(texts)
-        grams, bounds = vocabulary.value.ngrams(words, vocabulary.value.languages(block), keys.length)
+        grams, bounds = vocabulary.value.ngrams(words, vocabulary.value.languages(block), 1 - halves_of(texts), keys.length)
         return Events(grams, bounds, {"doc_id": block["doc_id"], "lang": block["lang"], **_counts(texts, words)})
 
     vocabulary, keys = model.vocabulary, model.keys
@@ -105,12 +106,14 @@ def _with_median(histogram: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``lower`` and ``upper`` limit of log perplexity for each ``lang``."""
-    histogram = measured.groupBy("lang", F.expr(f"bigint(round(log_perplexity * {_STEPS})) AS step")).count()
+    """The ``lower`` and ``upper`` limit of log perplexity for each ``lang``. Copies score alike and count once."""
+    texts = measured.selectExpr("lang", "n_words", "round(log_perplexity, 9) AS log_perplexity").distinct()
+    histogram = texts.groupBy("lang", F.expr(f"bigint(round(log_perplexity * {_STEPS})) AS step")).count()
     histogram = _with_median(_with_median(histogram, "step", "middle"), "abs(step - middle)", "spread")
     reach = f"greatest(max(spread) * {rules.deviations * _MAD_TO_SIGMA / _STEPS}D, {rules.min_half_width}D)"
     middle = f"max(middle) / {_STEPS}"
-    return histogram.groupBy("lang").agg(*exprs(f"{middle} - {reach} AS lower", f"{middle} + {reach} AS upper"))
+    limits = exprs(f"{middle} - {reach} AS lower", f"{middle} + {reach} AS upper", "sum(count) AS texts")
+    return histogram.groupBy("lang").agg(*limits).where(f"texts >= {rules.min_texts}").drop("texts")
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None) -> DataFrame:
