@@ -32,7 +32,7 @@ class CleanedTable:
             raise ValueError(f"The newest row of an id doesn't simply win in {feed.name}")
         self.feed = feed
         self.communities = communities
-        self._table = KeyedTable(communities.sparkSession, root, [feed.id_column], partition_by=["layer"])
+        self._table = KeyedTable(communities.sparkSession, root, [feed.id_column])
         self._values = f"struct({listed(feed.columns[1:])})"
 
     def merge(self, raw: DataFrame, batch_id: int | None = None) -> DataFrame:

@@ -1,41 +1,45 @@
-"""A stored Parquet table that takes upserts and deletes.
+"""Stored Parquet tables that take changes: one by upserts and deletes, one by appending.
 
-A change writes only its own rows, as a new version. Reading hides the rows of every key that a
-later version mentions, and once changes have piled up they are folded into a full copy.
+A keyed table is split into buckets by a hash of its first key column, and is sorted by key within them.
+A change writes only its own rows. Reading hides the rows of every key that a later change mentions, and
+a bucket in which changes have piled up is folded into one copy, without touching the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmart.functions.sql import exprs, union_all
-from hearthmart.operators.joins import likely_matches, skew_join
-from hearthmart.operators.sizing import stored_bytes
-from hearthmart.sources.storage import Version, Versions
+from hearthmart.operators.joins import skew_join
+from hearthmart.operators.sizing import task_count
+from hearthmart.sources.storage import Version, Versions, child_names, empty_table
 
 MAX_PENDING_CHANGES = 16
-CHEAP_TO_SHUFFLE_BYTES = 32 << 20
+MAX_BROADCAST_KEYS = 200_000
 
 
 class KeyedTable:
-    """Rows under ``root``, replaced by ``key``. A key may have several rows, and nulls are equal in it."""
+    """Rows under ``root``, replaced by ``key``. A key may have several rows, and nulls are equal in it.
+
+    The number of ``buckets`` is fixed by the first change; by default it is the session's number of tasks.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         key: Sequence[str],
-        partition_by: Sequence[str] = (),
+        buckets: int | None = None,
         max_pending_changes: int = MAX_PENDING_CHANGES,
     ):
         self.spark = spark
         self.key = list(key)
         self._versions = Versions(spark, root)
-        self._partition_by = partition_by
+        self._first_buckets = buckets or task_count(spark)
         self._max_pending_changes = max_pending_changes
 
     @property
@@ -50,19 +54,21 @@ class KeyedTable:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, which later changes don't affect.
 
-        With ``keys``, only those that agree with one of its rows in all the key columns that it has.
+        With ``keys``, only those that agree with one of its rows in all the key columns that it has, the
+        first among them. Other buckets aren't opened, and the scan skips what lies outside their range.
         """
-        *changes, base = map(self._rows, self._live_versions())
-        rows = union_all([base, *changes]).where("NOT is_deleted")
-        if keys is not None:
-            wanted = keys.select(*(column for column in self.key if column in keys.columns))
-            if stored_bytes(rows) > CHEAP_TO_SHUFFLE_BYTES:
-                rows, changes = likely_matches(rows, wanted), [likely_matches(change, wanted) for change in changes]
-            rows = skew_join(rows, wanted.distinct(), wanted.columns, "left_semi")
-        if changes:
-            last_mentions = union_all(changes).groupBy(*self.key).agg(*exprs("max(_version) AS _last_version"))
-            rows = skew_join(rows, last_mentions, self.key, "left").where("(_version < _last_version) IS NOT TRUE")
-        return rows.drop("is_deleted", "_version", "_last_version")
+        latest = self._versions.latest()
+        if latest is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self._versions.root} yet")
+        if keys is None:
+            return self._current(latest, range(len(latest.note["buckets"])))
+        lead, wanted = F.col(self.key[0]), keys.select(*(column for column in self.key if column in keys.columns))
+        bucket = self._bucket(_schema(latest), len(latest.note["buckets"]))
+        summary = (F.collect_set(bucket), F.min(lead), F.max(lead), F.count(lead), F.count("*"))
+        buckets, least, greatest, filled, count = wanted.agg(*summary).first()
+        in_range = lead.between(least, greatest) | (lead.isNull() if filled < count else F.lit(False))
+        wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct()
+        return skew_join(self._current(latest, buckets, in_range), wanted, wanted.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, **note) -> DataFrame:
         """Make ``rows`` the only rows of their keys, and return them as stored.
@@ -71,12 +77,10 @@ class KeyedTable:
         ``batch_id``, so that it is stored once even if it runs again after a failure.
         """
         latest = self._versions.latest()
-        if latest and batch_id is not None and latest.note["about"].get("batch_id") == batch_id:
-            return self._rows(latest).drop("_version")
-        if latest and len(self._live_versions()) > self._max_pending_changes:
-            self._write(self.read(), latest.note["about"], is_full=True)
-        written = self._write(rows, {"batch_id": batch_id, **note}, is_full=latest is None)
-        return self._rows(written).drop("_version")
+        if latest is None or batch_id is None or latest.note["about"].get("batch_id") != batch_id:
+            latest = self._change(latest, rows, {"batch_id": batch_id, **note})
+        folders = [each for folders in latest.note["buckets"] for each in folders if each.startswith(f"{latest.name}/rows")]
+        return self._stored(latest, folders).drop("_version")
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Clear the keys that occur in ``keys`` and store ``rows`` in their place, in one change."""
@@ -86,22 +90,67 @@ class KeyedTable:
         cleared = keys.select(*self.key).distinct().withColumn("is_deleted", F.lit(True))
         self.upsert(union_all([rows.withColumn("is_deleted", F.lit(False)), cleared]))
 
-    def _live_versions(self) -> list[Version]:
-        """Newest first, down to the last full copy."""
-        live = []
-        for version in self._versions.newest_first():
-            live.append(version)
-            if version.note["is_full"]:
-                return live
-        raise FileNotFoundError(f"Nothing has been stored in {self._versions.root} yet")
-
-    def _rows(self, version: Version) -> DataFrame:
-        stored = self.spark.read.schema(StructType.fromJson(version.note["schema"])).parquet(f"{version.path}/rows")
-        return stored.selectExpr("*", f"{version.number} AS _version")
-
-    def _write(self, rows: DataFrame, about: dict, is_full: bool) -> Version:
-        if "is_deleted" not in rows.columns:
-            rows = rows.withColumn("is_deleted", F.lit(False))
-        version = self._versions.begin()
-        rows.write.partitionBy(*self._partition_by).parquet(f"{version.path}/rows")
-        return self._versions.commit(version, is_full=is_full, about=about, schema=rows.schema.jsonValue())
+    def _bucket(self, schema: StructType, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast(schema[self.key[0]].dataType)), F.lit(buckets))
+
+    def _stored(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, _schema(version).toNullable().toDDL())
+        return self.spark.read.schema(_schema(version)).parquet(*(f"{self._versions.root}/{each}" for each in folders))
+
+    def _current(self, version: Version, buckets: Iterable[int], where: Column | str = "true") -> DataFrame:
+        """Each bucket lists its folders oldest first."""
+        listed = [version.note["buckets"][bucket] for bucket in buckets]
+        rows = self._stored(version, [each for folders in listed for each in folders[:1]]).where(where)
+        if later := [each for folders in listed for each in folders[1:]]:
+            changes = self._stored(version, later).where(where)
+            last_mentions = changes.groupBy(*self.key).agg(*exprs("max(_version) AS _last_version"))
+            rows = skew_join(rows.union(changes), last_mentions, self.key, "left")
+            rows = rows.where("(_version < _last_version) IS NOT TRUE")
+        return rows.where("NOT is_deleted").drop("is_deleted", "_version", "_last_version")
+
+    def _change(self, latest: Version | None, rows: DataFrame, about: dict) -> Version:
+        def write(rows: DataFrame, name: str, number: int) -> StructType:
+            if "is_deleted" not in rows.columns:
+                rows = rows.withColumn("is_deleted", F.lit(False))
+            rows = rows.withColumn("_version", F.lit(number))
+            dealt = rows.withColumn("bucket", self._bucket(rows.schema, len(buckets))).hint("rebalance", "bucket")
+            dealt.sortWithinPartitions("bucket", *self.key).write.partitionBy("bucket").parquet(f"{version.path}/{name}")
+            for child in child_names(self.spark, f"{version.path}/{name}"):
+                if child.startswith("bucket="):
+                    buckets[int(child.removeprefix("bucket="))].append(f"{version.name}/{name}/{child}")
+            return rows.schema
+
+        version, earlier = self._versions.begin(), latest.note["buckets"] if latest else [[]] * self._first_buckets
+        crowded = [bucket for bucket, folders in enumerate(earlier) if len(folders) > self._max_pending_changes]
+        buckets = [[] if bucket in crowded else list(folders) for bucket, folders in enumerate(earlier)]
+        if crowded:
+            write(self._current(latest, crowded), "folded", latest.number)
+        schema = write(rows, "rows", version.number)
+        return self._versions.commit(version, about=about, buckets=buckets, schema=schema.jsonValue())
+
+
+class AppendOnlyTable:
+    """The rows of all batches under ``root``. Nothing that has been appended is read or written again."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._versions = Versions(spark, root)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add ``rows``, unless the last batch had this id."""
+        latest = self._versions.latest()
+        if latest is None or latest.note["batch_id"] != batch_id:
+            version = self._versions.begin()
+            rows.write.parquet(version.path)
+            self._versions.commit(version, batch_id=batch_id, schema=rows.schema.jsonValue())
+
+    def read(self) -> DataFrame:
+        versions = list(self._versions.newest_first())
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been stored in {self._versions.root} yet")
+        return self.spark.read.schema(_schema(versions[0])).parquet(*(version.path for version in versions))
+
+
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.note["schema"])

@@ -1,13 +1,12 @@
 """Folders on the cluster's shared file system: scratch space and numbered versions.
 
-Nothing here overwrites. New output goes to a new folder that counts only once its marker file is
+Nothing here overwrites. New output goes to a new folder that counts only once its commit file is
 written, so a reader never sees half a write and a job that dies leaves the last good state.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -16,9 +15,6 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MARKER = "_COMMITTED"
-_VERSION_FOLDER = re.compile(r"([0-9]+)-[0-9a-f]+")
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,10 +34,17 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds. The listing leaves the JVM as one text, since a call for each name would be slow."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not len(children):
+        return []
+    # No name has a slash, so the folder's own address can't occur within one.
+    separator = f",{children[0].getParent().toString().rstrip('/')}/"
+    addresses = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)[1:-1]
+    return sorted(f",{addresses}".split(separator)[1:])
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -52,13 +55,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that appears whole or not at all."""
-    file_system, draft = _locate(spark, f"{path}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    move(spark, f"{path}.draft", path)
+    move(spark, draft, path)
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
@@ -140,38 +144,58 @@ class Version:
 
 
 class Versions:
-    """The numbered folders under ``root``. One job at a time may add to them."""
+    """The numbered folders under ``root``. One job at a time may add to them.
+
+    Version n is committed by writing ``commits/<n>.json``, which names its folder. Numbers have no gaps,
+    so the latest is found by a few probes however long the history is, and nothing is ever listed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._known_count = 0
 
     def newest_first(self) -> Iterator[Version]:
         """The committed versions; folders of writes that never finished are passed over."""
-        folders = filter(None, map(_VERSION_FOLDER.fullmatch, child_names(self.spark, self.root)))
-        for number, name in sorted(((int(folder[1]), folder[0]) for folder in folders), reverse=True):
-            path = f"{self.root}/{name}"
-            if exists(self.spark, f"{path}/{_MARKER}"):
-                yield Version(number, path, read_json(self.spark, f"{path}/{_MARKER}"))
+        return map(self._read, range(self._count(), 0, -1))
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
 
     def numbered(self, number: int) -> Version:
-        for version in self.newest_first():
-            if version.number == number:
-                return version
-        raise FileNotFoundError(f"{self.root} has no version {number}")
+        if not self._has(number):
+            raise FileNotFoundError(f"{self.root} has no version {number}")
+        return self._read(number)
 
     def begin(self) -> Version:
-        latest = self.latest()
-        number = latest.number + 1 if latest else 1
+        number = self._count() + 1
         return Version(number, f"{self.root}/{number:06d}-{uuid.uuid4().hex[:8]}")
 
     def commit(self, version: Version, **note) -> Version:
-        write_json(self.spark, f"{version.path}/{_MARKER}", note)
+        if self._has(version.number):
+            raise FileExistsError(f"Another job has committed version {version.number} of {self.root}")
+        write_json(self.spark, self._commit_path(version.number), {"folder": version.name, "note": note})
         return replace(version, note=note)
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:06d}.json"
+
+    def _has(self, number: int) -> bool:
+        return exists(self.spark, self._commit_path(number))
+
+    def _read(self, number: int) -> Version:
+        commit = read_json(self.spark, self._commit_path(number))
+        return Version(number, f"{self.root}/{commit['folder']}", commit["note"])
+
+    def _count(self) -> int:
+        count, step = self._known_count, 1
+        while self._has(count + step):
+            count, step = count + step, 2 * step
+        while step := step // 2:
+            count += step * self._has(count + step)
+        self._known_count = count
+        return count
+
 
 @contextmanager
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> Iterator[str]:

@@ -7,6 +7,9 @@ Every batch is applied in a way that can safely run twice, which makes the resul
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthmart.sources import storage
 from hearthmart.sources.landed import INPUT_SCHEMAS
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams remember every id, which the heap must not limit. A store that the session names is respected."""
+    with _STARTING:
+        is_unset = spark.conf.get(_STATE_STORE, None) is None
+        if is_unset:
+            spark.conf.set(_STATE_STORE, _ROCKS_DB)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(_STATE_STORE)
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables live under ``root``."""
@@ -43,7 +64,8 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = self.transform(reader.parquet(inbox)).writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_on_disk(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str, max_files_per_batch: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""

@@ -5,37 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.feeds import LEADS
-from hearthmart.functions.sql import exprs, listed
+from hearthmart.functions.sql import exprs, listed, union_all
 from hearthmart.layers import cleaning
-from hearthmart.sources.keyed_table import KeyedTable
+from hearthmart.operators.joins import skew_join
+from hearthmart.sources.keyed_table import AppendOnlyTable, KeyedTable
+from hearthmart.sources.storage import staged
 from hearthmart.streaming.job import StreamJob
 
 
 class LeadCollisions(StreamJob):
-    """Accepts a lead while its id is unique. Once the id recurs, all its rows move to quarantine in one commit."""
+    """Accepts a lead while its id is unique. Once the id recurs, all its rows move to quarantine.
+
+    Each id has one stored row, which holds its lead for as long as that is accepted. The quarantine is only
+    appended to, so a batch costs the same however many rows a colliding id already has.
+    """
 
     input_table = LEADS.name
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._leads = KeyedTable(spark, f"{root}/leads", ["lead_id"], partition_by=["standing"])
+        self._ids = KeyedTable(spark, f"{root}/ids", ["lead_id"])
+        self._quarantine = AppendOnlyTable(spark, f"{root}/quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        if self._leads.exists():
-            rows = batch.unionByName(self._leads.read(keys=batch).select(*batch.columns))
-        judged = cleaning.mark_collisions(rows, "lead_id").selectExpr(
-            *batch.columns,
-            f"if(collides, '{cleaning.COLLIDING_LEAD.reason}', NULL) AS reject_reason",
-            "if(collides, 'quarantined', 'accepted') AS standing",
-        )
-        self._leads.upsert(judged, batch_id)
+        seen = [batch.selectExpr("lead_id", "struct(*) AS lead")]
+        if self._ids.exists():
+            seen.append(self._ids.read(keys=batch))
+        with staged(union_all(seen)) as rows:
+            ids = rows.groupBy("lead_id").agg(*exprs("if(count(*) = 1, first(lead), NULL) AS lead"))
+            colliding = skew_join(rows, ids.where("lead IS NULL").drop("lead"), ["lead_id"]).where("lead IS NOT NULL")
+            reason = f"'{cleaning.COLLIDING_LEAD.reason}' AS reject_reason"
+            self._quarantine.append(colliding.selectExpr("lead.*", reason), batch_id)
+            self._ids.upsert(ids, batch_id)
 
     def accepted(self) -> DataFrame:
-        return self._leads.read().where("standing = 'accepted'").drop("standing", "reject_reason")
+        return self._ids.read().where("lead IS NOT NULL").select("lead.*")
 
     def quarantined(self) -> DataFrame:
-        return self._leads.read().where("standing = 'quarantined'").drop("standing")
+        return self._quarantine.read()
 
     def result(self) -> DataFrame:
         """One row per colliding id: where its rows came from, and whether they disagree."""

@@ -19,7 +19,7 @@ class LeaseUpsert(StreamJob):
     def __init__(self, root: str, communities: DataFrame):
         super().__init__(communities.sparkSession, root)
         self.communities = communities
-        self._leases = KeyedTable(self.spark, f"{root}/leases", ["lease_id"], partition_by=["layer"])
+        self._leases = KeyedTable(self.spark, f"{root}/leases", ["lease_id"])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return cleaning.newest_versions(cleaning.as_exported(rows, LEASES), LEASES)

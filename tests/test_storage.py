@@ -1,18 +1,24 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from hearthmart.sources import keyed_table, storage
+from hearthmart.feeds import SHIFTS
+from hearthmart.sources import keyed_table, landed, storage
 from hearthmart.sources.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, rows
 
 SCHEMA = "id string, value int"
 
 
+def folders_of(table) -> set[Path]:
+    return {Path(file).parent for file in table.inputFiles()}
+
+
 def test_scratch_lies_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.scratch_folder(spark, "anything")
 
@@ -48,6 +54,27 @@ def test_only_committed_versions_count(spark, tmp_path):
     assert (second.number, second.note) == (2, {"rows": 4})
 
 
+def test_the_latest_version_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    versions = storage.Versions(spark, str(tmp_path))
+    for _ in range(100):
+        last = versions.commit(versions.begin())
+    probes, exists = [], storage.exists
+    monkeypatch.setattr(storage, "child_names", None)
+    monkeypatch.setattr(storage, "exists", lambda *place: probes.append(place) or exists(*place))
+    assert storage.Versions(spark, str(tmp_path)).latest() == last
+    assert len(probes) < 15
+    with pytest.raises(FileExistsError):
+        versions.commit(last)
+
+
+def test_a_feed_in_one_small_file_is_dealt_to_all_cores_with_the_same_rows(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(landed, "_WORTH_SPREADING_BYTES", 0)
+    inputs = landed.Landed.from_parquet(spark, medium_dir)
+    dealt, digest = inputs.rows(SHIFTS), ("count(*)", "sum(hash(*))")
+    assert dealt.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+    assert rows(dealt, *digest) == rows(inputs.table(SHIFTS.name), *digest)
+
+
 def test_output_of_a_failed_job_is_never_current(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), storage.output_folder(spark, str(tmp_path), "table") as folder:
         spark.range(1).write.parquet(f"{folder}/rows")
@@ -65,11 +92,24 @@ def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_compaction
         expected |= change
         assert_same_rows(table.read().collect(), [(key, v) for key, values in expected.items() for v in values])
     assert_same_rows(table.read(keys).collect(), [(row["id"], row["value"]) for row in added])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert max(Counter(folder.name for folder in folders_of(table.read())).values()) <= 3
+
+
+def test_a_one_key_batch_reads_and_rewrites_only_that_keys_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], buckets=8, max_pending_changes=1)
+    table.upsert(spark.range(1000).selectExpr("nullif(id, 999) AS id", "0 AS value"))
+    before, key = folders_of(table.read()), spark.range(7, 8)
+    (bucket,) = folders_of(table.read(keys=key))
+    for _ in range(3):
+        table.upsert(table.read(keys=key).selectExpr("id", "value + 1 AS value"))
+    assert {folder.name for folder in before ^ folders_of(table.read())} == {bucket.name}
+    assert rows(table.read().groupBy("value").count()) == [(0, 999), (3, 1)]
+    assert rows(table.read(keys=spark.sql("SELECT explode(array(7, NULL)) AS id"))) == [(None, 0), (7, 3)]
+    assert table.read(keys=key.limit(0)).isEmpty()
 
 
-def test_a_large_table_is_filtered_by_part_of_its_key_to_the_same_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "CHEAP_TO_SHUFFLE_BYTES", 0)
+def test_many_keys_filter_by_part_of_the_key_to_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 0)
     table = KeyedTable(spark, str(tmp_path), ["id", "part"])
     table.upsert(spark.range(100).selectExpr("id", "explode(array(1, 2)) AS part", "'old' AS value"))
     table.upsert(spark.range(50).selectExpr("id", "1 AS part", "'new' AS value"))

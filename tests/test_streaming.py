@@ -58,6 +58,7 @@ def test_leases(run_with_crash, communities, messy_dir, tmp_path):
     job = run_with_crash(LeaseUpsert(str(tmp_path / "job"), communities))
     assert_as_defined(job.result(), messy_dir, "stream_lease_upsert")
     assert_same_rows(rows(job.quarantined(), "lease_id", "source_file"), rejects_of(messy_dir, "leases", "unknown"))
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
 
 
 def test_daily_labor_cost(run_with_crash, communities, messy_dir, tmp_path):
@@ -82,3 +83,12 @@ def test_lead_collisions(spark, run_with_crash, mess, messy_dir, tmp_path):
     colliding = rejects_of(messy_dir, "leads", "duplicate")
     assert_same_rows(rows(job.quarantined(), "lead_id", "source_file"), colliding)
     assert job.accepted().count() == len(mess["leads"]) - len(colliding)
+
+
+def test_the_rows_of_a_hot_lead_id_are_written_once(spark, messy_dir, tmp_path):
+    job, leads = LeadCollisions(spark, str(tmp_path)), Landed.from_parquet(spark, messy_dir).table("leads")
+    hot = leads.where("lead_id = 'P0'")
+    for batch_id in range(3):
+        job.apply(hot, batch_id)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert job.quarantined().count() == 3 * hot.count() == written - 3
