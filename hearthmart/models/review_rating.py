@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel, Interaction, NGram
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,32 +18,20 @@ TRAIN_BEFORE = date(2025, 1, 1)
 VALID_RATING = "if(rating BETWEEN 1 AND 5, rating, NULL)"
 WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+(?:[-\x27’][\p{L}\p{M}\p{N}]++)*+"
 
-# Few enough terms for the regression to be solved exactly from one pass over the reviews.
-_VOCABULARY_SIZE = 500
-_RARE_TERM_REVIEWS = 5
+# Every term is hashed to one of this many features, so none is left out however many there are.
+_FEATURES = 1 << 18
+_ITERATIONS = 25
 _RIDGE = 0.01
 _MIDDLE_RATING = 3.0
 
 
-def _with_terms(rows: DataFrame, text: str) -> DataFrame:
-    """Add the text's words and word pairs; the pairs catch negation."""
+def _with_features(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``features``: the share that each word and word pair has of the text. The pairs catch negation."""
     words = rows.selectExpr("*", f"regexp_extract_all(lower({text}), r'{WORD}', 0) AS _words")
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(words)
-    return pairs.selectExpr(*rows.columns, "concat(_words, _pairs) AS _terms")
-
-
-def _with_shares(rows: DataFrame, vocabulary: CountVectorizerModel) -> DataFrame:
-    """Add ``features``: each known term's share of the text, so that length doesn't matter."""
-    counts = vocabulary.transform(rows).selectExpr("*", "1 / greatest(size(_terms), 1) AS _one_term")
-    return Interaction(inputCols=["_one_term", "_counts"], outputCol="features").transform(counts)
-
-
-def _telling_terms(examples: DataFrame, mean_rating: float) -> list[str]:
-    """The terms whose reviews depart most surely from the mean rating."""
-    evidence = f"pow(sum(rating) - count(*) * {mean_rating}D, 2) / (count(*) + {_RARE_TERM_REVIEWS}) AS evidence"
-    uses = examples.selectExpr("rating", "explode(array_distinct(_terms)) AS term")
-    ranked = uses.groupBy("term").agg(F.expr(evidence)).orderBy(F.desc("evidence"), "term")
-    return [row.term for row in ranked.take(_VOCABULARY_SIZE)]
+    terms = pairs.selectExpr(*rows.columns, "concat(_words, _pairs) AS _terms")
+    counts = HashingTF(numFeatures=_FEATURES, inputCol="_terms", outputCol="_counts").transform(terms)
+    return Normalizer(p=1, inputCol="_counts", outputCol="features").transform(counts)
 
 
 @dataclass(frozen=True)
@@ -51,26 +39,25 @@ class RatingModel:
     """A ridge regression from text to stars. With nothing to learn from, it gives every text the mean."""
 
     mean_rating: float
-    vocabulary: CountVectorizerModel | None = None
     regression: LinearRegressionModel | None = None
 
     @classmethod
     def fit(cls, reviews: DataFrame) -> RatingModel:
         """Learn from rows that all have a ``review_text`` and a valid ``rating``."""
-        examples = materialize(_with_terms(reviews, "review_text").select("rating", "_terms"))
+        examples = materialize(_with_features(reviews, "review_text").select("rating", "features"))
         count, mean, varies = examples.selectExpr("count(*)", "avg(rating)", "min(rating) < max(rating)").first()
-        terms = _telling_terms(examples, mean) if varies else []
-        if not terms:
+        if not varies:
             return cls(mean or _MIDDLE_RATING)
-        vocabulary = CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_counts")
-        ridge = LinearRegression(labelCol="rating", regParam=_RIDGE / count, standardization=False, solver="normal")
-        return cls(mean, vocabulary, ridge.fit(_with_shares(examples, vocabulary)))
+        ridge = LinearRegression(
+            labelCol="rating", regParam=_RIDGE / count, standardization=False, solver="l-bfgs", maxIter=_ITERATIONS
+        )
+        return cls(mean, ridge.fit(examples))
 
     def rate(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """Add column ``name``: the stars, from 1 to 5, that column ``text`` suggests."""
         if self.regression is None:
             return rows.withColumn(name, F.lit(self.mean_rating))
-        predicted = self.regression.transform(_with_shares(_with_terms(rows, text), self.vocabulary))
+        predicted = self.regression.transform(_with_features(rows, text))
         return predicted.selectExpr(*rows.columns, f"least(greatest(prediction, 1), 5) AS {name}")
 
 

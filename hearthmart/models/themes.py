@@ -1,12 +1,14 @@
 """What families write about in reviews, and whether to praise or to complain.
 
-Nothing lists the themes in advance. Words that tell a review's stars are learned to be opinions;
-what is left of a sentence without them and without filler is what the opinion is about. Such a
-phrase is a theme if enough reviews use it, and the rating model reads each sentence's tone.
+Nothing lists themes, opinions or filler in advance. A word names a subject if it is used as nouns are, or
+if some communities' reviews use it more than their stars explain; opinions and turns of phrase do neither.
+Words that mostly come together form one theme, and the rating model reads each sentence's tone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
@@ -16,97 +18,137 @@ from hearthmart.operators.joins import skew_join
 from hearthmart.session import all_of
 from hearthmart.sources.storage import materialize
 
-# Beyond English stop words: who is speaking, how they put it, and when it was.
-FILLER_WORDS = """
-    mother father mom mum dad parent parents grandma grandpa grandmother grandfather aunt uncle
-    husband wife sister brother son daughter friend neighbor neighbour
-    say says said call calls called describe describes described find finds found seem seems seemed
-    feel feels felt think thinks thought really quite also always often never
-    day days week weeks weekend weekends month months year years morning mornings evening evenings
-    today spring summer autumn winter since last first one move visit
-""".split()
-
 PRAISE_FROM_STARS = 3.75
 COMPLAINT_UP_TO_STARS = 2.5
 MIN_REVIEWS = 3
-MIN_THEME_SHARE = 0.005
 
-# No more than 1 / share words can each have this share of all uses, which bounds the learned word list.
-_MIN_WORD_SHARE = 0.0001
-# Chi-square over five ratings: the 1 percent significance level, and the least effect per use that matters.
-_SIGNIFICANT = 13.3
-_MIN_EFFECT = 0.1
-_STARS = range(1, 6)
+# English words that come before a noun, and those after which such a noun only tells the time.
+DETERMINERS = ("the", "their", "its")
+TIME_PREPOSITIONS = ("after", "before", "during", "since", "until")
 
+# The share of its uses in which a subject stands where nouns do.
+_NOUN_SHARE = 0.25
+# A word is local if its chi-square over communities exceeds chance by this many deviations, and by this much per use.
+_LOCAL_DEVIATIONS = 8
+_LOCAL_EFFECT = 0.25
 
-def opinion_words(rated: DataFrame) -> list[str]:
-    """The words whose reviews have other stars than usual, unless they mostly follow "the" as nouns do."""
-    uses = rated.selectExpr(
-        "rating", f"explode(array_distinct(regexp_extract_all(lower(review_text), r'(?:the )?{WORD}', 0))) AS use"
-    )
-    per_word = materialize(
-        uses.groupBy(*exprs("substring_index(use, ' ', -1) AS word")).agg(
-            *exprs("count(*) AS uses", "count_if(use LIKE 'the %') AS as_noun"),
-            *exprs(*(f"count_if(rating = {stars}) AS with_{stars}" for stars in _STARS)),
+
+def _among(words: Sequence[str]) -> str:
+    return f"IN ({listed(map(text_literal, words))})"
+
+
+def _tokens(sentences: DataFrame, ignored_words: Sequence[str]) -> DataFrame:
+    """One row per word or mark of each sentence, with the one ``before`` it and whether it ``is_plain`` content."""
+    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *TIME_PREPOSITIONS, *ignored_words]
+    return (
+        sentences.selectExpr("*", rf"regexp_extract_all(lower(sentence), r'{WORD}|\S', 0) AS words")
+        .selectExpr("*", "posexplode_outer(words) AS (place, word)")
+        .selectExpr(
+            "review_id",
+            "sentence_no",
+            "community_id",
+            "coalesce(rating, 0) AS rating",
+            "place",
+            "word",
+            "get(words, place - 1) AS before",
+            f"(get(words, place - 2) {_among(TIME_PREPOSITIONS)}) IS TRUE AS tells_time",
+            f"length(word) > 1 AND word NOT {_among(ignored)} AS is_plain",
         )
     )
-    all_uses, *by_stars = per_word.selectExpr("sum(uses)", *(f"sum(with_{stars})" for stars in _STARS)).first()
-    if not all_uses:
-        return []
-    expected = {stars: f"(uses * {count / all_uses}D)" for stars, count in zip(_STARS, by_stars) if count}
-    chi_square = " + ".join(f"pow(with_{stars} - {usual}, 2) / {usual}" for stars, usual in expected.items())
-    telling = per_word.where(
-        f"uses >= {all_uses * _MIN_WORD_SHARE} AND 2 * as_noun < uses "
-        f"AND {chi_square} > greatest({_SIGNIFICANT}, {_MIN_EFFECT} * uses)"
+
+
+def _nouns(tokens: DataFrame) -> DataFrame:
+    """The words that often follow a determiner, or take its place after a word that is mostly followed by one."""
+    leads_in = f"avg(int(word {_among(DETERMINERS)})) > 0.5 AND before NOT {_among(TIME_PREPOSITIONS)}"
+    openers = tokens.groupBy("before").agg(*exprs(f"before {_among(DETERMINERS)} OR {leads_in} AS opens"))
+    uses = skew_join(tokens.where("is_plain"), openers, ["before"])
+    shares = uses.groupBy("word").agg(*exprs("avg(int(opens IS TRUE AND NOT tells_time)) AS share"))
+    return shares.where(f"share >= {_NOUN_SHARE}").select("word")
+
+
+def _local_words(tokens: DataFrame) -> DataFrame:
+    """The words that depend on the community even among reviews with the same stars."""
+    uses = tokens.where("is_plain").select("review_id", "community_id", "rating", "word").distinct()
+    observed = cells = materialize(uses.groupBy("word", "community_id", "rating").count())
+    for name, margin in (("of_word", ["word", "rating"]), ("of_community", ["community_id", "rating"])):
+        cells = skew_join(cells, observed.groupBy(*margin).agg(*exprs(f"double(sum(count)) AS {name}")), margin)
+    ratings = observed.groupBy("rating").agg(*exprs("sum(count) AS of_rating", "count(DISTINCT community_id) - 1 AS free"))
+    words = skew_join(cells, ratings, ["rating"]).groupBy("word").agg(
+        *exprs("sum(pow(count, 2) * of_rating / (of_word * of_community) - count) AS chi_square"),
+        *exprs("sum(free * count / of_word) AS chance", "sum(count) AS uses", "max(count) AS most"),
     )
-    return sorted(row.word for row in telling.select("word").collect())
+    least = f"greatest({_LOCAL_DEVIATIONS} * sqrt(2 * chance), {_LOCAL_EFFECT} * uses)"
+    return words.where(f"chi_square - chance > {least} AND most >= {MIN_REVIEWS}").select("word")
 
 
-def mentions(reviews: DataFrame) -> DataFrame:
-    """One row per review and phrase that it is about, with the ``stars`` that those sentences suggest."""
-    texts = with_text(reviews)
-    rated = texts.where("rating IS NOT NULL")
-    model, opinions = all_of(texts.sparkSession, lambda: RatingModel.fit(rated), lambda: opinion_words(rated))
-    breaks = listed(map(text_literal, [*StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS, *opinions]))
+def _compounds(tokens: DataFrame) -> DataFrame:
+    """The pairs ``before``, ``word`` that make up most uses of one of the two."""
+    pairs = tokens.groupBy("before", "word", "is_plain").count()
+    for side in ("before", "word"):
+        pairs = skew_join(pairs, tokens.groupBy(side).agg(*exprs(f"count(*) AS of_{side}")), [side])
+    is_bound = f"is_plain AND count >= {MIN_REVIEWS} AND 3 * count > 2 * least(of_before, of_word)"
+    return pairs.where(is_bound).selectExpr("before", "word", "true AS continues")
 
-    sentences = texts.selectExpr(
-        "review_id", "community_id", r"explode(regexp_extract_all(review_text, r'[^.!?\n]+', 0)) AS sentence"
+
+def mentions(reviews: DataFrame, ignored_words: Sequence[str] = ()) -> DataFrame:
+    """One row per review and phrase that it is about, with the ``stars`` that those sentences suggest."""
+    texts = materialize(with_text(reviews))
+    sentence = r"posexplode(regexp_extract_all(review_text, r'[^.!?\n]+', 0)) AS (sentence_no, sentence)"
+    sentences = texts.selectExpr("review_id", "community_id", "rating", sentence)
+    tokens = materialize(_tokens(sentences, ignored_words))
+    model, subjects, compounds = all_of(
+        texts.sparkSession,
+        lambda: RatingModel.fit(texts.where("rating IS NOT NULL")),
+        lambda: materialize(_nouns(tokens).union(_local_words(tokens)).selectExpr("word", "true AS starts").distinct()),
+        lambda: materialize(_compounds(tokens)),
+    )
+    known = tokens.where("is_plain").join(subjects, "word", "left").join(compounds, ["before", "word"], "left")
+    in_sentence = "OVER (PARTITION BY review_id, sentence_no ORDER BY place)"
+    breaks = f"(continues AND place - 1 = lag(place) {in_sentence}) IS NOT TRUE AS breaks"
+    phrases = (
+        known.where("starts OR continues")
+        .selectExpr("*", breaks)
+        .selectExpr("*", f"count_if(breaks) {in_sentence} AS run")
+        .groupBy("review_id", "sentence_no", "run")
+        .agg(*exprs("min(if(starts, place, NULL)) AS head", "sort_array(collect_list(struct(place, word))) AS words"))
+        .where("head IS NOT NULL")
+        .selectExpr("review_id", "sentence_no", "array_join(filter(words, w -> w.place >= head).word, ' ') AS theme")
     )
-    tokens = rf"regexp_extract_all(lower(sentence), r'{WORD}|\S', 0)"
-    marked = f"transform({tokens}, token -> if(length(token) = 1 OR token IN ({breaks}), '|', token))"
-    phrases = f"regexp_extract_all(array_join({marked}, ' '), '[^| ]++(?: [^| ]++)*+', 0)"
     return (
         model.rate(sentences, "sentence", "stars")
-        .selectExpr("review_id", "community_id", "stars", f"explode({phrases}) AS theme")
+        .join(phrases, ["review_id", "sentence_no"])
         .groupBy("review_id", "community_id", "theme")
         .agg(*exprs("avg(stars) AS stars"))
     )
 
 
-def community_themes(reviews: DataFrame) -> DataFrame:
-    """Per community and theme: the reviews that raise it, its ``weight`` among the community's themes, and its tone.
+def community_themes(reviews: DataFrame, ignored_words: Sequence[str] = (), min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """Per community and theme: the reviews that raise it, its ``weight`` among all that is raised there, and its tone.
 
-    ``avg_stars`` is the tone in the community and ``company_avg_stars`` the tone over all of them.
+    Subjects that fewer than ``min_reviews`` of a community's reviews raise are reported together, in a row
+    with a null theme. ``avg_stars`` is the tone in the community and ``company_avg_stars`` the tone over
+    all that have the row. No theme includes one of the ``ignored_words``.
     """
+    raised = materialize(mentions(reviews, ignored_words))
+    support = raised.groupBy("community_id", "theme").count()
     tallies = exprs(
         "count(*) AS review_count",
         f"count_if(stars >= {PRAISE_FROM_STARS}) AS praise_count",
         f"count_if(stars <= {COMPLAINT_UP_TO_STARS}) AS complaint_count",
         "avg(stars) AS avg_stars",
     )
-    phrases = materialize(mentions(reviews).groupBy("community_id", "theme").agg(*tallies))
-    all_mentions = phrases.selectExpr("coalesce(sum(review_count), 0)").first()[0]
-    themes = (
-        phrases.groupBy("theme")
-        .agg(*exprs("sum(review_count) AS raised", "sum(avg_stars * review_count) AS stars"))
-        .where(f"raised >= {max(MIN_REVIEWS, MIN_THEME_SHARE * all_mentions)}")
-        .selectExpr("theme", "stars / raised AS company_avg_stars")
+    themes = materialize(
+        skew_join(raised, support, ["community_id", "theme"])
+        .groupBy("community_id", *exprs(f"if(count >= {min_reviews}, theme, NULL) AS theme"))
+        .agg(*tallies)
     )
-    return skew_join(phrases, themes, ["theme"]).selectExpr(
+    totals = themes.groupBy("community_id").agg(*exprs("sum(review_count) AS all_raised"))
+    tones = themes.groupBy("theme").agg(*exprs("sum(avg_stars * review_count) / sum(review_count) AS company_avg_stars"))
+    return skew_join(skew_join(themes, totals, ["community_id"]), tones, ["theme"]).selectExpr(
         "community_id",
         "theme",
         "review_count",
-        "review_count / sum(review_count) OVER (PARTITION BY community_id) AS weight",
+        "review_count / all_raised AS weight",
         "praise_count",
         "complaint_count",
         "avg_stars",

@@ -116,14 +116,22 @@ def test_the_forecast_is_never_negative_or_missing(spark, tables_of):
     assert rows(forecast, "community_id", "forecast_hours") == [("C1", 0.0)] * 28 + [("C2", 0.0)] * 28
 
 
-def test_planted_themes_are_found_with_their_tone(spark, tables_of):
+@pytest.mark.parametrize(
+    "frames",
+    [
+        ["My mother found the {theme} {opinion}.", "The {theme} was {opinion} this week!"],
+        ["Honestly, {theme}: {opinion}.", "Cousin Vera rates {theme} {opinion} lately", "Such {opinion} {theme}, believe me"],
+    ],
+    ids=["with articles", "without"],
+)
+def test_planted_themes_are_found_with_their_tone(spark, tables_of, frames):
     # Made-up reviews: one community is praised for its garden and blamed for its laundry, the other the reverse.
     draw, reviews = random.Random(1), []
     for number in range(300):
         community, theme = draw.choice(["C1", "C2"]), draw.choice(["rose garden", "rose garden", "laundry"])
         is_praise = (community == "C1") == (theme == "rose garden")
         opinion = draw.choice(["lovely", "superb"] if is_praise else ["awful", "shabby"])
-        text = draw.choice([f"My mother found the {theme} {opinion}.", f"The {theme} was {opinion} this week!"])
+        text = draw.choice(frames).format(theme=theme, opinion=opinion)
         rating = "5" if is_praise else "1"
         reviews.append({"review_id": str(number), "community_id": community, "rating": rating, "review_text": text})
     found = {tuple(row[:2]): row for row in predictions.review_themes(spark, tables_of(reviews=reviews)).collect()}
@@ -134,6 +142,16 @@ def test_planted_themes_are_found_with_their_tone(spark, tables_of):
         assert row.weight == pytest.approx(2 / 3 if theme == "rose garden" else 1 / 3, abs=0.1)
 
 
+def test_a_small_communitys_theme_survives_beside_a_large_one(spark, tables_of):
+    # Made-up reviews.
+    written = [("C1", "5", "The meals were lovely."), ("C1", "1", "The laundry was awful.")] * 4500
+    written += [("C2", "1", "The elevator was awful.")] * 40 + [("C2", "5", "The piano was lovely.")] * 2
+    reviews = [dict(zip(("review_id", "community_id", "rating", "review_text"), (str(n), *row))) for n, row in enumerate(written)]
+    found = predictions.review_themes(spark, tables_of(reviews=reviews)).where("community_id = 'C2'")
+    expected = [("elevator", 40, 40 / 42, 40), (None, 2, 2 / 42, 0)]
+    assert_same_rows(rows(found, "theme", "review_count", "weight", "complaint_count"), expected)
+
+
 def test_models_answer_when_there_is_nothing_to_learn_from(spark, tables_of):
     data_dir = tables_of(
         leads=[{"lead_id": "P1", "community_id": "C1", "created_date": "2025-02-01"}],
