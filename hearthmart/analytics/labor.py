@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hearthmart.feeds import SHIFTS
-from hearthmart.functions.arithmetic import distinct_sketch, exact, percentage, total
+from hearthmart.functions.arithmetic import ALL_DIGITS, distinct_sketch, exact, percentage, total
 from hearthmart.functions.dates import monday_of, month_of
 from hearthmart.functions.sql import exprs, rows_of, text_literal
 from hearthmart.layers import cleaning
@@ -35,14 +35,15 @@ def weekly_overtime(shifts: DataFrame, agency_id: str = AGENCY_ID) -> DataFrame:
         "shift_date",
         "shift_id",
         "community_id",
-        f"{exact('hours_worked')} AS hours",
+        f"{exact('hours_worked', ALL_DIGITS)} AS hours",
         "hourly_rate",
     )
     week = ["employee_id", "week_start"]
-    beyond = f"greatest(0, least(hours, {exact('coalesce(earlier_hours, 0)')} + hours - {REGULAR_HOURS}))"
+    so_far = f"{exact('coalesce(earlier_hours, 0)', ALL_DIGITS)} + hours"
+    cost = exact(f"double(greatest(0, least(hours, {so_far} - {REGULAR_HOURS}))) * hourly_rate", ALL_DIGITS)
     totals = exprs(
-        f"{exact('sum(hours)')} AS hours",
-        f"{total(f'double({beyond}) * hourly_rate')} AS overtime_cost",
+        f"{exact('sum(hours)', ALL_DIGITS)} AS hours",
+        f"double(sum({cost})) AS overtime_cost",
         "count(DISTINCT community_id) AS community_count",
     )
     return (

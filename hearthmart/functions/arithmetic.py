@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 EXACT = "DECIMAL(30, 10)"
+# Keeps every digit that a double of 0.01 or more has, for sums that are compared with a limit.
+ALL_DIGITS = "DECIMAL(36, 18)"
 # 2 ** 14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
-def exact(number: str) -> str:
+def exact(number: str, kind: str = EXACT) -> str:
     """A double as a decimal, which drops its binary noise so that sums of it are exact."""
-    return f"CAST({number} AS {EXACT})"
+    return f"CAST({number} AS {kind})"
 
 
 def exact_sum(number: str) -> str:
