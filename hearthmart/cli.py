@@ -9,15 +9,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthmart.analytics.views import VIEWS
+from hearthmart.analytics.views import READING_ORDER, VIEWS
 from hearthmart.feeds import FEEDS
+from hearthmart.plans.region_marts import publish_marts
 from hearthmart.plans.warehouse import NoRunLog, Warehouse
 from hearthmart.quality.suite import validate
 from hearthmart.reports.figures import REPORTS
 from hearthmart.reports.service import AccessDenied, Caller, answer_request
 from hearthmart.session import start_session
 from hearthmart.sources.landed import Landed, read_communities
+from hearthmart.sources.storage import output_folder
 
 NOT_SAFE_TO_APPROVE = 1
 REFUSED = 3
@@ -50,7 +53,19 @@ def _validate(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _view(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    _deliver(warehouse.current().view(options.name), options)
+    order = [F.expr(column).asc_nulls_last() for column in READING_ORDER[options.name]]
+    _deliver(warehouse.current().view(options.name).orderBy(*order), options)
+
+
+def _files(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    _deliver(warehouse.current().files().orderBy(F.col("status") == "unchanged", "status", "file_name"), options)
+
+
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    with output_folder(warehouse.spark, warehouse.root, "marts") as folder:
+        published = publish_marts(warehouse.current().star, folder)
+    print(f"Published in {folder}")
+    _deliver(published.orderBy("region", "table_name"), options)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -120,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--tables", required=True, help="the folder with the input tables")
 
     command("validate", _validate, "check the last refresh and write a report")
+    command("files", _files, "show what the last refresh made of each export file", returns_rows=True)
+    command("publish", _publish, "write a star schema for each region", returns_rows=True)
     command("view", _view, "show a standard view", returns_rows=True).add_argument("name", choices=VIEWS)
     command("sql", _sql, "query the star tables and views", returns_rows=True).add_argument("statement")
 

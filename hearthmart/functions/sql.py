@@ -19,6 +19,11 @@ def listed(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 
 
+def one_of(value: str, choices: Iterable[str]) -> str:
+    """``value IN (...)``, also for no choices."""
+    return f"{value} IN ({listed(choices) or 'NULL'})"
+
+
 def text_literal(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

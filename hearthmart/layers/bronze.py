@@ -4,12 +4,14 @@ A landing appends the rows of new and revised files to ``<feed>/load=<id>`` and
 manifest that names, for every file, its hash and the load that holds its rows. The commit is what
 replaces a revised file's earlier rows, so a landing that dies midway changes nothing, and many
 small exports still become a few large Parquet files.
+
+A malformed file is quarantined whole. It lands nothing, and whatever it landed earlier stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from itertools import takewhile
 
@@ -17,25 +19,34 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.feeds import FEEDS, PROVENANCE, Feed
-from hearthmart.functions.sql import exprs, listed, text_literal, timestamp_literal, union_all
-from hearthmart.session import side_by_side
+from hearthmart.functions.sql import exprs, listed, union_all
+from hearthmart.layers.raw_tables import RawLayout
+from hearthmart.operators.sizing import broadcast_if_small
+from hearthmart.session import all_of, side_by_side
 from hearthmart.sources import csv_files
 from hearthmart.sources.deliveries import last_deliveries, of_feeds
-from hearthmart.sources.storage import Version, Versions, empty_table, staged, write_table
+from hearthmart.sources.storage import Version, Versions, empty_table, staged
 
 MANIFEST_SCHEMA = (
     "file_name string, feed string, content_hash string, row_count bigint, load string, "
     "was_revised boolean, delivered_at timestamp_ntz, delivery_id bigint"
 )
+FILE_LOG_SCHEMA = (
+    "landing int, file_name string, feed string, status string, flaw string, content_hash string, rows_held bigint"
+)
+QUARANTINE_SCHEMA = "landing int, file_name string, feed string, flaw string, content binary"
 
 # A file that comes back with other content may change figures that have already been reported.
 REVISED_FILE_ANOMALY = {"reason": "source_file_content_revised", "severity": "high", "action": "raise_to_client"}
+MALFORMED_FILE_ANOMALY = {"reason": "source_file_malformed", "severity": "high", "action": "quarantine"}
 
-# Fields whose names can't safely be column names are kept in this map, as are those beyond the width limit.
-OTHER_FIELDS = "other_fields"
-_PLAIN_NAME = r"r'\A[a-z][a-z0-9_]*\z'"
-_RESERVED_NAMES = (*PROVENANCE, OTHER_FIELDS, "load")
-_MAX_NAMES_PER_LANDING = 1_000
+# When a feed has this many loads, the smaller half of them is merged into one.
+MAX_LOADS = 30
+RECORDS_PER_PIECE = 20_000
+
+_MIN_BYTES_PER_TASK = 2 << 20
+_MAX_BYTES_PER_TASK = 256 << 20
+_IS_LANDED = "status IN ('new', 'updated')"
 
 
 @dataclass(frozen=True)
@@ -46,19 +57,7 @@ class FeedLanding:
     files_updated: int = 0
     files_unchanged: int = 0
     rows_ingested: int = 0
-
-
-@dataclass(frozen=True)
-class _RawLayout:
-    """Where a feed's rows are, and which undeclared columns they have."""
-
-    loads: Sequence[str] = ()
-    extra_columns: Sequence[str] = ()
-    has_revisions: bool = False
-
-    def with_load(self, load: str, extra_columns: Sequence[str], revises: bool) -> _RawLayout:
-        columns = sorted({*self.extra_columns, *extra_columns})
-        return _RawLayout([*self.loads, load], columns, self.has_revisions or revises)
+    files_quarantined: int = 0
 
 
 @dataclass(frozen=True)
@@ -66,6 +65,7 @@ class Landing:
     """The log entry of one landing."""
 
     number: int
+    path: str
     ingested_at: datetime
     feeds: dict[str, FeedLanding]
     anomalies: list[dict]
@@ -78,7 +78,7 @@ class Landing:
     def of(cls, version: Version) -> Landing:
         note = version.note
         feeds = {name: FeedLanding(**metrics) for name, metrics in note["feeds"].items()}
-        return cls(version.number, datetime.fromisoformat(note["ingested_at"]), feeds, note["anomalies"])
+        return cls(version.number, version.path, datetime.fromisoformat(note["ingested_at"]), feeds, note["anomalies"])
 
 
 class Bronze:
@@ -97,186 +97,224 @@ class Bronze:
         prefixes: Mapping[str, str] | None = None,
     ) -> Landing:
         """Land the folder's new and revised files of ``feeds``. A file that has gone keeps its rows."""
-        files = csv_files.list_csv_files(self.spark, folder)
-        files = files.selectExpr("*", f"{csv_files.feed_of('file_name', prefixes)} AS feed")
-        described = csv_files.describe(files.where(files.feed.isin([feed.name for feed in feeds])))
-        undelivered = described.selectExpr(
-            "*", "CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at", "CAST(NULL AS BIGINT) AS delivery_id"
+        names = [feed.name for feed in feeds]
+        files = csv_files.read_csv_files(self.spark, folder).selectExpr(
+            "*",
+            f"{csv_files.feed_of('file_name', prefixes)} AS feed",
+            "CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at",
+            "CAST(NULL AS BIGINT) AS delivery_id",
         )
-        with staged(self._beside_manifest(undelivered)) as compared:
-            return self._land(compared, ingested_at)
+        return self._land(self._beside_manifest(files.where(files.feed.isin(names))), ingested_at, seen_whole=names)
 
     def land_deliveries(self, deliveries: DataFrame, ingested_at: datetime | None = None) -> Landing:
         """Land each name's last delivery with content, unless a later one has been landed already."""
-        files = last_deliveries(of_feeds(deliveries).where("content IS NOT NULL"))
-        described = csv_files.describe(files.selectExpr("*", "length(content) AS size"))
+        files = self._beside_manifest(last_deliveries(of_feeds(deliveries).where("content IS NOT NULL")))
         is_later = "(delivered_at, delivery_id) > (held.delivered_at, held.delivery_id)"
-        with staged(self._beside_manifest(described).where(is_later)) as compared:
-            return self._land(compared, ingested_at)
+        return self._land(files.where(is_later), ingested_at, seen_whole=[])
 
     def landings(self, after: int = 0) -> list[Landing]:
         """The landings with a number above ``after``, oldest first."""
         recent = takewhile(lambda version: version.number > after, self._log.newest_first())
         return [Landing.of(version) for version in recent][::-1]
 
+    def file_log(self, landings: Sequence[Landing]) -> DataFrame:
+        """What each of ``landings`` found: every file as new, updated, unchanged, quarantined or missing.
+
+        ``content_hash`` and ``rows_held`` describe what the raw table held of the file afterwards.
+        """
+        return self._read([f"{landing.path}/files" for landing in landings], FILE_LOG_SCHEMA)
+
+    def quarantine(self, landings: Sequence[Landing]) -> DataFrame:
+        """The files that ``landings`` refused, each with its ``flaw`` and its ``content``."""
+        refusing = [each for each in landings if any(feed.files_quarantined for feed in each.feeds.values())]
+        return self._read([f"{landing.path}/quarantine" for landing in refusing], QUARANTINE_SCHEMA)
+
     def manifest(self) -> DataFrame:
         """One row per landed file."""
         path, _ = self._state()
-        if path is None:
-            return empty_table(self.spark, MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/{path}")
+        return self._read([f"{self.root}/{path}"] if path else [], MANIFEST_SCHEMA)
 
     def table(self, feed: Feed) -> DataFrame:
-        """The feed's raw table: the union of its files' columns, ``other_fields``, and each row's origin."""
+        """The feed's raw table: the union of its files' columns, and each row's origin."""
         layout = self._state()[1][feed.name]
-        exported = listed(f"`{column}` string" for column in (*feed.columns, *layout.extra_columns))
-        schema = f"{exported}, {OTHER_FIELDS} map<string, string>, source_file string, ingested_at timestamp_ntz"
-        if not layout.loads:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(f"{schema}, load string").option("basePath", f"{self.root}/{feed.name}")
-        rows = reader.parquet(*(self._load_path(feed, load) for load in layout.loads))
-        if layout.has_revisions:
-            revised = self.manifest().where(f"was_revised AND feed = '{feed.name}'")
-            current = revised.selectExpr("file_name AS _file", "load AS _load")
-            rows = rows.join(current, F.expr("source_file = _file AND load <> _load"), "left_anti")
-        return rows.drop("load")
+        return self._live_rows(feed.name, layout, list(layout.loads))
 
     def fields(self) -> DataFrame:
-        """All raw tables in long form: one row per record and non-null field."""
+        """All raw tables in long form: one row per record and non-null field, under the name that its header gave it."""
 
         def long_form(feed: Feed) -> DataFrame:
-            rows = self.table(feed)
-            named = listed(f"'{column}', `{column}`" for column in rows.columns if column not in _RESERVED_NAMES)
-            return rows.selectExpr(
-                f"'{feed.name}' AS feed",
-                "source_file",
-                f"{feed.id_column} AS record_id",
-                f"explode(map_concat(map({named}), {OTHER_FIELDS})) AS (column_name, value)",
+            names = list(layouts[feed.name].columns)
+            values = [f"value_{n}" for n in range(len(names))]
+            return (
+                self.table(feed)
+                .toDF(*values, *PROVENANCE)
+                .selectExpr("source_file", "value_0 AS record_id", f"posexplode(array({listed(values)})) AS (n, value)")
+                .withColumns({"feed": F.lit(feed.name), "column_name": F.lit(names)[F.col("n")]})
+                .select("feed", "source_file", "record_id", "column_name", "value")
             )
 
+        _, layouts = self._state()
         return union_all(map(long_form, FEEDS)).where("value IS NOT NULL")
 
-    def _state(self) -> tuple[str | None, dict[str, _RawLayout]]:
+    def _read(self, paths: Sequence[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _state(self) -> tuple[str | None, dict[str, RawLayout]]:
         """The current manifest's place under the root, and each feed's layout."""
         latest = self._log.latest()
         if latest is None:
-            return None, {feed.name: _RawLayout() for feed in FEEDS}
-        return latest.note["manifest"], {name: _RawLayout(**layout) for name, layout in latest.note["layouts"].items()}
-
-    def _load_path(self, feed: Feed, load: str) -> str:
-        return f"{self.root}/{feed.name}/load={load}"
+            return None, {feed.name: RawLayout.declared(feed) for feed in FEEDS}
+        return latest.note["manifest"], {name: RawLayout(**layout) for name, layout in latest.note["layouts"].items()}
+
+    def _load_path(self, feed: str, load: str) -> str:
+        return f"{self.root}/{feed}/load={load}"
+
+    def _live_rows(self, feed: str, layout: RawLayout, loads: Sequence[str]) -> DataFrame:
+        """The rows in ``loads`` that no revision has replaced."""
+        if not loads:
+            return empty_table(self.spark, layout.schema.toDDL())
+        reader = self.spark.read.schema(layout.schema.add("load", "string")).option("basePath", f"{self.root}/{feed}")
+        rows = reader.parquet(*(self._load_path(feed, load) for load in loads))
+        if layout.has_revisions:
+            revised = self.manifest().where(f"was_revised AND feed = '{feed}'")
+            rows = rows.join(revised, (rows.source_file == revised.file_name) & (rows.load != revised.load), "left_anti")
+        return rows.drop("load")
 
     def _beside_manifest(self, files: DataFrame) -> DataFrame:
-        """Add what the manifest ``held`` about each file, and the file's ``status``."""
-        status = """CASE WHEN held IS NULL THEN 'new'
-                         WHEN held.content_hash = content_hash THEN 'unchanged'
-                         ELSE 'updated' END AS status"""
-        held = self.manifest().selectExpr("file_name", "struct(*) AS held")
-        return files.join(held, "file_name", "left").selectExpr("*", status)
-
-    def _land(self, files: DataFrame, ingested_at: datetime | None) -> Landing:
+        """Add each file's ``content_hash``, and what the manifest ``held`` about it."""
+        held = broadcast_if_small(self.manifest()).selectExpr("file_name", "struct(*) AS held")
+        return files.selectExpr("*", "sha2(content, 256) AS content_hash").join(held, "file_name", "left")
+
+    def _land(self, files: DataFrame, ingested_at: datetime | None, seen_whole: Sequence[str]) -> Landing:
+        """``seen_whole`` names the feeds of which a landed file that isn't among ``files`` is missing."""
         ingested_at = ingested_at or datetime.now(UTC).replace(tzinfo=None)
         (manifest, layouts), version = self._state(), self._log.begin()
-        tallies = _tally(files)
-
-        written = self._write_load(files, tallies, version.name, ingested_at)
-        for feed, rows in written.items():
-            extra = [column for column in rows.columns if column not in (*feed.columns, *_RESERVED_NAMES)]
-            layouts[feed.name] = layouts[feed.name].with_load(version.name, extra, tallies[feed.name].updated > 0)
-
-        rows_ingested = {}
-        if written or any(tally.redelivered for tally in tallies.values()):
-            manifest = f"landings/{version.name}/manifest"
-            entries = self._next_manifest(files, written.values(), version.name)
-            loaded = write_table(entries, f"{self.root}/{manifest}").where(f"load = '{version.name}'")
-            rows_ingested = dict(loaded.groupBy("feed").sum("row_count").collect())
-
-        committed = self._log.commit(
-            version,
-            ingested_at=ingested_at.isoformat(),
-            manifest=manifest,
-            layouts={name: asdict(layout) for name, layout in layouts.items()},
-            **_log_entry(tallies, rows_ingested),
-        )
-        return Landing.of(committed)
-
-    def _write_load(
-        self, files: DataFrame, tallies: Mapping[str, Row], load: str, ingested_at: datetime
-    ) -> dict[Feed, DataFrame]:
-        """Write the records of the new and revised files, for each feed that has any."""
-        changed = files.where("status <> 'unchanged'")
-        busy = [feed for feed in FEEDS if feed.name in tallies and tallies[feed.name].workload is not None]
-        extra_columns = _extra_columns(changed) if busy else {}
-
-        def write_feed(feed: Feed) -> DataFrame:
-            records = csv_files.read_records(changed.where(f"feed = '{feed.name}'"), tallies[feed.name].workload)
-            rows = _raw_rows(records, [*feed.columns, *extra_columns[feed]], ingested_at)
-            return write_table(rows, self._load_path(feed, load))
-
-        return side_by_side(self.spark, write_feed, busy)
-
-    def _next_manifest(self, files: DataFrame, written: Iterable[DataFrame], load: str) -> DataFrame:
-        """The manifest once ``files`` are landed, with row counts taken from the ``written`` rows."""
-        origins = [empty_table(self.spark, "source_file string"), *(rows.select("source_file") for rows in written)]
-        counts = union_all(origins).groupBy("source_file").count().toDF("file_name", "rows_written")
-        entries = files.join(counts, "file_name", "left").selectExpr(
+        with staged(_pieces(files)) as pieces:
+            files = pieces.where("piece = 0")
+            tallies = _tally(files)
+            busy = [feed for feed, tally in tallies.items() if tally.files_new or tally.files_updated]
+            merged = {feed: self._merge_small_loads(feed, layouts[feed], f"{version.name}-merged") for feed in busy}
+
+            def write_load(feed: str) -> RawLayout:
+                tally, layout = tallies[feed], layouts[feed].with_names(names[feed])
+                cores = self.spark.sparkContext.defaultParallelism
+                tasks = max(min(cores, tally.size // _MIN_BYTES_PER_TASK), tally.size // _MAX_BYTES_PER_TASK, 1)
+                dealt = pieces.where(f"feed = '{feed}' AND {_IS_LANDED}").repartition(tasks, "file_name", "piece")
+                layout.rows(dealt, ingested_at).write.parquet(self._load_path(feed, version.name))
+                loads = merged[feed] | {version.name: tally.rows_ingested}
+                return replace(layout, loads=loads, has_revisions=layout.has_revisions or tally.files_updated > 0)
+
+            names = _header_names(files.where(_IS_LANDED)) if busy else {}
+            writes = [
+                lambda: layouts.update(side_by_side(self.spark, write_load, busy)),
+                lambda: self._file_log(files, version.number, seen_whole).write.parquet(f"{version.path}/files"),
+            ]
+            if busy or any(tally.redelivered for tally in tallies.values()):
+                manifest = f"landings/{version.name}/manifest"
+                entries = self._next_manifest(files, version.name, merged)
+                writes.append(lambda: entries.write.parquet(f"{self.root}/{manifest}"))
+            if any(tally.files_quarantined for tally in tallies.values()):
+                refused = files.where("flaw IS NOT NULL")
+                refused = refused.selectExpr(f"{version.number} AS landing", "file_name", "feed", "flaw", "content")
+                writes.append(lambda: refused.write.parquet(f"{version.path}/quarantine"))
+            all_of(self.spark, *writes)
+
+        layouts = {name: asdict(layout) for name, layout in layouts.items()}
+        note = {"ingested_at": ingested_at.isoformat(), "manifest": manifest, "layouts": layouts, **_log_entry(tallies)}
+        return Landing.of(self._log.commit(version, **note))
+
+    def _merge_small_loads(self, feed: str, layout: RawLayout, name: str) -> dict[str, int]:
+        """The feed's loads, after the smaller half has been written anew as load ``name`` if they were too many."""
+        loads = dict(layout.loads)
+        if len(loads) >= MAX_LOADS:
+            small = sorted(loads, key=loads.get)[: len(loads) // 2 + 1]
+            self._live_rows(feed, layout, small).hint("rebalance").write.parquet(self._load_path(feed, name))
+            loads[name] = sum(map(loads.pop, small))
+        return loads
+
+    def _next_manifest(self, files: DataFrame, load: str, earlier_loads: Mapping[str, Iterable[str]]) -> DataFrame:
+        """The manifest once ``files`` are landed. A load that a feed's ``earlier_loads`` lack has just been merged."""
+        sound = files.where("flaw IS NULL")
+        entries = sound.selectExpr(
             "file_name",
             "feed",
             "content_hash",
-            "if(status = 'unchanged', held.row_count, coalesce(rows_written, 0)) AS row_count",
-            f"if(status = 'unchanged', held.load, '{load}') AS load",
+            f"if({_IS_LANDED}, row_count, held.row_count) AS row_count",
+            f"if({_IS_LANDED}, '{load}', held.load) AS load",
             "status = 'updated' OR held.was_revised IS TRUE AS was_revised",
             "delivered_at",
             "delivery_id",
         )
-        return self.manifest().join(files, "file_name", "left_anti").unionByName(entries).hint("rebalance")
+        is_merged = F.lit(False)
+        for feed, loads in earlier_loads.items():
+            is_merged |= (F.col("feed") == feed) & ~F.col("load").isin(load, *loads)
+        entries = self.manifest().join(sound, "file_name", "left_anti").unionByName(entries)
+        return entries.withColumn("load", F.when(is_merged, f"{load}-merged").otherwise(F.col("load"))).hint("rebalance")
+
+    def _file_log(self, files: DataFrame, number: int, seen_whole: Sequence[str]) -> DataFrame:
+        present = files.selectExpr(
+            "file_name",
+            "feed",
+            "status",
+            "flaw",
+            f"if({_IS_LANDED}, content_hash, held.content_hash) AS content_hash",
+            f"if({_IS_LANDED}, row_count, coalesce(held.row_count, 0)) AS rows_held",
+        )
+        gone = self.manifest().where(F.col("feed").isin(*seen_whole)).join(files, "file_name", "left_anti")
+        gone = gone.selectExpr("file_name", "feed", "'missing' AS status", "content_hash", "row_count AS rows_held")
+        return union_all([present, gone]).selectExpr(f"{number} AS landing", "*").hint("rebalance")
+
+
+def _pieces(files: DataFrame) -> DataFrame:
+    """Each file with its ``status``, the records of a changed one in several rows if it has many.
+
+    Only the files that are quarantined keep their ``content``. Unchanged ones aren't looked into.
+    """
+    changed = files.withColumn("content", F.expr("if(held.content_hash = content_hash, NULL, content)"))
+    status = """CASE WHEN content IS NULL THEN 'unchanged' WHEN flaw IS NOT NULL THEN 'quarantined'
+                     WHEN held IS NULL THEN 'new' ELSE 'updated' END AS status"""
+    firsts = f"sequence(1, greatest(size(records), 1), {RECORDS_PER_PIECE})"
+    described = [column for column in files.columns if column != "content"]
+    return (
+        csv_files.with_records(changed)
+        .selectExpr(
+            *described,
+            "header",
+            "flaw",
+            status,
+            "bigint(length(content)) AS size",
+            "bigint(size(records)) AS row_count",
+            "if(flaw IS NULL, NULL, content) AS content",
+            f"transform({firsts}, first -> slice(records, first, {RECORDS_PER_PIECE})) AS pieces",
+        )
+        .selectExpr("* EXCEPT (pieces)", "posexplode_outer(pieces) AS (piece, records)")
+    )
 
 
 def _tally(files: DataFrame) -> dict[str, Row]:
-    """Per feed that has files: how many have each status, and the work of landing the changed ones."""
+    """Per feed that has files: how many have each status, and the rows and bytes of those to be landed."""
     counts = exprs(
-        *(f"count_if(status = '{status}') AS {status}" for status in ("new", "updated", "unchanged")),
+        *(f"count_if(status = '{name}') AS files_{name}" for name in ("new", "updated", "unchanged", "quarantined")),
         "count_if(status = 'unchanged' AND delivery_id IS NOT NULL) AS redelivered",
-        f"{csv_files.WORKLOAD} FILTER (WHERE status <> 'unchanged') AS workload",
+        f"sum(if({_IS_LANDED}, row_count, 0)) AS rows_ingested",
+        f"sum(if({_IS_LANDED}, size, 0)) AS size",
     )
     return {tally.feed: tally for tally in files.groupBy("feed").agg(*counts).collect()}
 
 
-def _log_entry(tallies: Mapping[str, Row], rows_ingested: Mapping[str, int]) -> dict:
-    """A landing's metrics for every feed, and an anomaly for each feed with revised files."""
-    metrics = {feed.name: FeedLanding() for feed in FEEDS} | {
-        name: FeedLanding(tally.new, tally.updated, tally.unchanged, rows_ingested.get(name, 0))
-        for name, tally in tallies.items()
-    }
+def _header_names(files: DataFrame) -> dict[str, list[str]]:
+    return dict(files.selectExpr("feed", "explode(header) AS name").groupBy("feed").agg(F.collect_set("name")).collect())
+
+
+def _log_entry(tallies: Mapping[str, Row]) -> dict:
+    """A landing's metrics for every feed, and an anomaly for each feed with revised or with malformed files."""
+    nothing = asdict(FeedLanding())
+    metrics = {feed.name: nothing for feed in FEEDS}
+    metrics |= {feed: {name: tally[name] for name in nothing} for feed, tally in tallies.items()}
     anomalies = [
-        {"feed": name, "files_affected": landing.files_updated, **REVISED_FILE_ANOMALY}
-        for name, landing in metrics.items()
-        if landing.files_updated
+        {"feed": feed, "files_affected": counts[metric], **anomaly}
+        for feed, counts in metrics.items()
+        for metric, anomaly in (("files_updated", REVISED_FILE_ANOMALY), ("files_quarantined", MALFORMED_FILE_ANOMALY))
+        if counts[metric]
     ]
-    return {"feeds": {name: asdict(landing) for name, landing in metrics.items()}, "anomalies": anomalies}
-
-
-def _extra_columns(files: DataFrame) -> dict[Feed, list[str]]:
-    """Per feed, the undeclared header names that become columns of their own."""
-    names = (
-        files.selectExpr("feed", "explode(header) AS name")
-        .where(f"name RLIKE {_PLAIN_NAME} AND name NOT IN ({listed(map(text_literal, _RESERVED_NAMES))})")
-        .groupBy("feed", "name")
-        .count()
-        .orderBy(F.desc("count"), "feed", "name")
-        .take(_MAX_NAMES_PER_LANDING)
-    )
-    return {
-        feed: sorted(row.name for row in names if row.feed == feed.name and row.name not in feed.kinds)
-        for feed in FEEDS
-    }
-
-
-def _raw_rows(records: DataFrame, columns: list[str], ingested_at: datetime) -> DataFrame:
-    names = listed(map(text_literal, columns))
-    return records.selectExpr(
-        *(f"fields['{column}'] AS `{column}`" for column in columns),
-        f"map_filter(fields, (name, _) -> name NOT IN ({names})) AS {OTHER_FIELDS}",
-        "file_name AS source_file",
-        f"{timestamp_literal(ingested_at)} AS ingested_at",
-    )
+    return {"feeds": metrics, "anomalies": anomalies}

@@ -49,9 +49,9 @@ def residents(current: DataFrame, care_changes: DataFrame, period: Period) -> Da
     )
 
 
-def stays(current: DataFrame, period: Period, keep: Sequence[str] = ()) -> DataFrame:
+def stays(current: DataFrame, period: Period, keep: Sequence[str] = ("community_id",)) -> DataFrame:
     """The span of days that each resident has lived in their community, through the as-of date at most."""
-    columns = (*keep, "resident_id", "community_id", "discharge_date")
+    columns = ("resident_id", *keep, "discharge_date")
     return (
         cleaning.blank_fields(current.selectExpr(*columns, "admit_date"), [cleaning.future_discharge(period)])
         .selectExpr(*columns, "admit_date AS first_date", f"coalesce(discharge_date, {period.as_of_sql}) AS last_date")
@@ -117,14 +117,19 @@ def care_spells(stay_spans: DataFrame, versions: DataFrame, label: str = "care_l
     )
 
 
-def scored_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each resident's newest row with a valid score in each file month, dated on the month's last day."""
-    scored = cleaning.read_values(_with_file_month(snapshots, "resident_id"), RESIDENT_SNAPSHOTS, ["acuity_score"])
-    valid = scored.where(f"file_month IS NOT NULL AND acuity_score {cleaning.ACUITY_SCALE}")
-    monthly = newest(valid, ["resident_id", "file_month"], [*SNAPSHOT_ORDER, "acuity_score"])
+def monthly_snapshots(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each resident's newest row in each file month, dated on the month's last day."""
+    dated = _with_file_month(snapshots, "resident_id").where("file_month IS NOT NULL")
+    monthly = newest(dated, ["resident_id", "file_month"], [*SNAPSHOT_ORDER, *keep])
     return monthly.selectExpr("*", "last_day(file_month) AS snapshot_date")
 
 
+def scored_snapshots(snapshots: DataFrame) -> DataFrame:
+    """``monthly_snapshots`` among the rows with a valid score."""
+    scored = cleaning.read_values(snapshots, RESIDENT_SNAPSHOTS, ["acuity_score"])
+    return monthly_snapshots(scored.where(f"acuity_score {cleaning.ACUITY_SCALE}"), keep=["acuity_score"])
+
+
 def acuity_readings(snapshots: DataFrame) -> DataFrame:
     return scored_snapshots(snapshots).selectExpr("resident_id", "snapshot_date", "acuity_score")
 

@@ -9,22 +9,24 @@ from __future__ import annotations
 from collections.abc import Iterable
 from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmart.feeds import SHIFTS
-from hearthmart.functions.dates import Period
+from hearthmart.functions.dates import Period, month_of
 from hearthmart.layers import entities
 from hearthmart.layers.model import FeedModel
-from hearthmart.layers.star import Star, Tables, key_pairs
+from hearthmart.layers.star import Star, Tables, key_pairs, read_star_table
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
 from hearthmart.operators import spans
 from hearthmart.operators.ordering import number_rows
-from hearthmart.operators.sizing import spread
+from hearthmart.operators.sizing import task_count
 from hearthmart.session import once, side_by_side
-from hearthmart.sources.storage import materialize, write_table
+from hearthmart.sources.storage import materialize
 
 # The model's rows that a star table holds once its surrogate keys are added, and a dimension's ids alone.
 _ROWS = {
+    "dim_community": attrgetter("communities"),
     "dim_resident": attrgetter("residents"),
     "dim_resident_care_level": attrgetter("care_versions"),
     "dim_unit": attrgetter("units"),
@@ -42,24 +44,23 @@ _IDS = {
     "dim_employee": attrgetter("employee_ids"),
 }
 
+# Most resident-days lie in about this many recent months, which must be split to keep all tasks busy.
+_BUSY_MONTHS = 16
 
-def build_star(model: FeedModel, names: Iterable[str] = TABLES, folder: str | None = None) -> Star:
-    """Build the named tables, and write them under ``folder`` if one is given.
 
-    All are started at once; each waits only for the keys of the dimensions that it refers to.
-    """
-    builder = _StarBuilder(model, set(names))
+def build_star(model: FeedModel, names: Iterable[str] = TABLES) -> Star:
+    """The named tables as plans, for work that reads them once."""
+    builder = _StarBuilder(model, set(names), folder=None)
+    return Star(model.spark, side_by_side(model.spark, builder.plan, builder.wanted).__getitem__)
+
 
-    def build(name: str) -> DataFrame:
-        types = TABLES[name].types
-        rows = builder.table(name).selectExpr(*(f"CAST({column} AS {types[column]}) AS {column}" for column in types))
-        if folder is None:
-            return rows
-        # Stored in date order, so that a reader who wants some months skips the pages of the others.
-        in_order = rows.sortWithinPartitions("shift_date") if name == "fact_labor" else rows
-        return write_table(in_order, f"{folder}/{name}")
+def write_star(model: FeedModel, folder: str, names: Iterable[str] = TABLES) -> dict[str, int]:
+    """Write the named tables under ``folder``, for ``Star.open``, and return how many rows each has.
 
-    return Star(model.spark, side_by_side(model.spark, build, (name for name in TABLES if name in builder.wanted)))
+    All are started at once; each waits only for its feeds and for the dimensions that it refers to.
+    """
+    builder = _StarBuilder(model, set(names), folder)
+    return side_by_side(model.spark, builder.written, (name for name in TABLES if name in builder.wanted))
 
 
 def unkeyed_tables(model: FeedModel, names: Iterable[str]) -> Tables:
@@ -83,46 +84,74 @@ def calendar(spark: SparkSession, period: Period) -> DataFrame:
 class _StarBuilder:
     """Plans the ``wanted`` tables, numbering each dimension once however many of them ask for its keys."""
 
-    def __init__(self, model: FeedModel, wanted: set[str]):
+    def __init__(self, model: FeedModel, wanted: set[str], folder: str | None):
         self.model = model
         self.wanted = wanted
-        self.numbered = once(self._number)
+        self.folder = folder
+        self.written = once(self._write)
+        self.dimension = once(self._store_dimension)
+        if "fact_labor" in wanted and not model.silver.is_stored(SHIFTS):
+            # The fact and its employee keys both come from the largest feed, which should be cleaned only once.
+            model.shifts = materialize(model.shifts.drop("source_file"))
 
-    def table(self, name: str) -> DataFrame:
+    def plan(self, name: str) -> DataFrame:
+        """The table with its declared types, and its ``month`` if it is stored by month."""
         if name == "dim_date":
-            return calendar(self.model.spark, self.model.period)
-        references = TABLES[name].references
-        own = [name] if name in DIMENSIONS else []
-        dimensions = side_by_side(self.model.spark, self.numbered, [*own, *references.values()])
-        if name == "fact_resident_day":
-            return self._resident_days(dimensions)
-        rows = dimensions[name] if own else _ROWS[name](self.model)
-        for column, dimension in references.items():
-            rows = _with_key(rows, column, dimension, dimensions)
-        return rows
-
-    def _number(self, name: str) -> DataFrame:
-        """The dimension with its surrogate key. If nothing needs its attributes, only its ids are numbered."""
-        model, table = self.model, DIMENSIONS[name]
-        if name == "dim_community":
-            return number_rows(model.communities, table.natural_key, *table.primary_key)
-        if name == "dim_resident_care_level":
-            return number_rows(materialize(model.care_versions), ["resident_id", "version_no"], *table.primary_key)
-        if name == "dim_employee" and "fact_labor" in self.wanted and not model.silver.is_stored(SHIFTS):
-            # Both tables come from the largest feed, which should be cleaned only once.
-            model.shifts = materialize(model.shifts.drop("source_file"))
+            return _declared(calendar(self.model.spark, self.model.period), name)
+        if name in DIMENSIONS:
+            return self._with_keys(self._numbered(name), name) if self.folder else self.dimension(name)
+        return self._resident_days() if name == "fact_resident_day" else self._with_keys(_ROWS[name](self.model), name)
+
+    def _write(self, name: str) -> int:
+        rows, counted, by_month = self.plan(name), Observation(), TABLES[name].partition_columns
+        if name == "fact_labor":
+            rows = rows.hint("rebalance", "month")
+        rows = rows.observe(counted, F.count("*").alias("rows"))
+        if by_month:
+            rows = rows.sortWithinPartitions("month", "community_key")
+        rows.write.partitionBy(*by_month).parquet(f"{self.folder}/{name}")
+        return counted.get["rows"]
+
+    def _store_dimension(self, name: str) -> DataFrame:
+        """A stored table with the dimension's keys. If nothing needs its attributes, it has only its ids."""
+        if name in self.wanted and self.folder:
+            self.written(name)
+            return read_star_table(self.model.spark, self.folder, name)
+        return materialize(self._with_keys(self._numbered(name), name) if name in self.wanted else self._numbered(name))
+
+    def _numbered(self, name: str) -> DataFrame:
+        table = DIMENSIONS[name]
         is_whole = name in self.wanted or (name == "dim_resident" and "fact_resident_day" in self.wanted)
-        rows = (_ROWS if is_whole else _IDS)[name](model)
-        return number_rows(materialize(rows), table.natural_key, *table.primary_key)
+        rows = (_ROWS if is_whole or name not in _IDS else _IDS)[name](self.model)
+        order = ["resident_id", "version_no"] if name == "dim_resident_care_level" else table.natural_key
+        return number_rows(rows, order, *table.primary_key)
+
+    def _referred_to(self, name: str) -> Tables:
+        return side_by_side(self.model.spark, self.dimension, TABLES[name].references.values())
 
-    def _resident_days(self, dimensions: Tables) -> DataFrame:
-        """Joining, spreading and sorting by month happen on spans; the days go straight to the writer."""
-        stays = entities.stays(dimensions["dim_resident"], self.model.period, keep=["resident_key"])
-        stays = _with_key(stays, "community_key", "dim_community", dimensions)
+    def _with_keys(self, rows: DataFrame, name: str) -> DataFrame:
+        dimensions = self._referred_to(name)
+        for column, dimension in TABLES[name].references.items():
+            rows = _with_key(rows, column, dimension, dimensions)
+        return _declared(rows, name)
+
+    def _resident_days(self) -> DataFrame:
+        """Joining and dealing out by month happen on spans, so the days are never shuffled."""
+        dimensions, tasks = self._referred_to("fact_resident_day"), task_count(self.model.spark)
+        residents = dimensions["dim_resident"]
+        if "dim_resident" not in self.wanted:
+            residents = _with_key(residents, "community_key", "dim_community", dimensions)
+        stays = entities.stays(residents, self.model.period, keep=["resident_key", "community_key"])
         spells = entities.care_spells(stays, dimensions["dim_resident_care_level"], "resident_care_level_key")
-        keyed = spells.selectExpr(*TABLES["fact_resident_day"].references, "first_date", "last_date")
-        months = spans.by_month(spread(keyed, "resident_key", "first_date"))
-        return spans.by_day(months.sortWithinPartitions("month"))
+        months = spans.by_month(spells.selectExpr(*TABLES["fact_resident_day"].references, "first_date", "last_date"))
+        dealt = months.repartition(tasks, "month", F.col("resident_key") % -(-tasks // _BUSY_MONTHS))
+        return spans.by_day(dealt).selectExpr(*TABLES["fact_resident_day"].types, "month")
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    table = TABLES[name]
+    month = [f"{month_of(table.month_of)} AS month"] if table.month_of else []
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()), *month)
 
 
 def _with_key(rows: DataFrame, column: str, dimension: str, dimensions: Tables) -> DataFrame:

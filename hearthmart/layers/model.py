@@ -6,12 +6,15 @@ feeds, without building a star schema first; ``star.Star`` answers them from a b
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart import feeds
 from hearthmart.functions.dates import Period
+from hearthmart.functions.sql import one_of, text_literal
 from hearthmart.layers import entities
 from hearthmart.layers.silver import Silver
 from hearthmart.sources.landed import Landed
@@ -39,6 +42,14 @@ class Model:
         """Stays cut into spans of one care level."""
         return entities.care_spells(self.stays, self.care_versions)
 
+    def is_of_communities(self, ids: Sequence[str]) -> str:
+        """A filter for the rows of these communities, on the column that the tables are stored with."""
+        return one_of("community_id", map(text_literal, ids))
+
+    def shifts_around(self, start: date, end: date) -> DataFrame:
+        """All shifts of these days, and as few others as their storage allows."""
+        return self.shifts
+
 
 class FeedModel(Model):
     """The model over the cleaned layer. A table is only planned when something asks for it."""
@@ -48,8 +59,8 @@ class FeedModel(Model):
         self.silver = silver
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> FeedModel:
-        return cls(Silver(Landed.from_parquet(spark, data_dir)))
+    def from_parquet(cls, spark: SparkSession, data_dir: str, without: Collection[str] = ()) -> FeedModel:
+        return cls(Silver(Landed.from_parquet(spark, data_dir, without)))
 
     @property
     def period(self) -> Period:

@@ -6,7 +6,7 @@ together, so the two always belong to the same run.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from hearthmart.feeds import FEEDS, RESIDENT_SNAPSHOTS, UNIT_SNAPSHOTS, Feed
 from hearthmart.functions.sql import exprs, union_all
 from hearthmart.layers import cleaning
-from hearthmart.session import side_by_side
+from hearthmart.session import once, side_by_side
 from hearthmart.sources.landed import Landed
 from hearthmart.sources.storage import write_table
 
@@ -26,42 +26,52 @@ _FEED_NAMED = {feed.name: feed for feed in FEEDS}
 
 
 class Silver:
-    """The cleaned form of ``landed``. Parts in ``stored`` are read from there, the others computed on demand."""
+    """The cleaned form of ``landed``. The ``parts`` are read from ``stored``, the others computed on demand."""
 
-    def __init__(self, landed: Landed, stored: Mapping[str, DataFrame] | None = None):
+    def __init__(self, landed: Landed, parts: Collection[str] = (), stored: Callable[[str], DataFrame] | None = None):
         self.landed = landed
-        self._stored = dict(stored or {})
+        self._parts = parts
+        self._stored = stored and once(stored)
 
     @classmethod
     def open(cls, landed: Landed, folder: str, schemas: Mapping[str, dict]) -> Silver:
         """The layer that ``write`` left in ``folder``, given its ``schemas``."""
-        stored = {
-            part: landed.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{part}")
-            for part, schema in schemas.items()
-        }
-        return cls(landed, stored)
 
-    @property
-    def schemas(self) -> dict[str, dict]:
-        return {part: rows.schema.jsonValue() for part, rows in self._stored.items()}
+        def read_part(part: str) -> DataFrame:
+            return landed.spark.read.schema(StructType.fromJson(schemas[part])).parquet(f"{folder}/{part}")
 
-    def write(self, folder: str, parts: Iterable[str] = ALL_PARTS) -> Silver:
-        """Write the given parts, feed names or ``HISTORY``, and return the layer that reads them back."""
+        return cls(landed, schemas.keys(), read_part)
+
+    def writing(self, folder: str, parts: Collection[str] = ALL_PARTS) -> Silver:
+        """The layer that writes each part, a feed name or ``HISTORY``, when it is first needed.
+
+        Whatever reads a part thus waits for that part alone. ``finish`` writes the rest.
+        """
 
         def write_part(part: str) -> DataFrame:
             if part == HISTORY:
                 return write_table(self._history(), f"{folder}/{part}")
             return write_table(self._both_layers(_FEED_NAMED[part]), f"{folder}/{part}", ["layer"])
 
-        return Silver(self.landed, self._stored | side_by_side(self.landed.spark, write_part, parts))
+        return Silver(self.landed, parts, write_part)
+
+    def finish(self) -> dict[str, dict]:
+        """Wait until all parts are stored, and return their schemas."""
+        return side_by_side(self.landed.spark, lambda part: self._stored(part).schema.jsonValue(), self._parts)
+
+    def write(self, folder: str, parts: Collection[str] = ALL_PARTS) -> Silver:
+        """Write the given parts and return the layer that reads them back."""
+        written = self.writing(folder, parts)
+        written.finish()
+        return written
 
     def is_stored(self, feed: Feed) -> bool:
-        return feed.name in self._stored
+        return feed.name in self._parts
 
     def kept(self, feed: Feed) -> DataFrame:
         """The feed's cleaned rows with their landing details."""
         if self.is_stored(feed):
-            return self._stored[feed.name].where("layer = 'silver'")
+            return self._stored(feed.name).where("layer = 'silver'")
         sound = cleaning.screen(self.landed, feed).where("NOT is_dropped")
         return cleaning.blank_fields(sound, cleaning.rules_for(feed, self.landed))
 
@@ -72,18 +82,18 @@ class Silver:
     def rejects(self, feed: Feed) -> DataFrame:
         """The feed's flagged rows with all columns, as read and as exported, and a ``reject_reason``."""
         if self.is_stored(feed):
-            return self._stored[feed.name].where("layer = 'rejects'").drop("layer")
+            return self._stored(feed.name).where("layer = 'rejects'").drop("layer")
         return cleaning.screen(self.landed, feed).where("reject_reason IS NOT NULL")
 
     def snapshots(self) -> DataFrame:
         """The rows of the resident history as exported, for picking among them before any is parsed."""
-        if HISTORY in self._stored:
-            return self._stored[HISTORY].selectExpr(*cleaning.recency(RESIDENT_SNAPSHOTS))
+        if HISTORY in self._parts:
+            return self._stored(HISTORY).selectExpr(*cleaning.recency(RESIDENT_SNAPSHOTS))
         return cleaning.known_snapshots(self.landed.rows(RESIDENT_SNAPSHOTS), self.landed.communities)
 
     def history(self) -> DataFrame:
         """Every monthly reading of every resident, cleaned but not deduplicated."""
-        rows = self._stored[HISTORY] if HISTORY in self._stored else self._history()
+        rows = self._stored(HISTORY) if HISTORY in self._parts else self._history()
         return rows.selectExpr(*RESIDENT_SNAPSHOTS.columns, "source_file")
 
     def all_rejects(self) -> DataFrame:
@@ -107,7 +117,7 @@ class Silver:
         counted = [self.landed.spark.range(1).selectExpr(f"explode(array{tuple(_FEED_NAMED)}) AS feed")]
         for feed in FEEDS:
             name = f"'{feed.name}' AS feed"
-            layers = self._stored[feed.name] if self.is_stored(feed) else self._both_layers(feed)
+            layers = self._stored(feed.name) if self.is_stored(feed) else self._both_layers(feed)
             counted += [
                 self.landed.table(feed.name).selectExpr(name, "1L AS rows_in"),
                 layers.selectExpr(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.functions.dates import Period
+from hearthmart.functions.sql import date_literal, one_of
 from hearthmart.layers import entities
 from hearthmart.layers.model import Model
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
 from hearthmart.operators.sizing import broadcast_if_small
+from hearthmart.session import once
 
 Tables = Mapping[str, DataFrame]
 
@@ -21,28 +24,42 @@ def key_pairs(name: str, dimension: DataFrame) -> DataFrame:
     return broadcast_if_small(dimension.selectExpr(*DIMENSIONS[name].primary_key, *DIMENSIONS[name].natural_key))
 
 
+def read_star_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name].stored_ddl).parquet(f"{folder}/{name}")
+
+
 class Star(Model):
-    """Star tables by name, and the model that they hold, with surrogate keys resolved back to ids."""
+    """Star tables by name, and the model that they hold, with surrogate keys resolved back to ids.
+
+    ``stored`` gives a table as it lies in its folder, with its partition column if it has one.
+    """
 
-    def __init__(self, spark: SparkSession, tables: Tables):
+    def __init__(self, spark: SparkSession, stored: Callable[[str], DataFrame]):
         self.spark = spark
-        self.tables = tables
+        self.stored = once(stored)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Star:
-        tables = {name: spark.read.schema(table.ddl).parquet(f"{folder}/{name}") for name, table in TABLES.items()}
-        return cls(spark, tables)
+        """Each table's files are listed only when it is first asked for."""
+        return cls(spark, lambda name: read_star_table(spark, folder, name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name]
+        return self.stored(name).selectExpr(*TABLES[name].types)
 
     def with_ids(self, name: str, *dimensions: str) -> DataFrame:
-        """Table ``name`` with the natural ids of the given dimensions added."""
-        rows = self[name]
+        """Table ``name`` as stored, with the natural ids of the given dimensions added."""
+        rows = self.stored(name)
         for dimension in dimensions:
             rows = rows.join(key_pairs(dimension, self[dimension]), DIMENSIONS[dimension].primary_key[0], "left")
         return rows
 
+    def is_of_communities(self, ids: Sequence[str]) -> str:
+        found = self["dim_community"].where(super().is_of_communities(ids)).collect()
+        return one_of("community_key", (f"{row.community_key}L" for row in found))
+
+    def shifts_around(self, start: date, end: date) -> DataFrame:
+        return self.shifts.where(f"month BETWEEN {date_literal(start.replace(day=1))} AND {date_literal(end)}")
+
     @cached_property
     def period(self) -> Period:
         return Period(*self["dim_date"].selectExpr("min(date)", "max(date)").first())
@@ -61,7 +78,7 @@ class Star(Model):
 
     @cached_property
     def stays(self) -> DataFrame:
-        return entities.stays(self.residents, self.period)
+        return entities.stays(self.residents, self.period, keep=["community_id", "community_key"])
 
     @cached_property
     def care_versions(self) -> DataFrame:

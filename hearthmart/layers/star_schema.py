@@ -7,12 +7,25 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Table:
-    """``references`` maps each surrogate-key column to the dimension that it points to."""
+    """``references`` maps each surrogate-key column to the dimension that it points to.
+
+    A table with a ``month_of`` column is stored in a partition for each ``month`` of that date, and by
+    community within it, so that a question about some months or communities reads only those.
+    """
 
     ddl: str
     primary_key: tuple[str, ...]
     natural_key: tuple[str, ...] = ()
     references: dict[str, str] = field(default_factory=dict)
+    month_of: str | None = None
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return ["month"] if self.month_of else []
+
+    @property
+    def stored_ddl(self) -> str:
+        return f"{self.ddl}, month date" if self.month_of else self.ddl
 
     @property
     def types(self) -> dict[str, str]:
@@ -64,6 +77,7 @@ FACTS = {
         "resident_key bigint, community_key bigint, date date, resident_care_level_key bigint",
         primary_key=("resident_key", "date"),
         references=_RESIDENT | _COMMUNITY | {"resident_care_level_key": "dim_resident_care_level"},
+        month_of="date",
     ),
     "fact_acuity_snapshot": Table(
         "resident_key bigint, snapshot_date date, acuity_score bigint",
@@ -81,6 +95,7 @@ FACTS = {
         "hours_worked double, hourly_rate double, labor_cost double",
         primary_key=("shift_id",),
         references=_COMMUNITY | {"employee_key": "dim_employee"},
+        month_of="shift_date",
     ),
     "fact_incident": Table(
         "incident_id string, resident_key bigint, community_key bigint, incident_date date, "

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.sql import exprs, listed
-from hearthmart.operators.sizing import broadcast_if_small, is_small
+from hearthmart.operators.sizing import broadcast_if_small, input_bytes
 from hearthmart.sources.storage import materialize
 
 ROWS_PER_TASK = 100_000
+BYTES_PER_TASK = 32 << 20
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
@@ -40,10 +41,10 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 def number_rows(table: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add column ``name`` that counts 1, 2, 3, ... along ``order``, which must tell all rows apart.
 
-    ``table`` should be stored: the sort reads it twice, and if it is small one task numbers it.
+    ``table`` must not be much larger than the files it is computed from; if these are small, one task numbers it.
     """
-    if is_small(table):
-        in_order = table.coalesce(1).sortWithinPartitions(*order)
+    if input_bytes(table) <= BYTES_PER_TASK:
+        in_order = table.repartition(1).sortWithinPartitions(*order)
         return in_order.selectExpr(f"monotonically_increasing_id() + 1 AS {name}", "*")
     slices = _sorted_slices(table, order)
     sizes = dict(slices.groupBy("_slice").count().collect())

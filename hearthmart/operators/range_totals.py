@@ -1,9 +1,10 @@
 """Totals over many date ranges at once.
 
 A range is a row with a key and a ``start_date`` and ``end_date``, both included, where null is no
-limit. Facts are spans that accrue their amounts on each of their days. Each key's facts are reduced
-to one row of running totals, which the calendar bounds however many facts there are. A range's
-total is then the difference of two lookups in that row; ranges are never paired with facts.
+limit. Facts are spans that accrue their amounts on each of their days. The ends of the spans and of
+the ranges are sorted into one timeline per key, and one pass along it gives the running total at every
+end of a range. A range's total is the difference of two of these; ranges are never paired with facts,
+and how far apart the dates lie makes no difference to the work.
 """
 
 from __future__ import annotations
@@ -12,86 +13,98 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthmart.functions.sql import computed_once, exprs, listed
-from hearthmart.operators.joins import skew_join
-from hearthmart.operators.spans import DAYS, by_month, level_stretches
+from hearthmart.functions.dates import month_of, months_apart
+from hearthmart.functions.sql import exprs, listed, union_all
+from hearthmart.operators.sizing import broadcast_if_small, spread
+from hearthmart.sources.storage import materialize
 
 
-def range_totals(
-    ranges: DataFrame, spans: DataFrame, key: Sequence[str], amounts: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add to each range what its key's spans accrue in it, with one row per value of the ``by`` columns.
-
-    Reversed ranges and those of keys without spans are left out.
-    """
+def range_totals(ranges: DataFrame, spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add to each range what its key's spans accrue in it. Reversed ranges and those with a null key are left out."""
     types = _types(spans, amounts)
-    joined = skew_join(_bounded(ranges), _running_totals(spans, [*key, *by], types), key)
-    return _accrued(joined, "_start", "_end", types, keep=[*ranges.columns, *by])
+    ended = _with_ends(ranges, _running_totals(ranges, spans, key, types, by_month=False), key)
+    return ended.selectExpr(*ranges.columns, *_differences("_at_stop", "_at_start", types))
 
 
 def monthly_range_totals(ranges: DataFrame, spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """``range_totals`` per ``month``, from the month in which the key's first amount starts to accrue."""
+    """``range_totals`` for each ``month`` of a range that is touched by a span with a value for the first amount."""
     types = _types(spans, amounts)
-    active = (
-        skew_join(_bounded(ranges), _running_totals(spans, key, types), key)
-        .selectExpr("*", "greatest(_start, _accrues_from) AS first_date", "least(_end, _last) AS last_date")
-        .where("first_date <= last_date")
+    totals = _running_totals(ranges, spans, key, types, by_month=True)
+    months = totals.where("_opens").selectExpr(*key, "_day AS month", "_total AS _at_opening", "_at_closing")
+    stop = "if(_stop < add_months(month, 1), _at_stop, _at_closing)"
+    return (
+        _with_ends(ranges, totals, key)
+        .selectExpr("*", f"{month_of('_start')} AS _first_month")
+        .join(broadcast_if_small(months), list(key))
+        .where("month >= _first_month AND month < _stop")
+        .selectExpr(*ranges.columns, "month", *_differences(stop, "if(_start > month, _at_start, _at_opening)", types))
     )
-    return _accrued(by_month(active), "greatest(_start, month)", "last_date", types, keep=[*ranges.columns, "month"])
 
 
 def _types(spans: DataFrame, amounts: Sequence[str]) -> dict[str, str]:
     return {amount: spans.schema[amount].dataType.simpleString() for amount in amounts}
 
 
+def _differences(later: str, earlier: str, types: Mapping[str, str]) -> list[str]:
+    return [f"CAST({later}.{amount} - {earlier}.{amount} AS {kind}) AS {amount}" for amount, kind in types.items()]
+
+
 def _bounded(ranges: DataFrame) -> DataFrame:
-    limits = "coalesce(start_date, DATE'0001-01-01') AS _start", "coalesce(end_date, DATE'9999-12-31') AS _end"
-    return ranges.selectExpr("*", *limits).where("_start <= _end")
+    """Add the first day, ``_start``, and the day after the last, ``_stop``."""
+    start, stop = "coalesce(start_date, DATE'1600-01-01')", "date_add(coalesce(end_date, DATE'9999-12-31'), 1)"
+    return ranges.selectExpr("*", f"{start} AS _start", f"{stop} AS _stop").where("_start < _stop")
 
 
-def _over_days(daily: str, days: str, kind: str) -> str:
-    """``daily * days``. A narrow day count keeps a decimal product where Spark rounds nothing."""
-    factor = f"CAST({days} AS DECIMAL(7))" if kind.startswith("decimal") else days
-    return f"CAST(CAST({daily} AS {kind}) * {factor} AS {kind})"
+def _with_ends(ranges: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    ended = _bounded(ranges)
+    for end in ("_start", "_stop"):
+        ended = ended.join(broadcast_if_small(totals.selectExpr(*key, f"_day AS {end}", f"_total AS _at{end}")), [*key, end])
+    return ended
 
 
-def _running_totals(spans: DataFrame, key: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    """Per key, its ``_stretches`` of level amounts with the totals at their ends, and each day's place among them."""
-    so_far = f"OVER (PARTITION BY {listed(key)} ORDER BY first_date)"
-    figures = listed(
-        f"CAST({amount} AS {kind}) AS {amount}_daily, "
-        f"CAST(sum({_over_days(amount, DAYS, kind)}) {so_far} AS {kind}) AS {amount}_total"
-        for amount, kind in types.items()
-    )
-    folded = exprs(
-        "min(first_date) AS _first",
-        "max(last_date) AS _last",
-        f"min(first_date) FILTER (WHERE {next(iter(types))} IS NOT NULL) AS _accrues_from",
-        "sort_array(collect_list(_stretch)) AS _stretches",
-    )
-    return (
-        level_stretches(spans, key, list(types))
-        .selectExpr("*", f"struct(last_date, int({DAYS}) AS days, {figures}) AS _stretch")
-        .groupBy(*key)
-        .agg(*folded)
-        .selectExpr("*", "flatten(transform(_stretches, (stretch, n) -> array_repeat(n, stretch.days))) AS _places")
-    )
+def _times_day(amount: str, kind: str) -> str:
+    """``amount`` times the number of ``_day``. A narrow factor keeps a decimal product where Spark rounds nothing."""
+    factor = "CAST(unix_date(_day) AS DECIMAL(7))" if kind.startswith("decimal") else "unix_date(_day)"
+    return f"CAST(CAST({amount} AS {kind}) * {factor} AS {_widened(kind)})"
 
 
-def _accrued(rows: DataFrame, start: str, end: str, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    """The running totals through ``end``, less those before ``start``."""
+def _widened(kind: str) -> str:
+    return f"decimal(37,{kind.split(',')[1]}" if kind.startswith("decimal") else kind
 
-    def through(day: str, amount: str) -> str:
-        stretch = f"{day}_stretch"
-        unreached = _over_days(f"{stretch}.{amount}_daily", f"datediff({stretch}.last_date, {day})", types[amount])
-        return f"CAST(coalesce({stretch}.{amount}_total - {unreached}, 0) AS {types[amount]})"
 
-    stretches = (
-        f"if({day} < _first, NULL, _stretches[_places[datediff({day}, _first)]]) AS {day}_stretch"
-        for day in ("_eve", "_close")
-    )
+def _timeline(spans: DataFrame, key: Sequence[str], amounts: Sequence[str], by_month: bool) -> DataFrame:
+    """Amounts step up where a span starts and down after it ends. ``_opens`` is set on the first days of months."""
+    up = f"struct(first_date AS _day, boolean(NULL) AS _opens, {listed(amounts)})"
+    down = f"struct(date_add(last_date, 1) AS _day, NULL AS _opens, {listed(f'-{name} AS {name}' for name in amounts)})"
+    if not by_month:
+        return spans.selectExpr(*key, f"inline(array({up}, {down}))")
+    months = f"{months_apart('first_date', 'last_date')} + 1"
+    blank = listed(f"NULL AS {name}" for name in amounts)
+    turn = f"struct(add_months({month_of('first_date')}, _n) AS _day, _n < _months AS _opens, {blank})"
     return (
-        rows.selectExpr("*", f"least(date_sub({start}, 1), _last) AS _eve", f"least({end}, _last) AS _close")
-        .selectExpr(*keep, "_eve", "_close", *stretches)
-        .selectExpr(*keep, computed_once(*(f"{through('_close', a)} - {through('_eve', a)} AS {a}" for a in types)))
+        spans.selectExpr("*", f"if({amounts[0]} IS NULL, -1, {months}) AS _months")
+        .selectExpr("*", "explode(sequence(-2, _months)) AS _n")
+        .selectExpr(*key, f"inline(array(CASE _n WHEN -2 THEN {up} WHEN -1 THEN {down} ELSE {turn} END))")
+    )
+
+
+def _running_totals(
+    ranges: DataFrame, spans: DataFrame, key: Sequence[str], types: Mapping[str, str], by_month: bool
+) -> DataFrame:
+    """The ``_total`` before each ``_day`` that ends a range or opens a month, and for a month that at its close.
+
+    A step on day s has added its amount d - s times before day d, so two running sums give every total.
+    """
+    asked = _bounded(ranges).selectExpr(*key, "explode(array(_start, _stop)) AS _day", "true AS _is_asked")
+    sums = exprs("max(_opens) AS _opens", "max(_is_asked) AS _is_asked", *(f"sum({name}) AS {name}" for name in types))
+    days = union_all([_timeline(spans, key, list(types), by_month), asked]).groupBy(*key, "_day").agg(*sums)
+    so_far = f"OVER (PARTITION BY {listed(key)} ORDER BY _day)"
+    totals = listed(
+        f"CAST(coalesce({_times_day(f'sum({amount}) {so_far}', kind)} "
+        f"- CAST(sum({_times_day(amount, kind)}) {so_far} AS {_widened(kind)}), 0) AS {kind}) AS {amount}"
+        for amount, kind in types.items()
     )
+    running = spread(days, *key).selectExpr(*key, "_day", "_opens", "_is_asked", f"struct({totals}) AS _total")
+    if by_month:
+        running = running.selectExpr("*", f"lead(if(_opens IS NULL, NULL, _total)) IGNORE NULLS {so_far} AS _at_closing")
+    return materialize(running.where("_opens OR _is_asked"))

@@ -13,6 +13,12 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that a plan reads. Runs no job."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+
+
 def is_small(table: DataFrame) -> bool:
     return stored_bytes(table) <= SMALL_TABLE_BYTES
 

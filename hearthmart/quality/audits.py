@@ -95,7 +95,7 @@ def care_level_mismatches(model: FeedModel) -> DataFrame:
 
     Reports follow the history, so each row points to a care change that was recorded late or never.
     """
-    snapshots = entities.scored_snapshots(model.silver.snapshots())
+    snapshots = entities.monthly_snapshots(model.silver.snapshots())
     stated = cleaning.read_values(snapshots, RESIDENT_SNAPSHOTS, ["care_level"]).selectExpr(
         "resident_id", "snapshot_date", "care_level AS snapshot_level"
     )

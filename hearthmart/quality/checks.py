@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ from hearthmart.functions.dates import Period, month_length
 from hearthmart.functions.sql import exprs, rows_of, union_all
 from hearthmart.layers.cleaning import ACUITY_SCALE
 from hearthmart.layers.model import FeedModel, Model
-from hearthmart.layers.star import Star
+from hearthmart.layers.star import Star, Tables
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
 from hearthmart.operators.joins import skew_join
 from hearthmart.operators.ordering import running_before
@@ -51,6 +51,10 @@ def _key_check(kind: str, table: str, key: Sequence[str]) -> str:
     return f"{kind}_key_uniqueness[{table}.{'+'.join(key)}]"
 
 
+def reference_check(table: str, column: str) -> str:
+    return f"referential_integrity[{table}.{column}]"
+
+
 def _status(passed: str) -> str:
     return f"if({passed}, 'pass', 'fail') AS status"
 
@@ -97,7 +101,7 @@ def foreign_keys(star: Star) -> DataFrame:
     """Per surrogate-key column, whether each of its values is null or a key of its dimension."""
     names, uses = [], []
     for name, table in TABLES.items():
-        checks = {column: f"referential_integrity[{name}.{column}]" for column in table.references}
+        checks = {column: reference_check(name, column) for column in table.references}
         if checks:
             pointers = (
                 f"'{checks[column]}' AS check_name, '{dimension}' AS dimension, {column} AS key"
@@ -120,14 +124,19 @@ def foreign_keys(star: Star) -> DataFrame:
     return counted.selectExpr("*", _status("orphan_rows = 0"))
 
 
-def key_uniqueness(star: Star) -> DataFrame:
-    """Per primary and natural key, how many rows repeat a value that another row has. Nulls count as equal."""
-    keys = {
+def unique_keys() -> dict[str, tuple[str, Sequence[str]]]:
+    """The table and the key columns that each check of ``key_uniqueness`` looks at."""
+    return {
         _key_check(kind, name, key): (name, key)
         for name in KEYED_BY_ID
         for kind, key in (("primary", TABLES[name].primary_key), ("natural", TABLES[name].natural_key))
         if key
     }
+
+
+def key_uniqueness(star: Star) -> DataFrame:
+    """Per primary and natural key, how many rows repeat a value that another row has. Nulls count as equal."""
+    keys = unique_keys()
     values = union_all(
         star[name].selectExpr(
             f"'{check}' AS check_name", *(f"string({column}) AS part_{n}" for n, column in enumerate(key))
@@ -181,20 +190,28 @@ def reversed_stays(residents: DataFrame) -> DataFrame:
     return residents.where("discharge_date < admit_date").select("resident_id", "admit_date", "discharge_date")
 
 
-def future_dates(tables: Mapping[str, DataFrame], period: Period) -> DataFrame:
-    """Per event date column that has any, the number of values after the as-of date."""
-    late = union_all(
+def future_events(tables: Tables | Star, period: Period) -> DataFrame:
+    """The records that are dated after the as-of date."""
+    return union_all(
         tables[name]
         .where(f"{column} > {period.as_of_sql}")
-        .selectExpr(f"'{name}' AS table_name", f"'{column}' AS column_name")
+        .selectExpr(
+            f"'{name}' AS table_name",
+            f"'{column}' AS column_name",
+            f"{(TABLES[name].natural_key or TABLES[name].primary_key)[0]} AS record_id",
+            f"{column} AS event_date",
+        )
         for name, column in EVENT_DATES.items()
     )
-    return late.groupBy("table_name", "column_name").agg(
-        *exprs("count(*) AS future_rows", f"{period.as_of_sql} AS as_of_date")
-    )
 
 
-def values_out_of_range(tables: Mapping[str, DataFrame]) -> DataFrame:
+def future_dates(tables: Tables | Star, period: Period) -> DataFrame:
+    """Per event date column that has any, the number of values after the as-of date."""
+    counts = exprs("count(*) AS future_rows", f"{period.as_of_sql} AS as_of_date")
+    return future_events(tables, period).groupBy("table_name", "column_name").agg(*counts)
+
+
+def values_out_of_range(tables: Tables | Star) -> DataFrame:
     """Records whose score is off its scale. A missing severity or rating counts; a missing acuity doesn't."""
     return union_all(
         tables[name]

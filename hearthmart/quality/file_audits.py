@@ -12,7 +12,6 @@ from hearthmart.layers.bronze import REVISED_FILE_ANOMALY
 from hearthmart.operators.ordering import running_before
 from hearthmart.sources import csv_files
 from hearthmart.sources.deliveries import DELIVERY_ORDER, folder_contents, of_feeds
-from hearthmart.sources.storage import materialize
 
 _DELIVERY = f"struct({listed(DELIVERY_ORDER)}, content_hash)"
 _DECLARED_COLUMNS = "CASE feed {} END".format(
@@ -47,7 +46,7 @@ def revised_since(deliveries: DataFrame, moment: datetime) -> DataFrame:
 
 
 def record_differences(deliveries: DataFrame) -> DataFrame:
-    """The record ids whose rows differ between a file's first and last content. Equal bytes are never parsed."""
+    """The record ids whose rows differ between a file's first and last content. A malformed one has no rows."""
     sides = (
         _hashed(deliveries.where("content IS NOT NULL"))
         .groupBy("file_name")
@@ -56,10 +55,15 @@ def record_differences(deliveries: DataFrame) -> DataFrame:
         .selectExpr(rows_of("first.delivery_id, true AS is_first", "last.delivery_id, false AS is_first"))
     )
     files = of_feeds(deliveries).join(sides, "delivery_id").selectExpr("*", f"{_DECLARED_COLUMNS}[0] AS id_column")
-    files = materialize(csv_files.describe(files.selectExpr("*", "length(content) AS size")))
-    workload = files.selectExpr(csv_files.WORKLOAD).first()[0] or 0
-    records = csv_files.read_records(files, workload, keep=["id_column", "is_first"]).selectExpr(
-        "file_name", "fields[id_column] AS record_id", "sort_array(map_entries(fields)) AS record", "is_first"
+    records = csv_files.with_records(files).selectExpr(
+        "file_name", "is_first", "id_column", "header", "explode_outer(records) AS record"
+    )
+    values = f"transform({csv_files.fields_of('record')}, field -> {csv_files.value_of('field')})"
+    records = records.where("record IS NOT NULL").selectExpr("*", f"{values} AS value").selectExpr(
+        "file_name",
+        "get(value, int(array_position(header, id_column)) - 1) AS record_id",
+        "sort_array(filter(arrays_zip(header, value), field -> field.value IS NOT NULL)) AS record",
+        "is_first",
     )
     change = "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed' ELSE 'changed' END"
     return (
@@ -74,7 +78,7 @@ def record_differences(deliveries: DataFrame) -> DataFrame:
 
 def header_drift(deliveries: DataFrame) -> DataFrame:
     """The feed files in the folder whose header has other columns than declared, or another order."""
-    headers = csv_files.describe(folder_contents(of_feeds(deliveries)).select("file_name", "feed", "content"))
+    headers = csv_files.with_header(folder_contents(of_feeds(deliveries)).select("file_name", "feed", "content"))
     return (
         headers.selectExpr("file_name", "feed", "header", f"{_DECLARED_COLUMNS} AS declared")
         .where("header <> declared")

@@ -1,29 +1,25 @@
-"""Validating a finished refresh: 49 checks, a JSON report and a verdict."""
+"""Validating a finished refresh: 49 checks, a JSON report, a table of all offenders and a verdict."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from hearthmart.functions.sql import lookup
 from hearthmart.layers.model import FeedModel
 from hearthmart.plans.warehouse import Build, Warehouse
-from hearthmart.quality import anomalies, checks
+from hearthmart.quality import anomalies, checks, violations
 from hearthmart.session import all_of
 from hearthmart.sources import storage
 
 REPORT = "report.json"
-EXAMPLES_PER_CHECK = 10
-
-_OVERLAPS = "no_overlapping_leases_per_resident"
-_FUTURE_DATES = "no_future_dated_events"
 
 # How a failure is followed up. Any other failure is severe and points at the warehouse's own logic.
-_MEDIUM_SEVERITY = ("incident_severity_within_1_5", "review_rating_within_1_5")
-_RAISED_TO_CLIENT = (_OVERLAPS, _FUTURE_DATES)
+_SEVERITIES = dict.fromkeys(("incident_severity_within_1_5", "review_rating_within_1_5"), "medium")
+_ACTIONS = dict.fromkeys((violations.OVERLAPS, violations.FUTURE_DATES), "raise_to_client")
+_USUAL_SEVERITY, _USUAL_ACTION = "high", "fix_in_pipeline"
 
 _ACCOUNTS_SCHEMA = (
     "feed string, rows_in bigint, rows_out bigint, rows_superseded bigint, rows_quarantined bigint, rows_flagged bigint"
@@ -42,14 +38,12 @@ class Check:
     def judged(cls, name: str, passed: bool, detail: dict) -> Check:
         if passed:
             return cls(name, "pass", "n/a", "n/a", detail)
-        severity = "medium" if name in _MEDIUM_SEVERITY else "high"
-        action = "raise_to_client" if name in _RAISED_TO_CLIENT else "fix_in_pipeline"
-        return cls(name, "fail", severity, action, detail)
+        return cls(name, "fail", _SEVERITIES.get(name, _USUAL_SEVERITY), _ACTIONS.get(name, _USUAL_ACTION), detail)
 
 
 @dataclass(frozen=True)
 class Report:
-    """A written validation report: ``report.json``, and beside it every anomaly as JSON lines."""
+    """A written validation report: ``report.json``, and beside it every violation and every anomaly."""
 
     spark: SparkSession
     path: str
@@ -68,6 +62,10 @@ class Report:
         )
         return self._read(f"verdict struct<{fields}>").select("verdict.*")
 
+    def violations(self) -> DataFrame:
+        """One row per offender behind a failed check, however many there are."""
+        return self.spark.read.parquet(f"{self.path}/violations")
+
     def _read(self, schema: str) -> DataFrame:
         return self.spark.read.json(f"{self.path}/{REPORT}", schema, multiLine=True)
 
@@ -83,8 +81,17 @@ def validate(warehouse: Warehouse) -> Report:
     def write_anomalies() -> None:
         anomalies.with_sentences(build.anomalies()).write.json(f"{version.path}/anomalies")
 
-    *groups, _ = all_of(spark, *_check_groups(build), write_anomalies)
+    accounts = [{"feed": feed, **terms} for feed, terms in build.run_log["silver"].items()]
+    *groups, _ = all_of(
+        spark,
+        lambda: _verdict_rows(checks.row_counts(storage.small_table(spark, accounts, _ACCOUNTS_SCHEMA))),
+        lambda: _verdict_rows(checks.totals(FeedModel(build.silver), build.star, build.star.period)),
+        lambda: _verdict_rows(checks.foreign_keys(build.star)),
+        lambda: _verdict_rows(checks.key_uniqueness(build.star)),
+        write_anomalies,
+    )
     results = [check for group in groups for check in group]
+    results += _write_violations(build, results, f"{version.path}/violations")
     report = {
         "generated_at": datetime.now(UTC).isoformat(),
         "refresh_run_at": build.run_log["run_at"],
@@ -96,40 +103,23 @@ def validate(warehouse: Warehouse) -> Report:
     return Report(spark, warehouse.validations.commit(version, build=build.path).path)
 
 
-def _check_groups(build: Build) -> list[Callable[[], list[Check]]]:
-    star, period = build.star, build.star.period
-    accounts = [{"feed": feed, **terms} for feed, terms in build.run_log["silver"].items()]
-    out_of_range = checks.values_out_of_range(star.tables)
-
-    def value_range(name: str) -> Callable[[], list[Check]]:
-        return lambda: _expect_none(name, out_of_range.where(F.col("check_name") == name).drop("check_name"))
-
-    return [
-        lambda: _verdict_rows(checks.row_counts(storage.small_table(build.spark, accounts, _ACCOUNTS_SCHEMA))),
-        lambda: _verdict_rows(checks.totals(FeedModel(build.silver), star, period)),
-        lambda: _expect_none(
-            _OVERLAPS, checks.lease_overlaps(star.with_ids("fact_lease", "dim_resident"), star["dim_resident"])
-        ),
-        lambda: _expect_none("no_negative_or_over_100_occupancy", checks.impossible_occupancy(star)),
-        lambda: _expect_none("no_discharge_before_admit", checks.reversed_stays(star["dim_resident"])),
-        lambda: _expect_none(_FUTURE_DATES, checks.future_dates(star.tables, period)),
-        *map(value_range, checks.VALUE_RANGES),
-        lambda: _verdict_rows(checks.foreign_keys(star)),
-        lambda: _verdict_rows(checks.key_uniqueness(star)),
-    ]
-
-
 def _verdict_rows(verdicts: DataFrame) -> list[Check]:
     """Checks from a frame that has one row for each; its other columns are the detail."""
     rows = [row.asDict() for row in sorted(verdicts.collect())]
     return [Check.judged(row.pop("check_name"), row.pop("status") == "pass", row) for row in rows]
 
 
-def _expect_none(name: str, violations: DataFrame) -> list[Check]:
-    """A check that passes without violations. All are counted; the first few are quoted."""
-    count = violations.count()
-    examples = violations.orderBy(*violations.columns).take(EXAMPLES_PER_CHECK) if count else []
-    return [Check.judged(name, count == 0, {"violations": count, "examples": [row.asDict() for row in examples]})]
+def _write_violations(build: Build, earlier: list[Check], path: str) -> list[Check]:
+    """Write all offenders, and return the checks that pass by having none."""
+    found = violations.offenders(build.star, {check.check_name for check in earlier if check.status == "fail"})
+    found = found.selectExpr(
+        "* EXCEPT (detail)",
+        f"{lookup('check_name', _SEVERITIES, _USUAL_SEVERITY)} AS severity",
+        f"{lookup('check_name', _ACTIONS, _USUAL_ACTION)} AS action",
+        "detail",
+    )
+    counts = dict(storage.write_table(found, path).groupBy("check_name").count().collect())
+    return [Check.judged(name, name not in counts, {"violations": counts.get(name, 0)}) for name in violations.RULES]
 
 
 def _verdict(results: list[Check], anomaly_summary: list[dict]) -> dict:

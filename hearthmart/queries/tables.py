@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart import feeds
-from hearthmart.layers.gold import build_star
+from hearthmart.layers.gold import write_star
 from hearthmart.layers.model import FeedModel
 from hearthmart.layers.silver import HISTORY, Silver
+from hearthmart.layers.star import Star
 from hearthmart.sources.landed import Landed
 from hearthmart.sources.storage import output_folder
 
@@ -20,7 +21,8 @@ def _cleaned(spark: SparkSession, data_dir: str, output_dir: str | None, feed: f
 
 def _star_table(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
     with output_folder(spark, output_dir, name) as folder:
-        return build_star(FeedModel.from_parquet(spark, data_dir), [name], folder)[name]
+        write_star(FeedModel.from_parquet(spark, data_dir), folder, [name])
+        return Star.open(spark, folder)[name]
 
 
 def silver_residents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

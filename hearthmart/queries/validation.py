@@ -32,6 +32,11 @@ def validation_verdict(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _validated(spark, data_dir, output_dir).verdict()
 
 
+def validation_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild and validate the warehouse, and list every offender behind every failed check."""
+    return _validated(spark, data_dir, output_dir).violations().drop("detail")
+
+
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's raw rows are all accounted for."""
     return checks.row_counts(Silver(Landed.from_parquet(spark, data_dir)).row_accounts())
@@ -39,7 +44,7 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether lease revenue, shift hours and resident-days reach the fact tables unchanged."""
-    model = FeedModel.from_parquet(spark, data_dir)
+    model = FeedModel.from_parquet(spark, data_dir, without=["care_changes", "unit_snapshots"])
     star = build_star(model, ["dim_resident", "fact_lease", "fact_labor", "fact_resident_day"])
     return checks.totals(model, star, model.period)
 
@@ -51,7 +56,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the surrogate keys, natural keys and record ids of the star schema are unique."""
-    return checks.key_uniqueness(build_star(FeedModel.from_parquet(spark, data_dir), checks.KEYED_BY_ID))
+    model = FeedModel.from_parquet(spark, data_dir, without=["source_files"])
+    return checks.key_uniqueness(build_star(model, checks.KEYED_BY_ID))
 
 
 def check_date_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,19 +78,20 @@ def check_occupancy_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_stay_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents discharged before their admission."""
-    return checks.reversed_stays(FeedModel.from_parquet(spark, data_dir).residents)
+    return checks.reversed_stays(FeedModel.from_parquet(spark, data_dir, without=["care_changes"]).residents)
 
 
 def check_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event date columns with values after the as-of date."""
-    model = FeedModel.from_parquet(spark, data_dir)
+    model = FeedModel.from_parquet(spark, data_dir, without=["care_changes"])
     return checks.future_dates(unkeyed_tables(model, checks.EVENT_DATES), model.period)
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acuity scores, severities and ratings that are off their scales."""
     names = [table for table, *_ in checks.VALUE_RANGES.values()]
-    return checks.values_out_of_range(unkeyed_tables(FeedModel.from_parquet(spark, data_dir), names))
+    model = FeedModel.from_parquet(spark, data_dir, without=["care_changes", "source_files"])
+    return checks.values_out_of_range(unkeyed_tables(model, names))
 
 
 def unresolved_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from hearthmart.analytics import measures
 from hearthmart.functions.arithmetic import exact_sum, rounded_ratio
-from hearthmart.functions.dates import month_length
+from hearthmart.functions.dates import month_length, month_of
 from hearthmart.functions.sql import exprs, union_all
-from hearthmart.layers.model import Model
 from hearthmart.operators import spans
 from hearthmart.operators.joins import skew_join
 from hearthmart.operators.range_totals import monthly_range_totals, range_totals
+from hearthmart.reports.facts import ScopedFacts
 
 _COMMUNITY = ["community_id"]
 
 
-def _resident_days(model: Model) -> DataFrame:
-    return model.stays.selectExpr("community_id", "first_date", "last_date", "1L AS resident_days")
+def _resident_days(facts: ScopedFacts) -> DataFrame:
+    return facts.stays.selectExpr("community_id", "first_date", "last_date", "1L AS resident_days")
 
 
 def _on(day: str) -> tuple[str, str]:
@@ -31,10 +31,10 @@ def _on(day: str) -> tuple[str, str]:
     return f"{day} AS first_date", f"{day} AS last_date"
 
 
-def occupancy(model: Model, scopes: DataFrame) -> DataFrame:
+def occupancy(facts: ScopedFacts, scopes: DataFrame) -> DataFrame:
     """Monthly occupancy. The date range limits the resident-days, not the days that a month has."""
-    census = spans.clip(_resident_days(model), model.period)
-    with_units = skew_join(scopes, measures.unit_counts(model.units), _COMMUNITY)
+    census = spans.clip(_resident_days(facts), facts.model.period)
+    with_units = skew_join(scopes, measures.unit_counts(facts.units), _COMMUNITY)
     return (
         monthly_range_totals(with_units, census, _COMMUNITY, ["resident_days"])
         .where("resident_days > 0")
@@ -43,38 +43,38 @@ def occupancy(model: Model, scopes: DataFrame) -> DataFrame:
     )
 
 
-def labor_cost(model: Model, scopes: DataFrame) -> DataFrame:
+def labor_cost(facts: ScopedFacts, scopes: DataFrame) -> DataFrame:
     """Labor cost per resident-day, for each month with both shifts and residents in the date range."""
     worked = (
-        model.shifts.where("shift_date IS NOT NULL")
+        facts.shifts.where("shift_date IS NOT NULL")
         .groupBy("community_id", *exprs(*_on("shift_date")))
         .agg(*exprs("count(*) AS shifts", "count(labor_cost) AS costed_shifts", f"{exact_sum('labor_cost')} AS cost"))
     )
-    facts = union_all([worked, _resident_days(model)])
+    amounts = union_all([worked, _resident_days(facts)])
     return (
-        monthly_range_totals(scopes, facts, _COMMUNITY, ["shifts", "costed_shifts", "cost", "resident_days"])
+        monthly_range_totals(scopes, amounts, _COMMUNITY, ["shifts", "costed_shifts", "cost", "resident_days"])
         .where("shifts > 0 AND resident_days > 0")
         .selectExpr("*", "if(costed_shifts > 0, cost, NULL) AS labor_cost")
         .selectExpr("request_id", "community_id", "month", *measures.LABOR_COST_COLUMNS)
     )
 
 
-def incidents(model: Model, scopes: DataFrame) -> DataFrame:
+def incidents(facts: ScopedFacts, scopes: DataFrame) -> DataFrame:
     """Incidents per 100 resident-days. An incident counts where its resident lived on that day."""
     during_stays = (
-        skew_join(model.incidents.select("resident_id", "incident_date"), model.stays, ["resident_id"])
+        skew_join(facts.incidents.select("resident_id", "incident_date"), facts.stays, ["resident_id"])
         .where("incident_date BETWEEN first_date AND last_date")
         .selectExpr("community_id", *_on("incident_date"), "1L AS incident_count")
     )
-    facts = union_all([_resident_days(model), during_stays])
+    amounts = union_all([_resident_days(facts), during_stays])
     return (
-        range_totals(scopes, facts, _COMMUNITY, ["resident_days", "incident_count"])
+        range_totals(scopes, amounts, _COMMUNITY, ["resident_days", "incident_count"])
         .where("resident_days > 0")
         .selectExpr("request_id", "community_id", *measures.INCIDENT_RATE_COLUMNS)
     )
 
 
-def reviews(model: Model, scopes: DataFrame) -> DataFrame:
+def reviews(facts: ScopedFacts, scopes: DataFrame) -> DataFrame:
     """Review count, mean rating and reply rate. Undated reviews count only in requests without any date limit."""
     amounts = {
         "review_count": "1L",
@@ -82,12 +82,12 @@ def reviews(model: Model, scopes: DataFrame) -> DataFrame:
         "rated": "bigint(rating IS NOT NULL)",
         "answered": "bigint(has_response)",
     }
-    facts = model.reviews.selectExpr(
+    counted = facts.reviews.selectExpr(
         "community_id", *_on("review_date"), *(f"{value} AS {name}" for name, value in amounts.items())
     )
     is_unlimited = "start_date IS NULL AND end_date IS NULL"
-    ever = facts.groupBy("community_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in amounts)))
-    dated = facts.where("first_date IS NOT NULL")
+    ever = counted.groupBy("community_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in amounts)))
+    dated = counted.where("first_date IS NOT NULL")
     return (
         range_totals(scopes.where(f"NOT ({is_unlimited})"), dated, _COMMUNITY, list(amounts))
         .unionByName(skew_join(scopes.where(is_unlimited), ever, _COMMUNITY))
@@ -102,18 +102,24 @@ def reviews(model: Model, scopes: DataFrame) -> DataFrame:
     )
 
 
-def moveout_reasons(model: Model, scopes: DataFrame) -> DataFrame:
-    """All move-out reasons in the twelve months up to ``period_date``, or up to the company's last move-out."""
-    moveouts = model.leases.where("move_out_date IS NOT NULL").selectExpr(
-        "community_id", "move_out_reason", *_on("move_out_date"), "1L AS total_moveouts", "1L AS reason_count"
+def moveout_reasons(facts: ScopedFacts, scopes: DataFrame) -> DataFrame:
+    """All move-out reasons in the twelve months up to ``period_date``, or up to the company's last move-out.
+
+    A move-out counts on each day of the year that follows it, so a request only has to find the counts of its day.
+    """
+    year_on = "add_months(move_out_date, 12)"
+    # The twelve months up to 29 February start on 28 February.
+    last_counted = f"date_add({year_on}, int(add_months(date_add({year_on}, 1), -12) <= move_out_date)) AS last_date"
+    moveouts = facts.leases.where("move_out_date IS NOT NULL").selectExpr(
+        "community_id", "move_out_reason", "move_out_date AS first_date", last_counted, "1L AS reason_count"
     )
-    last_moveout = moveouts.selectExpr("max(last_date)").scalar()
-    years = scopes.select("request_id", "community_id", F.coalesce("period_date", last_moveout).alias("end_date"))
-    years = years.selectExpr("*", "add_months(end_date, -12) AS start_date")
-    totals = range_totals(years, moveouts, _COMMUNITY, ["total_moveouts"])
+    counts = spans.level_stretches(moveouts, ["community_id", "move_out_reason"], ["reason_count"])
+    days = scopes.select("request_id", "community_id", F.coalesce("period_date", facts.last_moveout).alias("day"))
+    days = days.selectExpr("*", f"{month_of('day')} AS month")
     return (
-        range_totals(totals, moveouts, _COMMUNITY, ["reason_count"], by=["move_out_reason"])
-        .where("reason_count > 0")
+        skew_join(days, spans.by_month(counts.where("reason_count > 0")), ["community_id", "month"])
+        .where("day BETWEEN first_date AND last_date")
+        .selectExpr("*", "sum(reason_count) OVER (PARTITION BY request_id, community_id) AS total_moveouts")
         .selectExpr("request_id", "community_id", "move_out_reason", "reason_count", measures.MOVEOUT_SHARE)
     )
 

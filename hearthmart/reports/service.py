@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from copy import copy
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hearthmart.functions.sql import date_literal
 from hearthmart.layers.model import Model
 from hearthmart.operators.sizing import spread
+from hearthmart.reports.facts import ScopedFacts
 from hearthmart.reports.figures import REPORTS
 from hearthmart.reports.scope import resolve_scopes
 from hearthmart.sources.landed import INPUT_SCHEMAS
@@ -37,7 +36,7 @@ class AccessDenied(PermissionError):
 def answer_requests(model: Model, requests: DataFrame, report: str) -> DataFrame:
     """Answer every request for ``report``. Denied requests give no rows."""
     wanted = spread(requests.where(requests.report == report), "request_id")
-    return REPORTS[report](model, resolve_scopes(wanted, model.communities).where("community_id IS NOT NULL"))
+    return _answers(model, report, resolve_scopes(wanted, model.communities))
 
 
 def answer_request(
@@ -69,17 +68,12 @@ def answer_request(
     decision = scope.first().decision
     if decision != "allowed":
         raise AccessDenied(decision)
-    if report == "labor_cost":
-        model = _with_shifts_between(model, start_date, end_date)
-    answer = REPORTS[report](model, scope.where("community_id IS NOT NULL")).drop("request_id")
+    answer = _answers(model, report, scope).drop("request_id")
     if report == "moveout_reasons":
         return answer.orderBy("community_id", answer.reason_count.desc(), "move_out_reason")
     return answer.orderBy(*(column for column in ("community_id", "month") if column in answer.columns))
 
 
-def _with_shifts_between(model: Model, start_date: date | None, end_date: date | None) -> Model:
-    """A single request's dates are known up front, so the scan of the largest fact can skip all others."""
-    narrowed = copy(model)
-    limits = f"{date_literal(start_date or date.min)} AND {date_literal(end_date or date.max)}"
-    narrowed.shifts = model.shifts.where(f"shift_date BETWEEN {limits}")
-    return narrowed
+def _answers(model: Model, report: str, scopes: DataFrame) -> DataFrame:
+    granted = scopes.where("community_id IS NOT NULL")
+    return REPORTS[report](ScopedFacts(model, granted), granted)

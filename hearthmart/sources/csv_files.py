@@ -1,39 +1,60 @@
-"""Reading and writing export files.
+"""Listing, checking, parsing and writing export files.
 
-A frame of files has a ``file_name``, and either a ``path`` to read from or the bytes as ``content``.
-Spark's CSV source binds all files of a read to one header, rewrites line breaks inside quotes and
-can't split a file that has them. So the pass that hashes a file also notes its header and cuts it
-between records, and the pieces are then parsed in parallel, however large one file is.
+Spark's CSV source binds all files of a read to one header, turns a quoted CRLF into LF and can't say that
+a file is malformed. So files are read whole, which their checksum needs anyway, and taken apart by regular
+expressions in the JVM. One task cuts a file into records; these can then be parsed anywhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from hearthmart.feeds import FEEDS
-from hearthmart.functions.sql import text_literal
-from hearthmart.sources import csv_tasks
-from hearthmart.sources.storage import make_folder
-
-# Executors get these functions by value, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(csv_tasks)
-
-PIECE_BYTES = 8 << 20
-# The work of parsing some files, in bytes; opening one costs about as much as 8 KB of text.
-WORKLOAD = "sum(size + 8192)"
-
-_DESCRIPTION = """content_hash string, header array<string>,
-                  pieces array<struct<start bigint, length bigint, crc bigint, has_header boolean>>"""
-_MIN_BYTES_PER_TASK = 2 << 20
-_MAX_BYTES_PER_TASK = 256 << 20
-
-Batches = Iterator[pa.RecordBatch]
+from hearthmart.functions.sql import computed_once, listed, text_literal
+from hearthmart.operators.sizing import task_count
+from hearthmart.sources.storage import child_names, make_folder
+
+# The spellings of "no value" in an exported field.
+NULL_WORDS = (
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
+# Why a file can't be landed, in the order in which this is tested, and what each reason means.
+FLAWS = {
+    "invalid_encoding": "was not UTF-8 text",
+    "no_header": "had no header line",
+    "unclosed_quote": "ended inside a quoted field",
+    "extra_fields": "had a record with more fields than its header",
+}
+
+# A quote only opens a quoted field at the start of a field. Nothing here backtracks.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def feed_of(file_name: str, prefixes: Mapping[str, str] | None = None) -> str:
@@ -43,60 +64,85 @@ def feed_of(file_name: str, prefixes: Mapping[str, str] | None = None) -> str:
     return f"if(endswith({file_name}, '.csv'), CASE {cases} END, NULL)"
 
 
+def _file_name(stored_name: str) -> str:
+    return f"coalesce(try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name}) AS file_name"
+
+
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``path`` and ``size`` of the folder's non-empty CSV files. Percent escapes are decoded."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    stored_name = "substring_index(path, '/', -1)"
-    file_name = f"coalesce(try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name})"
-    listing = files.selectExpr(f"{file_name} AS file_name", "path", "length AS size")
-    return listing.coalesce(spark.sparkContext.defaultParallelism)
+    """The ``file_name`` of each CSV file in the folder, empty ones included. Percent escapes are decoded."""
+    names = pa.array([name for name in child_names(spark, folder) if name.endswith(".csv")], pa.string())
+    return spark.createDataFrame(pa.table({"name": names})).selectExpr(_file_name("name"))
 
 
-def describe(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Add each file's SHA-256 as ``content_hash``, its column names as ``header``, and its ``pieces``."""
-    added = StructType.fromDDL(_DESCRIPTION)
-    added_in_arrow = to_arrow_schema(added)
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``content`` of each CSV file in the folder. Spark refuses a file of 2 GB or more."""
+    names = list_csv_files(spark, folder)
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    filled = stored.selectExpr(_file_name("substring_index(path, '/', -1)"), "content")
+    # Spark's own listing leaves empty files out, and gives every few dozen small ones a task.
+    empty = names.join(filled.select("file_name").coalesce(task_count(spark)), "file_name", "left_anti")
+    return filled.coalesce(task_count(spark)).union(empty.selectExpr("file_name", "X''"))
 
-    def describe_batches(batches: Batches) -> Batches:
-        for batch in batches:
-            found = [csv_tasks.scan(file, piece_bytes) for file in batch.to_pylist()]
-            columns = pa.RecordBatch.from_pylist(found, added_in_arrow).columns
-            yield pa.RecordBatch.from_arrays(batch.columns + columns, batch.schema.names + added_in_arrow.names)
 
-    return files.mapInArrow(describe_batches, StructType(files.schema.fields + added.fields))
+def fields_of(record: str) -> str:
+    """The fields of a record as they are written, quotes included."""
+    return f"""if(contains({record}, '"'), regexp_extract_all(',' || {record}, r',({_FIELD})'), split({record}, ','))"""
 
 
-def read_records(described: DataFrame, workload: int, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record of the described files: ``file_name``, the ``keep`` columns and its non-null ``fields``.
+def _unquoted(field: str) -> str:
+    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inside}, {field})"""
 
-    Their ``WORKLOAD`` sets the number of tasks: enough to use the cores, few enough for well-sized output.
-    """
-    kept = ["file_name", *keep]
-    source = "path"
-    if "content" in described.columns:
-        source = "substring(content, piece.start + 1, piece.length) AS content"
-    pieces = described.selectExpr("*", "explode(pieces) AS piece").selectExpr(*kept, "header", "piece", source)
-    cores = described.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, workload // _MIN_BYTES_PER_TASK), workload // _MAX_BYTES_PER_TASK, 1)
 
-    def read_batches(batches: Batches) -> Batches:
-        for batch in batches:
-            for row, file in enumerate(batch.to_pylist()):
-                fields = csv_tasks.read_piece(file)
-                yield batch.select(kept).take(pa.repeat(row, len(fields))).append_column("fields", fields)
+def value_of(field: str) -> str:
+    """What one of the ``fields_of`` a record says."""
+    nothing = listed(text_literal(spelling) for word in NULL_WORDS for spelling in (word, f'"{word}"'))
+    return f"if({field} IN ({nothing}), NULL, {_unquoted(field)})"
 
-    schema = pieces.selectExpr(*kept, "CAST(NULL AS map<string, string>) AS fields").schema
-    return pieces.repartition(tasks, "file_name", "piece").mapInArrow(read_batches, schema)
+
+def _with_text_and_header(files: DataFrame) -> DataFrame:
+    text = "string(if(substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content)) AS text"
+    names = f"if(first_record = '', array(), {fields_of('first_record')})"
+    header = "transform(names, (name, n) -> if(array_position(names, name) = n + 1, name, '_c' || n)) AS header"
+    return (
+        files.selectExpr("*", text)
+        .selectExpr("*", f"regexp_extract(text, r'{_RECORD}') AS first_record")
+        .selectExpr("*", computed_once(f"transform({names}, field -> {_unquoted('field')}) AS names"))
+        .selectExpr(*files.columns, "text", header)
+    )
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the column names in ``content`` as ``header``. A name that comes again is replaced by its position."""
+    return _with_text_and_header(files).drop("text")
+
+
+def with_records(files: DataFrame) -> DataFrame:
+    """Add the ``header``, and either the file's first ``flaw`` or its ``records``. All are null if ``content`` is."""
+    is_narrow = rf"text RLIKE r'\A(?:{_FIELD}(?:,{_FIELD}){{0,' || (size(header) - 1) || r'}}+(?:\r?\n|\z))*+\z'"
+    flaw = rf"""CASE WHEN text IS NULL THEN NULL
+                     WHEN NOT is_valid_utf8(text) THEN 'invalid_encoding'
+                     WHEN size(header) = 0 THEN if(contains(text, '"'), 'unclosed_quote', 'no_header')
+                     WHEN {is_narrow} THEN NULL
+                     WHEN text RLIKE r'\A(?:{_FIELD}(?:,|\r?\n|\z))*+\z' THEN 'extra_fields'
+                     ELSE 'unclosed_quote' END AS flaw"""
+    records = f"if(flaw IS NULL, filter(regexp_extract_all(text, r'{_RECORD}'), (_, n) -> n > 0), NULL) AS records"
+    return _with_text_and_header(files).selectExpr("*", flaw).selectExpr(*files.columns, "header", "flaw", records)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each ``content`` into the folder as a file that ``list_csv_files`` lists under its ``file_name``."""
-    address = make_folder(files.sparkSession, folder)
-
-    def write_batches(batches: Batches) -> Batches:
-        for batch in batches:
-            for file in batch.to_pylist():
-                csv_tasks.write(file, address)
+    scheme, place = make_folder(files.sparkSession, folder).split(":", 1)
+    address = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, safe='/:@')}"
+
+    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = FileSystem.from_uri(address)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            name = quote(file["file_name"], safe="")
+            # Spark doesn't read files whose names start like those of its own markers.
+            visible = f"%{ord(name[0]):02X}{name[1:]}" if name.startswith((".", "_")) else name
+            with file_system.open_output_stream(f"{path}/{visible}", compression=None) as stream:
+                stream.write(file["content"])
         yield from ()
 
     named = files.where("file_name <> ''").select("file_name", "content")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, cached_property
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,8 @@ from hearthmart.feeds import FEEDS, Feed
 from hearthmart.functions.dates import Period
 from hearthmart.functions.sql import exprs
 from hearthmart.operators.sizing import stored_bytes
+from hearthmart.session import once
+from hearthmart.sources.storage import empty_table
 
 INPUT_SCHEMAS = {
     **{feed.name: feed.raw_schema for feed in FEEDS},
@@ -57,13 +58,21 @@ class Landed:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], is_plain_parquet: bool = False):
         self.spark = spark
-        self.table = cache(open_table)
+        self.table = once(open_table)
+        self._period_of = once(lambda listing: Period.of_files(self.table(listing)))
         self._is_plain_parquet = is_plain_parquet
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> Landed:
-        """The tables of ``data_dir``, each opened only when a job asks for it."""
-        return cls(spark, lambda name: read_input(spark, data_dir, name), is_plain_parquet=True)
+    def from_parquet(cls, spark: SparkSession, data_dir: str, without: Collection[str] = ()) -> Landed:
+        """The tables of ``data_dir``, each opened only when a job asks for it.
+
+        A job lists ``without`` the tables that can't change its answer. They count as empty and need not exist.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            return empty_table(spark, INPUT_SCHEMAS[name]) if name in without else read_input(spark, data_dir, name)
+
+        return cls(spark, open_table, is_plain_parquet=True)
 
     @classmethod
     def from_frames(cls, communities: DataFrame, **tables: DataFrame) -> Landed:
@@ -78,6 +87,6 @@ class Landed:
     def communities(self) -> DataFrame:
         return self.table("communities")
 
-    @cached_property
+    @property
     def period(self) -> Period:
-        return Period.of_files(self.table("source_files"))
+        return self._period_of("source_files")

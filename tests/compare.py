@@ -57,9 +57,11 @@ def defined(data_dir: str, name: str, query: str = "FROM result") -> list[tuple]
 
 
 def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
-    """The result has the columns, types and rows of the SQL definition of ``name``."""
+    """The result has the columns, types and rows of the SQL definition of ``name``, and these are not none."""
     with connect(data_dir) as connection:
         expected = connection.sql(definition(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())
+        expected_rows = expected.fetchall()
+    assert expected_rows, f"{name} has no rows here, so the comparison would prove nothing"
+    assert_same_rows(result.collect(), expected_rows)

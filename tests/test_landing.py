@@ -7,13 +7,14 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.errors import PythonException
 
 from hearthmart.feeds import FEEDS, LEADS, REVIEWS
+from hearthmart.layers import bronze as bronze_module
 from hearthmart.layers.bronze import Bronze, FeedLanding
+from hearthmart.quality import anomalies
 from hearthmart.queries import refreshes, streams, validation
 from hearthmart.sources import csv_files
-from hearthmart.sources.storage import Versions, materialize
+from hearthmart.sources.storage import Versions
 from tests import by_hand
 from tests.compare import assert_same_rows, rows
 
@@ -32,7 +33,7 @@ def bronze(spark, tmp_path):
 def test_fields_follow_each_files_own_header_and_keep_every_character(bronze, exports):
     long_text = "é" * 300_000
     (exports / "reviews_a.csv").write_bytes(b'\xef\xbb\xbf"review_id",review_text\r\n\r\n007," a,""b""\r\nc\n\\"\r\n')
-    (exports / "reviews_b.csv").write_text(f'wing,review_text,review_id\n"NA",{long_text},2\nEast, NA,3,surplus\nWest')
+    (exports / "reviews_b.csv").write_text(f'wing,review_text,review_id\n"NA",{long_text},2\nEast, NA,3\nWest')
     (exports / "reviews_c.csv").write_text("review_id")
     (exports / "Reviews_d.csv").write_text("review_id\n4\n")
     bronze.land_folder(str(exports), ingested_at=datetime(2025, 1, 2, 3))
@@ -40,7 +41,6 @@ def test_fields_follow_each_files_own_header_and_keep_every_character(bronze, ex
     table = bronze.table(REVIEWS)
     expected = [("007", ' a,"b"\r\nc\n\\', None), ("2", long_text, None), ("3", " NA", "East"), (None, None, "West")]
     assert_same_rows(rows(table, "review_id", "review_text", "wing"), expected)
-    assert rows(table.where("review_id = '3'"), "other_fields") == [({"_c3": "surplus"},)]
     assert set(rows(table, "rating", "ingested_at")) == {(None, datetime(2025, 1, 2, 3))}
     counts = {"reviews_a.csv": 1, "reviews_b.csv": 3, "reviews_c.csv": 0}
     assert dict(rows(bronze.manifest(), "file_name", "row_count")) == counts
@@ -84,24 +84,91 @@ def test_delivered_names_cannot_leave_the_folder_and_are_listed_unchanged(spark,
     assert {row.file_name for row in csv_files.list_csv_files(spark, str(exports)).collect()} == set(names)
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 7, 200])
-def test_cutting_a_file_into_pieces_changes_no_record(spark, piece_bytes):
-    body = 'a,"x\n""y""\r\n,\n"\n5" pipe,\"\n\"\r\n\n"é\n食",""""\n' * 20
+@pytest.mark.parametrize("records_per_piece", [1, 7, 200])
+def test_cutting_a_file_into_pieces_changes_no_record(bronze, exports, monkeypatch, records_per_piece):
+    monkeypatch.setattr(bronze_module, "RECORDS_PER_PIECE", records_per_piece)
+    body = 'a,"x\n""y""\r\n,\n"\n5" pipe,"\n"\r\n\n"é\n食",""""\n,"b"\n' * 20
     content = f'\ufeff\n"i\nd",text\n{body}last,one'.encode()
-    files = spark.createDataFrame([("f", content)], "file_name string, content binary")
-    described = csv_files.describe(files, piece_bytes)
-    assert described.first().content_hash == hashlib.sha256(content).hexdigest()
-    assert len(described.first().pieces) > 3
-    found = [tuple(row.fields.items()) for row in csv_files.read_records(described, 1 << 30).collect()]
-    assert Counter(found) == Counter(tuple(record.items()) for record in by_hand.records(content))
+    (exports / "leads_a.csv").write_bytes(content)
+    bronze.land_folder(str(exports))
+    assert rows(bronze.manifest(), "content_hash", "row_count") == [(hashlib.sha256(content).hexdigest(), 81)]
+    expected = [(record.get("i\nd"), record["text"]) for record in by_hand.records(content)]
+    assert_same_rows(rows(bronze.table(LEADS), "`i\nd`", "text"), expected)
+
+
+def test_every_header_name_becomes_a_column(bronze, exports):
+    extras = [f"extra_{n}" for n in range(1005)]
+    (exports / "leads_a.csv").write_text(f"lead_id,Wing,{','.join(extras)}\n1,East,{','.join(extras)}\n")
+    bronze.land_folder(str(exports))
+    (exports / "leads_b.csv").write_text("lead_id,extra_1004,wing,source_file,a.b `c`\n2,last,West,mine,odd\n")
+    bronze.land_folder(str(exports))
+
+    table = bronze.table(LEADS)
+    assert set(extras) < set(table.columns)
+    assert rows(table, "lead_id", "extra_1004", "Wing", "`wing#2`", "`source_file#2`", "`a.b ``c```") == [
+        ("1", "extra_1004", "East", None, None, None),
+        ("2", "last", None, "West", "mine", "odd"),
+    ]
+    fields = rows(bronze.fields(), "record_id", "column_name", "value")
+    assert len(fields) == 1007 + 5 and {("2", "wing", "West"), ("2", "source_file", "mine")} < set(fields)
+
+
+def test_a_malformed_file_is_quarantined_whole_and_keeps_its_earlier_rows(bronze, exports):
+    # Deliberately corrupted files.
+    broken = {
+        "leads_a.csv": (b'lead_id\n"open\n' + b"more\n" * 1000, "unclosed_quote"),
+        "leads_b.csv": (b'lead_id\n1,2\n"a""', "unclosed_quote"),
+        "leads_c.csv": (b'"lead_id\n1', "unclosed_quote"),
+        "leads_d.csv": (b'lead_id,"status\n1', "unclosed_quote"),
+        "leads_e.csv": (b'lead_id\n"\xff', "invalid_encoding"),
+        "leads_f.csv": (b"", "no_header"),
+        "leads_g.csv": (b"\xef\xbb\xbf\r\n\n", "no_header"),
+        "leads_h.csv": (b'lead_id,status\n"1,2",3\n4,5,surplus', "extra_fields"),
+    }
+    (exports / "leads_a.csv").write_text("lead_id\nearlier\n")
+    bronze.land_folder(str(exports))
+    for name, (content, _) in broken.items():
+        (exports / name).write_bytes(content)
+    (exports / "leads_sound.csv").write_text("lead_id,status\nshort\n")
+    landing = bronze.land_folder(str(exports))
+
+    assert landing.feeds["leads"] == FeedLanding(files_new=1, rows_ingested=1, files_quarantined=len(broken))
+    assert rows(bronze.table(LEADS), "lead_id") == [("earlier",), ("short",)]
+    assert rows(bronze.manifest(), "file_name", "was_revised") == [("leads_a.csv", False), ("leads_sound.csv", False)]
+    assert {row.file_name: (row.content, row.flaw) for row in bronze.quarantine([landing]).collect()} == broken
+    logged = anomalies.of_files(bronze.file_log([landing]))
+    assert dict(rows(logged, "source_file", "reason")) == {name: flaw for name, (_, flaw) in broken.items()}
+
+
+def test_small_loads_are_merged_without_reviving_replaced_rows(bronze, exports, monkeypatch):
+    monkeypatch.setattr(bronze_module, "MAX_LOADS", 2)
+    for n in range(4):
+        (exports / f"leads_{n}.csv").write_text(f"lead_id\n{n}\n")
+        (exports / "leads_revised.csv").write_text(f"lead_id\nversion {min(n, 1)}\n")
+        bronze.land_folder(str(exports))
+    assert rows(bronze.table(LEADS), "lead_id") == [("0",), ("1",), ("2",), ("3",), ("version 1",)]
+    assert len({file.rpartition("/")[0] for file in bronze.table(LEADS).inputFiles() if "load=" in file}) == 2
 
 
-def test_a_file_that_changes_after_it_was_hashed_is_not_landed(spark, exports):
+def test_no_record_passes_through_python(spark, bronze, exports, monkeypatch):
     (exports / "leads_a.csv").write_text("lead_id\n1\n")
-    described = materialize(csv_files.describe(csv_files.list_csv_files(spark, str(exports))))
-    (exports / "leads_a.csv").write_text("lead_id\n2\n")
-    with pytest.raises(PythonException, match="changed while it was being read"):
-        csv_files.read_records(described, 10).collect()
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
+    bronze.land_folder(str(exports))
+    assert rows(bronze.table(LEADS), "lead_id") == [("1",)]
+
+
+def test_the_file_log_names_what_each_landing_found(spark, mess, messy_dir):
+    held, expected = {}, []
+    for run, before in enumerate([refreshes.FIRST_LANDING, datetime.max, datetime.max], 1):
+        folder = by_hand.feed_files(mess["export_files"], before)
+        for name, content in (held | folder).items():
+            same = "unchanged" if name in folder else "missing"
+            status = "new" if name not in held else same if held[name] == content else "updated"
+            kept = hashlib.sha256(content).hexdigest(), len(by_hand.records(content))
+            expected.append((run, name, by_hand.feed_of(name).name, status, *kept))
+        held |= folder
+    assert {row[3] for row in expected} == {"new", "updated", "unchanged", "missing"}
+    assert_same_rows(refreshes.landing_file_log(spark, messy_dir).collect(), expected)
 
 
 def test_landed_fields_are_those_of_the_folder(spark, mess, messy_dir):

@@ -9,10 +9,11 @@ from datetime import date, timedelta
 import pytest
 
 from hearthmart.functions.dates import Period
+from hearthmart.operators import range_totals as range_totals_module
 from hearthmart.operators import spans
 from hearthmart.operators.asof import asof_join
 from hearthmart.operators.components import connected_components
-from hearthmart.operators.joins import likely_matches, skew_join
+from hearthmart.operators.joins import skew_join
 from hearthmart.operators.newest import newest
 from hearthmart.operators.ordering import number_rows, running_before
 from hearthmart.operators.range_totals import monthly_range_totals, range_totals
@@ -148,7 +149,7 @@ def test_range_totals_equal_sums_over_the_days_in_range(spark):
         daily.update({(key, day): amount for day in days(first, last)})
     frame = spark.createDataFrame(ranges, "id int, key string, start_date date, end_date date")
     proper = [(n, key, start or date.min, end or date.max) for n, key, start, end in ranges]
-    proper = [(n, key, start, end) for n, key, start, end in proper if start <= end and key != "z"]
+    proper = [(n, key, start, end) for n, key, start, end in proper if start <= end]
 
     facts = spark.createDataFrame(given, SPAN_SCHEMA)
     totals = range_totals(frame, facts, ["key"], ["amount"])
@@ -163,6 +164,18 @@ def test_range_totals_equal_sums_over_the_days_in_range(spark):
     assert_same_rows(rows(monthly, "id", "month", "amount"), [(*k, total) for k, total in by_month.items() if total])
 
 
+def test_far_off_dates_change_neither_the_running_totals_nor_other_answers(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(range_totals_module, "materialize", lambda totals: stored.append(materialize(totals)) or stored[-1])
+    ranges = spark.sql("SELECT 'a' AS key, DATE'2024-01-10' AS start_date, DATE'2024-01-19' AS end_date")
+    usual = [("a", date(2024, 1, 1), date(2024, 1, 12), 5)]
+    far_off = [("a", day, day, 1) for day in (date(1678, 1, 1), date(2261, 12, 31))]
+    for facts in (usual, usual + far_off):
+        totals = range_totals(ranges, spark.createDataFrame(facts, SPAN_SCHEMA), ["key"], ["amount"])
+        assert rows(totals, "amount") == [(15,)]
+        assert stored[-1].count() == 2 and "array" not in stored[-1].schema.simpleString()
+
+
 def test_components_join_long_chains_and_hubs(spark):
     chain = random.Random(8).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 700)), (7, 7), (2, 1), (1, 2), (3, None)]
@@ -183,14 +196,6 @@ def test_skew_join_lets_spark_split_a_hot_key(spark, configured):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(("words", "most_rows"), [(1, 20_000), (1 << 12, 250)])
-def test_the_key_filter_loses_no_match_however_small_it_is(spark, words, most_rows):
-    table = spark.range(20_000).selectExpr("nullif(string(id), '0') AS key")
-    keys = table.where("key IS NULL OR key LIKE '%00'")
-    kept = {row.key for row in likely_matches(table, keys, words).collect()}
-    assert {row.key for row in keys.collect()} <= kept and len(kept) <= most_rows
-
-
 def test_only_a_table_of_checked_size_is_broadcast(spark):
     small, large = (materialize(spark.range(count).selectExpr("xxhash64(id) AS id")) for count in (10, 400_000))
     assert broadcast_if_small(small) is not small

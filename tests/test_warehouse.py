@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,14 +16,16 @@ from hearthmart.functions.sql import union_all
 from hearthmart.layers.model import FeedModel
 from hearthmart.layers.star import Star
 from hearthmart.layers.star_schema import TABLES
-from hearthmart.operators import sizing
+from hearthmart.operators import ordering, range_totals, sizing
 from hearthmart.plans import warehouse as warehouse_module
+from hearthmart.plans.region_marts import mart_folder, publish_marts
 from hearthmart.plans.warehouse import NoRunLog, Warehouse
-from hearthmart.quality import checks
+from hearthmart.quality import checks, violations
 from hearthmart.quality.suite import validate
 from hearthmart.queries import refreshes
+from hearthmart.reports import facts
 from hearthmart.reports.figures import REPORTS
-from hearthmart.reports.service import answer_requests
+from hearthmart.reports.service import Caller, answer_request, answer_requests
 from hearthmart.sources.landed import Landed, read_communities, read_input
 from tests import by_hand
 from tests.compare import assert_as_defined, assert_same_rows, defined, rows
@@ -73,6 +77,7 @@ def test_rebuilding_from_reordered_rows_as_if_no_table_were_small_gives_the_same
     spark, configured, warehouse, build, mess, tables_of, monkeypatch
 ):
     monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(ordering, "BYTES_PER_TASK", -1)
     reversed_dir = tables_of(**{name: table[::-1] for name, table in mess.items()})
     at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(at_scale):
@@ -114,7 +119,7 @@ def test_a_failed_refresh_keeps_the_last_tables_and_the_next_replaces_them(spark
 
     (exports / "crm_2025_01.csv").write_text("lead_id,community_id\n1,C1\n2,C1\n")
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(warehouse_module, "build_star", lambda *_, **__: 1 / 0)
+        broken.setattr(warehouse_module, "write_star", lambda *_, **__: 1 / 0)
         cli.main(refresh, spark)
     assert rows(target.current().star["fact_lead"], "lead_id") == [("1",)]
     assert target.current().silver.rejects(LEADS).count() == 1
@@ -126,10 +131,86 @@ def test_a_failed_refresh_keeps_the_last_tables_and_the_next_replaces_them(spark
     assert rows(current.star["fact_lead"], "lead_id") == [("1",), ("2",)]
     assert current.silver.rejects(LEADS).count() == 0
     assert current.silver.table(UNIT_SNAPSHOTS).count() == 1
-    assert rows(current.anomalies()) == [("leads", "source_file_content_revised", None, 1, "high", "raise_to_client")]
+    revised = ("crm_2025_01.csv", 1, "high", "raise_to_client")
+    assert rows(current.anomalies()) == [("leads", "source_file_content_revised", *revised)]
+    assert ("unit_snapshots_2025_01.csv", "missing") in rows(current.files(), "file_name", "status")
+    assert cli.main(["files", target.root], spark) == 0
     assert cli.main(["validate", target.root], spark) == 0
 
 
+def test_an_empty_unrelated_file_extends_the_period(spark, messy_dir, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports/notes_2025_07.csv").touch()
+    (tmp_path / "exports/resident_snapshots_2025_06.csv").write_text("resident_id,community_id,admit_date\nR,C1,6/1/2025")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    star = warehouse.refresh(str(tmp_path / "exports"), read_input(spark, messy_dir, "communities")).star
+    assert star["dim_date"].count() == star["fact_resident_day"].count() == 61
+
+
+@pytest.mark.parametrize(
+    ("report", "tables"),
+    [
+        ("labor_cost", ["fact_labor", "dim_resident"]),
+        ("occupancy", ["dim_resident", "dim_unit"]),
+        ("incidents", ["dim_resident"]),
+        ("reviews", ["fact_review"]),
+        ("moveout_reasons", ["fact_lease"]),
+    ],
+)
+def test_a_request_for_one_community_and_month_reaches_the_scans(configured, build, monkeypatch, report, tables):
+    def plan_of(frame) -> str:
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+    plans, store = [], range_totals.materialize
+    monkeypatch.setattr(range_totals, "materialize", lambda totals: plans.append(plan_of(totals)) or store(totals))
+    director = Caller("community_executive_director", community_id="C1")
+    with configured({"spark.sql.maxMetadataStringLength": "1000"}):
+        answer = answer_request(build.star, report, director, start_date=date(2025, 2, 1), end_date=date(2025, 2, 28))
+        scans = [line for plan in (*plans, plan_of(answer)) for line in plan.splitlines() if "FileScan" in line]
+    for table in tables:
+        reads = [scan for scan in scans if f"/{table}]" in scan and "community_key" in scan]
+        assert reads and all("EqualTo(community_key,1)" in scan for scan in reads)
+        assert table != "fact_labor" or all(re.search(r"PartitionFilters: [^]]*>= 2025-02-01", scan) for scan in reads)
+    assert set(rows(answer, "community_id")) == {("C1",)}
+
+
+def test_scopes_too_many_to_list_are_joined_to_the_same_answers(spark, build, messy_dir, monkeypatch):
+    monkeypatch.setattr(facts, "MAX_LISTED_COMMUNITIES", 1)
+    answers = answer_requests(build.star, read_input(spark, messy_dir, "report_requests"), "labor_cost")
+    assert_as_defined(answers, messy_dir, "report_labor_cost")
+
+
+def test_changes_between_builds_ignore_renumbering(spark, tables_of):
+    def delivery(number: int, name: str, month: int, lines: str) -> dict:
+        return {"delivery_id": number, "file_name": name, "delivered_at": datetime(2025, month, 2), "content": lines.encode()}
+
+    header = "resident_id,community_id,admit_date,discharge_date,care_level,acuity_score\n"
+    same = "B,C1,2025-05-01,2025-05-03,IL,2\n"
+    deliveries = [
+        delivery(1, "resident_snapshots_2025_05.csv", 6, f"{header}{same}C,C1,2025-05-27,,AL,\n"),
+        delivery(2, "resident_snapshots_2025_05.csv", 7, f"{header}{same}C,C1,2025-05-27,2025-05-28,MC,\n"),
+        delivery(3, "resident_snapshots_2025_06.csv", 7, f"{header}A,C2,2025-06-24,,IL,5\n"),
+    ]
+    report = {name: tuple(counts) for name, *counts in refreshes.refresh_change_report(spark, tables_of(export_files=deliveries)).collect()}
+    assert report == dict.fromkeys(TABLES, (0, 0, 0, 0)) | {
+        "dim_community": (0, 0, 0, 5),
+        "dim_date": (30, 0, 0, 31),
+        "dim_resident": (1, 1, 0, 1),
+        "dim_resident_care_level": (1, 1, 0, 1),
+        "fact_resident_day": (7, 2, 3, 3),
+        "fact_acuity_snapshot": (1, 0, 0, 1),
+    }
+
+
+def test_each_mart_stands_alone_and_holds_only_its_region(spark, build, messy_dir, tmp_path):
+    assert_as_defined(publish_marts(build.star, str(tmp_path)), messy_dir, "publish_region_marts")
+    west = Star.open(spark, mart_folder(str(tmp_path), "West"))
+    assert rows(west["dim_community"], "community_id") == [("Ç5",)]
+    assert checks.foreign_keys(west).where("status = 'fail'").isEmpty()
+    assert_same_rows(west.shifts.collect(), build.star.shifts.where("community_id = 'Ç5'").collect())
+    assert spark.read.parquet(f"{mart_folder(str(tmp_path), 'West')}/dim_unit").isEmpty()
+
+
 def test_a_master_list_with_a_repeated_id_is_refused(spark, tmp_path):
     (tmp_path / "list.csv").write_text("community_id,state,region\nC1,OR,North\nC1,TX,South\n")
     with pytest.raises(ValueError, match="C1"):
@@ -148,9 +229,11 @@ def test_the_report_explains_each_failure_and_anomaly(spark, warehouse, messy_di
     report = json.loads((folder / "report.json").read_text())
     details = {check["check_name"]: check["detail"] for check in report["checks"]}
     assert len(details) == 49
-    overlaps = details["no_overlapping_leases_per_resident"]
-    assert overlaps["violations"] == len(defined(messy_dir, "check_lease_overlaps"))
-    assert set(overlaps["examples"][0]) == {"lease_id", "resident_id", "move_in_date", "prior_end"}
+    offenders = spark.read.parquet(str(folder / "violations"))
+    assert_as_defined(offenders.drop("detail"), messy_dir, "validation_violations")
+    counts = dict(offenders.groupBy("check_name").count().collect())
+    assert ",".join(sorted(counts)) == report["verdict"]["failing_checks"]
+    assert details[violations.FUTURE_DATES]["violations"] == counts[violations.FUTURE_DATES] > 10
     worded = spark.read.json(str(folder / "anomalies")).where("message IS NOT NULL")
     assert worded.count() == report["verdict"]["anomaly_count"] > 0
 
@@ -160,13 +243,13 @@ def test_checks_catch_a_damaged_star(spark, build):
     damaged = Star(
         spark,
         {
-            **star.tables,
+            **{name: star[name] for name in TABLES},
             "fact_labor": labor.union(labor.where("hours_worked = 8").orderBy("shift_id").limit(2)),
             "fact_resident_day": star["fact_resident_day"].where("date <> DATE'2025-06-30'"),
             "dim_date": star["dim_date"].union(star["dim_date"].where("year = 2024 AND month = 2")),
             "dim_unit": star["dim_unit"].where("unit_key > 1"),
             "dim_resident": star["dim_resident"].replace(10, 11, "acuity_score"),
-        },
+        }.get,
     )
 
     def failed(verdicts, *details: str) -> list[tuple]:
@@ -180,7 +263,10 @@ def test_checks_catch_a_damaged_star(spark, build):
         ("aggregate_reconciliation[total_resident_days]",),
         ("aggregate_reconciliation[total_shift_hours]",),
     ]
-    assert ("acuity_scores_within_range", 11) in rows(checks.values_out_of_range(damaged.tables), "check_name", "value")
+    assert ("acuity_scores_within_range", 11) in rows(checks.values_out_of_range(damaged), "check_name", "value")
+    orphans = "referential_integrity[fact_lease.unit_key]"
+    named = rows(violations.offenders(damaged, [orphans]).where(f"check_name = '{orphans}'"), "record_id")
+    assert named == rows(star["fact_lease"].where("unit_key = 1"), "lease_id")
     lost_row = "SELECT 'leads' AS feed, 5 AS rows_in, 2 AS rows_out, 1 AS rows_superseded, 1 AS rows_quarantined"
     assert failed(checks.row_counts(spark.sql(lost_row))) == [("row_count_reconciliation[leads]",)]
 
