@@ -78,14 +78,14 @@ def escape_until_identical(role: Column, text: Column) -> Column:
 
 def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
     """What a model is trained to say, unescaped and joined."""
-    pieces = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    pieces = F.transform(loss_spans, lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"]))
     return F.array_join(F.transform(pieces, unescape), "")
 
 
 def format_conversations(
     turns: DataFrame, trained_roles: tuple[str, ...] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """From ``conv_id``, ``turn``, ``role``, ``text``: ``conv_id``, ``part``, ``formatted``, ``loss_spans``, ``n_escaped``.
+    """Turns as rows of ``conv_id``, ``part``, ``formatted``, ``loss_spans`` and ``n_escaped``.
 
     A row holds a conversation, or of a very long one the ``part`` with one range of ``turns_per_part`` turn
     numbers; the parts in order, null last, join to the whole. ``loss_spans`` give the ``start`` and

@@ -20,4 +20,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(totals, lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)))
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(bound))) - 1), bound, widen))
+    def levels(array: Column) -> Column:
+        return F.sequence(F.lit(0), F.length(F.bin(F.size(array))) - 1)
+
+    return let(values, lambda array: F.aggregate(levels(array), array, widen))

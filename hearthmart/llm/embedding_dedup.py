@@ -80,7 +80,7 @@ def _routed(points: DataFrame, threshold: float, forest: Forest) -> DataFrame:
 
 
 def _tiled(routed: DataFrame, leaf_size: int, store: Store) -> DataFrame:
-    """Each point once per ``tile``. A large leaf is cut into strips, and has a tile for each strip and pair of strips."""
+    """Each point once per ``tile``. A large leaf is cut into strips, with a tile for each strip and each two."""
     placed = routed.withColumn("leaf", F.explode("leaves"))
     large = placed.groupBy("leaf").agg(*exprs(f"int(count(*) DIV {leaf_size}) AS strips")).where("strips > 1")
     return (

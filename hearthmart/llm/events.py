@@ -93,7 +93,8 @@ def sum_weights(
             .agg(*exprs(f"array({listed(f'sum(weights[{column}])' for column in range(width))}) AS rest"))
         )
         whole = F.expr("coalesce(zip_with(sums, rest, (common, rare) -> common + rare), sums)")
-        return materialize(scored.join(rest, "row_id", "left").withColumn("sums", whole).drop("row_id", "missed", "rest"))
+        completed = scored.join(rest, "row_id", "left").withColumn("sums", whole)
+        return materialize(completed.drop("row_id", "missed", "rest"))
 
 
 def _least_broadcast_uses(model: DataFrame, most_keys: int) -> tuple[int, bool]:
@@ -122,5 +123,6 @@ def _sum_block(events: Events, keys_of: Callable, table: SortedHashArray, is_who
         absent, counts = np.stack(keys, axis=1)[is_absent], is_absent.sum(axis=1)
         places = np.flatnonzero(counts.astype(bool).take(codes))
         starts, lengths = bounds_of(counts)[codes[places]], counts[codes[places]]
-        missed = list_column(absent[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(places, events.bounds)])
+        bounds = bounds_of(lengths)[np.searchsorted(places, events.bounds)]
+        missed = list_column(absent[ranges(starts, lengths)], bounds)
     return {**events.columns, "sums": sums.tolist(), "missed": missed}

@@ -113,7 +113,7 @@ class Network:
         return states.reshape(-1, size + 1), state, workings
 
     def _predict(self, layers: Layers, states: np.ndarray, targets: np.ndarray, gradient: Layers | None = None):
-        """Log probabilities of ``targets``. Given a ``gradient``, fills its output layers and returns the states' too."""
+        """Log probabilities of ``targets``. Given a ``gradient``, fills its output layers and returns the states'."""
         classes, members = np.divmod(targets, self.architecture.class_size)
         order = np.argsort(classes.astype(np.uint16), kind="stable")
         back = np.empty_like(order)
@@ -135,7 +135,9 @@ class Network:
             errors[run] += of_member[:, run].T @ layers.members[number]
         return scores[back], errors.take(back, axis=0)
 
-    def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def gradient(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    ) -> tuple[float, np.ndarray, np.ndarray]:
         """A window's loss, its gradient propagated back to the window's start only, and the state at its end."""
         size, flat = self.architecture.hidden, np.zeros_like(self.weights)
         layers, gradient = self.architecture.layers(self.weights), self.architecture.layers(flat)
@@ -163,11 +165,13 @@ class Network:
         return -float(scores.sum()), flat, last
 
     def trained(self, stream: np.ndarray, window: int, learning_rate: float) -> Network:
-        """A copy after one pass of Adam over ``stream``, in parallel lanes whose state carries from window to window."""
+        """A copy after one pass of Adam over ``stream``, in lanes whose state carries from window to window."""
         model = Network(self.architecture, self.end, self.weights.copy())
         lanes = max(1, min(_SYMBOLS_PER_WINDOW, len(stream) // _LEAST_UPDATES) // window)
         steps = -(-len(stream) // lanes)
-        inputs, targets = (np.resize(part, (lanes, steps)).T.astype(np.intp, "C") for part in (np.roll(stream, 1), stream))
+        inputs, targets = (
+            np.resize(part, (lanes, steps)).T.astype(np.intp, "C") for part in (np.roll(stream, 1), stream)
+        )
         state = np.zeros((self.architecture.hidden, lanes), self.weights.dtype)
         mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
         for update, start in enumerate(range(0, steps, window), start=1):

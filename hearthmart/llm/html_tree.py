@@ -20,16 +20,19 @@ ROW_GROUPS = frozenset("thead tbody tfoot".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
 _BLOCKS = (HEADINGS | LISTS | _TABLE_PARTS).union(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
-    header hgroup hr legend li listing main nav optgroup option p plaintext pre search section summary table xmp""".split()
+    header hgroup hr legend li listing main nav optgroup option p plaintext pre search section summary table
+    xmp""".split()
 )
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _UNRENDERED = frozenset(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
+    video""".split()
 )
 _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
 _SCOPES = CELLS | frozenset("button caption object table template".split())
 _ALWAYS_OPEN = frozenset("html head body".split())
+_VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
 
 # For a start tag, the open elements that it ends, and those that shield them from it.
 _IMPLIED_ENDS = {
@@ -95,7 +98,7 @@ def _style(source: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text
+    return unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text
 
 
 class _Builder:
@@ -152,7 +155,7 @@ class _Builder:
             box = box.children[-1] if depth <= MAX_DEPTH else box
         if tag in _VOID or source.endswith("/") and (tag in ("svg", "math") or self._innermost(("svg", "math"))):
             return
-        is_visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.is_visible)
+        is_visible = _VISIBILITIES.get(style.get("visibility"), parent.is_visible)
         is_verbatim = parent.is_verbatim or tag in _PREFORMATTED or style.get("white-space") in ("pre", "pre-wrap")
         is_folded, place = tag == "details" and "open" not in attributes, len(self._stack)
         last_block = place if is_block else parent.last_block
@@ -187,7 +190,7 @@ class _Builder:
 
 def build_tree(html: str) -> Box:
     """The visible content of ``html``, in time that is linear in its length."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _Builder(), 0
     while found := _MARKUP.search(html, position):
         if found.start() > position:

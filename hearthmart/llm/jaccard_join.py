@@ -64,7 +64,8 @@ def _prepared(docs: DataFrame, width: int, threshold: float, sets_per_cell: int)
 def _cells(sets: DataFrame, sets_per_cell: int) -> DataFrame:
     """Each set's ``cell``, and the cell's ``anchor``: the set with its hash that has the least of its own."""
     hashes = f"slice(sort_array(transform(tokens, token -> token & {(1 << HASH_BITS) - 1})), 1, {_ANCHOR_HASHES})"
-    least = sets.selectExpr("set_id", "doc_id", "size / size(tokens) AS oddity", f"posexplode({hashes}) AS (rank, home)")
+    oddity = "size / size(tokens) AS oddity"
+    least = sets.selectExpr("set_id", "doc_id", oddity, f"posexplode({hashes}) AS (rank, home)")
     homes = least.groupBy("home").agg(
         *exprs(f"ceil(count_if(rank = 0) / {sets_per_cell}) AS parts", "min_by(set_id, (oddity, doc_id)) AS anchor")
     )
@@ -73,13 +74,14 @@ def _cells(sets: DataFrame, sets_per_cell: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``token``s that can be the first a set shares with a partner, and the greatest size, ``reach``, that one can have."""
+    """Each ``token`` that can be the first a set shares with a partner, whose size is then at most ``reach``."""
     over, under = threshold.numerator, threshold.denominator
     spare = f"int(size(tokens) - (size * {over} + {under - 1}) DIV {under})"
     prefixes = sets.selectExpr(
-        "set_id", "size", "bigint(size(tokens)) AS shared", f"posexplode(slice(tokens, 1, {spare} + 1)) AS (place, token)"
+        "*", "bigint(size(tokens)) AS shared", f"posexplode(slice(tokens, 1, {spare} + 1)) AS (place, token)"
     )
-    return prefixes.selectExpr("set_id", "size", "token", f"(shared - place) * {over + under} DIV {over} - size AS reach")
+    reach = f"(shared - place) * {over + under} DIV {over} - size AS reach"
+    return prefixes.selectExpr("set_id", "size", "token", reach)
 
 
 def _visits(prefixes: DataFrame) -> DataFrame:
@@ -134,14 +136,15 @@ def _traverse(cell: pa.RecordBatch, threshold: Fraction, among_members: bool) ->
 
 
 def _connect(gathered: DataFrame, threshold: Fraction, among_members: bool) -> DataFrame:
-    """For each ``cell``, at most one link per ``label``: to the ``root`` of its group there, a visitor if it has one."""
+    """For each ``cell``, at most one link per ``label``: to the ``root`` of its group there, a visitor if any."""
 
     def connect(cell: pa.RecordBatch) -> list[tuple]:
         cell = cell.sort_by([("is_member", "ascending"), ("label", "ascending")])
         labels = cell["label"].dictionary_encode()
         links = labels.indices.to_numpy()[_traverse(cell, threshold, among_members)]
         names, key = labels.dictionary.to_pylist(), cell["cell"][0].as_py()
-        return [(key, names[at], names[root]) for at, root in enumerate(first_connected(len(names), *links)) if at != root]
+        roots = first_connected(len(names), *links)
+        return [(key, names[at], names[root]) for at, root in enumerate(roots) if at != root]
 
     return map_groups(gathered, "cell", connect, "cell long, label long, root long")
 
@@ -159,7 +162,8 @@ def near_duplicate_groups(
     """
     with _prepared(docs, width, threshold, sets_per_cell) as join:
         members = join.cells.withColumn("label", F.col("doc_id"))
-        anchors = members.selectExpr("anchor AS set_id", "cell").distinct().join(members.select("set_id", "label"), "set_id")
+        anchors = members.selectExpr("anchor AS set_id", "cell").distinct()
+        anchors = anchors.join(members.select("set_id", "label"), "set_id")
         at_home = join.store(_connect(_gather(join, members, anchors), join.threshold, among_members=True))
 
         members = members.join(at_home, ["cell", "label"], "left")
@@ -175,8 +179,10 @@ def near_duplicate_groups(
         return with_components(join.profiles.selectExpr("doc_id", "size AS n_shingles"), "doc_id", links)
 
 
-def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8, sets_per_cell: int = SETS_PER_CELL) -> DataFrame:
-    """For each row: ``doc_id`` and ``n_links``, the other rows that it links with directly in ``near_duplicate_groups``.
+def count_links(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, sets_per_cell: int = SETS_PER_CELL
+) -> DataFrame:
+    """For each row: ``doc_id`` and ``n_links``, the other rows that it links with in ``near_duplicate_groups``.
 
     Counting can't skip sets that are already connected. Its work, though spread over bounded cells,
     grows with the square of the largest group of different near copies.
@@ -212,4 +218,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     if repeated.isEmpty():
         return unique
     rows = docs.join(broadcast_if_few(repeated), docs["doc_id"] == ids["doc_id"], "left_semi")
-    return unique.union(rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("doc")).select("doc.*"))
+    chosen = rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("doc"))
+    return unique.union(chosen.select("doc.*"))

@@ -63,7 +63,9 @@ class Vocabulary:
         symbols, is_common = self._symbols.look_up(_word_keys(words, languages))
         return words.with_ends(np.where(is_common, symbols, words.shapes))
 
-    def ngrams(self, words: Words, languages: np.ndarray, halves: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    def ngrams(
+        self, words: Words, languages: np.ndarray, halves: np.ndarray, order: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each symbol with those before it, and their bounds. ``END`` also stands for what precedes a text.
 
         In these keys each half of a language is numbered as a language of its own.
@@ -108,7 +110,7 @@ def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005)
 
 
 def _find_vocabulary(docs: DataFrame, min_word_share: float) -> Vocabulary:
-    """Asking both halves keeps out the words of one much-copied text. At most ``1 / min_word_share`` per language remain."""
+    """At most ``1 / min_word_share`` words per language. Asking both halves keeps out a much-copied text's own."""
 
     def events_of(block: pa.RecordBatch) -> np.ndarray:
         texts = texts_of(block)
@@ -117,9 +119,11 @@ def _find_vocabulary(docs: DataFrame, min_word_share: float) -> Vocabulary:
 
     languages = languages_of(docs, MAX_LANGUAGES // 2)
     unlearned = Vocabulary(languages, np.empty(0, np.int64))
-    counts = count_events(docs, events_of).selectExpr("*", f"2 * shiftright(key, {LANGUAGE_SHIFT + 1}) + (key & 1) AS half")
+    half = F.expr(f"2 * shiftright(key, {LANGUAGE_SHIFT + 1}) + (key & 1)")
+    counts = count_events(docs, events_of).withColumn("half", half)
     totals = counts.groupBy("half").sum("uses").toDF("of_half", "total")
-    common = counts.join(F.broadcast(totals), F.expr("half <=> of_half")).where(f"uses >= greatest(total * {min_word_share}D, 2)")
+    is_common = F.expr(f"half <=> of_half AND uses >= greatest(total * {min_word_share}D, 2)")
+    common = counts.join(F.broadcast(totals), is_common)
     in_both = common.groupBy(F.expr("shiftright(key, 1) AS word")).count().where("count = 2")
     return Vocabulary(languages, in_both.toArrow()["word"].to_numpy())
 

@@ -40,7 +40,7 @@ _SCORING_BLOCK_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """``window`` is how many tokens an error is propagated back; each wave has ``growth`` times the shards of the last."""
+    """An error is propagated back over ``window`` tokens. Each wave has ``growth`` times the shards of the last."""
 
     architecture: Architecture = Architecture()
     window: int = 16
@@ -116,7 +116,8 @@ def _train(docs: DataFrame, symbols: Symbols, shards: int, training: Training) -
 
     network = Network.untrained(training.architecture, symbols.end, symbols.mass, training.seed)
     drawn = docs.selectExpr(f"xxhash64(doc_id, text, {training.seed}) AS draw", "text")
-    dealt = map_batches(drawn, encode, "draw long, symbols binary").selectExpr(f"int(pmod(draw, {shards})) AS shard", "*")
+    encoded = map_batches(drawn, encode, "draw long, symbols binary")
+    dealt = encoded.selectExpr(f"int(pmod(draw, {shards})) AS shard", "*")
     with staged(dealt.sortWithinPartitions("shard")) as stored:
         first, size = 0, 1
         while first < shards:

@@ -79,7 +79,10 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     while True:
         is_full = f"{limit} <= weight * {level}D"
         total, full, full_size, open_weight = sources.selectExpr(
-            "sum(source_size)", f"count_if({is_full})", f"sum(if({is_full}, source_size, 0))", f"sum(if({is_full}, 0, weight))"
+            "sum(source_size)",
+            f"count_if({is_full})",
+            f"sum(if({is_full}, source_size, 0))",
+            f"sum(if({is_full}, 0, weight))",
         ).first()
         if full <= were_full or not open_weight:
             break
@@ -101,7 +104,7 @@ def _rates(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def source_rates(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each ``source``: ``source_size`` in words, ``weight``, ``target``, ``rate`` and the ``seed`` of its coin flips.
+    """For each ``source``: ``source_size`` in words, ``weight``, ``target``, ``rate`` and the ``seed`` of its flips.
 
     Null is a source like any other, a null text has no words, and a source without words has rate 0.
     """

@@ -66,7 +66,7 @@ class NgramKeys:
         return grams.groupBy("key").agg(*exprs("sum(uses) AS uses"))
 
     def with_parts(self, grams: DataFrame) -> DataFrame:
-        """Add each key's ``language``, ``length``, ``oldest`` symbol, ``context``, and the ``shorter`` key without it."""
+        """Add each key's ``language``, ``length``, ``context``, ``oldest`` symbol, and ``shorter`` key without that."""
         shift = f"{self.bits} * (length - 1)"
         rest, tag = f"(shiftleft(1L, {shift}) - 1)", f"(key & {-1 << LANGUAGE_SHIFT}L)"
         return grams.selectExpr(

@@ -24,7 +24,8 @@ from hearthmart.llm.token_ids import ID_TYPE, encoder_for
 from hearthmart.sources.storage import materialize
 
 _WIDTH = ID_TYPE.itemsize
-_SEQUENCE = "token_ids binary, pieces array<struct<doc_id: long, doc_tokens: long, start: long, length: long, offset: long>>"
+_PIECE = "doc_id: long, doc_tokens: long, start: long, length: long, offset: long"
+_SEQUENCE = f"token_ids binary, pieces array<struct<{_PIECE}>>"
 
 # Large blocks have proportionally fewer distinct words to tokenize.
 _BLOCK_BYTES = 40 << 20

@@ -209,7 +209,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def rebuild(spans: Column, reaches: Column, wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             mark = F.format_string("[%s]", F.upper(span["kind"]))

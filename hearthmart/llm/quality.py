@@ -89,7 +89,8 @@ def measure(docs: DataFrame, model: KneserNeyModel, broadcast_numbers: int = BRO
     def describe(block: pa.RecordBatch) -> Events:
         texts = texts_of(block)
         words = Words(texts)
-        grams, bounds = vocabulary.value.ngrams(words, vocabulary.value.languages(block), 1 - halves_of(texts), keys.length)
+        languages, other_halves = vocabulary.value.languages(block), 1 - halves_of(texts)
+        grams, bounds = vocabulary.value.ngrams(words, languages, other_halves, keys.length)
         return Events(grams, bounds, {"doc_id": block["doc_id"], "lang": block["lang"], **_counts(texts, words)})
 
     vocabulary, keys = model.vocabulary, model.keys
@@ -116,8 +117,10 @@ def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     return histogram.groupBy("lang").agg(*limits).where(f"texts >= {rules.min_texts}").drop("texts")
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None) -> DataFrame:
-    """For each row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, a ``reason`` if not, and its perplexity and band.
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None
+) -> DataFrame:
+    """For each row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` or else a ``reason``, perplexity and band.
 
     ``base_failed`` means too few words or too many repeated ones; such documents don't shape the bands.
     Without a ``model``, one is counted on ``docs``. A null text is empty, a null ``lang`` is a language of

@@ -42,7 +42,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of spans of the four base kinds, a digest of those, and all spans as ``kind:start:end``."""
+    """Each document's count of spans of the four base kinds, their digest, and all spans as ``kind:start:end``."""
 
     def of_kind(recognizer: pii.Recognizer) -> Column:
         return F.filter("spans", lambda span: span["kind"] == recognizer.kind)
@@ -89,7 +89,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under unigram counts and under the recurrent model. A tenth are ``held_out``."""
+    """Each document's log10 probability under unigram counts and the recurrent model. A tenth are ``held_out``."""
     docs, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(0, 10)
     scored = score_documents(docs, train_language_model(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -78,7 +78,7 @@ def _by_shard(keys: np.ndarray, values: np.ndarray, shards: int) -> Columns:
     return {"shard": shard[order[bounds[:-1]]].astype(np.int32), **lists}
 
 
-def _map_shards(dealt: DataFrame, shards: int, work: Callable[[np.ndarray, np.ndarray], Columns], schema: str) -> DataFrame:
+def _map_shards(dealt: DataFrame, shards: int, work: Callable[..., Columns], schema: str) -> DataFrame:
     """Apply ``work`` to all the keys and values of each shard."""
 
     def run(batches: Batches) -> Iterator[Columns]:
@@ -141,6 +141,7 @@ def ordered_sets(docs: DataFrame, distinct: DataFrame, width: int, threshold: Fr
         uses = sets.selectExpr("set_id", "explode(shingles) AS shingle")
         levels = uses.groupBy("shingle").agg(*exprs("length(bin(count(*))) AS level")).where("level > 1")
         token = f"shiftleft(bigint(level), {HASH_BITS}) | (shingle & {(1 << HASH_BITS) - 1})"
-        tokens = skew_join(uses, levels, ["shingle"]).groupBy("set_id").agg(F.collect_list(F.expr(token)).alias("tokens"))
+        shared = skew_join(uses, levels, ["shingle"])
+        tokens = shared.groupBy("set_id").agg(*exprs(f"collect_list({token}) AS tokens"))
         ordered = sets.drop("shingles").join(tokens, "set_id").withColumn("tokens", F.sort_array("tokens"))
         return keep(ordered.where(shares_enough("size(tokens)")))

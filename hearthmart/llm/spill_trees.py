@@ -40,7 +40,7 @@ class Forest:
             raise ValueError("A forest needs leaves and trees, a spill from 0 to 1, and a recall between 0 and 1")
 
     def plan(self, count: int, spread: float, threshold: float) -> tuple[int, int]:
-        """Depth and number of trees for ``count`` unit vectors whose root mean square distance from their centre is ``spread``."""
+        """Depth and number of trees for ``count`` unit vectors with this root mean square ``spread``."""
         shrinkage = _NORMAL.cdf(self.spill)
         depth = max(0, math.ceil(math.log(self.leaf_size / count, shrinkage)))
         together = 1 - _chance_of_parting(round(min((1 - threshold) / max(spread**2, 1e-9), 1), 3), self.spill)
@@ -52,7 +52,7 @@ class Forest:
         return depth, 1
 
     def leaves(self, centred: np.ndarray, spreads: np.ndarray, roots: np.ndarray, plans: np.ndarray):
-        """The leaves of each vector in all its trees, as a ragged array. ``plans`` has its depth and number of trees."""
+        """The leaves of each vector in all its trees, as a ragged array. ``plans`` has each vector's ``plan``."""
         directions, (depths, trees), found = _directions(self.seed, centred.shape[1]), plans.T, []
         for tree in range(trees.max()):
             rows = np.flatnonzero(trees > tree)
@@ -76,7 +76,7 @@ def _directions(seed: int, dimensions: int) -> np.ndarray:
 
 @lru_cache(maxsize=4096)
 def _chance_of_parting(decorrelation: float, spill: float) -> float:
-    """How often two standard normal projections with correlation ``1 - decorrelation`` fall clear of a split on opposite sides."""
+    """How often a split parts two standard normal projections whose correlation is ``1 - decorrelation``."""
     if not decorrelation:
         return 0.0
     half_gap, middle = NormalDist(0, math.sqrt(decorrelation / 2)), NormalDist(0, math.sqrt(1 - decorrelation / 2))

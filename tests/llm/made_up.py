@@ -19,7 +19,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = """size target rate seed copies doc key uses sums row_id spans score kept part content turns digest check
     cell tokens component_id n_links point space leaves is_copy is_repeated sequence_id pieces a.b""".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "É é\xa0É \x1c\x85", "a\x00 a a\x00\x00", "😀 食事 ﻿😀", "y" * 50_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "É é\xa0É \x1c\x85", "a\x00 a a\x00\x00", "😀 食事 \ufeff😀", "y" * 50_000]
 
 
 def words_of(text: str | None, lower: bool = False) -> list[str]:

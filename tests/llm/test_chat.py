@@ -21,7 +21,8 @@ def read_back(formatted) -> dict:
     """The turns and the masked text of each conversation."""
     parts = formatted.orderBy(F.asc_nulls_last("part"))
     text, read = F.col("formatted"), {}
-    for conv_id, turns, masked in parts.select("conv_id", parse(text), text_under_mask(text, F.col("loss_spans"))).collect():
+    parsed = parts.select("conv_id", parse(text), text_under_mask(text, F.col("loss_spans")))
+    for conv_id, turns, masked in parsed.collect():
         earlier, said = read.get(conv_id, ([], ""))
         read[conv_id] = (earlier + [*map(tuple, turns)], said + masked)
     return read

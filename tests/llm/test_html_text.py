@@ -51,7 +51,7 @@ def test_no_order_of_tags_loses_or_doubles_visible_text(tags):
     assert sorted(map(int, re.findall("w([0-9]+);", text))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<i></p>", "&#" + "9" * 5000 + ";"], ids=len)
+@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<i></p>", f"&#{'9' * 5000};"], ids=len)
 def test_endless_nesting_keeps_all_text(opening):
     assert visible_text(f"{opening}x" * 5000).count("x") == 5000
 

@@ -40,7 +40,8 @@ def drifting_texts(seed: int) -> dict[int, str]:
 def test_the_tree_finds_exactly_the_similar_sets(sets, tenths):
     (probe, own), *stored = sets
     tree = PrefixTree([np.array(sorted(tokens)) for tokens, _ in stored], [len(tokens) + n for tokens, n in stored])
-    expected = [at for at, (tokens, n) in enumerate(stored) if 10 * len(tokens & probe) >= tenths * (len(tokens | probe) + own + n)]
+    ratios = [Fraction(len(tokens & probe), len(tokens | probe) + own + n) for tokens, n in stored]
+    expected = [at for at, ratio in enumerate(ratios) if 10 * ratio >= tenths]
     assert sorted(tree.similar(np.array(sorted(probe)), len(probe) + own, Fraction(tenths, 10))) == expected
 
 

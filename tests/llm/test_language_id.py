@@ -83,6 +83,7 @@ def test_without_training_nothing_is_determined(spark, trees):
 
 
 def test_held_out_sample_documents_are_recognised(spark, medium_dir):
-    labelled = queries.document_languages(spark, medium_dir).join(queries.read_table(spark, medium_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, medium_dir, "documents")
+    labelled = queries.document_languages(spark, medium_dir).join(docs, "doc_id")
     count, accuracy = labelled.where("held_out").selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert count > 200 and accuracy > 0.98

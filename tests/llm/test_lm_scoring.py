@@ -11,7 +11,6 @@ from hearthmart.llm import queries
 from hearthmart.llm.arrays import bounds_of
 from hearthmart.llm.gru import Architecture, Network
 from hearthmart.llm.lm_scoring import Training, score_documents, train_language_model
-from tests.compare import rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, words_of
 
 TINY, END = Architecture(embedding=3, hidden=4, classes=3, class_size=2), 4
@@ -28,7 +27,8 @@ def log_likelihood(network: Network, text: np.ndarray) -> float:
     """The defining equations, one symbol at a time."""
     layers, state, total = TINY.layers(network.weights), np.zeros(TINY.hidden), 0.0
     for before, symbol in zip([END, *text], text):
-        drive, recalled = np.split(layers.inward @ [*layers.embedding[before], 1], 3), np.split(layers.recurrent @ state, 3)
+        drive = np.split(layers.inward @ [*layers.embedding[before], 1], 3)
+        recalled = np.split(layers.recurrent @ state, 3)
         reset, update = (1 / (1 + np.exp(-drive[gate] - recalled[gate])) for gate in (0, 1))
         state = update * state + (1 - update) * np.tanh(drive[2] + reset * recalled[2])
         for weights, chosen in ((layers.classes, symbol // 2), (layers.members[symbol // 2], symbol % 2)):
@@ -60,7 +60,8 @@ def test_training_learns_to_recall_an_earlier_symbol():
     network = Network.untrained(TINY._replace(hidden=12), END, np.ones(6), seed=0)
     for _ in range(3):
         network = network.trained(stream, window=16, learning_rate=0.03)
-    recalled, forgotten = np.exp(network.log_likelihoods(np.array([1, 2, 2, 3, 1, END, 1, 2, 2, 3, 0, END]), bounds_of([6, 6])))
+    texts = np.array([1, 2, 2, 3, 1, END, 1, 2, 2, 3, 0, END])
+    recalled, forgotten = np.exp(network.log_likelihoods(texts, bounds_of([6, 6])))
     assert recalled > 0.4 and forgotten < 0.05
 
 
@@ -104,7 +105,8 @@ def test_empty_tables(spark, model):
     nothing = documents(spark, [])
     assert score_documents(nothing, model).isEmpty()
     scored = score_documents(documents(spark, [(1, "a b")]), train_language_model(nothing))
-    assert rows(scored, "n_tokens", "n_known", "train_tokens", "round(base_score, 9)", "score < 0") == [(3, 0, 0, 0, True)]
+    (row,) = scored.collect()
+    assert row[1:5] == (3, 0, 0, pytest.approx(0)) and row.score < 0
 
 
 def test_held_out_sample_documents_are_likelier_than_under_the_baseline(spark, medium_dir):

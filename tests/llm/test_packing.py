@@ -36,7 +36,7 @@ def tokenizer():
 @pytest.mark.parametrize(("name", "goes_by_words"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_are_those_of_whole_texts(name, goes_by_words):
     definition, draw = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"), random.Random(1)
-    parts = [*" \n\t\xa0\x1c\x85 ́̈́İΣςßﬁ😀食가Åe7'!\0", "'s", "Word", "<|endoftext|>", "  "]
+    parts = [*" \n\t\xa0\x1c\x85\u2003\u0301\u0344İΣςßﬁ😀食가Åe7'!\0", "'s", "Word", "<|endoftext|>", "  "]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=40)) for _ in range(500))]
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     assert encoder.goes_by_words == goes_by_words

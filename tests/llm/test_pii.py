@@ -85,7 +85,7 @@ def test_long_runs_and_very_many_matches(spark):
 
 def test_redaction_changes_nothing_but_the_spans(spark):
     changed = {
-        "﻿😀 a@b.cd﻿ é 10.0.0.1": "﻿😀 [EMAIL]﻿ é [IP]",
+        "\ufeff😀 a@b.cd\ufeff é 10.0.0.1": "\ufeff😀 [EMAIL]\ufeff é [IP]",
         "a@1.2.3.4 and +1 222.33.44.55@x.yz!": "[EMAIL] and [PHONE]!",
     }
     texts = [*changed, *changed, *ODD_TEXTS, "Licensed in 2024, version 2.0."]

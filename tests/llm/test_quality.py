@@ -32,7 +32,8 @@ class KneserNey:
         for length in range(3):
             n = Counter(count for gram, count in counts.items() if len(gram) == length + 1)
             found = [n[1] and n[k] and k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
-            self.discounts[length] = [0, *(found if all(0 < d < k for k, d in enumerate(found, 1)) else FALLBACK_DISCOUNTS)]
+            are_sound = all(0 < discount < k for k, discount in enumerate(found, 1))
+            self.discounts[length] = [0, *(found if are_sound else FALLBACK_DISCOUNTS)]
 
     @staticmethod
     def trigrams(text: list[int]):
@@ -111,5 +112,6 @@ def test_an_empty_table_has_no_verdicts(spark):
 
 def test_verdicts_agree_with_the_sample_labels_which_are_never_learned_from(spark, medium_dir):
     judged = queries.document_quality(spark, medium_dir).join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
