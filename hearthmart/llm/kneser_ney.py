@@ -6,14 +6,12 @@ Common words are symbols of their own and every other word is represented by its
 judges how a text is written rather than what it is about.
 
 An odd text looks ordinary to a model that has counted it. The corpus is therefore split into two halves
-by a hash of the text, which keeps copies together, and each text is scored by the other half's counts.
+that keep copies together, and each text is scored by the other half's counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.sql import exprs, listed, rows_of, union_all
-from hearthmart.llm.arrays import SortedHashArray, ranges
+from hearthmart.llm.arrays import SortedHashArray, bounds_of, ranges
 from hearthmart.llm.events import count_events
 from hearthmart.llm.ngrams import LANGUAGE_SHIFT, MAX_LANGUAGES, NgramKeys, additive_weights, languages_of
 from hearthmart.llm.tasks import Store, scratch_tables, texts_of
 from hearthmart.llm.words import END, SHAPES, Words
 from hearthmart.sources.storage import materialize
 
+_SHINGLE_WORDS = 3
 _SYMBOL_BITS = 12
 ALPHABET = 1 << _SYMBOL_BITS
 
@@ -36,9 +35,11 @@ ALPHABET = 1 << _SYMBOL_BITS
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def halves_of(texts: Sequence[bytes]) -> np.ndarray:
-    """The half of the corpus, 0 or 1, in which each text is counted."""
-    return np.array([crc32(text) & 1 for text in texts], np.int64)
+def halves_of(words: Words) -> np.ndarray:
+    """The half, 0 or 1, in which each text is counted. Its least shingle hash decides, which near copies share."""
+    counts = np.maximum(words.counts - _SHINGLE_WORDS + 1, 1)
+    least = np.minimum.reduceat(words.windows(_SHINGLE_WORDS, counts), bounds_of(counts)[:-1])
+    return least.view(np.int64) & 1
 
 
 def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
@@ -99,8 +100,8 @@ def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005)
     vocabulary = docs.sparkSession.sparkContext.broadcast(_find_vocabulary(docs, min_word_share))
 
     def events_of(block: pa.RecordBatch) -> np.ndarray:
-        texts = texts_of(block)
-        return vocabulary.value.ngrams(Words(texts), vocabulary.value.languages(block), halves_of(texts), order)[0]
+        words = Words(texts_of(block))
+        return vocabulary.value.ngrams(words, vocabulary.value.languages(block), halves_of(words), order)[0]
 
     with scratch_tables() as store:
         counts = store(_adjusted_counts(keys.all_lengths(count_events(docs, events_of)), keys))
@@ -113,9 +114,8 @@ def _find_vocabulary(docs: DataFrame, min_word_share: float) -> Vocabulary:
     """At most ``1 / min_word_share`` words per language. Asking both halves keeps out a much-copied text's own."""
 
     def events_of(block: pa.RecordBatch) -> np.ndarray:
-        texts = texts_of(block)
-        words = Words(texts)
-        return _word_keys(words, unlearned.languages(block)) << 1 | np.repeat(halves_of(texts), words.counts)
+        words = Words(texts_of(block))
+        return _word_keys(words, unlearned.languages(block)) << 1 | np.repeat(halves_of(words), words.counts)
 
     languages = languages_of(docs, MAX_LANGUAGES // 2)
     unlearned = Vocabulary(languages, np.empty(0, np.int64))

@@ -89,7 +89,7 @@ def measure(docs: DataFrame, model: KneserNeyModel, broadcast_numbers: int = BRO
     def describe(block: pa.RecordBatch) -> Events:
         texts = texts_of(block)
         words = Words(texts)
-        languages, other_halves = vocabulary.value.languages(block), 1 - halves_of(texts)
+        languages, other_halves = vocabulary.value.languages(block), 1 - halves_of(words)
         grams, bounds = vocabulary.value.ngrams(words, languages, other_halves, keys.length)
         return Events(grams, bounds, {"doc_id": block["doc_id"], "lang": block["lang"], **_counts(texts, words)})
 

@@ -65,9 +65,9 @@ def test_perplexities_are_those_of_the_textbook_recursion(spark):
     model = count_model(documents(spark, training), min_word_share=0.001)
     expected = []
     for number, lang in enumerate(languages):
-        encoded = [text.encode() for text in texts[lang]]
-        symbols, bounds = model.vocabulary.value.symbols(Words(encoded), np.full(len(encoded), number))
-        spelt = list(zip((symbols[start:stop].tolist() for start, stop in pairwise(bounds)), halves_of(encoded)))
+        words = Words([text.encode() for text in texts[lang]])
+        symbols, bounds = model.vocabulary.value.symbols(words, np.full(len(texts[lang]), number))
+        spelt = list(zip((symbols[start:stop].tolist() for start, stop in pairwise(bounds)), halves_of(words)))
         by_hand = [KneserNey([text for text, half in spelt[10:-1] if half == counted]) for counted in (0, 1)]
         assert any(half.discounts[2][1:] != [*FALLBACK_DISCOUNTS] for half in by_hand)
         assert sum(by_hand[0].probability((*spelt[0][0][:2], last)) for last in range(ALPHABET)) == pytest.approx(1)
@@ -92,15 +92,15 @@ def test_both_bands_reject_and_clean_copies_stay(spark):
     clean = [prose(draw, draw.randint(4, 40)) for _ in range(300)]
     words = prose(draw, 30).split()
     junk = {
-        **{" | ".join(f"Item{n}" for n in range(items)): "low_perplexity" for items in range(200, 208)},
+        **{" | ".join(f"Item{menu}{n}" for n in range(200)): "low_perplexity" for menu in range(8)},
         " ".join(draw.sample(words, len(words))): "high_perplexity",
         "The same short line goes round and round again.\n" * 9: "repetitive",
         "Too short.": "too_short",
         None: "too_short",
     }
-    clean += clean[:1] * 150
+    clean += clean[:1] * 75 + [f"{max(clean, key=len)} {n}" for n in range(75)]
     docs = documents(spark, [(None, text, "aa") for text in clean] + [(n, text, "aa") for n, text in enumerate(junk)])
-    assert rows(judge_quality(docs).where("NOT kept"), "doc_id", "reason") == list(enumerate(junk.values()))
+    assert_same_rows(rows(judge_quality(docs).where("NOT kept"), "doc_id", "reason"), enumerate(junk.values()))
     remaining = drop_low_quality(docs)
     assert remaining.columns == docs.columns
     assert_same_rows(rows(remaining, "text"), [(text,) for text in clean])
