@@ -19,7 +19,7 @@ from hearthmart.sources.storage import scratch_folder, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short (null and empty ones too), repetitive, or outside their language's perplexity band."""
+    """Drop documents that are short (null and empty ones too), repetitive, or outside their perplexity band."""
     return drop_low_quality(docs)
 
 
