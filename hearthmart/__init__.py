@@ -1,3 +1,3 @@
 """A Spark warehouse for senior-living operators: monthly CSV exports in, star schema and reports out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -140,7 +140,7 @@ class Bronze:
         return self._live_rows(feed.name, layout, list(layout.loads))
 
     def fields(self) -> DataFrame:
-        """All raw tables in long form: one row per record and non-null field, under the name that its header gave it."""
+        """All raw tables in long form: one row per record and non-null field, named as in its file's header."""
 
         def long_form(feed: Feed) -> DataFrame:
             names = list(layouts[feed.name].columns)
@@ -177,7 +177,8 @@ class Bronze:
         rows = reader.parquet(*(self._load_path(feed, load) for load in loads))
         if layout.has_revisions:
             revised = self.manifest().where(f"was_revised AND feed = '{feed}'")
-            rows = rows.join(revised, (rows.source_file == revised.file_name) & (rows.load != revised.load), "left_anti")
+            is_replaced = (rows.source_file == revised.file_name) & (rows.load != revised.load)
+            rows = rows.join(revised, is_replaced, "left_anti")
         return rows.drop("load")
 
     def _beside_manifest(self, files: DataFrame) -> DataFrame:
@@ -249,7 +250,8 @@ class Bronze:
         for feed, loads in earlier_loads.items():
             is_merged |= (F.col("feed") == feed) & ~F.col("load").isin(load, *loads)
         entries = self.manifest().join(sound, "file_name", "left_anti").unionByName(entries)
-        return entries.withColumn("load", F.when(is_merged, f"{load}-merged").otherwise(F.col("load"))).hint("rebalance")
+        moved = F.when(is_merged, f"{load}-merged").otherwise(F.col("load"))
+        return entries.withColumn("load", moved).hint("rebalance")
 
     def _file_log(self, files: DataFrame, number: int, seen_whole: Sequence[str]) -> DataFrame:
         present = files.selectExpr(
@@ -303,7 +305,8 @@ def _tally(files: DataFrame) -> dict[str, Row]:
 
 
 def _header_names(files: DataFrame) -> dict[str, list[str]]:
-    return dict(files.selectExpr("feed", "explode(header) AS name").groupBy("feed").agg(F.collect_set("name")).collect())
+    names = files.selectExpr("feed", "explode(header) AS name")
+    return dict(names.groupBy("feed").agg(F.collect_set("name")).collect())
 
 
 def _log_entry(tallies: Mapping[str, Row]) -> dict:

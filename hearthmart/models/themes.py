@@ -72,7 +72,8 @@ def _local_words(tokens: DataFrame) -> DataFrame:
     observed = cells = materialize(uses.groupBy("word", "community_id", "rating").count())
     for name, margin in (("of_word", ["word", "rating"]), ("of_community", ["community_id", "rating"])):
         cells = skew_join(cells, observed.groupBy(*margin).agg(*exprs(f"double(sum(count)) AS {name}")), margin)
-    ratings = observed.groupBy("rating").agg(*exprs("sum(count) AS of_rating", "count(DISTINCT community_id) - 1 AS free"))
+    totals = exprs("sum(count) AS of_rating", "count(DISTINCT community_id) - 1 AS free")
+    ratings = observed.groupBy("rating").agg(*totals)
     words = skew_join(cells, ratings, ["rating"]).groupBy("word").agg(
         *exprs("sum(pow(count, 2) * of_rating / (of_word * of_community) - count) AS chi_square"),
         *exprs("sum(free * count / of_word) AS chance", "sum(count) AS uses", "max(count) AS most"),
@@ -122,7 +123,9 @@ def mentions(reviews: DataFrame, ignored_words: Sequence[str] = ()) -> DataFrame
     )
 
 
-def community_themes(reviews: DataFrame, ignored_words: Sequence[str] = (), min_reviews: int = MIN_REVIEWS) -> DataFrame:
+def community_themes(
+    reviews: DataFrame, ignored_words: Sequence[str] = (), min_reviews: int = MIN_REVIEWS
+) -> DataFrame:
     """Per community and theme: the reviews that raise it, its ``weight`` among all that is raised there, and its tone.
 
     Subjects that fewer than ``min_reviews`` of a community's reviews raise are reported together, in a row
@@ -143,7 +146,8 @@ def community_themes(reviews: DataFrame, ignored_words: Sequence[str] = (), min_
         .agg(*tallies)
     )
     totals = themes.groupBy("community_id").agg(*exprs("sum(review_count) AS all_raised"))
-    tones = themes.groupBy("theme").agg(*exprs("sum(avg_stars * review_count) / sum(review_count) AS company_avg_stars"))
+    tone = "sum(avg_stars * review_count) / sum(review_count) AS company_avg_stars"
+    tones = themes.groupBy("theme").agg(*exprs(tone))
     return skew_join(skew_join(themes, totals, ["community_id"]), tones, ["theme"]).selectExpr(
         "community_id",
         "theme",

@@ -58,7 +58,8 @@ def _bounded(ranges: DataFrame) -> DataFrame:
 def _with_ends(ranges: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
     ended = _bounded(ranges)
     for end in ("_start", "_stop"):
-        ended = ended.join(broadcast_if_small(totals.selectExpr(*key, f"_day AS {end}", f"_total AS _at{end}")), [*key, end])
+        at_end = totals.selectExpr(*key, f"_day AS {end}", f"_total AS _at{end}")
+        ended = ended.join(broadcast_if_small(at_end), [*key, end])
     return ended
 
 
@@ -106,5 +107,6 @@ def _running_totals(
     )
     running = spread(days, *key).selectExpr(*key, "_day", "_opens", "_is_asked", f"struct({totals}) AS _total")
     if by_month:
-        running = running.selectExpr("*", f"lead(if(_opens IS NULL, NULL, _total)) IGNORE NULLS {so_far} AS _at_closing")
+        closing = f"lead(if(_opens IS NULL, NULL, _total)) IGNORE NULLS {so_far} AS _at_closing"
+        running = running.selectExpr("*", closing)
     return materialize(running.where("_opens OR _is_asked"))

@@ -28,7 +28,7 @@ def mart_folder(folder: str, region: str) -> str:
 
 
 def publish_marts(star: Star, folder: str) -> DataFrame:
-    """Write all marts into a new ``folder``. Returns each ``region`` and table with its ``row_count`` and ``masked_keys``.
+    """Write all marts into a new ``folder``; return each region's tables with ``row_count`` and ``masked_keys``.
 
     Keys keep their numbers. One that points to a row of another region becomes null, and its own row stays.
     """
@@ -49,7 +49,10 @@ def publish_marts(star: Star, folder: str) -> DataFrame:
             else:
                 storage.empty_table(spark, table.ddl).write.parquet(target)
         sizes = [{"mart": mart, "row_count": counts.get(mart, 0)} for mart in range(1, len(regions) + 1)]
-        parts = [storage.small_table(spark, sizes, "mart bigint, row_count bigint"), rows.where("masked > 0").select("mart", "masked")]
+        parts = [
+            storage.small_table(spark, sizes, "mart bigint, row_count bigint"),
+            rows.where("masked > 0").select("mart", "masked"),
+        ]
         return union_all(parts).withColumn("table_name", F.lit(name))
 
     totals = exprs("sum(row_count) AS row_count", "coalesce(sum(masked), 0) AS masked_keys")

@@ -39,7 +39,8 @@ def _of_rules(star: Star) -> Iterator[DataFrame]:
     yield _listing(residents, f"'{OVERLAPS}'", "'dim_resident'", "resident_id")
     yield _listing(checks.impossible_occupancy(star), f"'{OCCUPANCY}'", "'dim_community'", "community_id", "month")
     yield _listing(checks.reversed_stays(star["dim_resident"]), f"'{STAY_DATES}'", "'dim_resident'", "resident_id")
-    yield _listing(checks.future_events(star, star.period), f"'{FUTURE_DATES}'", "table_name", "record_id", "event_date")
+    future = checks.future_events(star, star.period)
+    yield _listing(future, f"'{FUTURE_DATES}'", "table_name", "record_id", "event_date")
     table = lookup("check_name", {check: table for check, (table, *_) in checks.VALUE_RANGES.items()}, "")
     yield _listing(checks.values_out_of_range(star), "check_name", table, "record_id")
 

@@ -8,6 +8,7 @@ a bucket in which changes have piled up is folded into one copy, without touchin
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ class KeyedTable:
         latest = self._versions.latest()
         if latest is None or batch_id is None or latest.note["about"].get("batch_id") != batch_id:
             latest = self._change(latest, rows, {"batch_id": batch_id, **note})
-        folders = [each for folders in latest.note["buckets"] for each in folders if each.startswith(f"{latest.name}/rows")]
+        folders = [each for each in chain(*latest.note["buckets"]) if each.startswith(f"{latest.name}/rows")]
         return self._stored(latest, folders).drop("_version")
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -115,7 +116,8 @@ class KeyedTable:
                 rows = rows.withColumn("is_deleted", F.lit(False))
             rows = rows.withColumn("_version", F.lit(number))
             dealt = rows.withColumn("bucket", self._bucket(rows.schema, len(buckets))).hint("rebalance", "bucket")
-            dealt.sortWithinPartitions("bucket", *self.key).write.partitionBy("bucket").parquet(f"{version.path}/{name}")
+            in_order = dealt.sortWithinPartitions("bucket", *self.key)
+            in_order.write.partitionBy("bucket").parquet(f"{version.path}/{name}")
             for child in child_names(self.spark, f"{version.path}/{name}"):
                 if child.startswith("bucket="):
                     buckets[int(child.removeprefix("bucket="))].append(f"{version.name}/{name}/{child}")

@@ -29,7 +29,8 @@ def residents(*values: tuple) -> list[dict]:
 def test_overtime_is_decided_on_all_digits_and_priced_by_the_last_hours(spark, tables_of):
     under = [(f"a{n}", "2025-06-02", "6.666666666666", "under") for n in range(6)]
     over = [(f"b{n}", "2025-06-02", "13.333333333333334", "over") for n in range(3)]
-    split = [("c1", "2025-06-02", "38", "E"), ("c2", "2025-06-08", "5", "E", "{'RN': 20}", "C2"), ("c3", "2025-06-09", "8", "E")]
+    split = [("c1", "6/2/2025", "38", "E"), ("c2", "6/8/2025", "5", "E", "{'RN': 20}", "C2")]
+    split.append(("next week", "6/9/2025", "8", "E"))
     worked = shifts("employee_id hourly_rate community_id", *under, *over, *split)
     expected = [("over", date(2025, 6, 2), 40.0, 2e-15, 2e-14, 1), ("E", date(2025, 6, 2), 43.0, 3.0, 60.0, 2)]
     assert_same_rows(analyses.weekly_overtime(spark, tables_of(shifts=worked)).collect(), expected)
@@ -61,13 +62,16 @@ def test_survival_counts_open_stays_and_late_entries(spark, tables_of):
 
 def test_the_care_mix_follows_the_observed_moves(spark, tables_of):
     data_dir = tables_of(
-        resident_snapshots=residents(*((name, "2025-05-01", left, "IL") for name, left in zip("abcd", [None] * 3 + ["6/9/2025"]))),
+        resident_snapshots=residents(
+            *((name, "2025-05-01", None, "IL") for name in "abc"), ("d", "2025-05-01", "2025-06-09", "IL")
+        ),
         care_changes=records("resident_id change_date previous_level new_level", ("c", "2025-06-10", "IL", "AL")),
         source_files=[{"file_name": "leads_2025_05.csv"}, *ONLY_JUNE],
     )
     # Each month half of IL stay, a quarter move to AL and a quarter leave: from 2, 1, 0 by 1, 1.5, 0.5.
     second = predictions.care_mix_projection(spark, data_dir).where("months_ahead = 2")
-    assert dict(rows(second, "care_state", "expected_residents")) == {"IL": 0.5, "AL": 1.75, "MC": 0, "unknown": 0, "out": 0.75}
+    expected = {"IL": 0.5, "AL": 1.75, "MC": 0, "unknown": 0, "out": 0.75}
+    assert dict(rows(second, "care_state", "expected_residents")) == expected
 
 
 def test_the_funnel_counts_each_stage_on_its_own(spark, tables_of):
@@ -85,10 +89,14 @@ def test_the_funnel_counts_each_stage_on_its_own(spark, tables_of):
 
 
 def test_a_fall_repeats_those_of_the_thirty_days_before(spark, tables_of):
-    events = [("1", "1/1/2025", "Fall"), ("2", "1/1/2025", " FALL "), ("3", "1/31/2025", "fall"), ("4", "2/20/2025", "Other")]
+    events = [("1", "1/1/2025", "Fall"), ("2", "1/1/2025", " FALL "), ("3", "1/31/2025", "fall")]
+    events.append(("4", "2/20/2025", "Other"))
+    readings = [("r_2025_01.csv", "4"), ("r_2025_02.csv", "9")]
     data_dir = tables_of(
-        incidents=records("incident_id incident_date incident_type", *events, ("5", "3/3/2025", "Fall"), resident_id="R"),
-        resident_snapshots=records("source_file acuity_score", ("r_2025_01.csv", "4"), ("r_2025_02.csv", "9"), resident_id="R"),
+        incidents=records(
+            "incident_id incident_date incident_type", *events, ("5", "3/3/2025", "Fall"), resident_id="R"
+        ),
+        resident_snapshots=records("source_file acuity_score", *readings, resident_id="R"),
     )
     assert rows(analyses.repeat_falls(spark, data_dir)) == [("3", "R", "C1", date(2025, 1, 31), 2, 30, 4)]
 
@@ -97,10 +105,14 @@ def test_a_fall_repeats_those_of_the_thirty_days_before(spark, tables_of):
 def one_month(tables_of):
     return tables_of(
         source_files=ONLY_JUNE,
-        resident_snapshots=residents(("a", "2025-01-01"), ("b", "2025-06-16", None, None, "C2"), ("c", "6/30/2025", None, None, "C3")),
+        resident_snapshots=residents(
+            ("a", "2025-01-01"), ("b", "2025-06-16", None, None, "C2"), ("c", "2025-06-30", None, None, "C3")
+        ),
         unit_snapshots=records("unit_id community_id", ("U1",), ("U2", "C2"), ("U3", "C2")),
         shifts=shifts("", ("S", "2025-06-03", "9")),
-        leases=records("lease_id resident_id move_in_date move_out_date monthly_rate", ("L", "a", "6/6/2025", "6/16/2025", "3000")),
+        leases=records(
+            "lease_id resident_id move_in_date move_out_date monthly_rate", ("L", "a", "6/6/2025", "6/16/2025", "3000")
+        ),
         incidents=records("incident_id incident_date", ("I", "2025-06-30"), ("J", "2025-05-31")),
         reviews=records("review_id rating", ("V", "5"), ("W", "2"), ("X",), review_date="2025-06-02"),
         leads=records("lead_id created_date community_id", ("P", "2025-06-01", "C2")),
@@ -146,7 +158,8 @@ def test_a_level_mismatch_needs_no_valid_score(spark, tables_of):
 
 
 def test_staff_join_in_their_first_month_and_leave_in_their_last(spark, tables_of):
-    worked = [("5/1/2025", "stays"), ("6/1/2025", "stays"), ("5/2/2025", "goes"), ("5/3/2025", "goes"), ("5/4/2025", "E0000000000")]
+    worked = [("5/1/2025", "stays"), ("6/1/2025", "stays"), ("5/2/2025", "goes"), ("5/3/2025", "goes")]
+    worked.append(("5/4/2025", "E0000000000"))
     data_dir = tables_of(shifts=shifts("employee_id", *((day, day, "8", who) for day, who in worked)))
     expected = [("C1", date(2025, 5, 1), 2, 2, 1, 25.0, 50.0), ("C1", JUNE, 1, 0, None, 0.0, None)]
     assert rows(analyses.staff_turnover(spark, data_dir)) == expected
@@ -162,13 +175,15 @@ def test_a_return_under_a_new_id_is_a_readmission(spark, tables_of):
 def test_exports_are_missing_empty_thin_or_complete(spark, tables_of):
     names = {month: f"leads_2025_{month:02d}.csv" for month in (1, 2, 3, 5)}
     leads = records("source_file", *[(names[1],), (names[2],)] * 5, (names[3],), lead_id="P")
-    found = validation.export_completeness(spark, tables_of(leads=leads, source_files=records("file_name", *zip(names.values()))))
-    assert rows(found.where("feed = 'leads'"), "month(month)", "status") == [*enumerate(["ok", "ok", "thin", "missing", "empty"], 1)]
+    data_dir = tables_of(leads=leads, source_files=[{"file_name": name} for name in names.values()])
+    found = validation.export_completeness(spark, data_dir).where("feed = 'leads'")
+    assert rows(found, "month(month)", "status") == [*enumerate(["ok", "ok", "thin", "missing", "empty"], 1)]
 
 
 def test_twelve_months_up_to_a_leap_day_start_on_the_28th(spark, tables_of):
     left = ("2023-02-27", "2023-02-28", "2024-02-29", "2024-03-01", "1678-01-01", "2261-12-31")
-    request = {"request_id": 1, "report": "moveout_reasons", "caller_role": "corporate_admin", "period_date": date(2024, 2, 29)}
+    request = {"request_id": 1, "report": "moveout_reasons", "caller_role": "corporate_admin"}
+    request["period_date"] = date(2024, 2, 29)
     leases = records("lease_id move_out_date move_out_reason", *zip(left, left, left))
     found = requests.report_moveout_reasons(spark, tables_of(leases=leases, report_requests=[request]))
     assert rows(found) == [(1, "C1", "2023-02-28", 1, 50.0), (1, "C1", "2024-02-29", 1, 50.0)]

@@ -120,7 +120,7 @@ def test_the_forecast_is_never_negative_or_missing(spark, tables_of):
     "frames",
     [
         ["My mother found the {theme} {opinion}.", "The {theme} was {opinion} this week!"],
-        ["Honestly, {theme}: {opinion}.", "Cousin Vera rates {theme} {opinion} lately", "Such {opinion} {theme}, believe me"],
+        ["Honestly, {theme}: {opinion}.", "Cousin Vera rates {theme} {opinion} lately", "Such {opinion} {theme}, alas"],
     ],
     ids=["with articles", "without"],
 )
@@ -146,7 +146,8 @@ def test_a_small_communitys_theme_survives_beside_a_large_one(spark, tables_of):
     # Made-up reviews.
     written = [("C1", "5", "The meals were lovely."), ("C1", "1", "The laundry was awful.")] * 4500
     written += [("C2", "1", "The elevator was awful.")] * 40 + [("C2", "5", "The piano was lovely.")] * 2
-    reviews = [dict(zip(("review_id", "community_id", "rating", "review_text"), (str(n), *row))) for n, row in enumerate(written)]
+    columns = ("review_id", "community_id", "rating", "review_text")
+    reviews = [dict(zip(columns, (str(n), *row))) for n, row in enumerate(written)]
     found = predictions.review_themes(spark, tables_of(reviews=reviews)).where("community_id = 'C2'")
     expected = [("elevator", 40, 40 / 42, 40), (None, 2, 2 / 42, 0)]
     assert_same_rows(rows(found, "theme", "review_count", "weight", "complaint_count"), expected)

@@ -166,7 +166,7 @@ def test_range_totals_equal_sums_over_the_days_in_range(spark):
 
 def test_far_off_dates_change_neither_the_running_totals_nor_other_answers(spark, monkeypatch):
     stored = []
-    monkeypatch.setattr(range_totals_module, "materialize", lambda totals: stored.append(materialize(totals)) or stored[-1])
+    monkeypatch.setattr(range_totals_module, "materialize", lambda totals: stored.append(totals) or materialize(totals))
     ranges = spark.sql("SELECT 'a' AS key, DATE'2024-01-10' AS start_date, DATE'2024-01-19' AS end_date")
     usual = [("a", date(2024, 1, 1), date(2024, 1, 12), 5)]
     far_off = [("a", day, day, 1) for day in (date(1678, 1, 1), date(2261, 12, 31))]

@@ -141,7 +141,8 @@ def test_a_failed_refresh_keeps_the_last_tables_and_the_next_replaces_them(spark
 def test_an_empty_unrelated_file_extends_the_period(spark, messy_dir, tmp_path):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports/notes_2025_07.csv").touch()
-    (tmp_path / "exports/resident_snapshots_2025_06.csv").write_text("resident_id,community_id,admit_date\nR,C1,6/1/2025")
+    snapshot = "resident_id,community_id,admit_date\nR,C1,6/1/2025"
+    (tmp_path / "exports/resident_snapshots_2025_06.csv").write_text(snapshot)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     star = warehouse.refresh(str(tmp_path / "exports"), read_input(spark, messy_dir, "communities")).star
     assert star["dim_date"].count() == star["fact_resident_day"].count() == 61
@@ -182,7 +183,8 @@ def test_scopes_too_many_to_list_are_joined_to_the_same_answers(spark, build, me
 
 def test_changes_between_builds_ignore_renumbering(spark, tables_of):
     def delivery(number: int, name: str, month: int, lines: str) -> dict:
-        return {"delivery_id": number, "file_name": name, "delivered_at": datetime(2025, month, 2), "content": lines.encode()}
+        moment = datetime(2025, month, 2)
+        return {"delivery_id": number, "file_name": name, "delivered_at": moment, "content": lines.encode()}
 
     header = "resident_id,community_id,admit_date,discharge_date,care_level,acuity_score\n"
     same = "B,C1,2025-05-01,2025-05-03,IL,2\n"
@@ -191,7 +193,8 @@ def test_changes_between_builds_ignore_renumbering(spark, tables_of):
         delivery(2, "resident_snapshots_2025_05.csv", 7, f"{header}{same}C,C1,2025-05-27,2025-05-28,MC,\n"),
         delivery(3, "resident_snapshots_2025_06.csv", 7, f"{header}A,C2,2025-06-24,,IL,5\n"),
     ]
-    report = {name: tuple(counts) for name, *counts in refreshes.refresh_change_report(spark, tables_of(export_files=deliveries)).collect()}
+    changes = refreshes.refresh_change_report(spark, tables_of(export_files=deliveries))
+    report = {name: tuple(counts) for name, *counts in changes.collect()}
     assert report == dict.fromkeys(TABLES, (0, 0, 0, 0)) | {
         "dim_community": (0, 0, 0, 5),
         "dim_date": (30, 0, 0, 31),
