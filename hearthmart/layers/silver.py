@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
 from hearthmart.feeds import FEEDS, RESIDENT_SNAPSHOTS, UNIT_SNAPSHOTS, Feed
@@ -24,6 +24,14 @@ ALL_PARTS = (*(feed.name for feed in FEEDS), HISTORY)
 
 _FEED_NAMED = {feed.name: feed for feed in FEEDS}
 
+# What each row of a feed's two layers adds to its accounts.
+_OUTCOMES = {
+    "rows_out": "bigint(layer = 'silver')",
+    "rows_superseded": "if(layer = 'silver' OR is_dropped, copies - 1, 0)",
+    "rows_quarantined": "bigint(is_dropped)",
+    "rows_flagged": "bigint(layer = 'rejects')",
+}
+
 
 class Silver:
     """The cleaned form of ``landed``. The ``parts`` are read from ``stored``, the others computed on demand."""
@@ -42,26 +50,9 @@ class Silver:
 
         return cls(landed, schemas.keys(), read_part)
 
-    def writing(self, folder: str, parts: Collection[str] = ALL_PARTS) -> Silver:
-        """The layer that writes each part, a feed name or ``HISTORY``, when it is first needed.
-
-        Whatever reads a part thus waits for that part alone. ``finish`` writes the rest.
-        """
-
-        def write_part(part: str) -> DataFrame:
-            if part == HISTORY:
-                return write_table(self._history(), f"{folder}/{part}")
-            return write_table(self._both_layers(_FEED_NAMED[part]), f"{folder}/{part}", ["layer"])
-
-        return Silver(self.landed, parts, write_part)
-
-    def finish(self) -> dict[str, dict]:
-        """Wait until all parts are stored, and return their schemas."""
-        return side_by_side(self.landed.spark, lambda part: self._stored(part).schema.jsonValue(), self._parts)
-
     def write(self, folder: str, parts: Collection[str] = ALL_PARTS) -> Silver:
-        """Write the given parts and return the layer that reads them back."""
-        written = self.writing(folder, parts)
+        """Write the given parts, feed names or ``HISTORY``, and return the layer that reads them back."""
+        written = SilverWriter(self.landed, folder, parts)
         written.finish()
         return written
 
@@ -113,24 +104,18 @@ class Silver:
 
         No term is derived from the others, so their balance is a real check.
         """
-        terms = ("rows_in", "rows_out", "rows_superseded", "rows_quarantined", "rows_flagged")
-        counted = [self.landed.spark.range(1).selectExpr(f"explode(array{tuple(_FEED_NAMED)}) AS feed")]
+        counted = [self.landed.spark.sql(f"SELECT explode(array{tuple(_FEED_NAMED)}) AS feed"), self._raw_rows()]
         for feed in FEEDS:
-            name = f"'{feed.name}' AS feed"
             layers = self._stored(feed.name) if self.is_stored(feed) else self._both_layers(feed)
-            counted += [
-                self.landed.table(feed.name).selectExpr(name, "1L AS rows_in"),
-                layers.selectExpr(
-                    name,
-                    "bigint(layer = 'silver') AS rows_out",
-                    "if(layer = 'silver' OR is_dropped, copies - 1, 0) AS rows_superseded",
-                    "bigint(is_dropped) AS rows_quarantined",
-                    "bigint(layer = 'rejects') AS rows_flagged",
-                ),
-            ]
-        sums = exprs(*(f"coalesce(sum({term}), 0) AS {term}" for term in terms))
+            outcomes = (f"{value} AS {term}" for term, value in _OUTCOMES.items())
+            counted.append(layers.selectExpr(f"'{feed.name}' AS feed", *outcomes))
+        sums = exprs(*(f"coalesce(sum({term}), 0) AS {term}" for term in ("rows_in", *_OUTCOMES)))
         return union_all(counted).groupBy("feed").agg(*sums)
 
+    def _raw_rows(self) -> DataFrame:
+        table = self.landed.table
+        return union_all(table(name).selectExpr(f"'{name}' AS feed", "1L AS rows_in") for name in _FEED_NAMED)
+
     def _history(self) -> DataFrame:
         typed = cleaning.read_values(self.snapshots(), RESIDENT_SNAPSHOTS)
         return cleaning.blank_fields(typed, cleaning.rules_for(RESIDENT_SNAPSHOTS, self.landed))
@@ -151,6 +136,34 @@ class Silver:
         )
 
 
+class SilverWriter(Silver):
+    """A layer that writes each part into ``folder`` when it is first needed, so a reader waits for that part alone."""
+
+    def __init__(self, landed: Landed, folder: str, parts: Collection[str] = ALL_PARTS):
+        super().__init__(landed, parts, self._write)
+        self._folder = folder
+        self._observed = {part: Observation() for part in parts}
+
+    def finish(self) -> dict[str, dict]:
+        """Write the remaining parts, and return the schemas of all."""
+        return side_by_side(self.landed.spark, lambda part: self._stored(part).schema.jsonValue(), self._parts)
+
+    def counts(self) -> dict[str, dict[str, int]]:
+        """The ``row_accounts`` of each part, as counted while it was written. Raw rows are counted on their own."""
+        raw = dict(self._raw_rows().groupBy("feed").count().collect())
+        self.finish()
+        counts = {part: observed.get for part, observed in self._observed.items()}
+        return counts | {name: {"rows_in": raw.get(name, 0), **counts[name]} for name in counts if name != HISTORY}
+
+    def _write(self, part: str) -> DataFrame:
+        if part == HISTORY:
+            rows, terms, partition_by = Silver(self.landed)._history(), {"rows_out": "1L"}, []
+        else:
+            rows, terms, partition_by = self._both_layers(_FEED_NAMED[part]), _OUTCOMES, ["layer"]
+        sums = exprs(*(f"coalesce(sum({value}), 0) AS {term}" for term, value in terms.items()))
+        return write_table(rows.observe(self._observed[part], *sums), f"{self._folder}/{part}", partition_by)
+
+
 def _listing(rejects: Mapping[Feed, DataFrame]) -> DataFrame:
     return union_all(
         rows.selectExpr(

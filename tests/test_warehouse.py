@@ -138,6 +138,14 @@ def test_a_failed_refresh_keeps_the_last_tables_and_the_next_replaces_them(spark
     assert cli.main(["validate", target.root], spark) == 0
 
 
+def test_empty_feeds_and_an_empty_folder_give_empty_tables(spark, tables_of, tmp_path):
+    data_dir, warehouse = tables_of(source_files=[]), Warehouse(spark, str(tmp_path / "warehouse"))
+    assert_as_defined(refreshes.rebuild_warehouse(spark, data_dir), data_dir, "rebuild_warehouse")
+    (tmp_path / "exports").mkdir()
+    counts = warehouse.refresh(str(tmp_path / "exports"), read_input(spark, data_dir, "communities")).table_counts()
+    assert rows(counts.where("row_count <> 0")) == [("gold", "dim_community", 5)] and counts.count() == 38
+
+
 def test_an_empty_unrelated_file_extends_the_period(spark, messy_dir, tmp_path):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports/notes_2025_07.csv").touch()
