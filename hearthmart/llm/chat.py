@@ -7,7 +7,8 @@ The grammar is::
 
 A role is URL-encoded. Content holds no control string, which is anything like ``<|name|>``; the parser
 reads ``<\|name|>`` as that string, and each further backslash as itself. A turn is rendered as it is,
-parsed again, and escaped one step further for as long as it doesn't come back identical.
+parsed again, and escaped one step further for as long as it doesn't come back identical. Turns are
+parsed independently of each other, so a conversation of such turns comes back identical too.
 """
 
 from __future__ import annotations
