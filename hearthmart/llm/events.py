@@ -7,6 +7,7 @@ size, and whatever a task doesn't find there is looked up in the rest by a join.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,18 @@ class Events(NamedTuple):
     columns: Columns
 
 
+class _CommonWeights:
+    """Travels as it came from the cluster. Each worker sorts it once, which spares the memory of the sender."""
+
+    def __init__(self, rows: pa.Table, width: int):
+        self._rows, self._width = rows, width
+
+    @cached_property
+    def table(self) -> SortedHashArray:
+        weights = self._rows["weights"].combine_chunks().flatten().to_numpy().reshape(len(self._rows), self._width)
+        return SortedHashArray(self._rows["key"].to_numpy(), weights)
+
+
 def count_events(docs: DataFrame, events_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """Each ``key`` that ``events_of`` finds in the blocks of ``docs``, with its number of ``uses``."""
 
@@ -74,12 +87,11 @@ def sum_weights(
     """
     least_uses, is_whole = _least_broadcast_uses(model, broadcast_numbers // (1 + width))
     common = model.where(f"uses >= {least_uses}").select("key", "weights").toArrow()
-    weights = common["weights"].combine_chunks().flatten().to_numpy().reshape(len(common), width)
-    shared = docs.sparkSession.sparkContext.broadcast(SortedHashArray(common["key"].to_numpy(), weights))
+    shared = docs.sparkSession.sparkContext.broadcast(_CommonWeights(common, width))
 
     def score(batches: Batches) -> Iterator[Columns]:
         for block in blocks(batches, block_bytes):
-            yield _sum_block(describe(block), keys_of, shared.value, is_whole)
+            yield _sum_block(describe(block), keys_of, shared.value.table, is_whole)
 
     scored = map_batches(docs, score, f"{schema}, sums array<double>, missed array<long>")
     if is_whole:
