@@ -11,6 +11,7 @@ that keep copies together, and each text is scored by the other half's counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.sql import exprs, listed, rows_of, union_all
+from hearthmart.functions.sql import exprs, listed, union_all
 from hearthmart.llm.arrays import SortedHashArray, bounds_of, ranges
 from hearthmart.llm.events import count_events
-from hearthmart.llm.ngrams import LANGUAGE_SHIFT, MAX_LANGUAGES, NgramKeys, additive_weights, languages_of
-from hearthmart.llm.tasks import Store, scratch_tables, texts_of
+from hearthmart.llm.ngrams import (
+    LANGUAGE_MASK,
+    LANGUAGE_SHIFT,
+    MAX_LANGUAGES,
+    NgramKeys,
+    additive_weights,
+    languages_of,
+)
+from hearthmart.llm.tasks import scratch_tables, texts_of
 from hearthmart.llm.words import END, SHAPES, Words
 from hearthmart.sources.storage import materialize
 
@@ -92,7 +100,7 @@ class KneserNeyModel:
 def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005) -> KneserNeyModel:
     """Count n-grams of ``order`` symbols (at most 4) in every ``text``, by ``lang``; null is a language too.
 
-    A word is common if it makes up ``min_word_share`` of its language's words, and recurs, in both halves.
+    A word is common if it makes up ``min_word_share`` of its language's words in both halves.
     """
     if min_word_share * (ALPHABET - SHAPES) < 1:
         raise ValueError(f"min_word_share must be at least 1/{ALPHABET - SHAPES}")
@@ -104,41 +112,55 @@ def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005)
         return vocabulary.value.ngrams(words, vocabulary.value.languages(block), halves_of(words), order)[0]
 
     with scratch_tables() as store:
-        counts = store(_adjusted_counts(keys.all_lengths(count_events(docs, events_of)), keys))
-        grams = _interpolated(_discounted(keys.with_parts(counts)), keys, store)
-        weights = additive_weights(grams).selectExpr("key", "uses", "array(weight) AS weights")
+        counts = keys.with_parts(keys.all_lengths(store(count_events(docs, events_of))))
+        grams = keys.with_parts(store(_discounted(_adjusted(counts, order), keys)))
+        weights = additive_weights(_interpolated(grams, order), backoffs=grams)
+        weights = weights.selectExpr("key", "uses", "array(weight) AS weights")
         return KneserNeyModel(vocabulary, keys, materialize(weights))
 
 
-def _find_vocabulary(docs: DataFrame, min_word_share: float) -> Vocabulary:
-    """At most ``1 / min_word_share`` words per language. Asking both halves keeps out a much-copied text's own."""
+def _frequent_words(
+    docs: DataFrame, unlearned: Vocabulary, is_counted: Callable[[np.ndarray], np.ndarray], share: float
+) -> np.ndarray:
+    """The words, keyed by half, whose counted uses make up ``share`` of that half: at most ``1 / share`` in each."""
 
     def events_of(block: pa.RecordBatch) -> np.ndarray:
         words = Words(texts_of(block))
-        return _word_keys(words, unlearned.languages(block)) << 1 | np.repeat(halves_of(words), words.counts)
+        keys = _word_keys(words, 2 * unlearned.languages(block) + halves_of(words))
+        return np.where(is_counted(keys), keys, keys & LANGUAGE_MASK)
+
+    counts = count_events(docs, events_of)
+    totals = counts.groupBy(F.expr(f"key & {LANGUAGE_MASK}L")).sum("uses").toDF("half", "total")
+    is_frequent = F.expr(f"(key & {LANGUAGE_MASK}L) <=> half AND NOT key <=> half AND uses >= total * {share}D")
+    return counts.join(F.broadcast(totals), is_frequent).toArrow()["key"].to_numpy()
+
+
+def _find_vocabulary(docs: DataFrame, min_word_share: float) -> Vocabulary:
+    """Exactly the common words, found without shuffling the others.
+
+    Blocks in which a word has under half the share can't supply half of what it needs, so a first pass
+    finds all candidates in the other blocks, and a second counts them everywhere. Asking both halves of
+    the corpus keeps out the words of a much-copied text.
+    """
+
+    def is_frequent_here(keys: np.ndarray) -> np.ndarray:
+        codes, halves = pa.array(keys).dictionary_encode().indices.to_numpy(), keys >> LANGUAGE_SHIFT
+        return np.bincount(codes).take(codes) >= (np.bincount(halves) * min_word_share / 2).take(halves)
 
     languages = languages_of(docs, MAX_LANGUAGES // 2)
     unlearned = Vocabulary(languages, np.empty(0, np.int64))
-    half = F.expr(f"2 * shiftright(key, {LANGUAGE_SHIFT + 1}) + (key & 1)")
-    counts = count_events(docs, events_of).withColumn("half", half)
-    totals = counts.groupBy("half").sum("uses").toDF("of_half", "total")
-    is_common = F.expr(f"half <=> of_half AND uses >= greatest(total * {min_word_share}D, 2)")
-    common = counts.join(F.broadcast(totals), is_common)
-    in_both = common.groupBy(F.expr("shiftright(key, 1) AS word")).count().where("count = 2")
-    return Vocabulary(languages, in_both.toArrow()["word"].to_numpy())
+    found = _frequent_words(docs, unlearned, is_frequent_here, min_word_share / 2)
+    candidates = SortedHashArray(found, np.ones(len(found), bool))
+    found = _frequent_words(docs, unlearned, lambda keys: candidates.look_up(keys)[1], min_word_share)
+    by_language = (found >> LANGUAGE_SHIFT + 1 << LANGUAGE_SHIFT) | found & ~LANGUAGE_MASK
+    words, halves = np.unique(by_language, return_counts=True)
+    return Vocabulary(languages, words[halves == 2])
 
 
-def _adjusted_counts(grams: DataFrame, keys: NgramKeys) -> DataFrame:
+def _adjusted(grams: DataFrame, order: int) -> DataFrame:
     """A shorter n-gram counts the distinct symbols that precede it, unless it opens a text."""
-    own, of_shorter = "key, uses, 0 AS extensions", "shorter AS key, 0L AS uses, 1 AS extensions"
-    totals = (
-        keys.with_parts(grams)
-        .selectExpr(rows_of(own, of_shorter))
-        .groupBy("key")
-        .agg(*exprs("sum(uses) AS uses", "sum(extensions) AS extensions"))
-    )
-    adjusted = f"if(length = {keys.length} OR (length > 1 AND oldest = {END}), uses, extensions) AS adjusted"
-    return keys.with_parts(totals).where("uses > 0").selectExpr("key", "uses", adjusted)
+    is_raw = f"length = {order} OR (length > 1 AND oldest = {END})"
+    return grams.selectExpr("*", f"if({is_raw}, uses, extensions) AS adjusted")
 
 
 def _discounts(grams: DataFrame) -> DataFrame:
@@ -151,22 +173,23 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return seen.selectExpr("language", "length", chosen)
 
 
-def _discounted(grams: DataFrame) -> DataFrame:
+def _discounted(grams: DataFrame, keys: NgramKeys) -> DataFrame:
     """Each n-gram's ``own`` probability and its context's ``backoff``. A context has one row per symbol at most."""
     in_context, band = "OVER (PARTITION BY context)", "int(least(adjusted, 3)) - 1"
-    freed = " + ".join(f"discounts[{index}] * count_if({band} = {index}) {in_context}" for index in range(3))
-    return grams.join(F.broadcast(_discounts(grams)), ["language", "length"]).selectExpr(
-        "key",
-        "uses",
-        f"(adjusted - discounts[{band}]) / sum(adjusted) {in_context} AS own",
-        f"({freed}) / sum(adjusted) {in_context} AS backoff",
+    sizes = (f"count_if({band} = {n}) {in_context} AS in_band_{n}" for n in range(3))
+    summed = grams.selectExpr("key", "uses", "adjusted", f"sum(adjusted) {in_context} AS total", *sizes)
+    freed = " + ".join(f"discounts[{n}] * in_band_{n}" for n in range(3))
+    return (
+        keys.with_parts(summed)
+        .join(F.broadcast(_discounts(grams)), ["language", "length"])
+        .selectExpr("key", "uses", f"(adjusted - discounts[{band}]) / total AS own", f"({freed}) / total AS backoff")
     )
 
 
-def _interpolated(grams: DataFrame, keys: NgramKeys, store: Store) -> DataFrame:
+def _interpolated(grams: DataFrame, order: int) -> DataFrame:
     """Add the ``probability`` of each n-gram, built length by length on the uniform one."""
-    grams, levels = keys.with_parts(store(grams)), []
-    for length in range(1, keys.length + 1):
+    levels = []
+    for length in range(1, order + 1):
         level = grams.where(f"length = {length}")
         if levels:
             level = level.join(levels[-1].selectExpr("key AS shorter", "probability AS shorter_probability"), "shorter")

@@ -65,8 +65,9 @@ def learn_languages(docs: DataFrame, order: int = 4) -> ContextTrees:
         return grams
 
     with scratch_tables() as store:
-        counts = keys.with_parts(keys.all_lengths(count_events(labelled, events_of)))
-        weights = additive_weights(store(_with_escapes(store(_with_context_totals(counts)))))
+        counts = keys.with_parts(keys.all_lengths(store(count_events(labelled, events_of))))
+        grams = store(_with_escapes(store(_with_context_totals(counts))))
+        weights = additive_weights(grams, backoffs=grams)
         return ContextTrees(languages, keys, materialize(_side_by_side(weights, len(languages))))
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from hearthmart.functions.sql import exprs, listed
+from hearthmart.functions.sql import exprs, union_all
 
 LANGUAGE_SHIFT = 48
 MAX_LANGUAGES = 1 << 11
@@ -57,13 +57,12 @@ class NgramKeys:
         return keys
 
     def all_lengths(self, events: DataFrame) -> DataFrame:
-        """The ``uses`` of each ``key`` of any length, from those of the events."""
-        suffixes = (
-            f"(key & {LANGUAGE_MASK | self._mask(length)}L) | {length << _LENGTH_SHIFT}L"
-            for length in range(1, self.length + 1)
-        )
-        grams = events.selectExpr(f"explode(array({listed(suffixes)})) AS key", "uses")
-        return grams.groupBy("key").agg(*exprs("sum(uses) AS uses"))
+        """From stored counts of events, each ``key`` of any length with its ``uses`` and its longer ``extensions``."""
+        levels = [events.selectExpr(f"key | {self.length << _LENGTH_SHIFT}L AS key", "uses", "0L AS extensions")]
+        for _ in range(self.length - 1):
+            by_shorter = self.with_parts(levels[-1]).groupBy(*exprs("shorter AS key"))
+            levels.append(by_shorter.agg(*exprs("sum(uses) AS uses", "count(*) AS extensions")))
+        return union_all(levels)
 
     def with_parts(self, grams: DataFrame) -> DataFrame:
         """Add each key's ``language``, ``length``, ``context``, ``oldest`` symbol, and ``shorter`` key without that."""
@@ -81,11 +80,13 @@ class NgramKeys:
         )
 
 
-def additive_weights(grams: DataFrame) -> DataFrame:
+def additive_weights(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
     """``key``, ``uses`` and ``weight`` of all n-grams and contexts, in natural logarithms.
 
     ``grams`` gives each n-gram's ``probability``, its ``shorter_probability`` and its context's ``backoff``.
+    ``backoffs`` has the same rows, but needs only the last of these.
     """
-    contexts = grams.groupBy(*exprs("context AS key")).agg(*exprs("sum(uses) AS uses", "ln(max(backoff)) AS weight"))
+    totals = exprs("sum(uses) AS uses", "ln(max(backoff)) AS weight")
+    contexts = backoffs.groupBy(*exprs("context AS key")).agg(*totals)
     own = grams.selectExpr("key", "uses", "ln(probability / (backoff * shorter_probability)) AS weight")
     return own.unionByName(contexts)
