@@ -20,7 +20,7 @@ WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+(?:[-\x27’][\p{L}\p{M}\p{N}]++)*+"
 
 # Every term is hashed to one of this many features, so none is left out however many there are.
 _FEATURES = 1 << 18
-_ITERATIONS = 25
+_ITERATIONS = 40
 _RIDGE = 0.01
 _MIDDLE_RATING = 3.0
 
