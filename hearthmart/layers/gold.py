@@ -46,6 +46,7 @@ _IDS = {
 
 # Most resident-days lie in about this many recent months, which must be split to keep all tasks busy.
 _BUSY_MONTHS = 16
+_STORED_ORDER = ("month", "community_key")
 
 
 def build_star(model: FeedModel, names: Iterable[str] = TABLES) -> Star:
@@ -103,13 +104,13 @@ class _StarBuilder:
         return self._resident_days() if name == "fact_resident_day" else self._with_keys(_ROWS[name](self.model), name)
 
     def _write(self, name: str) -> int:
-        rows, counted, by_month = self.plan(name), Observation(), TABLES[name].partition_columns
+        rows, counted = self.plan(name), Observation()
+        count = F.count("*").alias("rows")
         if name == "fact_labor":
-            rows = rows.hint("rebalance", "month")
-        rows = rows.observe(counted, F.count("*").alias("rows"))
-        if by_month:
-            rows = rows.sortWithinPartitions("month", "community_key")
-        rows.write.partitionBy(*by_month).parquet(f"{self.folder}/{name}")
+            rows = rows.hint("rebalance", "month").observe(counted, count).sortWithinPartitions(*_STORED_ORDER)
+        else:
+            rows = rows.observe(counted, count)
+        rows.write.partitionBy(*TABLES[name].partition_columns).parquet(f"{self.folder}/{name}")
         return counted.get["rows"]
 
     def _store_dimension(self, name: str) -> DataFrame:
@@ -136,7 +137,7 @@ class _StarBuilder:
         return _declared(rows, name)
 
     def _resident_days(self) -> DataFrame:
-        """Joining and dealing out by month happen on spans, so the days are never shuffled."""
+        """Joining, dealing out by month and ordering happen on spans, so the days are never shuffled."""
         dimensions, tasks = self._referred_to("fact_resident_day"), task_count(self.model.spark)
         residents = dimensions["dim_resident"]
         if "dim_resident" not in self.wanted:
@@ -145,7 +146,8 @@ class _StarBuilder:
         spells = entities.care_spells(stays, dimensions["dim_resident_care_level"], "resident_care_level_key")
         months = spans.by_month(spells.selectExpr(*TABLES["fact_resident_day"].references, "first_date", "last_date"))
         dealt = months.repartition(tasks, "month", F.col("resident_key") % -(-tasks // _BUSY_MONTHS))
-        return spans.by_day(dealt).selectExpr(*TABLES["fact_resident_day"].types, "month")
+        days = spans.by_day(dealt.sortWithinPartitions(*_STORED_ORDER))
+        return days.selectExpr(*TABLES["fact_resident_day"].types, "month")
 
 
 def _declared(rows: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,6 @@ feeds, without building a star schema first; ``star.Star`` answers them from a b
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +45,6 @@ class Model:
         """A filter for the rows of these communities, on the column that the tables are stored with."""
         return one_of("community_id", map(text_literal, ids))
 
-    def shifts_around(self, start: date, end: date) -> DataFrame:
-        """All shifts of these days, and as few others as their storage allows."""
-        return self.shifts
-
 
 class FeedModel(Model):
     """The model over the cleaned layer. A table is only planned when something asks for it."""

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.functions.dates import Period
-from hearthmart.functions.sql import date_literal, one_of
+from hearthmart.functions.sql import one_of
 from hearthmart.layers import entities
 from hearthmart.layers.model import Model
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
@@ -57,9 +56,6 @@ class Star(Model):
         found = self["dim_community"].where(super().is_of_communities(ids)).collect()
         return one_of("community_key", (f"{row.community_key}L" for row in found))
 
-    def shifts_around(self, start: date, end: date) -> DataFrame:
-        return self.shifts.where(f"month BETWEEN {date_literal(start.replace(day=1))} AND {date_literal(end)}")
-
     @cached_property
     def period(self) -> Period:
         return Period(*self["dim_date"].selectExpr("min(date)", "max(date)").first())

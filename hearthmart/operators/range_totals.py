@@ -1,112 +1,80 @@
 """Totals over many date ranges at once.
 
 A range is a row with a key and a ``start_date`` and ``end_date``, both included, where null is no
-limit. Facts are spans that accrue their amounts on each of their days. The ends of the spans and of
-the ranges are sorted into one timeline per key, and one pass along it gives the running total at every
-end of a range. A range's total is the difference of two of these; ranges are never paired with facts,
-and how far apart the dates lie makes no difference to the work.
+limit. Facts are spans that accrue their amounts on each of their days. A range's total is the
+difference of two running totals, so ranges are never paired with facts, and no row grows with
+the distance between dates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthmart.functions.dates import month_of, months_apart
-from hearthmart.functions.sql import exprs, listed, union_all
+from hearthmart.functions.dates import month_of
+from hearthmart.functions.sql import computed_once, exprs, listed, union_all
+from hearthmart.operators.joins import skew_join
 from hearthmart.operators.sizing import broadcast_if_small, spread
+from hearthmart.operators.spans import by_day, by_month, level_stretches, steps
 from hearthmart.sources.storage import materialize
 
 
-def range_totals(ranges: DataFrame, spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Add to each range what its key's spans accrue in it. Reversed ranges and those with a null key are left out."""
-    types = _types(spans, amounts)
-    ended = _with_ends(ranges, _running_totals(ranges, spans, key, types, by_month=False), key)
-    return ended.selectExpr(*ranges.columns, *_differences("_at_stop", "_at_start", types))
+def range_totals(ranges: DataFrame, spans: DataFrame, key: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Add to each range the whole numbers that its key's spans accrue in it. Reversed ranges are left out.
+
+    The ends of the ranges are sorted in among those of the spans. A step on day s has added its amount
+    d - s times before day d, so two running sums give the total before every end.
+    """
+    bounded = _bounded(ranges)
+    asked = bounded.selectExpr(*key, "explode(array(_start, _stop)) AS first_date", "true AS _is_asked")
+    sums = exprs("max(_is_asked) AS _is_asked", *(f"coalesce(sum({count}), 0) AS {count}" for count in counts))
+    days = union_all([steps(spans, key, counts), asked]).groupBy(*key, "first_date").agg(*sums)
+    so_far, day = f"OVER (PARTITION BY {listed(key)} ORDER BY first_date)", "unix_date(first_date)"
+    before = listed(f"{day} * sum({count}) {so_far} - sum({day} * {count}) {so_far} AS {count}" for count in counts)
+    running = spread(days, *key).selectExpr(*key, "first_date", f"struct({before}) AS _before", "_is_asked")
+    totals = broadcast_if_small(materialize(running.where("_is_asked").drop("_is_asked")))
+    for end in ("_start", "_stop"):
+        bounded = bounded.join(totals.toDF(*key, end, f"_before{end}"), [*key, end])
+    return bounded.selectExpr(*ranges.columns, *(f"_before_stop.{c} - _before_start.{c} AS {c}" for c in counts))
 
 
 def monthly_range_totals(ranges: DataFrame, spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """``range_totals`` for each ``month`` of a range that is touched by a span with a value for the first amount."""
-    types = _types(spans, amounts)
-    totals = _running_totals(ranges, spans, key, types, by_month=True)
-    months = totals.where("_opens").selectExpr(*key, "_day AS month", "_total AS _at_opening", "_at_closing")
-    stop = "if(_stop < add_months(month, 1), _at_stop, _at_closing)"
+    """What the key's spans accrue in each ``month`` of each range, for the months that have the first amount."""
+    types = {amount: spans.schema[amount].dataType.simpleString() for amount in amounts}
+
+    def before(end: str, amount: str) -> str:
+        return f"CAST(coalesce(_before{end}.{amount}, 0) AS {types[amount]})"
+
+    ends = (
+        f"get(_through, least(datediff({end}, _first), size(_through)) - 1) AS _before{end}"
+        for end in ("_start", "_stop")
+    )
+    differences = (f"{before('_stop', amount)} - {before('_start', amount)} AS {amount}" for amount in amounts)
+    bounded = _bounded(ranges).selectExpr("*", f"{month_of('_start')} AS _first_month")
     return (
-        _with_ends(ranges, totals, key)
-        .selectExpr("*", f"{month_of('_start')} AS _first_month")
-        .join(broadcast_if_small(months), list(key))
+        skew_join(bounded, _months_so_far(spans, key, amounts), key)
         .where("month >= _first_month AND month < _stop")
-        .selectExpr(*ranges.columns, "month", *_differences(stop, "if(_start > month, _at_start, _at_opening)", types))
+        .selectExpr(*ranges.columns, "month", *ends)
+        .selectExpr(*ranges.columns, "month", computed_once(*differences))
     )
 
 
-def _types(spans: DataFrame, amounts: Sequence[str]) -> dict[str, str]:
-    return {amount: spans.schema[amount].dataType.simpleString() for amount in amounts}
-
-
-def _differences(later: str, earlier: str, types: Mapping[str, str]) -> list[str]:
-    return [f"CAST({later}.{amount} - {earlier}.{amount} AS {kind}) AS {amount}" for amount, kind in types.items()]
-
-
 def _bounded(ranges: DataFrame) -> DataFrame:
     """Add the first day, ``_start``, and the day after the last, ``_stop``."""
     start, stop = "coalesce(start_date, DATE'1600-01-01')", "date_add(coalesce(end_date, DATE'9999-12-31'), 1)"
     return ranges.selectExpr("*", f"{start} AS _start", f"{stop} AS _stop").where("_start < _stop")
 
 
-def _with_ends(ranges: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
-    ended = _bounded(ranges)
-    for end in ("_start", "_stop"):
-        at_end = totals.selectExpr(*key, f"_day AS {end}", f"_total AS _at{end}")
-        ended = ended.join(broadcast_if_small(at_end), [*key, end])
-    return ended
-
-
-def _times_day(amount: str, kind: str) -> str:
-    """``amount`` times the number of ``_day``. A narrow factor keeps a decimal product where Spark rounds nothing."""
-    factor = "CAST(unix_date(_day) AS DECIMAL(7))" if kind.startswith("decimal") else "unix_date(_day)"
-    return f"CAST(CAST({amount} AS {kind}) * {factor} AS {_widened(kind)})"
-
-
-def _widened(kind: str) -> str:
-    return f"decimal(37,{kind.split(',')[1]}" if kind.startswith("decimal") else kind
-
-
-def _timeline(spans: DataFrame, key: Sequence[str], amounts: Sequence[str], by_month: bool) -> DataFrame:
-    """Amounts step up where a span starts and down after it ends. ``_opens`` is set on the first days of months."""
-    up = f"struct(first_date AS _day, boolean(NULL) AS _opens, {listed(amounts)})"
-    down = f"struct(date_add(last_date, 1) AS _day, NULL AS _opens, {listed(f'-{name} AS {name}' for name in amounts)})"
-    if not by_month:
-        return spans.selectExpr(*key, f"inline(array({up}, {down}))")
-    months = f"{months_apart('first_date', 'last_date')} + 1"
-    blank = listed(f"NULL AS {name}" for name in amounts)
-    turn = f"struct(add_months({month_of('first_date')}, _n) AS _day, _n < _months AS _opens, {blank})"
+def _months_so_far(spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Per key and ``month``, the totals ``_through`` each of at most 31 days from its ``_first`` covered one."""
+    in_month = f"PARTITION BY {listed(key)}, month"
+    stretches = level_stretches(by_month(spans), [*key, "month"], amounts)
+    wanted = stretches.selectExpr("*", f"count({amounts[0]}) OVER ({in_month}) > 0 AS _is_wanted").where("_is_wanted")
+    totals = listed(f"sum({amount}) OVER ({in_month} ORDER BY date) AS {amount}" for amount in amounts)
     return (
-        spans.selectExpr("*", f"if({amounts[0]} IS NULL, -1, {months}) AS _months")
-        .selectExpr("*", "explode(sequence(-2, _months)) AS _n")
-        .selectExpr(*key, f"inline(array(CASE _n WHEN -2 THEN {up} WHEN -1 THEN {down} ELSE {turn} END))")
-    )
-
-
-def _running_totals(
-    ranges: DataFrame, spans: DataFrame, key: Sequence[str], types: Mapping[str, str], by_month: bool
-) -> DataFrame:
-    """The ``_total`` before each ``_day`` that ends a range or opens a month, and for a month that at its close.
-
-    A step on day s has added its amount d - s times before day d, so two running sums give every total.
-    """
-    asked = _bounded(ranges).selectExpr(*key, "explode(array(_start, _stop)) AS _day", "true AS _is_asked")
-    sums = exprs("max(_opens) AS _opens", "max(_is_asked) AS _is_asked", *(f"sum({name}) AS {name}" for name in types))
-    days = union_all([_timeline(spans, key, list(types), by_month), asked]).groupBy(*key, "_day").agg(*sums)
-    so_far = f"OVER (PARTITION BY {listed(key)} ORDER BY _day)"
-    totals = listed(
-        f"CAST(coalesce({_times_day(f'sum({amount}) {so_far}', kind)} "
-        f"- CAST(sum({_times_day(amount, kind)}) {so_far} AS {_widened(kind)}), 0) AS {kind}) AS {amount}"
-        for amount, kind in types.items()
+        by_day(wanted)
+        .selectExpr("*", f"struct(date, {totals}) AS _totals")
+        .groupBy(*key, "month")
+        .agg(*exprs("min(date) AS _first", "sort_array(collect_list(_totals)) AS _through"))
     )
-    running = spread(days, *key).selectExpr(*key, "_day", "_opens", "_is_asked", f"struct({totals}) AS _total")
-    if by_month:
-        closing = f"lead(if(_opens IS NULL, NULL, _total)) IGNORE NULLS {so_far} AS _at_closing"
-        running = running.selectExpr("*", closing)
-    return materialize(running.where("_opens OR _is_asked"))

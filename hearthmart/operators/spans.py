@@ -62,21 +62,22 @@ def by_day(spans: DataFrame) -> DataFrame:
     return days.selectExpr(*others, "date_from_unix_date(_day) AS date")
 
 
+def steps(spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Each span as two rows: its amounts step up on its ``first_date`` and down on the day after its last."""
+    up = listed(["first_date", *amounts])
+    down = listed(["date_add(last_date, 1) AS first_date", *(f"-{amount} AS {amount}" for amount in amounts)])
+    return spans.selectExpr(*key, rows_of(up, down))
+
+
 def level_stretches(spans: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Per key, consecutive spans from its first covered day to its last, each with the amounts that cover it.
 
-    An amount steps up on the day a span starts and down on the day after it ends. It is null
-    until the first span that has a value for it.
+    An amount is null until the first span that has a value for it.
     """
-    up = listed(["first_date", *amounts])
-    down = listed(["date_add(last_date, 1) AS first_date", *(f"-{amount} AS {amount}" for amount in amounts)])
     along = f"OVER (PARTITION BY {listed(key)} ORDER BY first_date)"
-    steps = (
-        spans.selectExpr(*key, rows_of(up, down))
-        .groupBy(*key, "first_date")
-        .agg(*exprs(*(f"sum({amount}) AS {amount}" for amount in amounts)))
-    )
-    stretches = spread(steps, *key).selectExpr(
+    sums = exprs(*(f"sum({amount}) AS {amount}" for amount in amounts))
+    changes = steps(spans, key, amounts).groupBy(*key, "first_date").agg(*sums)
+    stretches = spread(changes, *key).selectExpr(
         *key,
         *(f"sum({amount}) {along} AS {amount}" for amount in amounts),
         "first_date",

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
-from hearthmart.functions.sql import date_literal, exprs
+from hearthmart.functions.dates import month_of
+from hearthmart.functions.sql import date_literal, exprs, union_all
 from hearthmart.layers.model import Model
+from hearthmart.session import all_of
 
-# Up to this many communities are named in the filters; more are joined.
+# With a master list up to this long, the filters name their communities; with a longer one these are joined.
 MAX_LISTED_COMMUNITIES = 2_000
 
 # Null stands for no limit, so one null among the requests lifts the limit for all.
-_OUTER_DATES = (
-    "if(count(start_date) = count(*), min(start_date), NULL) AS start_date",
-    "if(count(end_date) = count(*), max(end_date), NULL) AS end_date",
+_DEMAND = (
+    "count(request_id) AS requests",
+    "if(count(start_date) = count(request_id), min(start_date), NULL) AS start_date",
+    "if(count(end_date) = count(request_id), max(end_date), NULL) AS end_date",
 )
 
 
@@ -24,35 +29,27 @@ class ScopedFacts:
 
     def __init__(self, model: Model, scopes: DataFrame):
         self.model = model
-        self._asked = scopes.groupBy("community_id").agg(*exprs(*_OUTER_DATES))
-        asked = self._asked.coalesce(1).take(MAX_LISTED_COMMUNITIES + 1)
-        self._is_asked = None
-        if len(asked) <= MAX_LISTED_COMMUNITIES:
-            self._is_asked = model.is_of_communities([row.community_id for row in asked])
-        else:
-            asked = self._asked.selectExpr(*_OUTER_DATES).collect()
-        self._start = min((row.start_date or date.min for row in asked), default=date.min)
-        self._end = max((row.end_date or date.max for row in asked), default=date.max)
+        self._scopes = scopes
 
     @property
     def stays(self) -> DataFrame:
-        return self._of_communities(self.model.stays)
+        return self._of_communities(lambda: self.model.stays)
 
     @property
     def units(self) -> DataFrame:
-        return self._of_communities(self.model.units)
+        return self._of_communities(lambda: self.model.units)
 
     @property
     def leases(self) -> DataFrame:
-        return self._of_communities(self.model.leases)
+        return self._of_communities(lambda: self.model.leases)
 
     @property
     def shifts(self) -> DataFrame:
-        return self._in_range(self._of_communities(self.model.shifts_around(self._start, self._end)), "shift_date")
+        return self._in_range(self._of_communities(lambda: self.model.shifts), "shift_date")
 
     @property
     def reviews(self) -> DataFrame:
-        return self._in_range(self._of_communities(self.model.reviews), "review_date")
+        return self._in_range(self._of_communities(lambda: self.model.reviews), "review_date")
 
     @property
     def incidents(self) -> DataFrame:
@@ -64,11 +61,33 @@ class ScopedFacts:
         """That of the whole company."""
         return self.model.leases.selectExpr("max(move_out_date)").scalar()
 
-    def _of_communities(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._is_asked) if self._is_asked else rows.join(self._asked, "community_id", "left_semi")
+    @cached_property
+    def _demand(self) -> list[Row]:
+        """What is asked of each community, unless there are too many to list."""
+        demand = union_all([self._scopes, self.model.communities]).groupBy("community_id").agg(*exprs(*_DEMAND))
+        listed = demand.coalesce(1).take(MAX_LISTED_COMMUNITIES + 1)
+        return listed if len(listed) <= MAX_LISTED_COMMUNITIES else []
+
+    @cached_property
+    def _dates(self) -> tuple[date, date]:
+        asked = [row for row in self._demand or self._scopes.selectExpr(*_DEMAND).collect() if row.requests]
+        start = min((row.start_date or date.min for row in asked), default=date.min)
+        return start, max((row.end_date or date.max for row in asked), default=date.max)
+
+    def _of_communities(self, table: Callable[[], DataFrame]) -> DataFrame:
+        rows, demand = all_of(self.model.spark, table, lambda: self._demand)
+        if not demand:
+            return rows.join(self._scopes.select("community_id").distinct(), "community_id", "left_semi")
+        asked = [row.community_id for row in demand if row.requests]
+        return rows if len(asked) == len(demand) else rows.where(self.model.is_of_communities(asked))
 
     def _in_range(self, rows: DataFrame, day: str) -> DataFrame:
-        """Undated rows stay if both ends are open, as they are whenever a request has no dates."""
-        if (self._start, self._end) == (date.min, date.max):
+        """Undated rows stay if both ends are open, as they are whenever a request has no dates.
+
+        A table that is stored by ``month`` gets a filter on that too, which prunes its partitions.
+        """
+        if self._dates == (date.min, date.max):
             return rows
-        return rows.where(f"{day} BETWEEN {date_literal(self._start)} AND {date_literal(self._end)}")
+        start, end = map(date_literal, self._dates)
+        rows = rows.where(f"{day} BETWEEN {start} AND {end}")
+        return rows.where(f"month BETWEEN {month_of(start)} AND {end}") if "month" in rows.columns else rows

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Facts have a folder per month, and a task for listing each would cost more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # A refresh generates several hundred classes; the default cache of 100 would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

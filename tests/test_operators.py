@@ -174,6 +174,8 @@ def test_far_off_dates_change_neither_the_running_totals_nor_other_answers(spark
         totals = range_totals(ranges, spark.createDataFrame(facts, SPAN_SCHEMA), ["key"], ["amount"])
         assert rows(totals, "amount") == [(15,)]
         assert stored[-1].count() == 2 and "array" not in stored[-1].schema.simpleString()
+    months = range_totals_module._months_so_far(spark.createDataFrame(facts, SPAN_SCHEMA), ["key"], ["amount"])
+    assert rows(months, "year(month)", "size(_through)") == [(1678, 1), (2024, 12), (2261, 1)]
 
 
 def test_components_join_long_chains_and_hubs(spark):

@@ -7,6 +7,7 @@ import re
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hearthmart import cli
@@ -183,6 +184,15 @@ def test_a_request_for_one_community_and_month_reaches_the_scans(configured, bui
     assert set(rows(answer, "community_id")) == {("C1",)}
 
 
+@pytest.mark.parametrize("name", ["fact_labor", "fact_resident_day"])
+def test_each_file_of_a_large_fact_holds_one_month_in_community_order(build, name):
+    files = [pq.ParquetFile(file).read().to_pydict() for file in Path(build.path, name).glob("month=20*/*.parquet")]
+    assert len(files) > 12
+    for columns in files:
+        assert len({day.replace(day=1) for day in columns[TABLES[name].month_of]}) == 1
+        assert columns["community_key"] == sorted(columns["community_key"])
+
+
 def test_scopes_too_many_to_list_are_joined_to_the_same_answers(spark, build, messy_dir, monkeypatch):
     monkeypatch.setattr(facts, "MAX_LISTED_COMMUNITIES", 1)
     answers = answer_requests(build.star, read_input(spark, messy_dir, "report_requests"), "labor_cost")
