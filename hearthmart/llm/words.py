@@ -78,7 +78,7 @@ class Words:
     def windows(self, size: int, counts: np.ndarray) -> np.ndarray:
         """Hashes of the first ``counts`` runs of ``size`` words in each text. A run stops at the end of its text."""
         padded = np.insert(self.hashes, np.repeat(self.bounds[1:], size), 0)
-        rolled = padded[: len(padded) - size].copy()
+        rolled = padded[: len(padded) - size + 1].copy()
         for offset in range(1, size):
             rolled *= _ODD
             rolled ^= rolled >> 32

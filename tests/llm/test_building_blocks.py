@@ -13,6 +13,7 @@ from hearthmart.llm.arrays import SortedHashArray
 from hearthmart.llm.columns import running
 from hearthmart.llm.events import count_events
 from hearthmart.llm.groups import first_connected
+from hearthmart.llm.kneser_ney import halves_of
 from hearthmart.llm.tasks import blocks, map_groups
 from hearthmart.llm.words import SHAPES, Words
 from tests.compare import rows
@@ -43,6 +44,13 @@ def test_shingle_sets_overlap_as_their_words_do(texts, size):
     assert [len({*a} & {*b}) for a in hashed for b in hashed] == [len(a & b) for a in spelt for b in spelt]
 
 
+@properties
+@given(texts)
+def test_a_texts_half_does_not_depend_on_its_neighbours(texts):
+    block = [text.encode() for text in ["", *texts, ""]]
+    assert halves_of(Words(block)).tolist() == [halves_of(Words([text]))[0] for text in block]
+
+
 @properties
 @given(st.dictionaries(st.integers(-(2**63), 2**63 - 1), st.integers(1, 99)), st.lists(st.integers(-9, 9)))
 def test_a_sorted_hash_array_answers_like_a_dictionary(held, others):
