@@ -20,8 +20,8 @@ from hearthmart.llm.arrays import SortedHashArray, bounds_of, list_column, range
 from hearthmart.llm.tasks import BLOCK_BYTES, Batches, Columns, blocks, map_batches, scratch_tables
 from hearthmart.sources.storage import materialize
 
-# The most numbers, keys and weights together, that are broadcast: 32 MB.
-BROADCAST_NUMBERS = 4_000_000
+# The most numbers, keys and weights together, that are broadcast: 16 MB.
+BROADCAST_NUMBERS = 2_000_000
 
 _EVENTS_PER_TALLY = 6_000_000
 
@@ -78,7 +78,7 @@ def sum_weights(
     width: int,
     keys_of: Callable[[np.ndarray], Sequence[np.ndarray]] = lambda events: [events],
     broadcast_numbers: int = BROADCAST_NUMBERS,
-    block_bytes: int = 2 * BLOCK_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """A stored table with a row for each of ``docs``: the ``schema`` columns from ``describe``, and ``sums``.
 
