@@ -28,7 +28,7 @@ _PIECE = "doc_id: long, doc_tokens: long, start: long, length: long, offset: lon
 _SEQUENCE = f"token_ids binary, pieces array<struct<{_PIECE}>>"
 
 # Large blocks have proportionally fewer distinct words to tokenize.
-_BLOCK_BYTES = 40 << 20
+_BLOCK_BYTES = 16 << 20
 _SEQUENCES_PER_BATCH = 512
 _PARTITIONS_PER_MERGE = 64
 

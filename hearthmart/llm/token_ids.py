@@ -16,6 +16,7 @@ from hearthmart.llm.arrays import bounds_of, list_column, run_bounds
 ID_TYPE = np.dtype("<u4")
 
 _CHARACTERS_PER_CALL = 4096
+_REMEMBERED_BYTES = 20 << 20
 _PROBE = " It's a  test,\tof\nwhite \r\n space: 12 34\x0b\x0c?! "
 
 
@@ -23,7 +24,7 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation.
 
     If the tokenizer discards white space, a text's ids are those of its words, and each distinct word of
-    a block is tokenized only once.
+    a block is tokenized only once. The words of the first blocks, in bounded space, also serve later ones.
     """
 
     def __init__(self, definition: str):
@@ -31,11 +32,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.goes_by_words = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = self._tokenize(self._known_words)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+    def _tokenize(self, words: pa.Array) -> pa.ListArray:
         """Many words go into one call, and the tokens' offsets tell which word each came from."""
         starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
         edges = run_bounds(starts[:-1] // _CHARACTERS_PER_CALL)
@@ -47,6 +50,15 @@ class Encoder:
             ids.append(np.array(encoding.ids, ID_TYPE))
         return list_column(np.concatenate(ids), bounds_of(counts))
 
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(places < 0).cast(pa.string())
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._tokenize(new_words)])
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
+
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian, unsigned 32-bit numbers. Null is empty."""
         texts = texts.fill_null("")
