@@ -26,6 +26,10 @@ _IS_COMPARABLE = """vec_id IS NOT NULL AND label IS NOT NULL
 _IDENTITY = ("digest", "check")
 _NUMBERS_PER_BLOCK = 250_000
 
+# A strip is as wide as a leaf should be. Beyond a few strips they widen, up to this many times.
+_FEW_STRIPS = 8
+_WIDEST_STRIP = 4
+
 
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     vectors = matrix_of(embeddings).astype(float)
@@ -79,14 +83,36 @@ def _routed(points: DataFrame, threshold: float, forest: Forest) -> DataFrame:
     return map_batches(points, route, f"{schema}, leaves array<long>")
 
 
+def _large_leaves(placed: DataFrame, leaf_size: int) -> DataFrame:
+    """How each large leaf is cut into ``strips``.
+
+    Points with the same ``first_leaf`` have met there already. The largest such ``crowd`` gets the strips
+    from ``open_strips`` on, so a dense group is compared with itself in one tree rather than in all.
+    """
+    crowd = "max(if(first_leaf = leaf, NULL, struct(count, first_leaf)))"
+    width = f"least(greatest(points DIV {_FEW_STRIPS}, {leaf_size}), {_WIDEST_STRIP * leaf_size})"
+    return (
+        placed.groupBy("leaf", "first_leaf")
+        .count()
+        .groupBy("leaf")
+        .agg(*exprs("sum(count) AS points", f"{crowd}.first_leaf AS crowd", f"coalesce({crowd}.count, 0) AS crowded"))
+        .where(f"points >= {2 * leaf_size}")
+        .selectExpr("*", f"int(ceil((points - crowded) / {width})) AS open_strips")
+        .selectExpr("leaf", "crowd", "open_strips", f"open_strips + int(ceil(crowded / {width})) AS strips")
+    )
+
+
 def _tiled(routed: DataFrame, leaf_size: int, store: Store) -> DataFrame:
-    """Each point once per ``tile``. A large leaf is cut into strips, with a tile for each strip and each two."""
-    placed = routed.withColumn("leaf", F.explode("leaves"))
-    large = placed.groupBy("leaf").agg(*exprs(f"int(count(*) DIV {leaf_size}) AS strips")).where("strips > 1")
+    """Each point once per ``tile``: a whole leaf, or of a large one an open strip alone or with any other strip."""
+    placed = routed.withColumn("first_leaf", F.array_min("leaves")).withColumn("leaf", F.explode("leaves"))
+    strip = """if(first_leaf = crowd, open_strips + pmod(hash(point), strips - open_strips),
+                  pmod(hash(point), open_strips)) AS strip"""
+    others = "explode(sequence(0, if(first_leaf = crowd, open_strips, strips) - 1)) AS other"
     return (
-        placed.join(broadcast_if_few(store(large)), "leaf", "left")
-        .fillna({"strips": 1})
-        .selectExpr("*", "int(pmod(xxhash64(point), strips)) AS strip", "explode(sequence(0, strips - 1)) AS other")
+        placed.join(broadcast_if_few(store(_large_leaves(placed, leaf_size))), "leaf", "left")
+        .fillna({"strips": 1, "open_strips": 1})
+        .where("open_strips > 0")
+        .selectExpr("*", strip, others)
         .withColumn("tile", F.expr("xxhash64(leaf, least(strip, other), greatest(strip, other))"))
     )
 
