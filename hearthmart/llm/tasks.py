@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -44,12 +46,24 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep their allocators' peaks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for ``work`` that yields its output as lists or arrays by column name."""
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(made, schema=types) for made in work(batches))
+        _release_memory()
+
     _ship_library(rows.sparkSession.sparkContext)
     columns = StructType.fromDDL(schema)
     types = to_arrow_schema(columns)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(made, schema=types) for made in work(batches)), columns)
+    return rows.mapInArrow(run, columns)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], list[tuple]], schema: str) -> DataFrame:
@@ -89,6 +103,8 @@ def blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, stop in pairwise(run_bounds(np.cumsum(lengths) // size).tolist()):
             yield batch[start:stop]
+            if size > BLOCK_BYTES or stop == len(batch):
+                _release_memory()
 
 
 def texts_of(block: pa.RecordBatch) -> list[bytes]:

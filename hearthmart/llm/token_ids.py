@@ -16,7 +16,7 @@ from hearthmart.llm.arrays import bounds_of, list_column, run_bounds
 ID_TYPE = np.dtype("<u4")
 
 _CHARACTERS_PER_CALL = 4096
-_REMEMBERED_BYTES = 20 << 20
+_REMEMBERED_BYTES = 14 << 20
 _PROBE = " It's a  test,\tof\nwhite \r\n space: 12 34\x0b\x0c?! "
 
 
