@@ -28,8 +28,8 @@ _PIECE = "doc_id: long, doc_tokens: long, start: long, length: long, offset: lon
 _SEQUENCE = f"token_ids binary, pieces array<struct<{_PIECE}>>"
 
 # Large blocks have proportionally fewer distinct words to tokenize.
-_BLOCK_BYTES = 8 << 20
-_SEQUENCES_PER_BATCH = 512
+_BLOCK_BYTES = 4 << 20
+_SEQUENCES_PER_BATCH = 128
 _PARTITIONS_PER_MERGE = 64
 
 

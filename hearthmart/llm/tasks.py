@@ -32,6 +32,11 @@ Store = Callable[[DataFrame], DataFrame]
 BLOCK_BYTES = 2 << 20
 BROADCAST_ROWS = 2_000_000
 
+BATCH_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_ROWS_PER_BLOCK = 10_000
+
 
 @once
 def _ship_library(context: SparkContext) -> None:
@@ -46,6 +51,15 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have small batches sent to Python, unless the session has chosen a size.
+
+    Each task holds several copies of its batch outside the heap, and by default a batch of texts has tens of megabytes.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """Hand freed memory back to the system. Workers are reused, and would each keep their allocators' peaks."""
     pa.default_memory_pool().release_unused()
@@ -61,6 +75,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
         _release_memory()
 
     _ship_library(rows.sparkSession.sparkContext)
+    _bound_batches(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     types = to_arrow_schema(columns)
     return rows.mapInArrow(run, columns)
@@ -71,7 +86,7 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], list[
 
     def run(batches: Batches) -> Iterator[Columns]:
         made = []
-        for group in _groups(batches, key):
+        for group in _runs((batch, batch[key].to_numpy()) for batch in batches):
             made += work(group)
             if len(made) >= 10_000:
                 yield dict(zip(names, zip(*made)))
@@ -83,10 +98,10 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], list[
     return map_batches(spread(rows, key).sortWithinPartitions(key), run, schema)
 
 
-def _groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+def _runs(keyed: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with equal keys."""
     held, held_key = [], None
-    for batch in batches:
-        keys = batch[key].to_numpy()
+    for batch, keys in keyed:
         for start, stop in pairwise(run_bounds(keys).tolist()):
             if held and keys[start] != held_key:
                 yield pa.concat_batches(held)
@@ -98,13 +113,20 @@ def _groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
 
 
 def blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows whose ``text`` has about ``size`` bytes."""
-    for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, stop in pairwise(run_bounds(np.cumsum(lengths) // size).tolist()):
-            yield batch[start:stop]
-            if size > BLOCK_BYTES or stop == len(batch):
-                _release_memory()
+    """Cut and join batches into runs of whole rows of about ``size`` bytes, most of them in column ``text``."""
+
+    def numbered() -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        passed = 0
+        for batch in filter(len, batches):
+            lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+            ends = passed + np.cumsum(np.maximum(lengths, size // _ROWS_PER_BLOCK))
+            passed = ends[-1]
+            yield batch, ends // size
+
+    for block in _runs(numbered()):
+        yield block
+        if size > BLOCK_BYTES:
+            _release_memory()
 
 
 def texts_of(block: pa.RecordBatch) -> list[bytes]:

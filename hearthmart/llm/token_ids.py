@@ -51,7 +51,9 @@ class Encoder:
         return list_column(np.concatenate(ids), bounds_of(counts))
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        """The hash table is built of the block's distinct ``words``, which are fewer than the remembered ones."""
+        in_block, places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
         new_words = words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
         ids = pa.concat_arrays([self._known_ids, self._tokenize(new_words)])

@@ -14,7 +14,7 @@ from hearthmart.llm.columns import running
 from hearthmart.llm.events import count_events
 from hearthmart.llm.groups import first_connected
 from hearthmart.llm.kneser_ney import halves_of
-from hearthmart.llm.tasks import blocks, map_groups
+from hearthmart.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, blocks, map_batches, map_groups
 from hearthmart.llm.words import SHAPES, Words
 from tests.compare import rows
 from tests.llm.brute_force import components, shingles
@@ -95,3 +95,21 @@ def test_running_totals_of_every_length(spark):
     arrays = spark.range(20).selectExpr("slice(sequence(1, 20), 1, int(id)) AS values")
     for values, totals in arrays.select("values", running(F.col("values"), operator.add)).collect():
         assert totals == list(accumulate(values))
+
+
+def test_blocks_do_not_depend_on_the_batches_and_empty_texts_fill_them_too():
+    batch = pa.record_batch({"text": ["x" * (n % 7) for n in range(100)]})
+    assert list(blocks((batch[n : n + 3] for n in range(0, 100, 3)), size=40)) == list(blocks([batch], size=40))
+    lengths = [*map(len, blocks([pa.record_batch({"text": ["", None] * 500})] * 50))]
+    assert sum(lengths) == 50_000 and max(lengths) < 11_000
+
+
+def test_batches_are_small_unless_the_session_chooses_their_size(spark, configured):
+    def largest_batch() -> int:
+        texts = spark.range(0, 2000, 1, 1).selectExpr("repeat(string(id), 1000) AS text")
+        sizes = map_batches(texts, lambda batches: [{"size": [batch.nbytes for batch in batches]}], "size long")
+        return max(row.size for row in sizes.collect())
+
+    assert largest_batch() < 1.1 * BATCH_BYTES
+    with configured({BATCH_BYTES_SETTING: 4 * BATCH_BYTES}):
+        assert largest_batch() > 3 * BATCH_BYTES
