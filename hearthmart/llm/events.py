@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.sql import exprs, listed
+from hearthmart.functions.sql import exprs, listed, union_all
 from hearthmart.llm.arrays import SortedHashArray, bounds_of, list_column, ranges, row_sums, run_bounds
 from hearthmart.llm.tasks import BLOCK_BYTES, Batches, Columns, blocks, map_batches, scratch_tables
 from hearthmart.sources.storage import materialize
@@ -79,11 +79,13 @@ def sum_weights(
     keys_of: Callable[[np.ndarray], Sequence[np.ndarray]] = lambda events: [events],
     broadcast_numbers: int = BROADCAST_NUMBERS,
     block_bytes: int = BLOCK_BYTES,
+    passes: int = 1,
 ) -> DataFrame:
     """A stored table with a row for each of ``docs``: the ``schema`` columns from ``describe``, and ``sums``.
 
     ``model`` has one row per ``key`` with its ``uses`` in training and ``width`` ``weights``. ``sums`` adds
     them up over all ``keys_of`` all the text's events; a key that the model lacks adds nothing.
+    If a join is needed, the texts are dealt over ``passes``, so that only one's missed keys are stored at a time.
     """
     least_uses, is_whole = _least_broadcast_uses(model, broadcast_numbers // (1 + width))
     common = model.where(f"uses >= {least_uses}").select("key", "weights").toArrow()
@@ -93,14 +95,22 @@ def sum_weights(
         for block in blocks(batches, block_bytes):
             yield _sum_block(describe(block), keys_of, shared.value.table, is_whole)
 
-    scored = map_batches(docs, score, f"{schema}, sums array<double>, missed array<long>")
+    def scored(rows: DataFrame) -> DataFrame:
+        return map_batches(rows, score, f"{schema}, sums array<double>, missed array<long>")
+
     if is_whole:
-        return materialize(scored.drop("missed"))
+        return materialize(scored(docs).drop("missed"))
+    dealt = [docs.where(f"pmod(xxhash64(text), {passes}) = {n}") for n in range(passes)] if passes > 1 else [docs]
+    return union_all([_completed(scored(rows), model.where(f"uses < {least_uses}"), width) for rows in dealt])
+
+
+def _completed(scored: DataFrame, rare_weights: DataFrame, width: int) -> DataFrame:
+    """Store ``scored`` with the weights of its ``missed`` keys added to its ``sums``."""
     with scratch_tables() as store:
         scored = store(scored.withColumn("row_id", F.monotonically_increasing_id()))
         rest = (
             scored.selectExpr("row_id", "explode(missed) AS key")
-            .join(model.where(f"uses < {least_uses}"), "key")
+            .join(rare_weights, "key")
             .groupBy("row_id")
             .agg(*exprs(f"array({listed(f'sum(weights[{column}])' for column in range(width))}) AS rest"))
         )

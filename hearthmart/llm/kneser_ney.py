@@ -2,8 +2,9 @@
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 
-Common words are symbols of their own and every other word is represented by its shape, so the model
-judges how a text is written rather than what it is about.
+In the n-grams, common words are symbols of their own and every other word is represented by its shape, so
+they judge how a text is written. Each of those other words is counted too, however many there are, and takes
+its count's share of its shape.
 
 An odd text looks ordinary to a model that has counted it. The corpus is therefore split into two halves
 that keep copies together, and each text is scored by the other half's counts.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,16 @@ ALPHABET = 1 << _SYMBOL_BITS
 # The discounts of counts 1, 2 and more where the counts of counts give none that make sense.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Added to the count of every word of a shape, and of one more that stands for any unseen word.
+SMOOTHING = 0.1
+
+# A rare word's key is negative. It holds its language, half and shape where an n-gram does, and its hash elsewhere.
+_RARE_WORD = -1 << 63
+_SHAPE_MASK = LANGUAGE_MASK | SHAPES - 1
+
+# A word has fewer keys than an n-gram. This one fills the gap: it weighs nothing and is the first to be broadcast.
+_PADDING = 0
+
 
 def halves_of(words: Words) -> np.ndarray:
     """The half, 0 or 1, in which each text is counted. Its least shingle hash decides, which near copies share."""
@@ -87,10 +99,31 @@ class Vocabulary:
             grams = history | symbols
         return grams | np.repeat((2 * languages + halves) << LANGUAGE_SHIFT, words.counts + 1), bounds
 
+    def events(
+        self, words: Words, languages: np.ndarray, halves: np.ndarray, order: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``ngrams`` of each text and a key for each word that they hold only as a shape, and their bounds."""
+        grams, bounds = self.ngrams(words, languages, halves, order)
+        symbols = grams & ALPHABET - 1
+        places = np.flatnonzero((symbols != END) & (symbols < SHAPES))
+        hashes = words.with_ends(words.hashes.view(np.int64))[0]
+        rare = _RARE_WORD | hashes.take(places) & ~_SHAPE_MASK | grams.take(places) & _SHAPE_MASK
+        return np.insert(grams, places, rare), bounds + np.searchsorted(places, bounds)
+
+
+def event_keys(keys: NgramKeys, events: np.ndarray) -> list[np.ndarray]:
+    """The keys whose weights make up each event's log probability. A rare word has its own and its shape's."""
+    is_word = events < 0
+    pairs = zip_longest([events, events & _SHAPE_MASK], keys.keys_of(events), fillvalue=_PADDING)
+    return [np.where(is_word, of_word, of_gram) for of_word, of_gram in pairs]
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A broadcast ``Vocabulary`` and the stored table of additive weights that ``ngrams`` describes."""
+    """A broadcast ``Vocabulary`` and a stored table with two additive weights for each key.
+
+    The first is that of the symbols, as ``ngrams`` describes, and the second that of words within their shapes.
+    """
 
     vocabulary: Broadcast
     keys: NgramKeys
@@ -98,7 +131,7 @@ class KneserNeyModel:
 
 
 def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005) -> KneserNeyModel:
-    """Count n-grams of ``order`` symbols (at most 4) in every ``text``, by ``lang``; null is a language too.
+    """Count all words and n-grams of ``order`` symbols (at most 4) in ``text``, by ``lang``; null is a language too.
 
     A word is common if it makes up ``min_word_share`` of its language's words in both halves.
     """
@@ -109,14 +142,28 @@ def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005)
 
     def events_of(block: pa.RecordBatch) -> np.ndarray:
         words = Words(texts_of(block))
-        return vocabulary.value.ngrams(words, vocabulary.value.languages(block), halves_of(words), order)[0]
+        return vocabulary.value.events(words, vocabulary.value.languages(block), halves_of(words), order)[0]
 
     with scratch_tables() as store:
-        counts = keys.with_parts(keys.all_lengths(store(count_events(docs, events_of))))
+        events = store(count_events(docs, events_of))
+        counts = keys.with_parts(keys.all_lengths(events.where("key >= 0")))
         grams = keys.with_parts(store(_discounted(_adjusted(counts, order), keys)))
         weights = additive_weights(_interpolated(grams, order), backoffs=grams)
-        weights = weights.selectExpr("key", "uses", "array(weight) AS weights")
-        return KneserNeyModel(vocabulary, keys, materialize(weights))
+        weights = weights.selectExpr("key", "uses", "array(weight, 0D) AS weights")
+        shares = _shares_of_shapes(events.where("key < 0")).selectExpr("key", "uses", "array(0D, weight) AS weights")
+        return KneserNeyModel(vocabulary, keys, materialize(weights.unionByName(shares)))
+
+
+def _shares_of_shapes(words: DataFrame) -> DataFrame:
+    """A ``weight`` for each rare word and each shape.
+
+    The two add up to the word's log probability within its shape, less the mean of that over all uses of the shape.
+    """
+    words = words.selectExpr("key", "uses", f"ln(1 + uses / {SMOOTHING}D) AS weight")
+    totals = exprs("sum(uses) AS uses", "-sum(uses * weight) / sum(uses) AS weight")
+    shapes = words.groupBy(*exprs(f"key & {_SHAPE_MASK}L AS key")).agg(*totals)
+    padding = words.sparkSession.sql(f"SELECT {_PADDING}L AS key, {1 << 61}L AS uses, 0D AS weight")
+    return union_all([words, shapes, padding])
 
 
 def _frequent_words(

@@ -3,12 +3,17 @@
 Text below its language's band is too predictable to be prose (menus, keyword lists, shouting), and text
 above it is unlike the language (scrambled, garbled or mislabelled). Bands come from the whole corpus and
 assume that most of each language's documents are sound.
+
+That perplexity is of common words and the shapes of the others. A second one, the word perplexity, is of those
+others within their shapes, as a multiple of what is usual for the same shapes. It has an upper limit of its own,
+which finds garbled words in well-formed sentences. Merged into one, each would hide the faults that the other finds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +24,8 @@ from pyspark.sql import functions as F
 from hearthmart.functions.sql import exprs
 from hearthmart.llm.arrays import mix, ranges, row_sums, starts_run
 from hearthmart.llm.events import BROADCAST_NUMBERS, Events, sum_weights
-from hearthmart.llm.kneser_ney import ALPHABET, KneserNeyModel, count_model, halves_of
-from hearthmart.llm.tasks import Columns, broadcast_if_few, texts_of
+from hearthmart.llm.kneser_ney import ALPHABET, KneserNeyModel, count_model, event_keys, halves_of
+from hearthmart.llm.tasks import Columns, broadcast_if_few, short_lived_shuffles, texts_of
 from hearthmart.llm.words import Words
 from hearthmart.sources.storage import materialize
 
@@ -37,6 +42,9 @@ _STEPS = 200
 # The median absolute deviation of a normal distribution, times this, is its standard deviation.
 _MAD_TO_SIGMA = 1.4826
 
+# The keys of a text's rare words take more disk than the text, so only a part of them is looked up at a time.
+_SCORING_PASSES = 4
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -84,20 +92,30 @@ def _counts(texts: Sequence[bytes], words: Words) -> Columns:
 
 
 def measure(docs: DataFrame, model: KneserNeyModel, broadcast_numbers: int = BROADCAST_NUMBERS) -> DataFrame:
-    """For each row: ``doc_id``, ``lang``, the ``COUNTS`` and ``log_perplexity``. ``model`` must know its language."""
+    """For each row: ``doc_id``, ``lang``, the ``COUNTS``, ``log_perplexity`` and ``log_word_perplexity``.
+
+    ``model`` must know the row's language.
+    """
 
     def describe(block: pa.RecordBatch) -> Events:
         texts = texts_of(block)
         words = Words(texts)
         languages, other_halves = vocabulary.value.languages(block), 1 - halves_of(words)
-        grams, bounds = vocabulary.value.ngrams(words, languages, other_halves, keys.length)
-        return Events(grams, bounds, {"doc_id": block["doc_id"], "lang": block["lang"], **_counts(texts, words)})
+        events, bounds = vocabulary.value.events(words, languages, other_halves, keys.length)
+        return Events(events, bounds, {"doc_id": block["doc_id"], "lang": block["lang"], **_counts(texts, words)})
 
     vocabulary, keys = model.vocabulary, model.keys
     rows = docs.select(F.col("doc_id").cast("long"), "text", "lang")
     schema = ", ".join(["doc_id long, lang string", *(f"{name} long" for name in COUNTS)])
-    scored = sum_weights(rows, describe, schema, model.weights, 1, keys.keys_of, broadcast_numbers)
-    return scored.selectExpr("doc_id", "lang", *COUNTS, f"ln({ALPHABET}) - sums[0] / (n_words + 1) AS log_perplexity")
+    keys_of = partial(event_keys, keys)
+    scored = sum_weights(rows, describe, schema, model.weights, 2, keys_of, broadcast_numbers, passes=_SCORING_PASSES)
+    return scored.selectExpr(
+        "doc_id",
+        "lang",
+        *COUNTS,
+        f"ln({ALPHABET}) - sums[0] / (n_words + 1) AS log_perplexity",
+        "-sums[1] / (n_words + 1) AS log_word_perplexity",
+    )
 
 
 def _with_median(histogram: DataFrame, value: str, name: str) -> DataFrame:
@@ -106,9 +124,9 @@ def _with_median(histogram: DataFrame, value: str, name: str) -> DataFrame:
     return marked.withColumn(name, F.expr(f"min({name}) OVER (PARTITION BY lang)"))
 
 
-def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``lower`` and ``upper`` limit of log perplexity for each ``lang``. Copies score alike and count once."""
-    texts = measured.selectExpr("lang", "n_words", "round(log_perplexity, 9) AS log_perplexity").distinct()
+def perplexity_bands(measured: DataFrame, rules: QualityRules, column: str = "log_perplexity") -> DataFrame:
+    """The ``lower`` and ``upper`` limit of ``column`` for each ``lang``. Copies score alike and count once."""
+    texts = measured.selectExpr("lang", "n_words", f"round({column}, 9) AS log_perplexity").distinct()
     histogram = texts.groupBy("lang", F.expr(f"bigint(round(log_perplexity * {_STEPS})) AS step")).count()
     histogram = _with_median(_with_median(histogram, "step", "middle"), "abs(step - middle)", "spread")
     reach = f"greatest(max(spread) * {rules.deviations * _MAD_TO_SIGMA / _STEPS}D, {rules.min_half_width}D)"
@@ -120,25 +138,32 @@ def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None
 ) -> DataFrame:
-    """For each row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` or else a ``reason``, perplexity and band.
+    """For each row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` or a ``reason``, perplexities and limits.
 
     ``base_failed`` means too few words or too many repeated ones; such documents don't shape the bands.
     Without a ``model``, one is counted on ``docs``. A null text is empty, a null ``lang`` is a language of
     its own, and repeated rows each count and each get a row. Only ``doc_id``, ``text`` and ``lang`` are read.
     """
     is_short = f"n_words < {rules.min_words}"
-    measured = measure(docs, model or count_model(docs)).selectExpr(
+    with short_lived_shuffles(docs.sparkSession):
+        measured = measure(docs, model or count_model(docs))
+    measured = measured.selectExpr(
         "*", f"{is_short} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed"
     )
-    bands = perplexity_bands(measured.where("NOT base_failed"), rules).withColumnRenamed("lang", "band_lang")
+    sound = measured.where("NOT base_failed")
+    bands = perplexity_bands(sound, rules).withColumnRenamed("lang", "band_lang")
+    word_bands = perplexity_bands(sound, rules, "log_word_perplexity")
+    word_bands = word_bands.selectExpr("lang AS word_lang", "upper AS word_upper")
     slack = f"{rules.slack}D / sqrt(n_words + 1)"
     reason = f"""CASE
         WHEN {is_short} THEN 'too_short'
         WHEN base_failed THEN 'repetitive'
         WHEN log_perplexity < lower - {slack} THEN 'low_perplexity'
         WHEN log_perplexity > upper + {slack} THEN 'high_perplexity'
+        WHEN log_word_perplexity > word_upper + {slack} THEN 'high_word_perplexity'
     END"""
-    return measured.join(F.broadcast(bands), F.expr("lang <=> band_lang"), "left").selectExpr(
+    banded = measured.join(F.broadcast(bands), F.expr("lang <=> band_lang"), "left")
+    return banded.join(F.broadcast(word_bands), F.expr("lang <=> word_lang"), "left").selectExpr(
         "doc_id",
         *COUNTS,
         "base_failed",
@@ -147,6 +172,8 @@ def judge_quality(
         "exp(log_perplexity) AS perplexity",
         "exp(lower) AS lower_perplexity",
         "exp(upper) AS upper_perplexity",
+        "exp(log_word_perplexity) AS word_perplexity",
+        "exp(word_upper) AS upper_word_perplexity",
     )
 
 

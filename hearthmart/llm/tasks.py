@@ -36,6 +36,7 @@ BATCH_BYTES = 1 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ROWS_PER_BLOCK = 10_000
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @once
@@ -141,6 +142,17 @@ def scratch_tables() -> Iterator[Store]:
         yield lambda rows: stack.enter_context(staged(rows))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle when the query ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Broadcast a stored table of a few numbers per row if it has few rows; otherwise leave it to a shuffle join."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

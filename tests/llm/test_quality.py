@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -14,7 +15,7 @@ import pytest
 from hearthmart.llm import queries
 from hearthmart.llm.kneser_ney import ALPHABET, FALLBACK_DISCOUNTS, count_model, halves_of
 from hearthmart.llm.quality import COUNTS, drop_low_quality, judge_quality, measure
-from hearthmart.llm.words import Words
+from hearthmart.llm.words import SHAPES, Words
 from tests.compare import assert_same_rows, rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, words_of
 
@@ -77,6 +78,48 @@ def test_perplexities_are_those_of_the_textbook_recursion(spark):
         assert_same_rows(rows(measure(docs, model, broadcast_numbers), "doc_id", "lang", "log_perplexity"), expected)
 
 
+def test_every_rare_word_takes_its_share_of_its_shape_in_the_other_half(spark):
+    def cost(word: str, seen: Counter) -> float:
+        return -math.log((seen[word] + 0.1) / (seen.total() + 0.1 * (len(seen) + 1)))
+
+    def usual_cost(seen: Counter) -> float:
+        return sum(uses / seen.total() * cost(word, seen) for word, uses in seen.items())
+
+    draw, languages = random.Random(4), ["aa", None]
+    texts = {lang: [prose(draw, 8) for _ in range(60)] + ["", "Unseen 42 ÖÖ !?"] for lang in languages}
+    docs = documents(spark, [(n, text, lang) for lang in languages for n, text in enumerate(texts[lang])])
+    model, expected = count_model(docs, min_word_share=0.01), []
+    for number, lang in enumerate(languages):
+        words = Words([text.encode() for text in texts[lang]])
+        symbols, bounds = model.vocabulary.value.symbols(words, np.full(len(texts[lang]), number))
+        spelt = [[*zip(text.split(), symbols[start:])] for text, start in zip(texts[lang], bounds)]
+        counts = defaultdict(Counter)
+        for text, half in zip(spelt, halves_of(words)):
+            for word, symbol in text:
+                counts[half, symbol][word] += 1
+        for n, (text, half) in enumerate(zip(spelt, halves_of(words))):
+            rare = [(word, counts[1 - half, symbol]) for word, symbol in text if symbol < SHAPES]
+            excess = sum(cost(word, seen) - usual_cost(seen) for word, seen in rare)
+            expected.append((n, lang, excess / (len(text) + 1)))
+    for broadcast_numbers in (10**6, 200):
+        measured = measure(docs, model, broadcast_numbers)
+        assert_same_rows(rows(measured, "doc_id", "lang", "log_word_perplexity"), expected)
+
+
+def test_garbled_words_are_rejected_though_their_shapes_are_sound(spark):
+    # With few syllables, even long words recur, as they do in a language.
+    draw, syllables = random.Random(5), "ka lo mi su ra"
+    clean = [prose(draw, draw.randint(4, 40), syllables) for _ in range(300)]
+
+    def garble(word: re.Match) -> str:
+        return "".join(draw.choices(string.ascii_lowercase, k=len(word[0])))
+
+    garbled = [re.sub("[a-z]{6,}", garble, prose(draw, 60, syllables)) for _ in range(5)]
+    docs = documents(spark, [(None, text) for text in clean] + [*enumerate(garbled)])
+    rejected = rows(judge_quality(docs).where("NOT kept"), "doc_id", "reason")
+    assert_same_rows(rejected, [(n, "high_word_perplexity") for n in range(5)])
+
+
 def test_counts_of_odd_and_repetitive_texts(spark):
     draw = random.Random(2)
     parts = ["a b c d ", "a b c d e f g h\n", "A ", "é<|> ", "\n", " \n", "\r\n", "#1 ", "u v w x y z "]
