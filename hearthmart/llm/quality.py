@@ -143,6 +143,9 @@ def judge_quality(
     ``base_failed`` means too few words or too many repeated ones; such documents don't shape the bands.
     Without a ``model``, one is counted on ``docs``. A null text is empty, a null ``lang`` is a language of
     its own, and repeated rows each count and each get a row. Only ``doc_id``, ``text`` and ``lang`` are read.
+
+    ``unjudged`` marks a row that is kept only because its language has too few texts for a band. The bands of
+    other languages can't stand in, as sound text is as strange to another language's model as junk is.
     """
     is_short = f"n_words < {rules.min_words}"
     with short_lived_shuffles(docs.sparkSession):
@@ -169,6 +172,7 @@ def judge_quality(
         "base_failed",
         f"{reason} IS NULL AS kept",
         f"{reason} AS reason",
+        "NOT base_failed AND upper IS NULL AS unjudged",
         "exp(log_perplexity) AS perplexity",
         "exp(lower) AS lower_perplexity",
         "exp(upper) AS upper_perplexity",
@@ -178,7 +182,7 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged. Each is judged by its text and language, whatever its id."""
+    """The rows that ``judge_quality`` keeps, ``unjudged`` ones too, unchanged. Text and language decide, not the id."""
     content = F.xxhash64(F.coalesce(docs["text"], F.lit("")), docs["lang"])
     verdicts = judge_quality(docs.select(content.alias("doc_id"), "text", "lang"), rules)
     rejected = broadcast_if_few(materialize(verdicts.where("NOT kept").select("doc_id").distinct()))

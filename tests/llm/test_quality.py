@@ -149,6 +149,14 @@ def test_both_bands_reject_and_clean_copies_stay(spark):
     assert_same_rows(rows(remaining, "text"), [(text,) for text in clean])
 
 
+def test_rows_kept_for_want_of_a_band_are_marked(spark):
+    draw, sizes = random.Random(6), {"aa": 30, "bb": 29, None: 3}
+    texts = [(prose(draw, 20), lang, size < 30) for lang, size in sizes.items() for _ in range(size)]
+    texts += [texts[30], ("Too short.", "bb", False)]
+    judged = judge_quality(documents(spark, [(n, text, lang) for n, (text, lang, _) in enumerate(texts)]))
+    assert_same_rows(rows(judged, "doc_id", "unjudged"), [(n, marked) for n, (*_, marked) in enumerate(texts)])
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
 
