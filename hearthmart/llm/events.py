@@ -87,7 +87,7 @@ def sum_weights(
     them up over all ``keys_of`` all the text's events; a key that the model lacks adds nothing.
     If a join is needed, the texts are dealt over ``passes``, so that only one's missed keys are stored at a time.
     """
-    least_uses, is_whole = _least_broadcast_uses(model, broadcast_numbers // (1 + width))
+    least_uses, is_whole = least_broadcast_uses(model, broadcast_numbers // (1 + width))
     common = model.where(f"uses >= {least_uses}").select("key", "weights").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(_CommonWeights(common, width))
 
@@ -119,7 +119,7 @@ def _completed(scored: DataFrame, rare_weights: DataFrame, width: int) -> DataFr
         return materialize(completed.drop("row_id", "missed", "rest"))
 
 
-def _least_broadcast_uses(model: DataFrame, most_keys: int) -> tuple[int, bool]:
+def least_broadcast_uses(model: DataFrame, most_keys: int) -> tuple[int, bool]:
     """A number of uses that at most ``most_keys`` keys reach, and whether all keys do."""
     levels = model.groupBy(*exprs("length(bin(uses)) AS bits")).count().collect()
     for bits, keys in sorted(levels, reverse=True):

@@ -1,7 +1,8 @@
 """Log probabilities of whole documents under a gated recurrent language model and under a unigram baseline.
 
 Tokens are the words, with A-Z in lower case, and one end per document. The network's symbols are the
-commonest words and the shapes of all others; a word then takes its share of its shape by its exact count.
+commonest words, with copies of a text counted once, and frequency classes of all others: one for each shape
+and doubling of the full count. A word then takes its share of its symbol by its exact count.
 
 Training reads every training token once. Documents are dealt into shards by hash; each task trains a copy
 of the network on one shard, and Spark averages the copies. The first wave has one shard and each later
@@ -20,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.sql import exprs
+from hearthmart.functions.sql import exprs, union_all
 from hearthmart.llm.arrays import SortedHashArray, row_sums
-from hearthmart.llm.events import BROADCAST_NUMBERS, Events, count_events, sum_weights
+from hearthmart.llm.events import BROADCAST_NUMBERS, Events, count_events, least_broadcast_uses, sum_weights
 from hearthmart.llm.gru import Architecture, Network
-from hearthmart.llm.tasks import Batches, Columns, blocks, map_batches, texts_of
+from hearthmart.llm.tasks import Batches, Columns, blocks, broadcast_if_few, map_batches, scratch_tables, texts_of
 from hearthmart.llm.words import END, SHAPES, Words
 from hearthmart.sources.storage import materialize, staged
 
@@ -56,26 +57,43 @@ def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return words.with_ends(words.hashes.view(np.int64) & -SHAPES | words.shapes)
 
 
+def _count_tokens(docs: DataFrame) -> DataFrame:
+    return count_events(docs.select("text"), lambda block: _tokens(block)[0])
+
+
+def _check_size(architecture: Architecture) -> None:
+    if not SHAPES <= architecture.symbols <= 1 << 16:
+        raise ValueError(f"The network needs {SHAPES} to 65536 symbols, not {architecture.symbols}")
+
+
 class Symbols:
     """The network's symbols in falling frequency, which also groups them into its classes.
 
+    Each ``common`` word has its own, the ``classed`` ones share those of their frequency classes, and the rest
+    those of their shapes. ``architecture`` is the given one, widened so that these classes displace no word.
     ``mass`` is the smoothed count of all the tokens that a symbol stands for.
     """
 
-    def __init__(self, words: np.ndarray, word_uses: np.ndarray, shape_mass: np.ndarray, count: int):
-        word_mass = word_uses + SMOOTHING
-        mass = np.full(count, SMOOTHING)
+    def __init__(self, common: pa.Table, classed: pa.Table, shape_mass: np.ndarray, architecture: Architecture):
+        classed = classed.filter(~np.isin(classed["key"].to_numpy(), common["key"].to_numpy()))
+        words, uses = (np.append(common[name].to_numpy(), classed[name].to_numpy()) for name in ("key", "uses"))
+        kinds, kind_of = np.unique((np.frexp(uses)[1] * SHAPES + words % SHAPES)[len(common) :], return_inverse=True)
+        added = math.ceil(len(kinds) / architecture.class_size)
+        self.architecture = architecture._replace(classes=architecture.classes + added)
+        _check_size(self.architecture)
+        slots, word_mass = np.append(np.arange(len(common)), len(common) + kind_of), uses + SMOOTHING
+        mass = np.full(self.architecture.symbols, SMOOTHING)
         mass[:SHAPES] += np.maximum(shape_mass - np.bincount(words % SHAPES, word_mass, SHAPES), 0)
         mass[END] = max(shape_mass[END], SMOOTHING)
-        mass[SHAPES : SHAPES + len(words)] = word_mass
+        mass[SHAPES : SHAPES + len(common) + len(kinds)] = np.bincount(slots, word_mass)
         order = np.argsort(-mass, kind="stable")
         numbers = np.argsort(order).astype(np.uint16)
-        self._of_shape, self._of_word = numbers[:SHAPES], SortedHashArray(words, numbers[SHAPES : SHAPES + len(words)])
+        self._of_shape, self._of_word = numbers[:SHAPES], SortedHashArray(words, numbers[SHAPES + slots])
         self.mass, self.end = mass[order], int(numbers[END])
 
     def of(self, tokens: np.ndarray) -> np.ndarray:
-        symbols, is_common = self._of_word.look_up(tokens)
-        return np.where(is_common, symbols, self._of_shape.take(tokens & SHAPES - 1))
+        symbols, is_listed = self._of_word.look_up(tokens)
+        return np.where(is_listed, symbols, self._of_shape.take(tokens & SHAPES - 1))
 
 
 @dataclass(frozen=True)
@@ -90,23 +108,45 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from every whole ``text``; null is empty, and repeated rows count each time.
+    """Learn from every whole ``text``; null is empty, and repeated rows count each time, except in choosing words.
 
     The result doesn't depend on how ``docs`` is partitioned. Without rows, the network stays untrained.
     """
-    count = training.architecture.symbols
-    if not SHAPES <= count <= 1 << 16:
-        raise ValueError(f"The network needs {SHAPES} to 65536 symbols, not {count}")
-    counts = materialize(count_events(docs.select("text"), lambda block: _tokens(block)[0]))
+    _check_size(training.architecture)
+    counts = materialize(_count_tokens(docs))
     shapes = counts.groupBy(F.expr(f"key & {SHAPES - 1}")).agg(*exprs("sum(uses)", "count(*)")).collect()
     shape, uses, distinct = np.array(shapes, np.int64).reshape(-1, 3).T
-    common = counts.where(f"key <> {END} AND uses > 1").orderBy(F.desc("uses"), "key").limit(count - SHAPES).collect()
-    words, word_uses = np.array(common, np.int64).reshape(-1, 2).T
-    symbols = Symbols(words.copy(), word_uses, np.bincount(shape, uses + SMOOTHING * distinct, SHAPES), count)
+    common = _common_words(docs, counts, training.architecture.symbols - SHAPES)
+    shape_mass = np.bincount(shape, uses + SMOOTHING * distinct, SHAPES)
+    symbols = Symbols(common, _classed_words(counts), shape_mass, training.architecture)
     network = _train(docs, symbols, math.ceil(uses.sum() / training.shard_tokens), training)
     return LanguageModel(network, symbols, counts, int(uses.sum()), int(distinct.sum()))
 
 
+def _common_words(docs: DataFrame, counts: DataFrame, most: int) -> pa.Table:
+    """``key`` and full ``uses`` of the words that different texts use most. Only copied texts are counted again."""
+    hashed = docs.selectExpr("xxhash64(text) AS content", "text")
+    with scratch_tables() as store:
+        copied = store(hashed.groupBy("content").count().where("count > 1").select("content"))
+        copies = store(hashed.join(broadcast_if_few(copied), "content", "left_semi").select("text"))
+        terms = [
+            counts.selectExpr("key", "uses", "uses AS votes"),
+            _count_tokens(copies).selectExpr("key", "0L AS uses", "-uses AS votes"),
+            _count_tokens(copies.distinct()).selectExpr("key", "0L AS uses", "uses AS votes"),
+        ]
+        words = union_all(terms).groupBy("key").agg(*exprs("sum(uses) AS uses", "sum(votes) AS votes"))
+        return words.where(f"key <> {END} AND votes > 1").orderBy(F.desc("votes"), "key").limit(most).toArrow()
+
+
+def _classed_words(counts: DataFrame) -> pa.Table:
+    """The counts of the words above the lowest frequency class, which a word's shape stands for without a list.
+
+    That class holds the words used once or never, and as many further doublings as keep the list fit to broadcast.
+    """
+    least_uses, _ = least_broadcast_uses(counts, BROADCAST_NUMBERS // 2)
+    return counts.where(f"key <> {END} AND uses >= {max(least_uses, 2)}").toArrow()
+
+
 def _train(docs: DataFrame, symbols: Symbols, shards: int, training: Training) -> Network:
     def encode(batches: Batches) -> Iterator[Columns]:
         for block in blocks(batches):
@@ -114,7 +154,7 @@ def _train(docs: DataFrame, symbols: Symbols, shards: int, training: Training) -
             stream = symbols.of(tokens)
             yield {"draw": block["draw"], "symbols": [stream[start:stop].tobytes() for start, stop in pairwise(bounds)]}
 
-    network = Network.untrained(training.architecture, symbols.end, symbols.mass, training.seed)
+    network = Network.untrained(symbols.architecture, symbols.end, symbols.mass, training.seed)
     drawn = docs.selectExpr(f"xxhash64(doc_id, text, {training.seed}) AS draw", "text")
     encoded = map_batches(drawn, encode, "draw long, symbols binary")
     dealt = encoded.selectExpr(f"int(pmod(draw, {shards})) AS shard", "*")

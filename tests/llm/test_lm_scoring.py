@@ -5,12 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearthmart.llm import queries
 from hearthmart.llm.arrays import bounds_of
 from hearthmart.llm.gru import Architecture, Network
-from hearthmart.llm.lm_scoring import Training, score_documents, train_language_model
+from hearthmart.llm.lm_scoring import Training, _tokens, score_documents, train_language_model
 from tests.llm.made_up import ODD_TEXTS, documents, prose, words_of
 
 TINY, END = Architecture(embedding=3, hidden=4, classes=3, class_size=2), 4
@@ -96,6 +97,28 @@ def test_the_averaged_model_knows_word_order(spark, model):
     assert forwards.score > 0.8 * forwards.base_score and backwards.score < backwards.base_score
 
 
+def symbols_of(model, words: list[str]) -> list[int]:
+    return model.symbols.of(_tokens(pa.record_batch({"text": [" ".join(words)]}))[0])[:-1].tolist()
+
+
+def test_copies_of_a_text_take_no_symbols_from_other_words(spark, corpus, model):
+    counts = Counter(word for _, text in corpus for word in words_of(text, lower=True))
+    common = [word for word, _ in counts.most_common(100)]
+    # Boilerplate made up for the test.
+    copies = [(None, " ".join(f"boiler{n}plate" for n in range(150)))] * 60
+    flooded = train_language_model(documents(spark, corpus + copies), IN_SHARDS)
+    assert len(set(symbols_of(flooded, common))) == len(common)
+    assert flooded.tokens == model.tokens + 60 * 151
+
+
+def test_other_words_of_one_shape_are_told_apart_by_frequency(corpus, model):
+    counts = Counter(word for _, text in corpus for word in words_of(text, lower=True))
+    symbols = symbols_of(model, [*counts])
+    assert len({(symbol, uses.bit_length()) for symbol, uses in zip(symbols, counts.values())}) == len(set(symbols))
+    mass = np.bincount(symbols, [uses + 0.1 for uses in counts.values()])
+    assert model.symbols.mass[symbols] == pytest.approx(mass[symbols], abs=0.11)
+
+
 def test_training_does_not_depend_on_partitioning(spark, corpus, model):
     again = train_language_model(documents(spark, corpus[::-1], partitions=7), IN_SHARDS)
     assert again.network.weights == pytest.approx(model.network.weights, abs=1e-5)
