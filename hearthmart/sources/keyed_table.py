@@ -20,6 +20,7 @@ from hearthmart.operators.sizing import task_count
 from hearthmart.sources.storage import Version, Versions, child_names, empty_table
 
 MAX_PENDING_CHANGES = 16
+# Keys compress so well that Spark, going by the size of their files, would broadcast millions. So they are counted.
 MAX_BROADCAST_KEYS = 200_000
 
 
@@ -68,7 +69,7 @@ class KeyedTable:
         summary = (F.collect_set(bucket), F.min(lead), F.max(lead), F.count(lead), F.count("*"))
         buckets, least, greatest, filled, count = wanted.agg(*summary).first()
         in_range = lead.between(least, greatest) | (lead.isNull() if filled < count else F.lit(False))
-        wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct()
+        wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct().hint("merge")
         return skew_join(self._current(latest, buckets, in_range), wanted, wanted.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, **note) -> DataFrame:
@@ -106,6 +107,7 @@ class KeyedTable:
         if later := [each for folders in listed for each in folders[1:]]:
             changes = self._stored(version, later).where(where)
             last_mentions = changes.groupBy(*self.key).agg(*exprs("max(_version) AS _last_version"))
+            last_mentions = last_mentions.hint("broadcast" if changes.count() <= MAX_BROADCAST_KEYS else "merge")
             rows = skew_join(rows.union(changes), last_mentions, self.key, "left")
             rows = rows.where("(_version < _last_version) IS NOT TRUE")
         return rows.where("NOT is_deleted").drop("is_deleted", "_version", "_last_version")

@@ -125,3 +125,14 @@ def test_a_repeated_batch_is_stored_once_and_earlier_reads_stay_as_they_were(spa
         stored = table.upsert(table.read().selectExpr("id", "value + 1 AS value"), batch_id=1)
         assert rows(stored, "id", "value") == rows(table.read()) == [("a", 2)]
     assert rows(earlier) == [("a", 1)]
+
+
+def test_many_keys_are_not_broadcast_however_small_their_files_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 10)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(100).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(50).selectExpr("id", "'new' AS value"))
+    found = table.read(keys=spark.range(40, 60).selectExpr("int(id) AS id"))
+    assert rows(found) == [(n, "new" if n < 50 else "old") for n in range(40, 60)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "_packed_key" in line]
