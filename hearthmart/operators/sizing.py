@@ -39,3 +39,12 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     Adaptive execution sizes tasks by their input bytes, so it would give such a step too few.
     """
     return rows.repartition(task_count(rows.sparkSession), *by)
+
+
+def gathered(rows: DataFrame, *by: str) -> DataFrame:
+    """Bring the rows of each value together ahead of a partitioned write, so that its folder gets few files.
+
+    A stream with state runs without adaptive execution, and there Spark ignores the hint to rebalance.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *by) if is_adaptive else rows.repartition(*by)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from hearthmart.functions.sql import exprs, union_all
 from hearthmart.operators.joins import skew_join
-from hearthmart.operators.sizing import task_count
+from hearthmart.operators.sizing import gathered, task_count
 from hearthmart.sources.storage import Version, Versions, child_names, empty_table
 
 MAX_PENDING_CHANGES = 16
@@ -117,7 +117,7 @@ class KeyedTable:
             if "is_deleted" not in rows.columns:
                 rows = rows.withColumn("is_deleted", F.lit(False))
             rows = rows.withColumn("_version", F.lit(number))
-            dealt = rows.withColumn("bucket", self._bucket(rows.schema, len(buckets))).hint("rebalance", "bucket")
+            dealt = gathered(rows.withColumn("bucket", self._bucket(rows.schema, len(buckets))), "bucket")
             in_order = dealt.sortWithinPartitions("bucket", *self.key)
             in_order.write.partitionBy("bucket").parquet(f"{version.path}/{name}")
             for child in child_names(self.spark, f"{version.path}/{name}"):

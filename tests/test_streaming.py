@@ -92,3 +92,11 @@ def test_the_rows_of_a_hot_lead_id_are_written_once(spark, messy_dir, tmp_path):
         job.apply(hot, batch_id)
     written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
     assert job.quarantined().count() == 3 * hot.count() == written - 3
+
+
+def test_a_stream_with_state_writes_one_file_per_bucket(communities, messy_dir, tmp_path):
+    job, inbox = AcuityAlerts(str(tmp_path / "job"), communities), tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(pq.read_table(f"{messy_dir}/{job.input_table}.parquet"), inbox / "all.parquet")
+    job.catch_up(str(inbox))
+    assert {len(list(bucket.glob("*.parquet"))) for bucket in (tmp_path / "job/readings").rglob("bucket=*")} == {1}
