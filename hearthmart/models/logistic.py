@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmart.sources.storage import scratch_folder
+
 _HASHED_FEATURES = 1 << 15
 # The ridge penalty acts as a normal prior of this precision on each weight, so rare categories stay near the mean.
 _PRIOR_PRECISION = 4.0
@@ -35,5 +37,15 @@ def predict_probability(
         model = regression.fit(hasher.transform(examples.hint("rebalance")))
     finally:
         examples.unpersist()
-    predicted = model.transform(hasher.transform(scored))
+    predicted = _without_summary(model, scored.sparkSession).transform(hasher.transform(scored))
     return predicted.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, and a session that has observed metrics can't be sent to executors.
+    """
+    path = f"{scratch_folder(spark, 'model')}/logistic"
+    model.save(path)
+    return LogisticRegressionModel.load(path)

@@ -8,6 +8,8 @@ from datetime import date, timedelta
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from hearthmart.layers.model import FeedModel
 from hearthmart.models import incident_risk, labor_hours, lead_conversion
@@ -162,3 +164,15 @@ def test_models_answer_when_there_is_nothing_to_learn_from(spark, tables_of):
     assert rows(predictions.review_rating_model(spark, data_dir)) == [("V1", None, 3.0)]
     assert predictions.review_themes(spark, data_dir).isEmpty()
     assert predictions.incident_risk_model(spark, data_dir).isEmpty()
+
+
+@pytest.fixture
+def observing_spark(spark):
+    """The session after it has observed a metric, as it does in every refresh."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    return spark
+
+
+def test_leads_are_scored_in_a_session_that_has_observed_metrics(observing_spark, messy_dir):
+    scored = predictions.lead_conversion_model(observing_spark, messy_dir)
+    assert set(rows(scored, "win_probability BETWEEN 0 AND 1")) == {(True,)}
