@@ -176,3 +176,8 @@ def observing_spark(spark):
 def test_leads_are_scored_in_a_session_that_has_observed_metrics(observing_spark, messy_dir):
     scored = predictions.lead_conversion_model(observing_spark, messy_dir)
     assert set(rows(scored, "win_probability BETWEEN 0 AND 1")) == {(True,)}
+
+
+def test_readings_are_scored_in_a_session_that_has_observed_metrics(observing_spark, messy_dir):
+    scored = predictions.incident_risk_model(observing_spark, messy_dir)
+    assert set(rows(scored, "risk BETWEEN 0 AND 1")) == {(True,)}
