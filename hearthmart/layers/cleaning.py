@@ -15,8 +15,9 @@ from hearthmart.feeds import CARE_CHANGES, LEADS, PROVENANCE, RESIDENT_SNAPSHOTS
 from hearthmart.functions.dates import Period
 from hearthmart.functions.sql import computed_once
 from hearthmart.operators.joins import skew_join
+from hearthmart.operators.key_filter import split_repeats
 from hearthmart.operators.newest import newest
-from hearthmart.operators.sizing import broadcast_if_small
+from hearthmart.operators.sizing import broadcast_if_small, is_large
 from hearthmart.sources.landed import Landed
 
 ACUITY_SCALE = "BETWEEN 1 AND 10"
@@ -85,6 +86,12 @@ def newest_versions(rows: DataFrame, feed: Feed) -> DataFrame:
     return newest(keyed, feed.business_key, recency(feed))
 
 
+def newest_events(rows: DataFrame, feed: Feed) -> DataFrame:
+    """``newest_versions`` of a table of events. One that was exported only once is neither sorted nor shuffled."""
+    alone, others = split_repeats(read_values(rows, feed, feed.business_key), feed.business_key)
+    return newest_versions(others, feed).unionByName(alone.selectExpr("*", "1L AS copies"))
+
+
 def mark_collisions(rows: DataFrame, id_column: str) -> DataFrame:
     """Add ``collides``: true in every row whose id occurs more than once, else null."""
     repeated = rows.groupBy(id_column).count().where("count > 1").selectExpr(id_column, "true AS collides")
@@ -122,6 +129,8 @@ def screen(landed: Landed, feed: Feed) -> DataFrame:
     rows = as_exported(landed.rows(feed), feed)
     if feed is LEADS:
         current = mark_collisions(rows, feed.id_column).selectExpr("*", "1L AS copies")
+    elif feed.event_date and is_large(rows):
+        current = newest_events(rows, feed)
     else:
         current = newest_versions(rows, feed)
     return judge(current, feed, landed).drop("collides")

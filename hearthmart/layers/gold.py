@@ -22,7 +22,7 @@ from hearthmart.operators import spans
 from hearthmart.operators.ordering import number_rows
 from hearthmart.operators.sizing import task_count
 from hearthmart.session import once, side_by_side
-from hearthmart.sources.storage import materialize
+from hearthmart.sources.storage import materialize, without_write_sort
 
 # The model's rows that a star table holds once its surrogate keys are added, and a dimension's ids alone.
 _ROWS = {
@@ -109,7 +109,7 @@ class _StarBuilder:
         if name == "fact_labor":
             rows = rows.hint("rebalance", "month").observe(counted, count).sortWithinPartitions(*_STORED_ORDER)
         else:
-            rows = rows.observe(counted, count)
+            rows = (without_write_sort(rows) if TABLES[name].month_of else rows).observe(counted, count)
         rows.write.partitionBy(*TABLES[name].partition_columns).parquet(f"{self.folder}/{name}")
         return counted.get["rows"]
 

@@ -16,7 +16,7 @@ from hearthmart.functions.sql import exprs, union_all
 from hearthmart.layers import cleaning
 from hearthmart.session import once, side_by_side
 from hearthmart.sources.landed import Landed
-from hearthmart.sources.storage import write_table
+from hearthmart.sources.storage import without_write_sort, write_table
 
 HISTORY = "resident_history"
 HISTORY_TABLE = "silver_resident_history"
@@ -159,9 +159,10 @@ class SilverWriter(Silver):
         if part == HISTORY:
             rows, terms, partition_by = Silver(self.landed)._history(), {"rows_out": "1L"}, []
         else:
-            rows, terms, partition_by = self._both_layers(_FEED_NAMED[part]), _OUTCOMES, ["layer"]
+            rows, terms, partition_by = without_write_sort(self._both_layers(_FEED_NAMED[part])), _OUTCOMES, ["layer"]
         sums = exprs(*(f"coalesce(sum({value}), 0) AS {term}" for term, value in terms.items()))
-        return write_table(rows.observe(self._observed[part], *sums), f"{self._folder}/{part}", partition_by)
+        rows.observe(self._observed[part], *sums).write.partitionBy(*partition_by).parquet(f"{self._folder}/{part}")
+        return self.landed.spark.read.schema(rows.schema).parquet(f"{self._folder}/{part}")
 
 
 def _listing(rejects: Mapping[Feed, DataFrame]) -> DataFrame:

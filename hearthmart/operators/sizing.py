@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALL_TABLE_BYTES = 1 << 20
+LARGE_INPUT_BYTES = 32 << 20
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -23,6 +24,11 @@ def is_small(table: DataFrame) -> bool:
     return stored_bytes(table) <= SMALL_TABLE_BYTES
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether a plan reads so much that an extra job pays if it saves a shuffle."""
+    return input_bytes(rows) > LARGE_INPUT_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Broadcast a stored lookup table of checked size; a larger one is left to a shuffle join."""
     return F.broadcast(table) if is_small(table) else table

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.sql import exprs, union_all
 from hearthmart.layers.star import Star
 from hearthmart.layers.star_schema import TABLES
-from hearthmart.operators.sizing import broadcast_if_small
+from hearthmart.operators.sizing import broadcast_if_small, is_large
 from hearthmart.session import side_by_side
 from hearthmart.sources import storage
 
@@ -40,7 +40,7 @@ def publish_marts(star: Star, folder: str) -> DataFrame:
     def publish(name: str) -> DataFrame:
         table, pending = TABLES[name], f"{folder}/pending/{name}"
         rows = _masked(star, communities, name, len(regions))
-        written = storage.write_table(rows.drop("masked"), pending, ["mart", *table.partition_columns])
+        written = _write_by_mart(rows.drop("masked"), pending, table.partition_columns, len(regions))
         counts = dict(written.groupBy("mart").count().collect())
         for mart, region in enumerate(regions, start=1):
             target = f"{storage.make_folder(spark, mart_folder(folder, region))}/{name}"
@@ -60,6 +60,26 @@ def publish_marts(star: Star, folder: str) -> DataFrame:
     return published.groupBy(F.element_at(names, F.expr("int(mart)")).alias("region"), "table_name").agg(*totals)
 
 
+def _write_by_mart(rows: DataFrame, path: str, partition_by: list[str], marts: int) -> DataFrame:
+    """Write a folder per ``mart`` and return what was written.
+
+    A large table isn't sorted for this. If it has partitions of its own, a task couldn't keep those
+    of all marts open, so each mart gets its own job.
+    """
+    if not is_large(rows):
+        return storage.write_table(rows, path, ["mart", *partition_by])
+    spark, unsorted = rows.sparkSession, storage.without_write_sort(rows)
+
+    def write_mart(mart: int) -> None:
+        unsorted.where(f"mart = {mart}").drop("mart").write.partitionBy(*partition_by).parquet(f"{path}/mart={mart}")
+
+    if partition_by and marts:
+        side_by_side(spark, write_mart, range(1, marts + 1))
+    else:
+        unsorted.write.partitionBy("mart").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _assigned(star: Star, communities: DataFrame, name: str, marts: int) -> DataFrame:
     """The table's rows as stored, once for each ``mart`` that they belong to."""
     rows = star.stored(name)

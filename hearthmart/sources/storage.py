@@ -15,6 +15,13 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthmart.operators.sizing import input_bytes
+from hearthmart.session import with_defaults
+
+MAX_SORTED_BYTES = 1 << 20
+# Enough for a partition per file that a task reads, which Spark's defaults limit to about 32.
+_OPEN_FILES_PER_TASK = 40
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -103,6 +110,16 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def without_write_sort(rows: DataFrame) -> DataFrame:
+    """``rows`` for a partitioned write that keeps a file open per partition instead of sorting each task's rows.
+
+    A task that meets too many partitions still sorts the rest, and so does the write of a small table.
+    """
+    if input_bytes(rows) <= MAX_SORTED_BYTES:
+        return rows
+    return with_defaults(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)})
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop joins and unions with it."""
     return spark.sql(f"SELECT CAST(NULL AS STRUCT<{schema}>) AS nothing WHERE false").select("nothing.*")
