@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hearthmart.feeds import INCIDENTS, LEASES, REVIEWS, SHIFTS, Feed
-from hearthmart.functions.sql import listed
+from hearthmart.functions.sql import listed, union_all
 from hearthmart.layers import cleaning
 from hearthmart.operators.joins import skew_join
+from hearthmart.operators.key_filter import split_repeats
 from hearthmart.sources.keyed_table import KeyedTable
 from hearthmart.sources.landed import Landed
 
@@ -25,14 +26,17 @@ class CleanedTable:
 
     Rejected versions are stored too, so that an older version arriving late can't bring a record
     back. Whatever the order and split of the merges, the table ends up as a full rebuild would.
+
+    A whole export has ids of every hash bucket, so dealing it out would cost a shuffle and save no reading.
+    Several ``buckets`` only pay where a merge brings fewer ids than there are buckets.
     """
 
-    def __init__(self, root: str, feed: Feed, communities: DataFrame):
+    def __init__(self, root: str, feed: Feed, communities: DataFrame, buckets: int = 1):
         if feed not in MERGEABLE_FEEDS:
             raise ValueError(f"The newest row of an id doesn't simply win in {feed.name}")
         self.feed = feed
         self.communities = communities
-        self._table = KeyedTable(communities.sparkSession, root, [feed.id_column])
+        self._table = KeyedTable(communities.sparkSession, root, [feed.id_column], buckets)
         self._values = f"struct({listed(feed.columns[1:])})"
 
     def merge(self, raw: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -40,18 +44,20 @@ class CleanedTable:
 
         The two hold the cleaned values, or null where the record was or is absent or rejected.
         """
-        feed = self.feed
+        feed, is_stored = self.feed, self._table.exists()
         recency = f"struct({listed(cleaning.recency(feed))})"
-        incoming = cleaning.newest_versions(cleaning.as_exported(raw, feed), feed).drop("copies")
-        if self._table.exists():
-            held = self._table.read(keys=raw).selectExpr(
+        stored_ids = [self._table.mentioned_keys()] if is_stored else []
+        unrivalled, others = split_repeats(cleaning.as_exported(raw, feed), [feed.id_column], *stored_ids)
+        incoming = cleaning.newest_versions(others, feed).drop("copies")
+        if is_stored:
+            held = self._table.read(keys=others).selectExpr(
                 feed.id_column, f"{recency} AS held_recency", f"{self._cleaned_values} AS before"
             )
-            compared = skew_join(incoming, held, [feed.id_column], "left")
+            compared = skew_join(incoming, held.hint("merge"), [feed.id_column], "left")
             newer = compared.where(f"({recency} <= held_recency) IS NOT TRUE")
-            rows = with_layer(newer.drop("held_recency"), feed, self.communities)
+            rows = with_layer(union_all([newer.drop("held_recency"), unrivalled]), feed, self.communities)
         else:
-            rows = with_layer(incoming, feed, self.communities)
+            rows = with_layer(incoming.unionByName(unrivalled), feed, self.communities)
             rows = rows.selectExpr("*", f"if(false, {self._values}, NULL) AS before")
         written = self._table.upsert(rows, batch_id)
         return written.selectExpr(feed.id_column, "before", f"{self._cleaned_values} AS after")

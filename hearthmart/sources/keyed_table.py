@@ -7,7 +7,7 @@ a bucket in which changes have piled up is folded into one copy, without touchin
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from hearthmart.functions.sql import exprs, union_all
 from hearthmart.operators.joins import skew_join
+from hearthmart.operators.key_filter import KeyFilter
 from hearthmart.operators.sizing import gathered, task_count
 from hearthmart.sources.storage import Version, Versions, child_names, empty_table
 
@@ -28,6 +29,7 @@ class KeyedTable:
     """Rows under ``root``, replaced by ``key``. A key may have several rows, and nulls are equal in it.
 
     The number of ``buckets`` is fixed by the first change; by default it is the session's number of tasks.
+    With a single one, rows are written as they come, without a shuffle or a sort.
     """
 
     def __init__(
@@ -63,14 +65,29 @@ class KeyedTable:
         if latest is None:
             raise FileNotFoundError(f"Nothing has been stored in {self._versions.root} yet")
         if keys is None:
-            return self._current(latest, range(len(latest.note["buckets"])))
+            return self._current(latest, range(len(latest.note["buckets"]))).drop("_version")
         lead, wanted = F.col(self.key[0]), keys.select(*(column for column in self.key if column in keys.columns))
         bucket = self._bucket(_schema(latest), len(latest.note["buckets"]))
         summary = (F.collect_set(bucket), F.min(lead), F.max(lead), F.count(lead), F.count("*"))
         buckets, least, greatest, filled, count = wanted.agg(*summary).first()
         in_range = lead.between(least, greatest) | (lead.isNull() if filled < count else F.lit(False))
-        wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct().hint("merge")
-        return skew_join(self._current(latest, buckets, in_range), wanted, wanted.columns, "left_semi")
+
+        def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+            return skew_join(rows, keys, keys.columns, "left_semi")
+
+        if count <= MAX_BROADCAST_KEYS:
+            found = self._current(latest, buckets, lambda rows: among(rows.where(in_range), F.broadcast(wanted)))
+        else:
+            as_stored = {name: F.col(name).cast(_schema(latest)[name].dataType) for name in wanted.columns}
+            likely = KeyFilter.of(wanted.withColumns(as_stored))
+            found = self._current(latest, buckets, lambda rows: likely.passing(rows.where(in_range)))
+            found = among(found, wanted.distinct().hint("merge"))
+        return found.drop("_version")
+
+    def mentioned_keys(self) -> DataFrame:
+        """The key of every stored row, replaced and deleted ones included, which takes no join to read."""
+        latest = self._versions.latest()
+        return self._stored(latest, list(chain(*latest.note["buckets"]))).select(*self.key)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, **note) -> DataFrame:
         """Make ``rows`` the only rows of their keys, and return them as stored.
@@ -100,26 +117,39 @@ class KeyedTable:
             return empty_table(self.spark, _schema(version).toNullable().toDDL())
         return self.spark.read.schema(_schema(version)).parquet(*(f"{self._versions.root}/{each}" for each in folders))
 
-    def _current(self, version: Version, buckets: Iterable[int], where: Column | str = "true") -> DataFrame:
-        """Each bucket lists its folders oldest first."""
+    def _current(
+        self, version: Version, buckets: Iterable[int], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Each bucket lists its folders oldest first. ``narrow`` leaves out whole keys before anything is shuffled."""
         listed = [version.note["buckets"][bucket] for bucket in buckets]
-        rows = self._stored(version, [each for folders in listed for each in folders[:1]]).where(where)
+        rows = self._stored(version, [each for folders in listed for each in folders[:1]])
         if later := [each for folders in listed for each in folders[1:]]:
-            changes = self._stored(version, later).where(where)
-            last_mentions = changes.groupBy(*self.key).agg(*exprs("max(_version) AS _last_version"))
-            last_mentions = last_mentions.hint("broadcast" if changes.count() <= MAX_BROADCAST_KEYS else "merge")
-            rows = skew_join(rows.union(changes), last_mentions, self.key, "left")
-            rows = rows.where("(_version < _last_version) IS NOT TRUE")
-        return rows.where("NOT is_deleted").drop("is_deleted", "_version", "_last_version")
+            changes = self._stored(version, later)
+            rows, are_few = rows.union(changes), changes.count() <= MAX_BROADCAST_KEYS
+            if narrow:
+                rows = self._last_mentioned(narrow(rows), narrow(changes), are_few)
+            else:
+                rows = self._last_mentioned(rows, changes, are_few)
+        elif narrow:
+            rows = narrow(rows)
+        return rows.where("NOT is_deleted").drop("is_deleted")
+
+    def _last_mentioned(self, rows: DataFrame, changes: DataFrame, are_few: bool) -> DataFrame:
+        last_mentions = changes.groupBy(*self.key).agg(*exprs("max(_version) AS _last_version"))
+        rows = skew_join(rows, last_mentions.hint("broadcast" if are_few else "merge"), self.key, "left")
+        return rows.where("(_version < _last_version) IS NOT TRUE").drop("_last_version")
 
     def _change(self, latest: Version | None, rows: DataFrame, about: dict) -> Version:
         def write(rows: DataFrame, name: str, number: int) -> StructType:
             if "is_deleted" not in rows.columns:
                 rows = rows.withColumn("is_deleted", F.lit(False))
             rows = rows.withColumn("_version", F.lit(number))
-            dealt = gathered(rows.withColumn("bucket", self._bucket(rows.schema, len(buckets))), "bucket")
-            in_order = dealt.sortWithinPartitions("bucket", *self.key)
-            in_order.write.partitionBy("bucket").parquet(f"{version.path}/{name}")
+            if len(buckets) == 1:
+                rows.write.parquet(f"{version.path}/{name}/bucket=0")
+            else:
+                dealt = gathered(rows.withColumn("bucket", self._bucket(rows.schema, len(buckets))), "bucket")
+                in_order = dealt.sortWithinPartitions("bucket", *self.key)
+                in_order.write.partitionBy("bucket").parquet(f"{version.path}/{name}")
             for child in child_names(self.spark, f"{version.path}/{name}"):
                 if child.startswith("bucket="):
                     buckets[int(child.removeprefix("bucket="))].append(f"{version.name}/{name}/{child}")
@@ -129,7 +159,7 @@ class KeyedTable:
         crowded = [bucket for bucket, folders in enumerate(earlier) if len(folders) > self._max_pending_changes]
         buckets = [[] if bucket in crowded else list(folders) for bucket, folders in enumerate(earlier)]
         if crowded:
-            write(self._current(latest, crowded), "folded", latest.number)
+            write(self._current(latest, crowded).drop("_version"), "folded", latest.number)
         schema = write(rows, "rows", version.number)
         return self._versions.commit(version, about=about, buckets=buckets, schema=schema.jsonValue())
 

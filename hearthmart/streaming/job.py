@@ -80,7 +80,7 @@ class StreamJob(ABC):
         folder = storage.scratch_folder(self.spark, "replay")
         pending, inbox = f"{folder}/pending", storage.make_folder(self.spark, f"{folder}/inbox")
         dealt = history.selectExpr("*", f"pmod(xxhash64({together}), {waves}) AS wave")
-        dealt.write.partitionBy("wave").parquet(pending)
+        storage.without_write_sort(dealt).write.partitionBy("wave").parquet(pending)
         arrivals = [name for name in storage.child_names(self.spark, pending) if name.startswith("wave=")]
         if not arrivals:
             arrivals = ["wave=0"]

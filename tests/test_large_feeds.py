@@ -13,7 +13,8 @@ from hearthmart.operators import key_filter, sizing
 from hearthmart.operators.newest import newest
 from hearthmart.plans.region_marts import mart_folder, publish_marts
 from hearthmart.plans.warehouse import Warehouse
-from hearthmart.sources import storage
+from hearthmart.queries import streams
+from hearthmart.sources import keyed_table, storage
 from hearthmart.sources.landed import Landed
 from tests.compare import assert_as_defined, assert_same_rows, rows
 
@@ -87,3 +88,10 @@ def test_region_marts(spark, warehouse, messy_dir, tmp_path):
     assert_as_defined(publish_marts(star, str(tmp_path)), messy_dir, "publish_region_marts")
     west = star.open(spark, mart_folder(str(tmp_path), "West"))
     assert_same_rows(west.shifts.collect(), star.shifts.where("community_id = 'Ç5'").collect())
+
+
+def test_daily_labor_cost(spark, mess, messy_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 0)
+    with sorted_rows("shift_id", cleaning) as counts:
+        assert_as_defined(streams.stream_daily_labor_cost(spark, messy_dir), messy_dir, "stream_daily_labor_cost")
+    assert 0 < sum(counts) < len(mess["shifts"])
