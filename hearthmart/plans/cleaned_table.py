@@ -78,7 +78,7 @@ class CleanedTable:
             .where("record IS NOT NULL")
             .selectExpr(id_column, "action", "record.*")
         )
-        untouched = self.cleaned().join(changes, id_column, "left_anti")
+        untouched = self._table.untouched().where("layer = 'silver'")
         return touched.unionByName(untouched.selectExpr("'unchanged' AS action", *self.feed.columns))
 
     @property

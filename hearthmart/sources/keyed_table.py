@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from hearthmart.functions.sql import exprs, union_all
 from hearthmart.operators.joins import skew_join
 from hearthmart.operators.key_filter import KeyFilter
-from hearthmart.operators.sizing import gathered, task_count
+from hearthmart.operators.sizing import gathered, is_large, task_count
 from hearthmart.sources.storage import Version, Versions, child_names, empty_table
 
 MAX_PENDING_CHANGES = 16
@@ -84,6 +84,12 @@ class KeyedTable:
             found = among(found, wanted.distinct().hint("merge"))
         return found.drop("_version")
 
+    def untouched(self) -> DataFrame:
+        """The current rows of the keys that the last change didn't mention."""
+        latest = self._versions.latest()
+        rows = self._current(latest, range(len(latest.note["buckets"])))
+        return rows.where(f"_version < {latest.number}").drop("_version")
+
     def mentioned_keys(self) -> DataFrame:
         """The key of every stored row, replaced and deleted ones included, which takes no join to read."""
         latest = self._versions.latest()
@@ -128,8 +134,12 @@ class KeyedTable:
             rows, are_few = rows.union(changes), changes.count() <= MAX_BROADCAST_KEYS
             if narrow:
                 rows = self._last_mentioned(narrow(rows), narrow(changes), are_few)
-            else:
+            elif are_few or not is_large(rows):
                 rows = self._last_mentioned(rows, changes, are_few)
+            else:
+                repeats = KeyFilter.of_repeats(rows.select(*self.key))
+                contested = self._last_mentioned(repeats.passing(rows), repeats.passing(changes), are_few)
+                rows = contested.unionByName(repeats.failing(rows))
         elif narrow:
             rows = narrow(rows)
         return rows.where("NOT is_deleted").drop("is_deleted")

@@ -13,7 +13,7 @@ from hearthmart.operators import key_filter, sizing
 from hearthmart.operators.newest import newest
 from hearthmart.plans.region_marts import mart_folder, publish_marts
 from hearthmart.plans.warehouse import Warehouse
-from hearthmart.queries import streams
+from hearthmart.queries import refreshes, streams
 from hearthmart.sources import keyed_table, storage
 from hearthmart.sources.landed import Landed
 from tests.compare import assert_as_defined, assert_same_rows, rows
@@ -95,3 +95,12 @@ def test_daily_labor_cost(spark, mess, messy_dir, monkeypatch):
     with sorted_rows("shift_id", cleaning) as counts:
         assert_as_defined(streams.stream_daily_labor_cost(spark, messy_dir), messy_dir, "stream_daily_labor_cost")
     assert 0 < sum(counts) < len(mess["shifts"])
+
+
+def test_merged_shift_exports(spark, mess, messy_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 0)
+    with sorted_rows("shift_id", cleaning) as counts:
+        audit = refreshes.merge_shift_exports(spark, messy_dir)
+    assert_as_defined(audit, messy_dir, "merge_shift_exports")
+    assert 0 < sum(counts) < len(mess["shifts"])
+    assert "LeftAnti" not in audit._jdf.queryExecution().executedPlan().toString()
