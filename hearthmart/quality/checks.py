@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthmart.analytics import measures
 from hearthmart.functions.arithmetic import exact, exact_sum
@@ -137,14 +138,14 @@ def unique_keys() -> dict[str, tuple[str, Sequence[str]]]:
 def key_uniqueness(star: Star) -> DataFrame:
     """Per primary and natural key, how many rows repeat a value that another row has. Nulls count as equal."""
     keys = unique_keys()
+    # A check's name is longer than the values, so they are counted under its number.
     values = union_all(
-        star[name].selectExpr(
-            f"'{check}' AS check_name", *(f"string({column}) AS part_{n}" for n, column in enumerate(key))
-        )
-        for check, (name, key) in keys.items()
+        star[name].selectExpr(f"{number} AS number", *(f"string({column}) AS part_{n}" for n, column in enumerate(key)))
+        for number, (name, key) in enumerate(keys.values())
     )
+    counted = values.groupBy(*values.columns).count().withColumn("check_name", F.lit(list(keys))[F.col("number")])
     counts = exprs("coalesce(sum(count), 0) AS rows_checked", "coalesce(sum(count - 1), 0) AS duplicate_count")
-    repeats = union_all([values.groupBy(*values.columns).count(), _named(star, list(keys))])
+    repeats = union_all([counted, _named(star, list(keys))])
     return repeats.groupBy("check_name").agg(*counts).selectExpr("*", _status("duplicate_count = 0"))
 
 

@@ -13,6 +13,7 @@ from hearthmart.operators import key_filter, sizing
 from hearthmart.operators.newest import newest
 from hearthmart.plans.region_marts import mart_folder, publish_marts
 from hearthmart.plans.warehouse import Warehouse
+from hearthmart.quality import checks, suite
 from hearthmart.queries import refreshes, streams
 from hearthmart.sources import keyed_table, storage
 from hearthmart.sources.landed import Landed
@@ -104,3 +105,18 @@ def test_merged_shift_exports(spark, mess, messy_dir, monkeypatch):
     assert_as_defined(audit, messy_dir, "merge_shift_exports")
     assert 0 < sum(counts) < len(mess["shifts"])
     assert "LeftAnti" not in audit._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def report(warehouse):
+    return suite.validate(warehouse)
+
+
+def test_key_values_are_shuffled_without_the_name_of_their_check(warehouse):
+    plan = checks.key_uniqueness(warehouse.current().star)._jdf.queryExecution().executedPlan().toString()
+    (shuffle,) = (line for line in plan.splitlines() if "Exchange" in line and "part_0" in line)
+    assert "check_name" not in shuffle
+
+
+def test_validation_verdict(report, messy_dir):
+    assert_as_defined(report.verdict(), messy_dir, "validation_verdict")
