@@ -120,3 +120,7 @@ def test_key_values_are_shuffled_without_the_name_of_their_check(warehouse):
 
 def test_validation_verdict(report, messy_dir):
     assert_as_defined(report.verdict(), messy_dir, "validation_verdict")
+
+
+def test_validation_checks(report, messy_dir):
+    assert_as_defined(report.checks(), messy_dir, "validation_suite")
