@@ -124,3 +124,7 @@ def test_validation_verdict(report, messy_dir):
 
 def test_validation_checks(report, messy_dir):
     assert_as_defined(report.checks(), messy_dir, "validation_suite")
+
+
+def test_validation_violations(report, messy_dir):
+    assert_as_defined(report.violations().drop("detail"), messy_dir, "validation_violations")
