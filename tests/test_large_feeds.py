@@ -11,6 +11,7 @@ from hearthmart.analytics import labor
 from hearthmart.layers import cleaning
 from hearthmart.operators import key_filter, sizing
 from hearthmart.operators.newest import newest
+from hearthmart.plans.changes import star_changes
 from hearthmart.plans.region_marts import mart_folder, publish_marts
 from hearthmart.plans.warehouse import Warehouse
 from hearthmart.quality import checks, suite
@@ -128,3 +129,10 @@ def test_validation_checks(report, messy_dir):
 
 def test_validation_violations(report, messy_dir):
     assert_as_defined(report.violations().drop("detail"), messy_dir, "validation_violations")
+
+
+def test_resident_days_are_compared_without_joining_them_one_by_one(warehouse):
+    star = warehouse.current().star
+    days = star_changes(star, star).where("table_name = 'fact_resident_day'")
+    assert rows(days) == [("fact_resident_day", 0, 0, 0, star["fact_resident_day"].count())]
+    assert "FullOuter" not in days._jdf.queryExecution().executedPlan().toString()
