@@ -136,3 +136,10 @@ def test_resident_days_are_compared_without_joining_them_one_by_one(warehouse):
     days = star_changes(star, star).where("table_name = 'fact_resident_day'")
     assert rows(days) == [("fact_resident_day", 0, 0, 0, star["fact_resident_day"].count())]
     assert "FullOuter" not in days._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rebuilt_warehouse(warehouse, messy_dir):
+    build = warehouse.current()
+    assert_as_defined(build.table_counts(), messy_dir, "rebuild_warehouse")
+    for name in ("fact_labor", "fact_resident_day", "fact_incident", "fact_review", "dim_resident_care_level"):
+        assert_as_defined(build.star[name], messy_dir, name)
