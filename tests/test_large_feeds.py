@@ -15,7 +15,7 @@ from hearthmart.plans.changes import star_changes
 from hearthmart.plans.region_marts import mart_folder, publish_marts
 from hearthmart.plans.warehouse import Warehouse
 from hearthmart.quality import checks, suite
-from hearthmart.queries import refreshes, streams
+from hearthmart.queries import analyses, refreshes, streams
 from hearthmart.sources import keyed_table, storage
 from hearthmart.sources.landed import Landed
 from tests.compare import assert_as_defined, assert_same_rows, rows
@@ -143,3 +143,17 @@ def test_rebuilt_warehouse(warehouse, messy_dir):
     assert_as_defined(build.table_counts(), messy_dir, "rebuild_warehouse")
     for name in ("fact_labor", "fact_resident_day", "fact_incident", "fact_review", "dim_resident_care_level"):
         assert_as_defined(build.star[name], messy_dir, name)
+
+
+ESTIMATES = [
+    analyses.approx_staff_headcount,
+]
+
+
+@pytest.mark.parametrize("query", ESTIMATES, ids=lambda query: query.__name__)
+def test_an_estimate_is_that_of_the_plan_for_small_tables(spark, mess, messy_dir, monkeypatch, query):
+    with sorting_only_repeated_shifts(mess):
+        estimated = query(spark, messy_dir).collect()
+    monkeypatch.setattr(sizing, "LARGE_INPUT_BYTES", 1 << 30)
+    assert estimated
+    assert_same_rows(estimated, query(spark, messy_dir).collect())
