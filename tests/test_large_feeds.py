@@ -15,7 +15,7 @@ from hearthmart.plans.changes import star_changes
 from hearthmart.plans.region_marts import mart_folder, publish_marts
 from hearthmart.plans.warehouse import Warehouse
 from hearthmart.quality import checks, suite
-from hearthmart.queries import analyses, refreshes, streams
+from hearthmart.queries import analyses, refreshes, streams, tables
 from hearthmart.sources import keyed_table, storage
 from hearthmart.sources.landed import Landed
 from tests.compare import assert_as_defined, assert_same_rows, rows
@@ -157,3 +157,14 @@ def test_an_estimate_is_that_of_the_plan_for_small_tables(spark, mess, messy_dir
     monkeypatch.setattr(sizing, "LARGE_INPUT_BYTES", 1 << 30)
     assert estimated
     assert_same_rows(estimated, query(spark, messy_dir).collect())
+
+
+DEFINED = [
+    tables.fact_labor,
+]
+
+
+@pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
+def test_a_query_over_shifts_is_as_defined(spark, mess, messy_dir, query):
+    with sorting_only_repeated_shifts(mess):
+        assert_as_defined(query(spark, messy_dir), messy_dir, query.__name__)
