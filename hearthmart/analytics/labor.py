@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from hearthmart.feeds import SHIFTS
 from hearthmart.functions.arithmetic import ALL_DIGITS, distinct_sketch, exact, percentage, total
 from hearthmart.functions.dates import monday_of, month_of
-from hearthmart.functions.sql import exprs, rows_of, text_literal
+from hearthmart.functions.sql import exprs, rows_of, text_literal, union_all
 from hearthmart.layers import cleaning
 from hearthmart.layers.model import FeedModel
+from hearthmart.operators.key_filter import split_repeats
 from hearthmart.operators.newest import newest
 from hearthmart.operators.ordering import running_before
 from hearthmart.operators.sizing import broadcast_if_small
@@ -69,10 +70,11 @@ def labor_cost_restatement(landed: Landed) -> DataFrame:
     """
     first_close = f"{month_of(f'date_sub(date(ingested_at), {CLOSING_DAY - 1})')} AS first_close"
     rows = cleaning.as_exported(landed.rows(SHIFTS), SHIFTS).selectExpr("*", first_close)
-    versions = newest(rows, ["shift_id", "first_close"], cleaning.recency(SHIFTS)).selectExpr(
+    alone, others = split_repeats(rows, ["shift_id"])
+    versions = newest(others, ["shift_id", "first_close"], cleaning.recency(SHIFTS)).selectExpr(
         "*", "lead(first_close) OVER (PARTITION BY shift_id ORDER BY first_close) AS replaced_by_close"
     )
-    judged = cleaning.judge(versions, SHIFTS, landed)
+    judged = cleaning.judge(union_all([versions, alone]), SHIFTS, landed)
     totals = exprs(
         "count_if(was_reported) AS reported_shifts",
         "count_if(is_current) AS current_shifts",
