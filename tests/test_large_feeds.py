@@ -147,6 +147,7 @@ def test_rebuilt_warehouse(warehouse, messy_dir):
 
 ESTIMATES = [
     analyses.approx_staff_headcount,
+    analyses.approx_shift_cost_quantiles,
 ]
 
 
