@@ -163,6 +163,7 @@ def test_an_estimate_is_that_of_the_plan_for_small_tables(spark, mess, messy_dir
 DEFINED = [
     tables.fact_labor,
     analyses.labor_cost_restatement,
+    analyses.staff_turnover,
 ]
 
 
