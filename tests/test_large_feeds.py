@@ -165,6 +165,7 @@ DEFINED = [
     tables.fact_labor,
     analyses.labor_cost_restatement,
     analyses.staff_turnover,
+    analyses.weekly_overtime,
 ]
 
 
