@@ -166,6 +166,7 @@ DEFINED = [
     analyses.labor_cost_restatement,
     analyses.staff_turnover,
     analyses.weekly_overtime,
+    tables.silver_shifts,
 ]
 
 
