@@ -11,7 +11,9 @@ from hearthmart.functions.dates import Period
 from hearthmart.functions.parsing import file_month
 from hearthmart.functions.sql import computed_once, exprs, listed, text_literal, union_all
 from hearthmart.layers import cleaning
+from hearthmart.operators.key_filter import KeyFilter
 from hearthmart.operators.newest import newest
+from hearthmart.operators.sizing import is_large
 
 # The ``change_reason`` of care versions that no recorded event stands behind.
 OPENING_BALANCE = "Admission (opening balance, backfilled from earliest recorded change's previous_level)"
@@ -146,7 +148,12 @@ def units(unit_snapshots: DataFrame) -> DataFrame:
 def employees(shifts: DataFrame) -> DataFrame:
     """Each employee with the role and community of their latest shift."""
     order = ["shift_date", "shift_id", "role", "community_id"]
-    latest = newest(shifts.where("employee_id IS NOT NULL"), ["employee_id"], order)
+    worked = shifts.where("employee_id IS NOT NULL")
+    if is_large(worked):
+        # Finding the last days takes no sort, and only their shifts can win.
+        last_days = worked.groupBy("employee_id").agg(*exprs("max(shift_date) AS shift_date"))
+        worked = KeyFilter.of(last_days).passing(worked)
+    latest = newest(worked, ["employee_id"], order)
     return latest.selectExpr("employee_id", "role AS latest_role", "community_id")
 
 

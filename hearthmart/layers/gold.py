@@ -93,8 +93,8 @@ class _StarBuilder:
         self.folder = folder
         self.written = once(self._write)
         self.dimension = once(self._store_dimension)
-        if "fact_labor" in wanted and not model.silver.is_stored(SHIFTS):
-            # The fact and its employee keys both come from the largest feed, which should be cleaned only once.
+        if wanted & {"fact_labor", "dim_employee"} and not model.silver.is_stored(SHIFTS):
+            # Each of them reads the largest feed twice, which should be cleaned only once.
             model.shifts = materialize(model.shifts.drop("source_file"))
 
     def plan(self, name: str) -> DataFrame:

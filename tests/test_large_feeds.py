@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 
 from hearthmart.analytics import labor
-from hearthmart.layers import cleaning
+from hearthmart.layers import cleaning, entities
 from hearthmart.operators import key_filter, sizing
 from hearthmart.operators.newest import newest
 from hearthmart.plans.changes import star_changes
@@ -167,6 +167,7 @@ DEFINED = [
     analyses.staff_turnover,
     analyses.weekly_overtime,
     tables.silver_shifts,
+    tables.dim_employee,
 ]
 
 
@@ -174,3 +175,16 @@ DEFINED = [
 def test_a_query_over_shifts_is_as_defined(spark, mess, messy_dir, query):
     with sorting_only_repeated_shifts(mess):
         assert_as_defined(query(spark, messy_dir), messy_dir, query.__name__)
+
+
+def test_only_the_shifts_of_an_employees_last_day_are_sorted(spark):
+    shifts = spark.range(100).selectExpr(
+        "string(100 + id) AS shift_id",
+        "if(id < 97, 'dated', 'undated') AS employee_id",
+        "if(id < 97, date_add(DATE'2024-01-01', int(id DIV 5)), NULL) AS shift_date",
+        "string(id) AS role",
+        "'C1' AS community_id",
+    )
+    with sorted_rows("employee_id", entities) as counts:
+        assert rows(entities.employees(shifts)) == [("dated", "96", "C1"), ("undated", "99", "C1")]
+    assert counts == [5]
