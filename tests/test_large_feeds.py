@@ -15,7 +15,7 @@ from hearthmart.plans.changes import star_changes
 from hearthmart.plans.region_marts import mart_folder, publish_marts
 from hearthmart.plans.warehouse import Warehouse
 from hearthmart.quality import checks, suite
-from hearthmart.queries import analyses, predictions, refreshes, streams, tables
+from hearthmart.queries import analyses, predictions, refreshes, streams, tables, validation
 from hearthmart.sources import keyed_table, storage
 from hearthmart.sources.landed import Landed
 from tests.compare import assert_as_defined, assert_same_rows, rows
@@ -168,6 +168,7 @@ DEFINED = [
     analyses.weekly_overtime,
     tables.silver_shifts,
     tables.dim_employee,
+    validation.check_foreign_keys,
 ]
 
 
