@@ -169,6 +169,7 @@ DEFINED = [
     tables.silver_shifts,
     tables.dim_employee,
     validation.check_foreign_keys,
+    validation.unresolved_references,
 ]
 
 
