@@ -170,6 +170,7 @@ DEFINED = [
     tables.dim_employee,
     validation.check_foreign_keys,
     validation.unresolved_references,
+    validation.check_key_uniqueness,
 ]
 
 
