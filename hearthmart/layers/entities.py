@@ -11,7 +11,7 @@ from hearthmart.functions.dates import Period
 from hearthmart.functions.parsing import file_month
 from hearthmart.functions.sql import computed_once, exprs, listed, text_literal, union_all
 from hearthmart.layers import cleaning
-from hearthmart.operators.key_filter import KeyFilter
+from hearthmart.operators.key_filter import KeyFilter, split_repeats
 from hearthmart.operators.newest import newest
 from hearthmart.operators.sizing import is_large
 
@@ -122,7 +122,13 @@ def care_spells(stay_spans: DataFrame, versions: DataFrame, label: str = "care_l
 def monthly_snapshots(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each resident's newest row in each file month, dated on the month's last day."""
     dated = _with_file_month(snapshots, "resident_id").where("file_month IS NOT NULL")
-    monthly = newest(dated, ["resident_id", "file_month"], [*SNAPSHOT_ORDER, *keep])
+    key, order = ["resident_id", "file_month"], [*SNAPSHOT_ORDER, *keep]
+    if is_large(dated):
+        alone, others = split_repeats(dated, key)
+        winners = newest(others, key, order)
+        monthly = winners.union(alone.selectExpr("*", "1L AS copies").select(*winners.columns))
+    else:
+        monthly = newest(dated, key, order)
     return monthly.selectExpr("*", "last_day(file_month) AS snapshot_date")
 
 

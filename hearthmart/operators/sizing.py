@@ -26,7 +26,7 @@ def is_small(table: DataFrame) -> bool:
 
 def is_large(rows: DataFrame) -> bool:
     """Whether a plan reads so much that an extra job pays if it saves a shuffle."""
-    return input_bytes(rows) > LARGE_INPUT_BYTES
+    return not rows.isStreaming and input_bytes(rows) > LARGE_INPUT_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

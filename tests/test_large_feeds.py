@@ -9,6 +9,7 @@ import pytest
 
 from hearthmart.analytics import labor
 from hearthmart.layers import cleaning, entities
+from hearthmart.layers.model import FeedModel
 from hearthmart.operators import key_filter, sizing
 from hearthmart.operators.newest import newest
 from hearthmart.plans.changes import star_changes
@@ -191,3 +192,17 @@ def test_only_the_shifts_of_an_employees_last_day_are_sorted(spark):
     with sorted_rows("employee_id", entities) as counts:
         assert rows(entities.employees(shifts)) == [("dated", "96", "C1"), ("undated", "99", "C1")]
     assert counts == [5]
+
+
+def test_only_snapshots_that_share_their_month_are_sorted(spark, messy_dir, monkeypatch):
+    snapshots = FeedModel.from_parquet(spark, messy_dir).silver.snapshots()
+    with sorted_rows("resident_id", entities) as counts:
+        monthly = entities.scored_snapshots(snapshots).collect()
+    assert any(row.copies == 1 for row in monthly)
+    assert counts == [sum(row.copies for row in monthly if row.copies > 1)]
+    monkeypatch.setattr(sizing, "LARGE_INPUT_BYTES", 1 << 30)
+    assert_same_rows(monthly, entities.scored_snapshots(snapshots).collect())
+
+
+def test_a_stream_is_never_read_in_an_extra_pass(spark, tmp_path):
+    assert not sizing.is_large(spark.readStream.schema("id long").parquet(str(tmp_path)))
