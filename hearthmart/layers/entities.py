@@ -32,10 +32,19 @@ def _dated(care_changes: DataFrame) -> DataFrame:
     return care_changes.where("resident_id IS NOT NULL AND change_date IS NOT NULL")
 
 
+def _latest(rows: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
+    """Each id's greatest row by ``order``, whose first column is a date."""
+    if is_large(rows):
+        # Finding the last dates takes no sort, and only their rows can win.
+        last_dates = rows.groupBy(id_column).agg(*exprs(f"max({order[0]}) AS {order[0]}"))
+        rows = KeyFilter.of(last_dates).passing(rows)
+    return newest(rows, [id_column], order).drop("copies")
+
+
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each resident's row from the latest file month, as read; an old month landed late doesn't win."""
-    latest = newest(_with_file_month(snapshots, "resident_id"), ["resident_id"], SNAPSHOT_ORDER)
-    return cleaning.read_values(latest.drop("copies"), RESIDENT_SNAPSHOTS)
+    latest = _latest(_with_file_month(snapshots, "resident_id"), "resident_id", SNAPSHOT_ORDER)
+    return cleaning.read_values(latest, RESIDENT_SNAPSHOTS)
 
 
 def residents(current: DataFrame, care_changes: DataFrame, period: Period) -> DataFrame:
@@ -145,7 +154,7 @@ def acuity_readings(snapshots: DataFrame) -> DataFrame:
 def units(unit_snapshots: DataFrame) -> DataFrame:
     """Each unit as the latest file month that lists it describes it."""
     order = ["file_month", *cleaning.recency(UNIT_SNAPSHOTS)]
-    latest = newest(_with_file_month(unit_snapshots, "unit_id"), ["unit_id"], order)
+    latest = _latest(_with_file_month(unit_snapshots, "unit_id"), "unit_id", order)
     return cleaning.read_values(latest, UNIT_SNAPSHOTS, ["monthly_rent"]).selectExpr(
         "unit_id", "community_id", "unit_type", "monthly_rent"
     )
@@ -154,12 +163,7 @@ def units(unit_snapshots: DataFrame) -> DataFrame:
 def employees(shifts: DataFrame) -> DataFrame:
     """Each employee with the role and community of their latest shift."""
     order = ["shift_date", "shift_id", "role", "community_id"]
-    worked = shifts.where("employee_id IS NOT NULL")
-    if is_large(worked):
-        # Finding the last days takes no sort, and only their shifts can win.
-        last_days = worked.groupBy("employee_id").agg(*exprs("max(shift_date) AS shift_date"))
-        worked = KeyFilter.of(last_days).passing(worked)
-    latest = newest(worked, ["employee_id"], order)
+    latest = _latest(shifts.where("employee_id IS NOT NULL"), "employee_id", order)
     return latest.selectExpr("employee_id", "role AS latest_role", "community_id")
 
 

@@ -16,7 +16,10 @@ from hearthmart.functions.dates import Period
 from hearthmart.functions.sql import one_of, text_literal
 from hearthmart.layers import entities
 from hearthmart.layers.silver import Silver
+from hearthmart.operators.sizing import is_large
+from hearthmart.session import once
 from hearthmart.sources.landed import Landed
+from hearthmart.sources.storage import materialize
 
 
 class Model:
@@ -46,12 +49,20 @@ class Model:
         return one_of("community_id", map(text_literal, ids))
 
 
+def _current_snapshots(silver: Silver) -> DataFrame:
+    """Several tables start from these rows, so they are stored if they take a large history to find."""
+    snapshots = silver.snapshots()
+    current = entities.current_snapshots(snapshots)
+    return materialize(current) if is_large(snapshots) else current
+
+
 class FeedModel(Model):
     """The model over the cleaned layer. A table is only planned when something asks for it."""
 
     def __init__(self, silver: Silver):
         self.spark = silver.landed.spark
         self.silver = silver
+        self._current_of = once(_current_snapshots)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, without: Collection[str] = ()) -> FeedModel:
@@ -67,7 +78,7 @@ class FeedModel(Model):
 
     @cached_property
     def current_snapshots(self) -> DataFrame:
-        return entities.current_snapshots(self.silver.snapshots())
+        return self._current_of(self.silver)
 
     @cached_property
     def resident_ids(self) -> DataFrame:

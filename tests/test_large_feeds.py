@@ -9,6 +9,7 @@ import pytest
 
 from hearthmart.analytics import labor
 from hearthmart.layers import cleaning, entities
+from hearthmart.layers.gold import build_star
 from hearthmart.layers.model import FeedModel
 from hearthmart.operators import key_filter, sizing
 from hearthmart.operators.newest import newest
@@ -206,3 +207,13 @@ def test_only_snapshots_that_share_their_month_are_sorted(spark, messy_dir, monk
 
 def test_a_stream_is_never_read_in_an_extra_pass(spark, tmp_path):
     assert not sizing.is_large(spark.readStream.schema("id long").parquet(str(tmp_path)))
+
+
+def test_only_the_last_month_of_each_resident_is_sorted_and_only_once(spark, messy_dir):
+    model, names = FeedModel.from_parquet(spark, messy_dir), ["dim_resident", "dim_resident_care_level", "dim_unit"]
+    with sorted_rows("resident_id", entities) as counts:
+        star = build_star(model, names)
+    (count,) = counts
+    assert star["dim_resident"].count() <= count < model.silver.snapshots().dropna(subset="resident_id").count()
+    for name in names:
+        assert_as_defined(star[name], messy_dir, name)
