@@ -13,7 +13,7 @@ from hearthmart.layers.model import FeedModel
 from hearthmart.operators.key_filter import split_repeats
 from hearthmart.operators.newest import newest
 from hearthmart.operators.ordering import running_before
-from hearthmart.operators.sizing import broadcast_if_small
+from hearthmart.operators.sizing import broadcast_if_small, in_bounded_tasks
 from hearthmart.sources.landed import Landed
 
 # Agency staff all work under this one employee id.
@@ -132,7 +132,8 @@ def staff_headcount(model: FeedModel) -> DataFrame:
     counts somebody who works at several sites once.
     """
     sketches = (
-        model.shifts.where("employee_id IS NOT NULL AND shift_date IS NOT NULL")
+        in_bounded_tasks(model.shifts)
+        .where("employee_id IS NOT NULL AND shift_date IS NOT NULL")
         .groupBy("community_id", *exprs(f"{month_of('shift_date')} AS shift_month"))
         .agg(*exprs("count(*) AS shifts", f"{distinct_sketch('employee_id')} AS staff"))
     )

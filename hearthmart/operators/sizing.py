@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmart.session import in_session, with_defaults
+
 SMALL_TABLE_BYTES = 1 << 20
 LARGE_INPUT_BYTES = 32 << 20
+# Exports compress so well that their rows take ten times this, or more, in a sort or a hash table.
+TASK_BYTES = 16 << 20
+
+_SHUFFLED_PER_STORED_BYTE = 2
+_UNKNOWN_BYTES = 1 << 60
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -14,10 +23,14 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _scanned_bytes(rows: DataFrame) -> list[int]:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size())]
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files that a plan reads. Runs no job."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+    return sum(_scanned_bytes(rows))
 
 
 def is_small(table: DataFrame) -> bool:
@@ -39,6 +52,32 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` for jobs that meet a larger input with more tasks, each of about ``TASK_BYTES``, not larger ones.
+
+    That holds for the frames derived from them too. Task sizes that the session has chosen itself are kept.
+    Files are split by the session that opened them, so they should come from ``in_bounded_splits``.
+    """
+    if not is_large(rows):
+        return rows
+    largest = max((size for size in _scanned_bytes(rows) if size < _UNKNOWN_BYTES), default=0)
+    partitions = max(task_count(rows.sparkSession), _SHUFFLED_PER_STORED_BYTE * largest // TASK_BYTES)
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.files.openCostInBytes": TASK_BYTES // 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2 * TASK_BYTES,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    return with_defaults(rows, {name: str(value) for name, value in sizes.items()})
+
+
+def in_bounded_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The table that ``read`` opens. A large one is read about ``TASK_BYTES`` to a task."""
+    table = read(spark)
+    return in_session(read(in_bounded_tasks(table).sparkSession), spark) if is_large(table) else table
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Hash rows over all cores ahead of a step that multiplies them.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthmart.feeds import FEEDS, Feed
 from hearthmart.functions.dates import Period
 from hearthmart.functions.sql import exprs
-from hearthmart.operators.sizing import stored_bytes
+from hearthmart.operators.sizing import in_bounded_splits, is_large, stored_bytes
 from hearthmart.session import once
 from hearthmart.sources.storage import empty_table
 
@@ -48,7 +48,7 @@ def read_communities(spark: SparkSession, path: str) -> DataFrame:
 def _on_all_cores(table: DataFrame) -> DataFrame:
     """Deal out a table whose files are too small for Spark to split, yet compress too well for one core."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if not _WORTH_SPREADING_BYTES < stored_bytes(table) < cores * _BYTES_THAT_KEEP_A_CORE_BUSY:
+    if is_large(table) or not _WORTH_SPREADING_BYTES < stored_bytes(table) < cores * _BYTES_THAT_KEEP_A_CORE_BUSY:
         return table
     return table.repartition(cores, *exprs("hash(_metadata.file_name)", f"_metadata.row_index DIV {_ROWS_PER_RUN}"))
 
@@ -70,7 +70,9 @@ class Landed:
         """
 
         def open_table(name: str) -> DataFrame:
-            return empty_table(spark, INPUT_SCHEMAS[name]) if name in without else read_input(spark, data_dir, name)
+            if name in without:
+                return empty_table(spark, INPUT_SCHEMAS[name])
+            return in_bounded_splits(spark, lambda session: read_input(session, data_dir, name))
 
         return cls(spark, open_table, is_plain_parquet=True)
 

@@ -217,3 +217,42 @@ def test_only_the_last_month_of_each_resident_is_sorted_and_only_once(spark, mes
     assert star["dim_resident"].count() <= count < model.silver.snapshots().dropna(subset="resident_id").count()
     for name in names:
         assert_as_defined(star[name], messy_dir, name)
+
+
+def assert_in_bounded_tasks(frame):
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        assert frame.sparkSession.conf.get(setting) == str(sizing.TASK_BYTES)
+
+
+def test_a_larger_table_gets_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    def most_keys_in_a_task(files: int) -> int:
+        keys = own.range(0, 5000 * files, 1, files).selectExpr("xxhash64(id) AS key")
+        table = storage.write_table(keys, str(tmp_path / str(files)))
+        counted = sizing.in_bounded_tasks(table).groupBy("key").count()
+        tasks = Counter(rows(counted, "spark_partition_id()"))
+        assert tasks.total() == 5000 * files
+        return max(tasks.values())
+
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    monkeypatch.setattr(sizing, "TASK_BYTES", 64 << 10)
+    assert most_keys_in_a_task(24) < 2 * most_keys_in_a_task(4)
+
+
+def test_task_sizes_that_the_session_has_chosen_are_kept(spark):
+    own, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    own.conf.set(setting, "1m")
+    assert sizing.in_bounded_tasks(own.range(3)).sparkSession.conf.get(setting) == "1m"
+
+
+def test_staff_are_sketched_in_bounded_tasks(spark, messy_dir):
+    assert_in_bounded_tasks(analyses.approx_staff_headcount(spark.newSession(), messy_dir))
+
+
+def test_a_large_feed_is_read_in_bounded_splits(spark, messy_dir, tmp_path, monkeypatch):
+    own = spark.newSession()
+    own.read.parquet(f"{messy_dir}/shifts.parquet").repartition(16).write.parquet(f"{tmp_path}/shifts.parquet")
+    monkeypatch.setattr(sizing, "TASK_BYTES", max(file.stat().st_size for file in tmp_path.glob("*/part-*")))
+    shifts = Landed.from_parquet(own, str(tmp_path)).table("shifts")
+    assert shifts.sparkSession is own
+    assert len(set(rows(shifts, "spark_partition_id()"))) == 16
