@@ -20,7 +20,7 @@ from hearthmart.layers.star import Star, Tables, key_pairs, read_star_table
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
 from hearthmart.operators import spans
 from hearthmart.operators.ordering import number_rows
-from hearthmart.operators.sizing import is_large, task_count
+from hearthmart.operators.sizing import in_bounded_tasks, is_large, task_count
 from hearthmart.session import once, side_by_side
 from hearthmart.sources.storage import materialize, without_write_sort
 
@@ -46,8 +46,6 @@ _IDS = {
 
 # Most resident-days lie in about this many recent months, which must be split to keep all tasks busy.
 _BUSY_MONTHS = 16
-# A task may read shifts of one month only, and Spark can't split what one task sends to one partition.
-_PARTS_PER_MONTH = 8
 _STORED_ORDER = ("month", "community_key")
 
 
@@ -95,7 +93,7 @@ class _StarBuilder:
         self.dimension = once(self._store_dimension)
         if wanted & {"fact_labor", "dim_employee"} and not model.silver.is_stored(SHIFTS):
             # Each of them reads the largest feed twice, which should be cleaned only once.
-            model.shifts = materialize(model.shifts.drop("source_file"))
+            model.shifts = materialize(in_bounded_tasks(model.shifts.drop("source_file")))
 
     def plan(self, name: str) -> DataFrame:
         """The table with its declared types, and its ``month`` if it is stored by month."""
@@ -109,9 +107,9 @@ class _StarBuilder:
         rows, counted = self.plan(name), Observation()
         count = F.count("*").alias("rows")
         if name == "fact_labor":
-            parts = _PARTS_PER_MONTH if is_large(rows) else 1
-            dealt = rows.selectExpr("*", f"community_key % {parts} AS part").hint("rebalance", "month", "part")
-            rows = dealt.drop("part").observe(counted, count).sortWithinPartitions(*_STORED_ORDER)
+            # A large table fills its files without being shuffled by month, so each task orders the rows it has.
+            dealt = in_bounded_tasks(rows) if is_large(rows) else rows.hint("rebalance", "month")
+            rows = dealt.observe(counted, count).sortWithinPartitions(*_STORED_ORDER)
         else:
             rows = (without_write_sort(rows) if TABLES[name].month_of else rows).observe(counted, count)
         rows.write.partitionBy(*TABLES[name].partition_columns).parquet(f"{self.folder}/{name}")

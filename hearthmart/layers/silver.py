@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthmart.feeds import FEEDS, RESIDENT_SNAPSHOTS, UNIT_SNAPSHOTS, Feed
 from hearthmart.functions.sql import exprs, union_all
 from hearthmart.layers import cleaning
+from hearthmart.operators.sizing import in_bounded_splits
 from hearthmart.session import once, side_by_side
 from hearthmart.sources.landed import Landed
 from hearthmart.sources.storage import without_write_sort, write_table
@@ -46,7 +47,7 @@ class Silver:
         """The layer that ``write`` left in ``folder``, given its ``schemas``."""
 
         def read_part(part: str) -> DataFrame:
-            return landed.spark.read.schema(StructType.fromJson(schemas[part])).parquet(f"{folder}/{part}")
+            return _read(landed.spark, StructType.fromJson(schemas[part]), f"{folder}/{part}")
 
         return cls(landed, schemas.keys(), read_part)
 
@@ -162,7 +163,11 @@ class SilverWriter(Silver):
             rows, terms, partition_by = without_write_sort(self._both_layers(_FEED_NAMED[part])), _OUTCOMES, ["layer"]
         sums = exprs(*(f"coalesce(sum({value}), 0) AS {term}" for term, value in terms.items()))
         rows.observe(self._observed[part], *sums).write.partitionBy(*partition_by).parquet(f"{self._folder}/{part}")
-        return self.landed.spark.read.schema(rows.schema).parquet(f"{self._folder}/{part}")
+        return _read(self.landed.spark, rows.schema, f"{self._folder}/{part}")
+
+
+def _read(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    return in_bounded_splits(spark, lambda session: session.read.schema(schema).parquet(path))
 
 
 def _listing(rejects: Mapping[Feed, DataFrame]) -> DataFrame:

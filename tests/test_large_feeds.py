@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearthmart.analytics import labor
 from hearthmart.layers import cleaning, entities
@@ -256,3 +258,24 @@ def test_a_large_feed_is_read_in_bounded_splits(spark, messy_dir, tmp_path, monk
     shifts = Landed.from_parquet(own, str(tmp_path)).table("shifts")
     assert shifts.sparkSession is own
     assert len(set(rows(shifts, "spark_partition_id()"))) == 16
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are written as Parquet during the test, in that order."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return frames
+
+
+def test_the_labor_fact_is_stored_by_community_without_a_shuffle_by_month(spark, messy_dir, written):
+    fact = tables.fact_labor(spark.newSession(), messy_dir)
+    assert "Rebalance" not in written[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert_in_bounded_tasks(written[-1])
+    stored = fact.selectExpr("input_file_name() AS file", "community_key").collect()
+    assert stored and all(row <= following for row, following in pairwise(stored) if row.file == following.file)
