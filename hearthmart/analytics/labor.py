@@ -155,7 +155,8 @@ def shift_cost_quantiles(model: FeedModel) -> DataFrame:
     """The estimated median, 90th and 99th percentile of a shift's cost, by region, role and month."""
     quantiles = f"percentile_approx(labor_cost, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS costs"
     return (
-        model.shifts.where("shift_date IS NOT NULL AND labor_cost IS NOT NULL")
+        in_bounded_tasks(model.shifts)
+        .where("shift_date IS NOT NULL AND labor_cost IS NOT NULL")
         .join(broadcast_if_small(model.communities), "community_id")
         .groupBy("region", "role", *exprs(f"{month_of('shift_date')} AS month"))
         .agg(*exprs("count(*) AS shift_count", quantiles))

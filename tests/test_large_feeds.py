@@ -279,3 +279,7 @@ def test_the_labor_fact_is_stored_by_community_without_a_shuffle_by_month(spark,
     assert_in_bounded_tasks(written[-1])
     stored = fact.selectExpr("input_file_name() AS file", "community_key").collect()
     assert stored and all(row <= following for row, following in pairwise(stored) if row.file == following.file)
+
+
+def test_shift_costs_are_sketched_in_bounded_tasks(spark, messy_dir):
+    assert_in_bounded_tasks(analyses.approx_shift_cost_quantiles(spark.newSession(), messy_dir))
