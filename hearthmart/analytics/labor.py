@@ -105,7 +105,8 @@ def staff_turnover(model: FeedModel, agency_id: str = AGENCY_ID) -> DataFrame:
     period = model.period
     tenure = "OVER (PARTITION BY community_id, employee_id)"
     staff_months = (
-        model.shifts.where(f"employee_id IS NOT NULL AND {period.contains('shift_date')}")
+        in_bounded_tasks(model.shifts)
+        .where(f"employee_id IS NOT NULL AND {period.contains('shift_date')}")
         .groupBy("community_id", "employee_id", *exprs(f"{month_of('shift_date')} AS month"))
         .count()
         .selectExpr(

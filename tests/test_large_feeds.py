@@ -283,3 +283,7 @@ def test_the_labor_fact_is_stored_by_community_without_a_shuffle_by_month(spark,
 
 def test_shift_costs_are_sketched_in_bounded_tasks(spark, messy_dir):
     assert_in_bounded_tasks(analyses.approx_shift_cost_quantiles(spark.newSession(), messy_dir))
+
+
+def test_staff_months_are_counted_in_bounded_tasks(spark, messy_dir):
+    assert_in_bounded_tasks(analyses.staff_turnover(spark.newSession(), messy_dir))
