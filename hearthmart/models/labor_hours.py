@@ -13,6 +13,7 @@ from hearthmart.functions.arithmetic import total
 from hearthmart.functions.sql import exprs
 from hearthmart.layers.model import Model
 from hearthmart.operators import spans
+from hearthmart.operators.sizing import in_bounded_tasks
 from hearthmart.sources.storage import materialize
 
 HORIZON_DAYS = 28
@@ -26,7 +27,8 @@ def backtest(model: Model, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     period = model.period
     origin = f"date_sub({period.as_of_sql}, {horizon_days})"
     worked = materialize(
-        model.shifts.where(period.contains("shift_date"))
+        in_bounded_tasks(model.shifts)
+        .where(period.contains("shift_date"))
         .groupBy("community_id", *exprs("shift_date AS date"))
         .agg(*exprs(f"{total('hours_worked')} AS hours"))
     )

@@ -287,3 +287,8 @@ def test_shift_costs_are_sketched_in_bounded_tasks(spark, messy_dir):
 
 def test_staff_months_are_counted_in_bounded_tasks(spark, messy_dir):
     assert_in_bounded_tasks(analyses.staff_turnover(spark.newSession(), messy_dir))
+
+
+def test_daily_hours_are_summed_in_bounded_tasks(spark, messy_dir, written):
+    predictions.labor_hours_forecast(spark.newSession(), messy_dir)
+    assert_in_bounded_tasks(written[-1])
