@@ -48,7 +48,7 @@ def weekly_overtime(shifts: DataFrame, agency_id: str = AGENCY_ID) -> DataFrame:
         "count(DISTINCT community_id) AS community_count",
     )
     return (
-        running_before(worked, week, ["shift_date", "shift_id"], "sum", "hours", "earlier_hours")
+        running_before(in_bounded_tasks(worked), week, ["shift_date", "shift_id"], "sum", "hours", "earlier_hours")
         .groupBy(*week)
         .agg(*totals)
         .where(f"hours > {REGULAR_HOURS}")

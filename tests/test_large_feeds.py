@@ -292,3 +292,7 @@ def test_staff_months_are_counted_in_bounded_tasks(spark, messy_dir):
 def test_daily_hours_are_summed_in_bounded_tasks(spark, messy_dir, written):
     predictions.labor_hours_forecast(spark.newSession(), messy_dir)
     assert_in_bounded_tasks(written[-1])
+
+
+def test_weeks_of_shifts_are_sorted_in_bounded_tasks(spark, messy_dir):
+    assert_in_bounded_tasks(analyses.weekly_overtime(spark.newSession(), messy_dir))
