@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from hearthmart.feeds import FEEDS, RESIDENT_SNAPSHOTS, UNIT_SNAPSHOTS, Feed
 from hearthmart.functions.sql import exprs, union_all
 from hearthmart.layers import cleaning
-from hearthmart.operators.sizing import in_bounded_splits
+from hearthmart.operators.sizing import in_bounded_splits, in_bounded_tasks
 from hearthmart.session import once, side_by_side
 from hearthmart.sources.landed import Landed
 from hearthmart.sources.storage import without_write_sort, write_table
@@ -160,7 +160,8 @@ class SilverWriter(Silver):
         if part == HISTORY:
             rows, terms, partition_by = Silver(self.landed)._history(), {"rows_out": "1L"}, []
         else:
-            rows, terms, partition_by = without_write_sort(self._both_layers(_FEED_NAMED[part])), _OUTCOMES, ["layer"]
+            layers = in_bounded_tasks(self._both_layers(_FEED_NAMED[part]))
+            rows, terms, partition_by = without_write_sort(layers), _OUTCOMES, ["layer"]
         sums = exprs(*(f"coalesce(sum({value}), 0) AS {term}" for term, value in terms.items()))
         rows.observe(self._observed[part], *sums).write.partitionBy(*partition_by).parquet(f"{self._folder}/{part}")
         return _read(self.landed.spark, rows.schema, f"{self._folder}/{part}")

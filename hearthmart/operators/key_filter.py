@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.sql import exprs, listed, union_all
 from hearthmart.operators.ordering import ROWS_PER_TASK
-from hearthmart.operators.sizing import is_large
+from hearthmart.operators.sizing import in_bounded_tasks, is_large
 from hearthmart.sources.storage import materialize
 
 # The filter is broadcast as at most this many 64-bit words, however many keys it holds.
@@ -47,7 +47,7 @@ class KeyFilter:
     @classmethod
     def of_repeats(cls, keys: DataFrame) -> KeyFilter:
         """The keys that occur more than once. Each word also has the ``most_copies`` of any of its keys."""
-        repeated = _hashed(keys, keys.columns).groupBy("_hash").count().where("count > 1")
+        repeated = _hashed(in_bounded_tasks(keys), keys.columns).groupBy("_hash").count().where("count > 1")
         return cls(keys.columns, materialize(_words(repeated, "max(count) AS most_copies")))
 
     def passing(self, rows: DataFrame) -> DataFrame:

@@ -296,3 +296,10 @@ def test_daily_hours_are_summed_in_bounded_tasks(spark, messy_dir, written):
 
 def test_weeks_of_shifts_are_sorted_in_bounded_tasks(spark, messy_dir):
     assert_in_bounded_tasks(analyses.weekly_overtime(spark.newSession(), messy_dir))
+
+
+def test_repeated_shifts_are_found_and_sorted_in_bounded_tasks(spark, messy_dir, written):
+    tables.silver_shifts(spark.newSession(), messy_dir)
+    repeats, cleaned = written
+    assert_in_bounded_tasks(repeats)
+    assert_in_bounded_tasks(cleaned)
