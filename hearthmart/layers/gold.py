@@ -20,7 +20,7 @@ from hearthmart.layers.star import Star, Tables, key_pairs, read_star_table
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
 from hearthmart.operators import spans
 from hearthmart.operators.ordering import number_rows
-from hearthmart.operators.sizing import in_bounded_tasks, is_large, task_count
+from hearthmart.operators.sizing import in_bounded_tasks, is_large, spread, task_count
 from hearthmart.session import once, side_by_side
 from hearthmart.sources.storage import materialize, without_write_sort
 
@@ -139,16 +139,20 @@ class _StarBuilder:
         return _declared(rows, name)
 
     def _resident_days(self) -> DataFrame:
-        """Joining, dealing out by month and ordering happen on spans, so the days are never shuffled."""
+        """Only spans are shuffled, never days, and only a table that is to be written is dealt out by month."""
         dimensions, tasks = self._referred_to("fact_resident_day"), task_count(self.model.spark)
         residents = dimensions["dim_resident"]
         if "dim_resident" not in self.wanted:
             residents = _with_key(residents, "community_key", "dim_community", dimensions)
         stays = entities.stays(residents, self.model.period, keep=["resident_key", "community_key"])
         spells = entities.care_spells(stays, dimensions["dim_resident_care_level"], "resident_care_level_key")
-        months = spans.by_month(spells.selectExpr(*TABLES["fact_resident_day"].references, "first_date", "last_date"))
-        dealt = months.repartition(tasks, "month", F.col("resident_key") % -(-tasks // _BUSY_MONTHS))
-        days = spans.by_day(dealt.sortWithinPartitions(*_STORED_ORDER))
+        spells = spells.selectExpr(*TABLES["fact_resident_day"].references, "first_date", "last_date")
+        if self.folder:
+            part = F.col("resident_key") % -(-tasks // _BUSY_MONTHS)
+            months = spans.by_month(spells).repartition(tasks, "month", part).sortWithinPartitions(*_STORED_ORDER)
+        else:
+            months = spans.by_month(spread(spells, "resident_key"))
+        days = spans.by_day(months)
         return days.selectExpr(*TABLES["fact_resident_day"].types, "month")
 
 

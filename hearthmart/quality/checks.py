@@ -17,6 +17,7 @@ from hearthmart.layers.star import Star, Tables
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
 from hearthmart.operators.joins import skew_join
 from hearthmart.operators.ordering import running_before
+from hearthmart.operators.sizing import in_bounded_tasks
 from hearthmart.sources.storage import small_table
 
 # Stands in for the end of a lease that is still running.
@@ -122,7 +123,7 @@ def foreign_keys(star: Star) -> DataFrame:
     )
     resolved = skew_join(union_all(uses), known.distinct(), ["dimension", "key"], "left")
     counted = union_all([resolved, _named(star, names)]).groupBy("check_name").agg(*counts)
-    return counted.selectExpr("*", _status("orphan_rows = 0"))
+    return in_bounded_tasks(counted.selectExpr("*", _status("orphan_rows = 0")))
 
 
 def unique_keys() -> dict[str, tuple[str, Sequence[str]]]:

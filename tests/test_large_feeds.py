@@ -303,3 +303,9 @@ def test_repeated_shifts_are_found_and_sorted_in_bounded_tasks(spark, messy_dir,
     repeats, cleaned = written
     assert_in_bounded_tasks(repeats)
     assert_in_bounded_tasks(cleaned)
+
+
+def test_resident_days_that_are_only_checked_are_not_dealt_out_by_month(spark, messy_dir):
+    days = build_star(FeedModel.from_parquet(spark, messy_dir), ["fact_resident_day"])["fact_resident_day"]
+    assert "hashpartitioning(month" not in days._jdf.queryExecution().executedPlan().toString()
+    assert_as_defined(days, messy_dir, "fact_resident_day")
