@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hearthmart.feeds import CARE_CHANGES, LEADS, PROVENANCE, RESIDENT_SNAPSHOTS, SHIFTS, Feed
+from hearthmart.feeds import CARE_CHANGES, LEADS, PROVENANCE, RESIDENT_SNAPSHOTS, SHIFTS, UNIT_SNAPSHOTS, Feed
 from hearthmart.functions.dates import Period
 from hearthmart.functions.sql import computed_once
 from hearthmart.operators.joins import skew_join
@@ -87,7 +87,7 @@ def newest_versions(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def newest_events(rows: DataFrame, feed: Feed) -> DataFrame:
-    """``newest_versions`` of a table of events. One that was exported only once is neither sorted nor shuffled."""
+    """``newest_versions`` of dated records. One that was exported only once is neither sorted nor shuffled."""
     alone, others = split_repeats(read_values(rows, feed, feed.business_key), feed.business_key)
     return newest_versions(others, feed).unionByName(alone.selectExpr("*", "1L AS copies"))
 
@@ -129,7 +129,7 @@ def screen(landed: Landed, feed: Feed) -> DataFrame:
     rows = as_exported(landed.rows(feed), feed)
     if feed is LEADS:
         current = mark_collisions(rows, feed.id_column).selectExpr("*", "1L AS copies")
-    elif feed.event_date and is_large(rows):
+    elif (feed.event_date or feed is UNIT_SNAPSHOTS) and is_large(rows):
         current = newest_events(rows, feed)
     else:
         current = newest_versions(rows, feed)

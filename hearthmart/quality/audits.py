@@ -13,6 +13,7 @@ from hearthmart.layers import cleaning, entities
 from hearthmart.layers.model import FeedModel
 from hearthmart.operators import spans
 from hearthmart.operators.asof import carry_forward
+from hearthmart.operators.sizing import in_bounded_tasks
 from hearthmart.sources.csv_files import feed_of
 from hearthmart.sources.landed import Landed
 
@@ -138,7 +139,7 @@ def unresolved_references(model: FeedModel) -> DataFrame:
     ]
     owned = {"resident": model.resident_ids, "unit": model.unit_ids, "employee": model.employee_ids}
     known = union_all(ids.selectExpr(f"'{owner}' AS owner", f"{owner}_id AS id") for owner, ids in owned.items())
-    return (
+    return in_bounded_tasks(
         union_all(used)
         .where("id IS NOT NULL")
         .groupBy("reference", "owner", "id")

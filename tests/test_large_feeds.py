@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hearthmart.analytics import labor
+from hearthmart.feeds import UNIT_SNAPSHOTS
 from hearthmart.layers import cleaning, entities
 from hearthmart.layers.gold import build_star
 from hearthmart.layers.model import FeedModel
@@ -309,3 +310,11 @@ def test_resident_days_that_are_only_checked_are_not_dealt_out_by_month(spark, m
     days = build_star(FeedModel.from_parquet(spark, messy_dir), ["fact_resident_day"])["fact_resident_day"]
     assert "hashpartitioning(month" not in days._jdf.queryExecution().executedPlan().toString()
     assert_as_defined(days, messy_dir, "fact_resident_day")
+
+
+def test_only_units_that_are_listed_twice_for_a_day_are_sorted(spark, messy_dir):
+    with sorted_rows("unit_id", cleaning) as counts:
+        screened = cleaning.screen(Landed.from_parquet(spark, messy_dir), UNIT_SNAPSHOTS)
+    copies = [count for count, in rows(screened, "copies")]
+    assert 1 in copies and counts == [sum(count for count in copies if count > 1)]
+    assert_as_defined(tables.silver_units(spark, messy_dir), messy_dir, "silver_units")
