@@ -12,7 +12,7 @@ from hearthmart.functions.sql import one_of
 from hearthmart.layers import entities
 from hearthmart.layers.model import Model
 from hearthmart.layers.star_schema import DIMENSIONS, TABLES
-from hearthmart.operators.sizing import broadcast_if_small
+from hearthmart.operators.sizing import broadcast_if_small, in_bounded_splits
 from hearthmart.session import once
 
 Tables = Mapping[str, DataFrame]
@@ -24,7 +24,8 @@ def key_pairs(name: str, dimension: DataFrame) -> DataFrame:
 
 
 def read_star_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name].stored_ddl).parquet(f"{folder}/{name}")
+    schema = TABLES[name].stored_ddl
+    return in_bounded_splits(spark, lambda session: session.read.schema(schema).parquet(f"{folder}/{name}"))
 
 
 class Star(Model):

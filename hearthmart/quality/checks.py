@@ -146,7 +146,7 @@ def key_uniqueness(star: Star) -> DataFrame:
     )
     counted = values.groupBy(*values.columns).count().withColumn("check_name", F.lit(list(keys))[F.col("number")])
     counts = exprs("coalesce(sum(count), 0) AS rows_checked", "coalesce(sum(count - 1), 0) AS duplicate_count")
-    repeats = union_all([counted, _named(star, list(keys))])
+    repeats = in_bounded_tasks(union_all([counted, _named(star, list(keys))]))
     return repeats.groupBy("check_name").agg(*counts).selectExpr("*", _status("duplicate_count = 0"))
 
 

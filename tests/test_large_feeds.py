@@ -318,3 +318,8 @@ def test_only_units_that_are_listed_twice_for_a_day_are_sorted(spark, messy_dir)
     copies = [count for count, in rows(screened, "copies")]
     assert 1 in copies and counts == [sum(count for count in copies if count > 1)]
     assert_as_defined(tables.silver_units(spark, messy_dir), messy_dir, "silver_units")
+
+
+@pytest.mark.parametrize("check", [checks.key_uniqueness, checks.foreign_keys])
+def test_keys_are_counted_in_bounded_tasks(spark, warehouse, check):
+    assert_in_bounded_tasks(check(Warehouse(spark.newSession(), warehouse.root).current().star))
