@@ -146,7 +146,7 @@ def count_model(docs: DataFrame, order: int = 3, min_word_share: float = 0.0005)
 
     with scratch_tables() as store:
         events = store(count_events(docs, events_of))
-        counts = keys.with_parts(keys.all_lengths(events.where("key >= 0")))
+        counts = keys.with_parts(store(keys.all_lengths(events.where("key >= 0"))))
         grams = keys.with_parts(store(_discounted(_adjusted(counts, order), keys)))
         weights = additive_weights(_interpolated(grams, order), backoffs=grams)
         weights = weights.selectExpr("key", "uses", "array(weight, 0D) AS weights")

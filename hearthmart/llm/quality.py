@@ -154,8 +154,8 @@ def judge_quality(
         "*", f"{is_short} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed"
     )
     sound = measured.where("NOT base_failed")
-    bands = perplexity_bands(sound, rules).withColumnRenamed("lang", "band_lang")
-    word_bands = perplexity_bands(sound, rules, "log_word_perplexity")
+    bands = materialize(perplexity_bands(sound, rules)).withColumnRenamed("lang", "band_lang")
+    word_bands = materialize(perplexity_bands(sound, rules, "log_word_perplexity"))
     word_bands = word_bands.selectExpr("lang AS word_lang", "upper AS word_upper")
     slack = f"{rules.slack}D / sqrt(n_words + 1)"
     reason = f"""CASE

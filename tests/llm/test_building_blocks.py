@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hearthmart.llm import tasks
 from hearthmart.llm.arrays import SortedHashArray
 from hearthmart.llm.columns import running
 from hearthmart.llm.events import count_events
@@ -113,3 +114,11 @@ def test_batches_are_small_unless_the_session_chooses_their_size(spark, configur
     assert largest_batch() < 1.1 * BATCH_BYTES
     with configured({BATCH_BYTES_SETTING: 4 * BATCH_BYTES}):
         assert largest_batch() > 3 * BATCH_BYTES
+
+
+def test_the_jvm_is_asked_to_release_memory_after_each_scratch_table(spark, monkeypatch):
+    answers, release = [], tasks.release_jvm_memory
+    monkeypatch.setattr(tasks, "release_jvm_memory", lambda session: answers.append(release(session)))
+    with tasks.scratch_tables() as store:
+        assert rows(store(store(spark.range(2)))) == [(0,), (1,)]
+    assert answers in ([True, True], [False, False])
