@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -12,10 +13,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hearthmart.llm.arrays import bounds_of, list_column, run_bounds
+from hearthmart.llm.plain_words import PlainWords, expose_plain_words, has_plain_words
 
 ID_TYPE = np.dtype("<u4")
 
 _CHARACTERS_PER_CALL = 4096
+_WORDS_PER_GATHER = 1 << 16
 _REMEMBERED_BYTES = 14 << 20
 _PROBE = " It's a  test,\tof\nwhite \r\n space: 12 34\x0b\x0c?! "
 
@@ -25,10 +28,13 @@ class Encoder:
 
     If the tokenizer discards white space, a text's ids are those of its words, and each distinct word of
     a block is tokenized only once. The words of the first blocks, in bounded space, also serve later ones.
+    If it also ignores case and cuts letters from signs, a word is the same in any case and beside any sign.
     """
 
     def __init__(self, definition: str):
+        knows_plain_words = has_plain_words(definition)
         self._tokenizer = Tokenizer.from_str(definition)
+        self._plain_words = PlainWords(self._tokenizer) if knows_plain_words else None
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.goes_by_words = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
@@ -50,15 +56,27 @@ class Encoder:
             ids.append(np.array(encoding.ids, ID_TYPE))
         return list_column(np.concatenate(ids), bounds_of(counts))
 
+    def _tokenize_plain(self, words: pa.Array) -> pa.ListArray:
+        ids, bounds = array("I"), array("i", [0])
+        for word in words.to_numpy(False):
+            ids.fromlist(self._plain_words.ids(word))
+            bounds.append(len(ids))
+        return list_column(np.asarray(ids, ID_TYPE), np.asarray(bounds))
+
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         """The hash table is built of the block's distinct ``words``, which are fewer than the remembered ones."""
         in_block, places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
         places[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
-        new_words = words.filter(places < 0).cast(pa.string())
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self._tokenize(new_words)])
+        new = np.flatnonzero(places < 0)
+        is_plain = self._plain_words.among(words.take(new)) if self._plain_words else np.zeros(len(new), bool)
+        plain, others = new[is_plain], new[~is_plain]
+        new = np.concatenate([plain, others])
+        places[new] = len(self._known_words) + np.arange(len(new))
+        new_ids = self._tokenize_plain(words.take(plain)), self._tokenize(words.take(others))
+        ids = pa.concat_arrays([self._known_ids, *new_ids])
         if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new).cast(pa.string())])
+            self._known_ids = ids
         return ids.take(places)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -66,10 +84,17 @@ class Encoder:
         texts = texts.fill_null("")
         if not self.goes_by_words:
             return (np.array(self._ids(text.as_py()), ID_TYPE).tobytes() for text in texts)
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(expose_plain_words(texts) if self._plain_words else texts)
         words, bounds = split.flatten().dictionary_encode(), bounds_of(split.value_lengths().to_numpy())
-        ids, codes = self._ids_of_words(words.dictionary), words.indices
-        return (ids.take(codes[start:stop]).flatten().to_numpy().tobytes() for start, stop in pairwise(bounds.tolist()))
+        return _gather(self._ids_of_words(words.dictionary), words.indices, bounds)
+
+
+def _gather(word_ids: pa.ListArray, codes: pa.Array, bounds: np.ndarray) -> Iterator[bytes]:
+    """For each row of the ragged array ``codes``, the ids of those words end to end. Many rows share one call."""
+    for first, stop in pairwise(run_bounds(bounds[:-1] // _WORDS_PER_GATHER).tolist()):
+        taken = word_ids.take(codes[bounds[first] : bounds[stop]])
+        ids, edges = taken.values.to_numpy(), taken.offsets.to_numpy()[bounds[first : stop + 1] - bounds[first]]
+        yield from (ids[start:end].tobytes() for start, end in pairwise(edges.tolist()))
 
 
 @lru_cache(maxsize=1)

@@ -2,18 +2,20 @@ from __future__ import annotations
 
 import os
 import random
+import string
 import zlib
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from hearthmart.llm import queries
+from hearthmart.llm import queries, token_ids
 from hearthmart.llm.packing import BestFit, Layout, Piece, list_pieces, pack_documents
 from hearthmart.llm.token_ids import Encoder
 from tests.compare import rows
@@ -44,6 +46,44 @@ def test_ids_are_those_of_whole_texts(name, goes_by_words):
         assert list(encoder.encode(pa.array(block, pa.string()))) == [ids_of(tokenizer, text) for text in block]
 
 
+def test_a_word_is_tokenized_once_in_any_case_and_beside_any_sign(monkeypatch, tokenizer):
+    watched = Mock(wraps=tokenizer)
+    monkeypatch.setattr(token_ids, "Tokenizer", Mock(from_str=lambda definition: watched))
+    encoder = Encoder(tokenizer.to_str())
+    watched.reset_mock()
+    for text in ("Kalomi kalomi, (KALOMI) kalomi's Vedón", "kalomi! 7kalomi vedón-kalomi"):
+        assert list(encoder.encode(pa.array([text]))) == [ids_of(tokenizer, text)]
+    prepared = " ".join(call.args[0] for call in watched.encode.mock_calls)
+    assert sorted(prepared.split()) == ["!", "'s", "(", ")", ",", "-", "7"]
+    assert watched.model.tokenize.call_count == 2
+
+
+def test_ids_stay_exact_around_signs_marks_and_added_tokens(monkeypatch, tokenizer):
+    monkeypatch.setattr(token_ids, "_WORDS_PER_GATHER", 50)
+    monkeypatch.setattr(token_ids, "_REMEMBERED_BYTES", 1000)
+    # Garbled on purpose, and made up for the test.
+    characters = [f"{c} Ab{c}Cd{c}{c}s e{c}'T '{c}e" for c in map(chr, range(0x600))]
+    marks = [" ".join(letter + chr(mark) for letter in string.ascii_letters) for mark in range(0x300, 0x370)]
+    others = ["J\u05b0\u030c a<\u0338b", "A<|endoftext|>b.", "A<|ENDOFTEXT|>b.", "We'LL", "'", "s", "J", "\u030c"]
+    encoder = Encoder(tokenizer.to_str())
+    for block in (characters, marks, others, characters, [None, ""], []):
+        assert list(encoder.encode(pa.array(block, pa.string()))) == [ids_of(tokenizer, text) for text in block]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        pytest.param(lambda other: setattr(other, "normalizer", normalizers.NFC()), id="keeps case"),
+        pytest.param(lambda other: setattr(other, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()), id="keeps signs"),
+        pytest.param(lambda other: other.add_tokens(["lomi", "e.g."]), id="adds words"),
+    ],
+)
+def test_a_tokenizer_that_prepares_text_otherwise_gives_its_own_ids(tokenizer, change):
+    other, text = Tokenizer.from_str(tokenizer.to_str()), "Kalomi, e.g. (kalomi) kalomi"
+    change(other)
+    assert list(Encoder(other.to_str()).encode(pa.array([text]))) == [ids_of(other, text)] != [ids_of(tokenizer, text)]
+
+
 def test_a_piece_goes_where_it_fits_best_and_the_fullest_window_makes_way():
     packer = BestFit(Layout(length=10, max_padding=10), most_windows=2)
     emitted = [window for n, length in enumerate([5, 7, 2, 6]) for window in packer.place(piece(n, length))]
